@@ -1,0 +1,49 @@
+"""Set up a store from raw inputs alone."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, Row
+
+from navlake.analytics.quality import table_row_counts
+from navlake.errors import NothingToLoad
+from navlake.plans.archive import reload_archive
+from navlake.plans.benchmarks import load_benchmarks
+from navlake.plans.master import load_master, map_schemes
+from navlake.session import concurrently
+from navlake.sources.store import Store
+from navlake.sources.text import LineSource
+from navlake.tables import STORED_TABLES
+
+log = logging.getLogger(__name__)
+
+
+def _unless_empty(load: Callable[..., object], *arguments: object) -> None:
+    try:
+        log.info("%s", load(*arguments))
+    except NothingToLoad as reason:
+        log.warning("%s", reason)
+
+
+def initial_load(
+    store: Store, run_date: date, feed: LineSource, archive: LineSource, bars: str | DataFrame
+) -> list[Row]:
+    """Create all stored tables, load master data, indices and history, and then map the schemes.
+
+    An input without records leaves its tables empty. Returns each table's row count and whether it is empty.
+    """
+    with store.publish():
+        for table in STORED_TABLES:
+            store.create(table)
+        loads = [
+            partial(_unless_empty, load_master, store, feed),
+            partial(_unless_empty, load_benchmarks, store, run_date, bars),
+            partial(_unless_empty, reload_archive, store, archive),
+        ]
+        concurrently(store.spark, loads)
+        log.info("%s", map_schemes(store))
+    return table_row_counts({table.name: store.read(table) for table in STORED_TABLES}).collect()
