@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from navlake.operators.mapping import scheme_benchmarks, scheme_text
 from navlake.operators.master import newest_schemes
-from navlake.session import cached
+from navlake.session import checkpoint
 
 # Terms are hashed into this many features, which bounds the model's size whatever the vocabulary.
 FEATURES = 2**16
@@ -35,7 +35,7 @@ def learn_benchmarks(schemes: DataFrame, mapping: DataFrame) -> DataFrame:
         .otherwise("train")
     )
     labels = scheme_benchmarks(mapping).withColumnRenamed("benchmark_id", "label_id")
-    examples = (
+    examples = checkpoint(
         newest_schemes(schemes, "scheme_name", "scheme_type")
         .join(labels, "scheme_code", "left")
         .withColumn("words", F.regexp_extract_all(scheme_text(), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
@@ -47,10 +47,10 @@ def learn_benchmarks(schemes: DataFrame, mapping: DataFrame) -> DataFrame:
             NaiveBayes(smoothing=0.01),
         ]
     )
-    with cached(examples.where(F.col("data_role") == "train")) as training:
-        if training.isEmpty():
-            return examples.drop("terms").withColumn("predicted_id", F.lit(None).cast("bigint"))
-        indexer = StringIndexer(inputCol="label_id", outputCol="label").fit(training)
-        predictions = model.fit(indexer.transform(training)).transform(examples)
+    training = examples.where(F.col("data_role") == "train")
+    if training.isEmpty():
+        return examples.drop("terms").withColumn("predicted_id", F.lit(None).cast("bigint"))
+    indexer = StringIndexer(inputCol="label_id", outputCol="label").fit(training)
+    predictions = model.fit(indexer.transform(training)).transform(examples)
     named = IndexToString(inputCol="prediction", outputCol="predicted_id", labels=indexer.labels).transform(predictions)
     return named.select("scheme_code", "data_role", "label_id", F.col("predicted_id").cast("bigint"))

@@ -14,9 +14,10 @@ from navlake.analytics.performance import WINNING_MARGIN, month_before, monthly_
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.master import newest_schemes, with_company_names
 from navlake.operators.ordering import top_per_group
-from navlake.operators.ranks import order_statistics, with_standing
+from navlake.operators.ranks import exact_medians, order_statistics, with_standing
 from navlake.operators.returns import nav_returns
 from navlake.operators.series import daily_returns, price_series, so_far
+from navlake.operators.skew import has_hot_group
 from navlake.tables import PLACEHOLDER_AMC
 
 
@@ -58,7 +59,8 @@ def quartile_moves(history: DataFrame, mapping: DataFrame) -> DataFrame:
 def top_daily_movers(history: DataFrame, n: int = 10) -> DataFrame:
     """Each date's ``n`` biggest gains and ``n`` biggest losses."""
     change = F.col("day_return_pct")
-    moved = nav_returns(history).where(change != 0).withColumn("direction", F.when(change > 0, "gain").otherwise("loss"))
+    direction = F.when(change > 0, "gain").otherwise("loss")
+    moved = nav_returns(history).where(change != 0).withColumn("direction", direction)
     movers = top_per_group(moved, ["nav_date", "direction"], [F.abs(change).desc(), "scheme_code"], n)
     return movers.select("nav_date", "direction", "place", "scheme_code", "day_return_pct")
 
@@ -96,13 +98,9 @@ def _house_returns(history: DataFrame) -> DataFrame:
 
 def fund_house_index(history: DataFrame) -> DataFrame:
     """Each fund house's exact median daily return, chained into an index that starts from 100."""
-    middle = {"lower": lambda n: F.ceil(n / 2), "upper": lambda n: F.floor(n / 2) + 1}
-    medians = order_statistics(_house_returns(history), ["amc_code", "nav_date"], "return_pct", middle).select(
-        "amc_code",
-        "nav_date",
-        F.col("n").alias("schemes"),
-        ((F.col("lower.value") + F.col("upper.value")) / 2).alias("median_return_pct"),
-    )
+    group = ["amc_code", "nav_date"]
+    medians = exact_medians(_house_returns(history), group, "return_pct", has_hot_group(history, group))
+    medians = medians.toDF(*group, "schemes", "median_return_pct")
     days = so_far(Window.partitionBy("amc_code").orderBy("nav_date"))
     return medians.withColumn("index_level", 100 * F.product(1 + F.col("median_return_pct") / 100).over(days))
 

@@ -18,6 +18,7 @@ from navlake.operators.series import (
     last_change,
     last_two_prices,
     months_before,
+    newest_navs,
     price_series,
     so_far,
 )
@@ -31,11 +32,9 @@ WINNING_MARGIN = 1e-9
 
 def latest_navs(current: DataFrame, history: DataFrame, run_date: date) -> DataFrame:
     """Each scheme's last price up to ``run_date``, its change and its age. The current table overrules history."""
-    both = union_batches(
-        history.select(*NAV_KEY, "nav", "nav_id"), current.select(*NAV_KEY, "nav", F.col("nav_id").alias("current_id"))
-    )
-    nav = F.when(F.count("current_id") > 0, F.max_by("nav", "current_id")).otherwise(F.max_by("nav", "nav_id"))
-    series = both.where(F.col("nav_date") <= run_date).groupBy(*NAV_KEY).agg(nav.alias("nav")).where(F.col("nav") > 0)
+    both = union_batches(history.withColumn("is_current", F.lit(False)), current.withColumn("is_current", F.lit(True)))
+    newest = newest_navs(both.where(F.col("nav_date") <= run_date), order=["is_current", "nav_id"])
+    series = newest.where(F.col("nav") > 0)
     age = F.datediff(F.lit(run_date), "nav_date")
     return last_change(last_two_prices(series)).drop("previous_date").withColumn("age_days", age)
 
@@ -84,7 +83,6 @@ def monthly_bars(history: DataFrame) -> DataFrame:
     """Open, high, low and close per scheme and month, and the return since the previous month's close."""
     bars = (
         price_series(history)
-        .repartition("scheme_code")
         .groupBy("scheme_code", F.trunc("nav_date", "month").alias("month_start"))
         .agg(
             F.min_by("nav", "nav_date").alias("open_nav"),
@@ -183,7 +181,8 @@ def nav_trends(history: DataFrame) -> DataFrame:
         return F.when(F.col("rows") >= n, total / (n * TICKS_PER_UNIT)).alias(f"average_{n}")
 
     volatility = F.when(F.col("rows") > 30, F.stddev_samp("return_pct").over(by_scheme().rowsBetween(-29, 0)))
-    trends = _with_year_range(rows.select(*NAV_KEY, "nav", average(50), average(200), volatility.alias("volatility_30")))
+    moving = rows.select(*NAV_KEY, "nav", average(50), average(200), volatility.alias("volatility_30"))
+    trends = _with_year_range(moving)
     return trends.select(*NAV_KEY, "nav", "average_50", "average_200", "year_high", "year_low", "volatility_30")
 
 

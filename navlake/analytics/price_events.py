@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,11 +64,12 @@ def _with_others_move(moves: DataFrame, group: str) -> DataFrame:
     return moves.join(sums, step, "left").withColumn("others_move", others).drop("total", "movers")
 
 
-def _with_surprise(moves: DataFrame) -> DataFrame:
+def _with_surprise(moves: DataFrame, forgiving: bool) -> DataFrame:
     """Add the ``expected`` move, the ``residual`` and the ``surprise``, which is the residual in typical deviations.
 
     Every scheme learns a slope on its index and one on the other schemes, and how far it typically strays from
-    either and from standing still. Each row is then judged by the steadiest of these guides that it has.
+    either and from standing still. A row is judged by the steadiest of these guides that it has. If ``forgiving``,
+    it is judged by whichever of index and other schemes explains it better, since either can be off on a day.
     """
     move, whole = F.col("move"), Window.partitionBy("scheme_code")
     guesses = {"by_itself": F.avg(_ordinary(move)).over(whole)}
@@ -76,14 +79,20 @@ def _with_surprise(moves: DataFrame) -> DataFrame:
         guesses[f"by_{guide}"] = clip(slope, -3.0, 3.0) * F.col(guide)
     # Noise grows with the root of the time between two prices; a weekend counts as one step.
     span = F.sqrt(F.greatest(F.datediff("nav_date", "previous_date") * 5 / 7 - 1, F.lit(1.0)))
-    rows = moves.withColumns({**guesses, "span": span})
+    strays = {
+        f"{name}_stray": F.median(F.when(move != 0, F.abs(move - F.col(name)) / F.col("span"))).over(whole)
+        for name in guesses
+    }
+    rows = moves.withColumns({**guesses, "span": span}).withColumns(strays)
 
     options = []
     for name in guesses:
-        stray = F.median(F.when(move != 0, F.abs(move - F.col(name)) / F.col("span"))).over(whole)
-        noise = F.greatest(stray * _MAD_TO_DEVIATION, F.lit(_LEAST_NOISE)) * F.col("span")
-        options.append(F.when(F.col(name).isNotNull(), F.struct(noise.alias("noise"), F.col(name).alias("expected"))))
-    judged = rows.withColumn("guide", F.least(*options)).select(*moves.columns, "guide.*")
+        noise = F.greatest(F.col(f"{name}_stray") * _MAD_TO_DEVIATION, F.lit(_LEAST_NOISE)) * F.col("span")
+        doubt = F.lit(math.inf) if name == "by_itself" else F.abs(move - F.col(name)) / noise
+        guide = F.struct((doubt if forgiving else noise).alias("rank"), noise.alias("noise"), F.col(name).alias("move"))
+        options.append(F.when(F.col(name).isNotNull(), guide))
+    chosen = rows.withColumn("guide", F.least(*options))
+    judged = chosen.select(*moves.columns, "guide.noise", F.col("guide.move").alias("expected"))
     residual = move - F.coalesce("expected", F.lit(0.0))
     surprise = residual / F.coalesce("noise", F.lit(_ORDINARY_MOVE / _SUSPICIOUS))
     return judged.withColumns({"residual": residual, "surprise": surprise})
@@ -101,9 +110,10 @@ def score_anomalies(history: DataFrame, mapping: DataFrame, index_history: DataF
     that the next price takes back), ``jump`` (one that it does not) or ``frozen`` (unchanged although the fund
     should have moved). The return from a spike is not held against the price that makes it.
     """
-    rows = _with_surprise(_with_others_move(_moves(newest_navs(history), mapping, index_history), "benchmark_id"))
+    moves = _moves(newest_navs(history), mapping, index_history)
+    rows = _with_surprise(_with_others_move(moves, "benchmark_id"), forgiving=True)
     residual, still = F.col("residual"), F.col("move").eqNullSafe(0)
-    # Every unchanged price adds to the evidence that the feed is stuck, the more so the rarer that is for the scheme.
+    # A calm fund with a low price often moves by less than the last digit, and is not frozen for that.
     chance_of_still = F.least(F.lit(0.5e-4) / F.col("previous_nav") / (F.col("noise") + F.abs("expected")), F.lit(1.0))
     rows = rows.withColumns(
         {
@@ -153,7 +163,7 @@ def total_returns(history: DataFrame, mapping: DataFrame, index_history: DataFra
         "scheme_code", fund_family(F.col("scheme_name")).alias("family")
     )
     moves = _moves(price_series(history), mapping, index_history).join(families, "scheme_code", "left")
-    rows = _with_surprise(_with_others_move(moves, "family"))
+    rows = _with_surprise(_with_others_move(moves, "family"), forgiving=False)
     residual, day = F.col("residual"), by_scheme()
     # A wrong price is taken back within a few rows, and so is not an event in either direction.
     lasting = ~_undone_by(residual, F.sum(residual).over(day.rowsBetween(-3, -1))) & ~_undone_by(

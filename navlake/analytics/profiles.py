@@ -49,8 +49,8 @@ def _total(values: Column) -> Column:
 def similar_funds(profiles: DataFrame, n: int = 5, reach: float = 0.5) -> DataFrame:
     """For each scheme the ``n`` others whose profiles correlate most with its own. ``reach`` 1 makes this exact.
 
-    Correlation is the dot product of profiles centred and scaled to unit length. Equal vectors are searched once,
-    and stand for their ``n + 1`` lowest codes, the only ones that can win a tie.
+    Correlation is the dot product of profiles centred and scaled to unit length. Vectors that are equal but for
+    floating-point noise are searched once, and stand for their ``n + 1`` lowest codes, which alone can win a tie.
     """
     profile, centred = F.col("profile"), F.col("centred")
     vectors = checkpoint(
@@ -58,7 +58,7 @@ def similar_funds(profiles: DataFrame, n: int = 5, reach: float = 0.5) -> DataFr
         .withColumn("mean", _total(profile) / F.size(profile))
         .withColumn("centred", F.transform(profile, lambda value: value - F.col("mean")))
         .withColumn("length", F.sqrt(_total(F.transform(centred, lambda value: value * value))))
-        .select("scheme_code", F.transform(centred, lambda value: value / F.col("length")).alias("vector"))
+        .select("scheme_code", F.transform(centred, lambda value: F.round(value / F.col("length"), 12)).alias("vector"))
     )
     points = checkpoint(
         top_per_group(vectors, ["vector"], ["scheme_code"], n + 1)
@@ -71,8 +71,7 @@ def similar_funds(profiles: DataFrame, n: int = 5, reach: float = 0.5) -> DataFr
         vectors.join(points.select("vector", "id"), "vector")
         .join(candidates, "id")
         .where(F.col("similar_code") != F.col("scheme_code"))
-        # Rounding lets correlations that differ only by floating-point noise tie.
-        .withColumn("correlation", F.round("similarity", 13))
+        .withColumn("correlation", clip(F.col("similarity"), -1.0, 1.0))
     )
     best = top_per_group(matches, ["scheme_code"], [F.desc("correlation"), "similar_code"], n)
     return best.select("scheme_code", "place", "similar_code", "correlation")

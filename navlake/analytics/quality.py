@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
-from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navlake.functions.percent import ticks
 from navlake.operators.archive import final_records
 from navlake.operators.merge import union_batches
-from navlake.operators.ordering import accumulate, block_of
-from navlake.operators.series import by_scheme, index_levels, newest_navs, price_series
+from navlake.operators.ordering import accumulate, block_of, dedupe_keep_last
+from navlake.operators.series import by_scheme, index_levels, price_series
+from navlake.session import checkpoint
 from navlake.tables import NAV_KEY, PLACEHOLDER_AMC
 
 
@@ -60,6 +61,11 @@ def active_schemes(history: DataFrame) -> DataFrame:
     )
 
 
+def _newest_as(history: DataFrame, name: str) -> DataFrame:
+    """Each key's newest NAV inside a struct, which after an outer join tells "no row" from "no price"."""
+    return dedupe_keep_last(history, NAV_KEY, ["nav_id"], ["nav"]).select(*NAV_KEY, F.struct("nav").alias(name))
+
+
 def _checks(groups: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
     """One row per check, from groups that each stand for ``copies`` rows of the checked table."""
 
@@ -101,8 +107,7 @@ def integrity_report(
     history_codes = history_keys.groupBy("scheme_code").agg(
         F.count("*").alias("keys"), *(F.sum(name).alias(name) for name in ("copies", "bad", "crossed", "future"))
     )
-    shared = newest_navs(history.join(current.select(*NAV_KEY).distinct(), NAV_KEY, "left_semi"))
-    stored = shared.select(*NAV_KEY, F.struct("nav").alias("stored"))
+    stored = _newest_as(history.join(current.select(*NAV_KEY).distinct(), NAV_KEY, "left_semi"), "stored")
     return union_batches(
         _checks(
             looked_up(history_codes, schemes, "scheme_code"),
@@ -139,10 +144,10 @@ def integrity_report(
 
 def reconcile(records: DataFrame, history: DataFrame) -> DataFrame:
     """The keys on which archive records and history disagree, within the dates that the archive has of a scheme."""
-    archived = final_records(records, ["nav"]).select(*NAV_KEY, F.struct("nav").alias("archive"))
+    archived = checkpoint(final_records(records, ["nav"])).select(*NAV_KEY, F.struct("nav").alias("archive"))
     spans = archived.groupBy("scheme_code").agg(F.min("nav_date").alias("first"), F.max("nav_date").alias("last"))
     covered = history.join(spans, "scheme_code").where(F.col("nav_date").between(F.col("first"), F.col("last")))
-    stored = newest_navs(covered).select(*NAV_KEY, F.struct("nav").alias("history"))
+    stored = _newest_as(covered, "history")
     status = (
         F.when(F.col("history").isNull(), "missing_in_history")
         .when(F.col("archive").isNull(), "missing_in_archive")
@@ -200,11 +205,15 @@ def nav_gaps(history: DataFrame, index_history: DataFrame) -> DataFrame:
     )
 
 
-def nav_jumps(history: DataFrame, factor: Decimal = Decimal("1.25")) -> DataFrame:
-    """Prices more than ``factor`` from the one before: a one-day spike, its recovery, a shift, or unconfirmed."""
+def nav_jumps(history: DataFrame, limit_pct: int = 25) -> DataFrame:
+    """Prices far from the one before, each a one-day spike, its recovery, a lasting shift, or as yet unconfirmed.
+
+    Two prices are far apart if the larger exceeds the smaller by more than ``limit_pct`` percent.
+    """
 
     def far(one: str, other: str) -> Column:
-        return (F.col(one) > F.col(other) * factor) | (F.col(other) > F.col(one) * factor)
+        first, second = ticks(F.col(one)), ticks(F.col(other))
+        return F.abs(first - second) * 100 > F.least(first, second) * limit_pct
 
     offsets = {"earlier_nav": 2, "previous_nav": 1, "next_nav": -1}
     rows = price_series(history).withColumns({name: F.lag("nav", n).over(by_scheme()) for name, n in offsets.items()})

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from navlake.functions.percent import clip, level_change_pct, price_change_pct
+from navlake.functions.percent import clip, level_change_pct, price_change_pct, ticks
 from navlake.operators.mapping import scheme_benchmarks
-from navlake.operators.series import levels_by_nav_date, price_series
-from navlake.tables import NAV_KEY
+from navlake.operators.series import by_scheme, levels_by_nav_date, price_series
+from navlake.tables import NAV_KEY, to_ddl
+
+SchemeFit = Callable[[np.ndarray, np.ndarray, Sequence[int]], list[tuple]]
 
 MIN_PAIRS = 30
 MIN_BLEND_RETURNS = 60
@@ -24,28 +30,26 @@ _LARGEST_REAL_GAP = 0.08
 _PEER_WEIGHT = 5e-5
 
 
-def _common_days(rows: DataFrame) -> DataFrame:
-    """Pair each day on which a scheme and an index both have a value with the previous such day."""
-    days = Window.partitionBy(*PAIR).orderBy("nav_date")
-    earlier = {"previous_date": "nav_date", "previous_nav": "nav", "previous_level": "index_value"}
-    paired = rows.withColumns({name: F.lag(column).over(days) for name, column in earlier.items()})
-    return paired.where(F.col("previous_nav").isNotNull())
-
-
 def own_benchmark_steps(history: DataFrame, mapping: DataFrame, index_history: DataFrame) -> DataFrame:
-    """The price and level of each mapped scheme and its benchmark on consecutive common days."""
-    mapped = price_series(history).join(scheme_benchmarks(mapping), "scheme_code")
-    return _common_days(mapped.join(levels_by_nav_date(index_history), ["benchmark_id", "nav_date"]))
+    """Each day on which a scheme and its benchmark both have a value, beside the values of the previous such day."""
+    earlier = {"previous_nav": "nav", "previous_level": "index_value"}
+    return (
+        price_series(history)
+        .join(scheme_benchmarks(mapping), "scheme_code")
+        .join(levels_by_nav_date(index_history), ["benchmark_id", "nav_date"])
+        .withColumns({name: F.lag(column).over(by_scheme()) for name, column in earlier.items()})
+        .where(F.col("previous_nav").isNotNull())
+    )
 
 
-def _fit(steps: DataFrame) -> DataFrame:
-    """The regression of fund on index returns for every scheme and index with enough of them."""
+def benchmark_risk_stats(history: DataFrame, mapping: DataFrame, index_history: DataFrame) -> DataFrame:
+    """Beta, alpha, correlation, mean excess return and tracking error of each scheme against its benchmark."""
     fund, index = F.col("fund"), F.col("index")
 
     def varies(returns: Column) -> Column:
         return F.min(returns) < F.max(returns)
 
-    returns = steps.select(
+    returns = own_benchmark_steps(history, mapping, index_history).select(
         *PAIR,
         price_change_pct(F.col("nav"), F.col("previous_nav")).alias("fund"),
         level_change_pct(F.col("index_value"), F.col("previous_level")).alias("index"),
@@ -64,30 +68,49 @@ def _fit(steps: DataFrame) -> DataFrame:
     return fits.where(F.col("pairs") >= MIN_PAIRS)
 
 
-def benchmark_risk_stats(history: DataFrame, mapping: DataFrame, index_history: DataFrame) -> DataFrame:
-    """Beta, alpha, correlation, mean excess return and tracking error of each scheme against its benchmark."""
-    return _fit(own_benchmark_steps(history, mapping, index_history))
+def _against_all_indices(
+    history: DataFrame, index_history: DataFrame, fit: SchemeFit, columns: dict[str, str]
+) -> DataFrame:
+    """Call ``fit`` with each scheme's prices, the same days' levels of all indices, and the indices' ids.
+
+    Levels travel as one list per day, NaN where an index has none. A row per scheme, day and index would have to
+    be sorted, at many times the cost. Only the ids, one per index, are fetched.
+    """
+    levels = levels_by_nav_date(index_history)
+    ids = sorted(row.benchmark_id for row in levels.select("benchmark_id").distinct().collect())
+    by_id = F.map_from_entries(F.collect_list(F.struct("benchmark_id", "index_value")))
+    in_id_order = F.transform(F.lit(ids).cast("array<bigint>"), lambda benchmark_id: F.col("by_id")[benchmark_id])
+    days = levels.groupBy("nav_date").agg(by_id.alias("by_id")).select("nav_date", in_id_order.alias("levels"))
+    schema = StructType.fromDDL(to_ddl({"scheme_code": "bigint", **columns}))
+    arrow_schema = to_arrow_schema(schema)
+
+    def fit_scheme(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("nav_date")
+        matrix = np.asarray(pc.list_flatten(rows["levels"])).reshape(len(rows), -1)
+        code, results = rows["scheme_code"][0].as_py(), fit(np.asarray(rows["price"]), matrix, ids)
+        return pa.Table.from_pylist([dict(zip(schema.names, (code, *result))) for result in results], arrow_schema)
+
+    prices = price_series(history).select(*NAV_KEY, ticks(F.col("nav")).alias("price"))
+    return prices.join(days, "nav_date").groupBy("scheme_code").applyInArrow(fit_scheme, schema)
+
+
+def _best_index(prices: np.ndarray, levels: np.ndarray, ids: Sequence[int]) -> list[tuple]:
+    candidates = []
+    for benchmark_id, level in zip(ids, levels.T):
+        common = ~np.isnan(level)
+        fund, index = (values[1:] / values[:-1] for values in (prices[common], level[common]))
+        if len(fund) >= MIN_PAIRS and (fund != fund[0]).any() and (index != index[0]).any():
+            fund, index = fund - fund.mean(), index - index.mean()
+            candidates.append((benchmark_id, fund @ index / np.sqrt((fund @ fund) * (index @ index)), len(fund)))
+    highest = max((correlation for _, correlation, _ in candidates), default=0)
+    return [candidate for candidate in candidates if candidate[1] >= highest - 1e-9][:1]
 
 
 def best_fit_benchmarks(history: DataFrame, mapping: DataFrame, index_history: DataFrame) -> DataFrame:
-    """The index that each scheme correlates with most, beside the one that it is mapped to.
-
-    Prices are shuffled by scheme before they meet the indices, so the multiplied rows stay in their task.
-    """
-    series = price_series(history).repartition("scheme_code")
-    fits = _fit(_common_days(series.join(levels_by_nav_date(index_history), "nav_date")))
-    highest = F.max("correlation").over(Window.partitionBy("scheme_code"))
-    best = (
-        fits.withColumn("highest", highest)
-        .where(F.col("correlation") >= F.col("highest") - 1e-9)
-        .groupBy("scheme_code")
-        .agg(
-            F.min("benchmark_id").alias("best_benchmark_id"),
-            *(F.min_by(name, "benchmark_id").alias(name) for name in ("correlation", "pairs")),
-        )
-    )
+    """The index that each scheme correlates with most, the lowest id on a tie, beside the one it is mapped to."""
+    columns = {"best_benchmark_id": "bigint", "correlation": "double", "pairs": "bigint"}
     mapped = scheme_benchmarks(mapping).withColumnRenamed("benchmark_id", "mapped_benchmark_id")
-    return best.join(mapped, "scheme_code", "left")
+    return _against_all_indices(history, index_history, _best_index, columns).join(mapped, "scheme_code", "left")
 
 
 def nearest_blend(gaps: np.ndarray) -> np.ndarray:
@@ -117,47 +140,22 @@ def nearest_blend(gaps: np.ndarray) -> np.ndarray:
         weights = goal
 
 
-def _blend_scheme(days: pa.Table) -> pa.Table:
-    days = days.sort_by("nav_date")
-    navs = days["nav"].to_numpy()
-    levels = days["levels"].combine_chunks().flatten().to_numpy().reshape(len(navs), -1)
-    gaps = 100 * ((navs[1:] / navs[:-1])[:, None] - levels[1:] / levels[:-1])
+def _best_blend(prices: np.ndarray, levels: np.ndarray, ids: Sequence[int]) -> list[tuple]:
+    common = ~np.isnan(levels).any(axis=1)
+    fund, indices = (values[1:] / values[:-1] for values in (prices[common], levels[common]))
+    if len(fund) < MIN_BLEND_RETURNS:
+        return []
+    gaps = 100 * (fund[:, None] - indices)
     # The triangular factor has the same geometry in as many rows as there are indices.
     weights = nearest_blend(np.linalg.qr(gaps, mode="r"))
-    return pa.table(
-        {
-            "scheme_code": days["scheme_code"].slice(0, 1),
-            "weights": [weights],
-            "n_returns": [len(gaps)],
-            "residual_rms": [np.sqrt(np.mean((gaps @ weights) ** 2))],
-        }
-    )
+    residual = np.sqrt(np.mean((gaps @ weights) ** 2))
+    return [(benchmark_id, weight, len(fund), residual) for benchmark_id, weight in zip(ids, weights)]
 
 
 def blended_benchmarks(history: DataFrame, index_history: DataFrame) -> DataFrame:
     """The mix of all indices that tracks each scheme best, over the days on which every one has a level."""
-    levels = levels_by_nav_date(index_history)
-    ids = sorted(row.benchmark_id for row in levels.select("benchmark_id").distinct().collect())
-    by_id = F.sort_array(F.collect_list(F.struct("benchmark_id", "index_value")))["index_value"]
-    full_days = levels.groupBy("nav_date").agg(by_id.alias("levels")).where(F.size("levels") == len(ids))
-    series = (
-        price_series(history.join(full_days, "nav_date", "left_semi"))
-        .withColumn("days", F.count("*").over(Window.partitionBy("scheme_code")))
-        .where(F.col("days") > MIN_BLEND_RETURNS)
-        .select(*NAV_KEY, F.col("nav").cast("double"))
-    )
-    blends = (
-        series.join(full_days, "nav_date")
-        .groupBy("scheme_code")
-        .applyInArrow(_blend_scheme, "scheme_code bigint, weights array<double>, n_returns bigint, residual_rms double")
-    )
-    return blends.select("*", F.posexplode("weights").alias("position", "weight")).select(
-        "scheme_code",
-        F.lit(ids).cast("array<bigint>")[F.col("position")].alias("benchmark_id"),
-        "weight",
-        "n_returns",
-        "residual_rms",
-    )
+    columns = {"benchmark_id": "bigint", "weight": "double", "n_returns": "bigint", "residual_rms": "double"}
+    return _against_all_indices(history, index_history, _best_blend, columns)
 
 
 def estimate_navs(history: DataFrame, mapping: DataFrame, index_history: DataFrame, cutoff: date) -> DataFrame:

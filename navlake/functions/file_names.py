@@ -13,7 +13,7 @@ DAILY_FEED = "NAVAll.txt"
 ARCHIVE_GLOB = "mf_*.txt"
 
 # Downloads share file names, so each lies in a folder named for its time, such as 20250820T233220.
-_DOWNLOAD_FOLDER = r"/([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]{1,6})?)/[^/]*\z"
+_DOWNLOAD_FOLDER = r"\A([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]{1,6})?)\z"
 
 
 def is_archive_file(file_name: Column) -> Column:
@@ -44,4 +44,6 @@ def download_folder(fetched_at: Column) -> Column:
 
 def download_time(file_path: Column) -> Column:
     """The time that :func:`download_folder` put into a file's path; null for a file in another folder."""
-    return F.regexp_replace(file_path, rf"\A.*{_DOWNLOAD_FOLDER}", "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    folder = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    time = F.regexp_replace(folder, _DOWNLOAD_FOLDER, "$1-$2-$3 $4:$5:$6").try_cast("timestamp_ntz")
+    return F.when(folder.rlike(_DOWNLOAD_FOLDER), time)

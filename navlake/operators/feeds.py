@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -55,14 +55,18 @@ def latest_downloads(lines: DataFrame, names: Sequence[str] = (DAILY_FEED,)) ->
     return lines.where(F.col("fetched_at").isin(*stamps) & (F.col("fetched_at") == time_of[F.col("file_name")]))
 
 
-def split_fields(lines: DataFrame, count: int, quoted: bool = False) -> DataFrame:
-    """Add ``n_fields``, the first ``count`` stripped fields as f0, f1, ..., null where absent, and ``last_field``."""
-    split = text.split_quoted if quoted else text.split_plain
+@cache
+def _field_columns(count: int, quoted: bool) -> dict[str, Column]:
     fields = F.col("_fields")
     raw = {f"f{index}": F.get(fields, index) for index in range(count)} | {"last_field": F.element_at(fields, -1)}
     clean = {name: text.strip(text.unquote(field) if quoted else field) for name, field in raw.items()}
-    with_array = lines.withColumn("_fields", split(F.col("line_text")))
-    return with_array.withColumns({"n_fields": F.size(fields), **clean}).drop("_fields")
+    return {"n_fields": F.size(fields), **clean}
+
+
+def split_fields(lines: DataFrame, count: int, quoted: bool = False) -> DataFrame:
+    """Add ``n_fields``, the first ``count`` stripped fields as f0, f1, ..., null where absent, and ``last_field``."""
+    fields = (text.split_quoted if quoted else text.split_plain)(F.col("line_text"))
+    return lines.withColumn("_fields", fields).withColumns(_field_columns(count, quoted)).drop("_fields")
 
 
 def numbered_fields(lines: DataFrame) -> DataFrame:
@@ -88,16 +92,20 @@ def _accepted(typed: DataFrame, origin: Sequence[str], rule: Column, columns: Se
     return parsed_once(typed, origin, [rule.alias("_accepted"), *columns]).where("_accepted").drop("_accepted")
 
 
+@cache
+def _record_columns() -> dict[str, Column]:
+    """Built once, because that takes hundreds of calls into the JVM and streams parse every batch anew."""
+    return {
+        "scheme_code": text.as_code(F.col("f0")),
+        "scheme_name": F.col("f3"),
+        "nav_date": text.as_feed_date(F.col("last_field")),
+        **{name: text.as_price(F.col(f"f{index}")) for index, name in enumerate(PRICES, start=4)},
+    }
+
+
 def type_fields(lines: DataFrame, quoted: bool = False) -> DataFrame:
     """Read every line as an eight-field record; what does not convert is null."""
-    return split_fields(lines, 7, quoted).withColumns(
-        {
-            "scheme_code": text.as_code(F.col("f0")),
-            "scheme_name": F.col("f3"),
-            "nav_date": text.as_feed_date(F.col("last_field")),
-            **{name: text.as_price(F.col(f"f{index}")) for index, name in enumerate(PRICES, start=4)},
-        }
-    )
+    return split_fields(lines, 7, quoted).withColumns(_record_columns())
 
 
 def strict_fault(null_tokens: Collection[str] = STRICT_NULL_TOKENS) -> Column:

@@ -43,28 +43,28 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: S
 
 
 def merge_effects(target: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """What :func:`upsert` would do to a NAV table, per date: rows ``matched``, ``changed`` and ``inserted``."""
-    matches = target.join(batch.select(*NAV_KEY, F.struct(*columns).alias("incoming")), NAV_KEY)
-    per_key = matches.groupBy(*NAV_KEY).agg(
-        F.count("*").alias("matched"), F.count_if(F.struct(*columns) != F.col("incoming")).alias("changed")
+    """Each batch row with the number of NAV rows that it ``matches``, and whether any ``differs`` in ``columns``."""
+    stored = target.select(*NAV_KEY, F.struct(*columns).alias("stored"))
+    differs = F.coalesce(F.col("stored") != F.struct(*columns), F.lit(False))
+    # An inner join, unlike an outer one, lets Spark broadcast the batch. The union brings back what did not match.
+    return (
+        union_batches(batch, batch.join(stored, NAV_KEY))
+        .groupBy(*batch.columns)
+        .agg(F.count("stored").alias("matches"), F.bool_or(differs).alias("differs"))
     )
-    # Every batch row counts as an insert, and every key that found a match takes one back.
-    tallies = union_batches(
-        batch.select("nav_date", F.lit(1).alias("inserted")), per_key.withColumn("inserted", F.lit(-1))
-    )
-    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("matched", "changed", "inserted"))
-    return tallies.groupBy("nav_date").agg(*totals)
 
 
-def distinct_batch_dates(batch: DataFrame, column: str = "nav_date") -> DataFrame:
+def distinct_batch_dates(batch: DataFrame) -> DataFrame:
     """The dates that a batch touches, with the number of ``records`` on each."""
-    return batch.groupBy(column).agg(F.count("*").alias("records"))
+    return batch.groupBy("nav_date").agg(F.count("*").alias("records"))
 
 
-def collapse_versions(history: DataFrame) -> DataFrame:
-    """The newest row of each key, with its number of ``versions`` and whether their NAVs are ``conflicting``."""
-    kept = [F.max_by(name, "nav_id").alias(name) for name in history.columns if name not in NAV_KEY]
+def repeated_keys(history: DataFrame) -> DataFrame:
+    """The keys with several ``versions``, their ``newest_id``, and whether their NAVs are ``conflicting``."""
     priced, versions = F.count("nav"), F.count("*")
     conflicting = (priced > 0) & ((priced < versions) | (F.min("nav") != F.max("nav")))
-    collapsed = history.groupBy(*NAV_KEY).agg(*kept, versions.alias("versions"), conflicting.alias("conflicting"))
-    return collapsed.select(*history.columns, "versions", "conflicting")
+    return (
+        history.groupBy(*NAV_KEY)
+        .agg(F.max("nav_id").alias("newest_id"), versions.alias("versions"), conflicting.alias("conflicting"))
+        .where(F.col("versions") > 1)
+    )

@@ -36,21 +36,30 @@ def _slices(rows: pa.Table | pa.RecordBatch, width: int) -> Iterator[pa.Table |
     return (rows.slice(start, step) for start in range(0, len(rows), step))
 
 
+def _distance(similarity: np.ndarray) -> np.ndarray:
+    """The distance between unit vectors with the given dot product, never less than it can be measured."""
+    return np.sqrt(np.maximum(2 - 2 * similarity, 1e-14))
+
+
 def _assign(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each vector's nearest centre as its ``cell``, and its ``offset`` from that centre."""
     for batch in batches:
         for rows in _slices(batch, len(centres.value)):
-            yield rows.append_column("cell", pa.array((_matrix(rows["vector"]) @ centres.value.T).argmax(axis=1)))
+            closeness = _matrix(rows["vector"]) @ centres.value.T
+            placed = rows.append_column("cell", pa.array(closeness.argmax(axis=1)))
+            yield placed.append_column("offset", pa.array(_distance(closeness.max(axis=1))))
 
 
-def _visits(centres: Broadcast, reach: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each vector to the other cells whose bisector with its own cell is nearer than ``reach * radius``."""
+def _visits(
+    centres: Broadcast, extents: np.ndarray, reach: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Send each vector to the other cells that extend into its radius and whose border is within reach."""
     for batch in batches:
         for rows in _slices(batch, len(centres.value)):
-            each, own = np.arange(len(rows)), np.asarray(rows["cell"])
+            each, own, radius = np.arange(len(rows)), np.asarray(rows["cell"]), np.asarray(rows["radius"])[:, None]
             closeness = _matrix(rows["vector"]) @ centres.value.T
-            apart = np.sqrt(np.maximum(2 - 2 * centres.value[own] @ centres.value.T, 1e-14))
-            to_border = (closeness[each, own][:, None] - closeness) / apart
-            within = to_border <= reach * np.asarray(rows["radius"])[:, None]
+            to_border = (closeness[each, own][:, None] - closeness) / _distance(centres.value[own] @ centres.value.T)
+            within = (to_border <= reach * radius) & (_distance(closeness) - extents <= radius)
             within[each, own] = False
             visitor, cell = np.nonzero(within)
             yield rows.select(["id", "vector"]).take(visitor).append_column("cell", pa.array(cell))
@@ -82,16 +91,18 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0) -> DataFra
     Vectors must be distinct and of unit length. With ``reach`` 1 the result is exact. A smaller reach visits fewer
     cells and can miss neighbours, though never one within that share of the radius.
     """
-    spark = points.sparkSession
+    spark, points = points.sparkSession, points.select("id", "vector")
     cells = min(MAX_CELLS, math.ceil(math.sqrt(points.count()) / 2))
     sample = points.orderBy(F.xxhash64("id"), "id").limit(cells).select("vector").collect()
     centres = spark.sparkContext.broadcast(np.array([row.vector for row in sample]))
     placed = "id long, vector array<double>, cell long"
 
-    members = checkpoint(points.select("id", "vector").mapInArrow(partial(_assign, centres), placed))
+    members = checkpoint(points.mapInArrow(partial(_assign, centres), f"{placed}, offset double"))
+    offsets = dict(members.groupBy("cell").agg(F.max("offset")).collect())
+    extents = np.array([offsets.get(cell, 0.0) for cell in range(cells)])
     at_home = checkpoint(_search_cells(members, members, k))
     distance = F.sqrt(F.greatest(2 - 2 * F.min("similarity"), F.lit(0.0)))
     radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, distance).otherwise(math.inf).alias("radius"))
-    visitors = members.join(radii, "id").mapInArrow(partial(_visits, centres, reach), placed)
+    visitors = members.join(radii, "id").mapInArrow(partial(_visits, centres, extents, reach), placed)
     matches = at_home.union(_search_cells(visitors, members, k))
     return top_per_group(matches, ["id"], [F.desc("similarity"), "neighbour"], k).drop("place")

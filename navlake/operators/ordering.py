@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_BITS = 16
+BLOCK_BITS = 13
 
 
 def block_of(position: str) -> Column:
-    """Cut a unique position, such as a line number, into ordered blocks of at most 65,536 rows."""
+    """Cut a unique position, such as a line number, into ordered blocks of at most 8,192 rows."""
     return F.shiftright(F.col(position), BLOCK_BITS)
 
 

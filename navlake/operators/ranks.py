@@ -19,9 +19,9 @@ _BINS_PER_E = 256
 _SMALLEST_MAGNITUDE = 1e-4
 
 
-def value_bin(value: Column, bins_per_e: int = _BINS_PER_E) -> Column:
+def value_bin(value: Column) -> Column:
     """A bin number that never falls as ``value`` rises, and suits tiny and huge values alike."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_MAGNITUDE) * bins_per_e)
+    return F.floor(F.signum(value) * F.log1p(F.abs(value) / _SMALLEST_MAGNITUDE) * _BINS_PER_E)
 
 
 def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -35,18 +35,14 @@ def with_standing(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
 
 
 def order_statistics(
-    rows: DataFrame,
-    group: Sequence[str],
-    value: str,
-    ranks: Mapping[str, Callable[[Column], Column]],
-    bins_per_e: int = _BINS_PER_E,
+    rows: DataFrame, group: Sequence[str], value: str, ranks: Mapping[str, Callable[[Column], Column]]
 ) -> DataFrame:
     """One row per group with its size ``n`` and, for each named rank, a struct of ``value`` and ``mean_up_to``.
 
     A rank is a function of ``n`` and counts from 1 in rising order. ``value`` is the value at that rank, and
     ``mean_up_to`` the mean of all values up to and including it. Groups and values must not be null.
     """
-    binned = rows.select(*group, F.col(value).alias("value"), value_bin(F.col(value), bins_per_e).alias("bin"))
+    binned = rows.select(*group, F.col(value).alias("value"), value_bin(F.col(value)).alias("bin"))
     tally = (F.count("*").alias("rows"), F.sum("value").alias("total"))
 
     bins = Window.partitionBy(*group).orderBy("bin")
@@ -81,3 +77,16 @@ def order_statistics(
         .groupBy(*group, "n")
         .agg(*(F.max(F.when(F.col("name") == name, statistic)).alias(name) for name in ranks))
     )
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str, has_large_groups: bool) -> DataFrame:
+    """Each group's size ``n`` and exact ``median``. Groups that are known to be small are simply sorted."""
+    if has_large_groups:
+        middle = {"lower": lambda n: F.ceil(n / 2), "upper": lambda n: F.floor(n / 2) + 1}
+        median = (F.col("lower.value") + F.col("upper.value")) / 2
+        return order_statistics(rows, group, value, middle).select(*group, "n", median.alias("median"))
+    rising = Window.partitionBy(*group).orderBy(value)
+    size = F.count("*").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = rows.select(*group, value, size.alias("n"), F.row_number().over(rising).alias("rank"))
+    in_the_middle = F.abs(2 * F.col("rank") - F.col("n") - 1) <= 1
+    return ranked.where(in_the_middle).groupBy(*group, "n").agg(F.avg(value).alias("median"))

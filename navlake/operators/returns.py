@@ -16,6 +16,9 @@ from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.series import by_scheme, newest_navs, so_far
 from navlake.tables import NAV_KEY, PERCENTAGES
 
+# The id under which a batch's rows count as newer than any stored row.
+_BATCH_ID = 2**63 - 1
+
 
 def _percentages(nav: Column, first: Column, previous: Column, names: Sequence[str] = PERCENTAGES) -> list[Column]:
     growth = rounded_price_change_pct(nav, first)
@@ -23,12 +26,20 @@ def _percentages(nav: Column, first: Column, previous: Column, names: Sequence[s
     return [growth.alias(names[0]), day_return.alias(names[1])]
 
 
+def _with_percentages(navs: DataFrame) -> DataFrame:
+    anchors = {"first": F.first("nav").over(so_far(by_scheme())), "previous": F.lag("nav").over(by_scheme())}
+    percentages = _percentages(F.col("nav"), F.col("first"), F.col("previous"))
+    return navs.withColumns(anchors).select(*NAV_KEY, "nav", *percentages)
+
+
 def nav_returns(history: DataFrame) -> DataFrame:
     """The newest ``nav`` of every scheme and date, with both percentages."""
-    navs = newest_navs(history).withColumns(
-        {"first": F.first("nav").over(so_far(by_scheme())), "previous": F.lag("nav").over(by_scheme())}
-    )
-    return navs.select(*NAV_KEY, "nav", *_percentages(F.col("nav"), F.col("first"), F.col("previous")))
+    return _with_percentages(newest_navs(history))
+
+
+def overlaid(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """A history with the same percentages as after merging ``batch``: its rows join as the newest versions."""
+    return history.select(*NAV_KEY, "nav", "nav_id").union(batch.select(*NAV_KEY, "nav", F.lit(_BATCH_ID)))
 
 
 def _earliest(version: str) -> Column:
@@ -63,6 +74,20 @@ def nav_returns_on(history: DataFrame, day: date) -> DataFrame:
     return _returns_on_target(history.withColumn("target", F.lit(day)), ["scheme_code"], "nav_id")
 
 
+def _stretch_ends(history: DataFrame, *stretch: Column) -> DataFrame:
+    """Each scheme's first and last NAV in each stretch of dates, which is all that later percentages depend on."""
+    ends = F.array(_earliest("nav_id").dropFields("version"), _latest("nav_id").dropFields("version"))
+    grouped = history.groupBy("scheme_code", *stretch).agg(F.array_distinct(ends).alias("ends"))
+    return grouped.select("scheme_code", F.inline("ends"))
+
+
+def nav_returns_since(history: DataFrame, start: date) -> DataFrame:
+    """What :func:`nav_returns` gives from ``start`` on. Older history is aggregated away before it is shuffled."""
+    recent = F.col("nav_date") >= start
+    navs = dedupe_keep_last(history.where(recent), NAV_KEY, ["nav_id"], ["nav"])
+    return _with_percentages(navs.union(_stretch_ends(history.where(~recent)))).where(recent)
+
+
 def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Sequence[date]) -> DataFrame:
     """The percentages that consecutive daily runs would store, from a single pass over ``history``.
 
@@ -74,20 +99,14 @@ def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Seque
     runs = F.array(
         *(F.struct(F.lit(n).alias("seen_by"), F.lit(target).alias("target")) for n, target in enumerate(targets, 1))
     )
-    # Between two target dates, only a scheme's first and last stored rows can matter.
+    # Each target date is a stretch of its own, and so are the dates before it.
     stretch = F.coalesce(
         *(
             F.when(day <= target, F.lit(2 * n) + (day == target).cast("int"))
             for n, target in enumerate(sorted(set(targets)))
         )
     )
-    ends = F.array(_earliest("nav_id").dropFields("version"), _latest("nav_id").dropFields("version"))
-    stored = (
-        history.where(day <= max(targets))
-        .groupBy("scheme_code", stretch)
-        .agg(F.array_distinct(ends).alias("ends"))
-        .select("scheme_code", F.inline("ends"), F.lit(0).alias("run"))
-    )
+    stored = _stretch_ends(history.where(day <= max(targets)), stretch).withColumn("run", F.lit(0))
     versions = stored.unionByName(updates.select(*NAV_KEY, "nav", "run")).repartition("scheme_code")
     visible = versions.select("*", F.inline(runs)).where(F.col("run") <= F.col("seen_by"))
     per_run = _returns_on_target(visible, ["scheme_code", "seen_by"], "run")
@@ -119,9 +138,11 @@ def stale_returns(history: DataFrame, batch: DataFrame) -> DataFrame:
     Both states of the batch's schemes share one sort. A wrapped price tells "no row" from "a row without a price".
     """
     touched = history.join(batch.select("scheme_code").distinct(), "scheme_code", "left_semi")
-    before = newest_navs(touched).select(*NAV_KEY, F.struct("nav").alias("old"))
-    both = before.join(batch.select(*NAV_KEY, F.struct("nav").alias("update")), NAV_KEY, "full")
-    both = both.withColumn("nav", F.coalesce("update", "old")["nav"]).withColumns(
+    nav_id = F.col("nav_id")
+    stored_id = F.when(nav_id < _BATCH_ID, nav_id)
+    old = F.when(F.count(stored_id) > 0, F.struct(F.max_by("nav", stored_id).alias("nav")))
+    both = overlaid(touched, batch).groupBy(*NAV_KEY).agg(F.max_by("nav", nav_id).alias("nav"), old.alias("old"))
+    both = both.withColumns(
         {
             "old_first": F.first("old", ignorenulls=True).over(so_far(by_scheme())),
             "old_previous": F.expr("lag(old) IGNORE NULLS").over(by_scheme()),

@@ -1,13 +1,14 @@
 """Clean price and index series, the footing of every analysis.
 
-Stored history may repeat a key any number of times. It is always reduced to one row per scheme and date first, by
-an aggregation that combines before the shuffle. After that no scheme has more rows than the calendar has days, so
-a window or list per scheme is small however skewed the stored table is.
+Stored history may repeat a key any number of times. It is always reduced to one row per scheme and date first.
+After that no scheme has more rows than the calendar has days, so a window or list per scheme is small however
+skewed the stored table is.
 """
 
 from __future__ import annotations
 
 import calendar
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from navlake.functions.percent import price_change_pct
 from navlake.operators.ordering import dedupe_keep_last, top_per_group
+from navlake.operators.skew import has_hot_group
 from navlake.tables import INDEX_KEY, NAV_KEY
 
 
@@ -27,9 +29,18 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def newest_navs(history: DataFrame, *extra: str) -> DataFrame:
-    """The ``nav``, and any ``extra`` columns, of the newest stored row per scheme and date."""
-    return dedupe_keep_last(history, NAV_KEY, ["nav_id"], ["nav", *extra])
+def newest_navs(history: DataFrame, *extra: str, order: Sequence[str] = ("nav_id",)) -> DataFrame:
+    """The ``nav``, and any ``extra`` columns, of the newest row per scheme and date, partitioned by scheme.
+
+    Normally one shuffle and sort serve both this and the windows that follow. If reruns have piled up rows under
+    some scheme, they are first thinned out by an aggregation, which combines before it shuffles.
+    """
+    columns = ["nav", *extra]
+    if has_hot_group(history, ["scheme_code"]):
+        return dedupe_keep_last(history, NAV_KEY, order, columns).repartition("scheme_code")
+    following = F.lead("nav_date").over(Window.partitionBy("scheme_code").orderBy("nav_date", *order))
+    marked = history.select(*NAV_KEY, *columns, following.eqNullSafe(F.col("nav_date")).alias("is_superseded"))
+    return marked.where(~F.col("is_superseded")).drop("is_superseded")
 
 
 def price_series(history: DataFrame, *extra: str) -> DataFrame:

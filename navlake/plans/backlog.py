@@ -16,10 +16,10 @@ from navlake.functions.file_names import DAILY_FEED
 from navlake.operators import feeds
 from navlake.operators.merge import union_batches
 from navlake.operators.ordering import dedupe_keep_last
-from navlake.operators.returns import fill_nav_returns, mirror_returns_to_current, nav_returns_over_runs
+from navlake.operators.returns import nav_returns_over_runs
 from navlake.plans import steps
 from navlake.plans.daily import REFRESH_AUDIT
-from navlake.session import cached
+from navlake.session import checkpoint, concurrently
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store
 from navlake.sources.text import list_files, scan_files
@@ -52,30 +52,28 @@ def catch_up(
 
 def _apply_runs(store: Store, run_date: date, lines: DataFrame, times: Sequence[datetime]) -> None:
     """Leave both NAV tables as one daily run per download would, in the order of ``times``."""
-    numbered = [(time, run) for run, time in enumerate(times, 1)]
-    runs = literal_rows(store.spark, {"fetched_at": "timestamp_ntz", "run": "int"}, numbered)
-    records = feeds.parse_quoted_feed(lines).join(runs, "fetched_at")
-    updates = dedupe_keep_last(records, [*NAV_KEY, "run"], ["line_no"], PRICES)
-    with store.publish(), cached(updates), cached(feeds.daily_batch(updates, ["run"])) as batch:
-        history_before, current_before = store.read(NAV_HISTORY), store.read(CURRENT_NAV)
-        first_runs = dict(updates.groupBy("nav_date").agg(F.min("run")).collect())
-        stored_latest = current_before.agg(F.max("nav_date")).first()[0]
-        known_from = first_runs | ({stored_latest: 0} if stored_latest else {})
-        targets = [max((day for day in known_from if known_from[day] <= run), default=run_date) for _, run in numbered]
-        last_runs = {target: run for run, target in enumerate(targets, 1)}
-        stored_keys = store.read(CURRENT_NAV, last_runs).select(*NAV_KEY)
-
-        steps.upsert_nav(store, batch, first_runs)
-        returns = nav_returns_over_runs(history_before, updates, targets)
-        store.replace_dates(NAV_HISTORY, fill_nav_returns(store.read(NAV_HISTORY, last_runs), returns), last_runs)
-
-        # A row that reached the current table after its date had stopped being the target was never filled.
-        deadlines = literal_rows(store.spark, {"nav_date": "date", "last_run": "int"}, list(last_runs.items()))
-        in_time = updates.join(deadlines, "nav_date").where(F.col("run") <= F.col("last_run")).select(*NAV_KEY)
-        filled = store.read(NAV_HISTORY, last_runs).join(in_time.union(stored_keys).distinct(), NAV_KEY, "left_semi")
-        mirrored = mirror_returns_to_current(store.read(CURRENT_NAV, last_runs), filled)
-        store.replace_dates(CURRENT_NAV, mirrored, last_runs)
-        store.append(FINISHED_DOWNLOADS, runs)
+    run = F.array_position(F.lit(list(map(str, times))).cast("array<timestamp_ntz>"), F.col("fetched_at"))
+    records = feeds.parse_quoted_feed(lines).withColumn("run", run)
+    updates = checkpoint(dedupe_keep_last(records, [*NAV_KEY, "run"], ["line_no"], PRICES))
+    lookups = [
+        lambda: steps.plan_daily_merges(store, steps.stage(feeds.daily_batch(updates, ["run"]))),
+        lambda: _target_dates(store, updates, len(times), run_date),
+    ]
+    with store.publish():
+        (history, current), targets = concurrently(store.spark, lookups)
+        returns = nav_returns_over_runs(store.read(NAV_HISTORY), updates, targets)
+        # A row that reaches the current table when no run is left to target its date is never filled.
+        targets_left = F.slice(F.lit(targets), F.col("run").cast("int"), len(targets))
+        in_time = updates.where(F.array_contains(targets_left, F.col("nav_date")))
+        mirrored_keys = in_time.select(*NAV_KEY).union(store.read(CURRENT_NAV, targets).select(*NAV_KEY)).distinct()
+        steps.upsert_nav(store, history, current, returns, targets, mirrored_keys)
+        store.append(FINISHED_DOWNLOADS, literal_rows(store.spark, FINISHED_DOWNLOADS.columns, list(zip(times))))
+
+
+def _target_dates(store: Store, updates: DataFrame, runs: int, run_date: date) -> list[date]:
+    """The current table's latest date after each run, or the run date while that table is empty."""
+    latest = dict(updates.groupBy("run").agg(F.max("nav_date")).collect()) | {0: steps.latest_current_date(store)}
+    return [max(filter(None, map(latest.get, range(run + 1))), default=run_date) for run in range(1, runs + 1)]
 
 
 def merged_rows_per_run(lines: DataFrame, tables: Sequence[DataFrame]) -> DataFrame:
@@ -84,7 +82,7 @@ def merged_rows_per_run(lines: DataFrame, tables: Sequence[DataFrame]) -> DataFr
     A merge never changes how often a stored key is repeated, and a key that it inserts is there once. So a record
     counts once per table, plus once for every extra copy that the table had at the start.
     """
-    keys = feeds.parse_quoted_feed(lines).select("fetched_at", *NAV_KEY).distinct()
+    keys = checkpoint(feeds.parse_quoted_feed(lines).select("fetched_at", *NAV_KEY).distinct())
     delivered = keys.select(*NAV_KEY).distinct()
     copies = [table.join(delivered, NAV_KEY, "left_semi").groupBy(*NAV_KEY).count() for table in tables]
     extra = union_batches(*copies).where(F.col("count") > 1).select(*NAV_KEY, (F.col("count") - 1).alias("rows"))

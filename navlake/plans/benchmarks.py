@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from navlake.operators import indices
 from navlake.operators.merge import upsert
 from navlake.operators.returns import fill_benchmark_growth
-from navlake.session import cached
+from navlake.session import checkpoint
 from navlake.sources.indices import scan_index_bars
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store
-from navlake.tables import BENCHMARK_HISTORY, BENCHMARKS, INDEX_KEY
+from navlake.tables import BENCHMARK_HISTORY, BENCHMARKS, INDEX_KEY, INDEX_QUOTES, to_ddl
 
 # The two main indices with their tickers, and the day from which their closes are kept.
 MAIN_INDICES = {"NIFTY 50": "^NSEI", "BSE Sensex": "^BSESN"}
@@ -60,25 +60,27 @@ def load_benchmarks(
 ) -> BenchmarkReport:
     """Register the named indices and merge their closes from ``start`` until the day before ``run_date``."""
     bars = scan_index_bars(store.spark, bars) if isinstance(bars, str) else bars
-    closes = indices.clean_index_series(indices.select_bars(bars, tickers.values(), start, run_date))
-    with store.publish(), cached(closes):
+    closes = checkpoint(indices.clean_index_series(indices.select_bars(bars, tickers.values(), start, run_date)))
+    with store.publish():
         points = closes.join(upsert_benchmark_index(store, tickers), "ticker").select(*INDEX_KEY, "index_value")
         merged = upsert(store.read(BENCHMARK_HISTORY), points, INDEX_KEY, ["index_value"])
         final_rows = store.replace(BENCHMARK_HISTORY, merged)
-        found = dict(closes.groupBy("ticker").count().collect())
+    found = dict(closes.groupBy("ticker").count().collect())
     rows_merged = {name: found.get(ticker, 0) for name, ticker in tickers.items()}
     return BenchmarkReport(rows_merged, [ticker for ticker in tickers.values() if ticker not in found], final_rows)
 
 
-def upsert_index_quotes(store: Store, quotes: DataFrame) -> QuoteReport:
+def upsert_index_quotes(store: Store, quotes: str | DataFrame) -> QuoteReport:
     """Store each index's last poll of each day as that day's level, even a failed one, and work out its growth."""
+    if isinstance(quotes, str):
+        quotes = store.spark.read.schema(to_ddl(INDEX_QUOTES.columns)).parquet(quotes)
     daily = indices.parse_index_quotes(indices.last_poll_per_day(quotes, "payload"))
-    daily = daily.join(indices.lookup_benchmarks(store.read(BENCHMARKS)), "benchmark_name", "left")
-    with store.publish(), cached(daily):
+    daily = checkpoint(daily.join(indices.lookup_benchmarks(store.read(BENCHMARKS)), "benchmark_name", "left"))
+    with store.publish():
         store.create(BENCHMARK_HISTORY, ["growth_from_start_pct"])
         points = daily.dropna(subset="benchmark_id").withColumn("is_quoted", F.lit(True))
         levels = store.read(BENCHMARK_HISTORY).withColumn("is_quoted", F.lit(False))
         merged = upsert(levels, points, INDEX_KEY, ["index_value", "is_quoted"])
         store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(merged, F.col("is_quoted")))
-        polled = daily.groupBy("benchmark_name").agg(F.count("benchmark_id")).collect()
+    polled = daily.groupBy("benchmark_name").agg(F.count("benchmark_id")).collect()
     return QuoteReport(sum(days for _, days in polled), sorted(name for name, days in polled if not days))

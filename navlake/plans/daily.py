@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from navlake.errors import NothingToLoad, UnknownBenchmark
 from navlake.operators import feeds
 from navlake.operators.comparison import COMPARISON_COLUMNS, fund_vs_benchmark
 from navlake.operators.indices import lookup_benchmarks, parse_index_quotes
-from navlake.operators.merge import upsert
+from navlake.operators.merge import distinct_batch_dates, upsert
 from navlake.operators.ordering import preview_rows
-from navlake.operators.returns import fill_benchmark_growth
+from navlake.operators.returns import fill_benchmark_growth, nav_returns_on, overlaid
 from navlake.operators.series import filter_recent_days, months_before, route_current_rows
 from navlake.plans import steps
-from navlake.plans.steps import MergeCount
-from navlake.session import cached, concurrently
+from navlake.plans.steps import Batch, MergeCount
+from navlake.session import checkpoint, concurrently
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store
 from navlake.sources.text import LineSource, as_lines, scan_dated_snapshots
@@ -31,6 +32,7 @@ from navlake.tables import (
     MAPPING,
     NAV_COLUMNS,
     NAV_HISTORY,
+    NAV_KEY,
     SCHEMES,
 )
 
@@ -44,8 +46,8 @@ COMPARE_AUDIT = ("current_nav + nav_history", "daily_run")
 @dataclass(frozen=True)
 class RefreshReport:
     target_date: date
-    current: MergeCount
     history: MergeCount
+    current: MergeCount
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,8 @@ class CompareReport:
 
 @dataclass(frozen=True)
 class BackfillReport:
-    history_records: int
-    current_records: int
+    history: MergeCount
+    current: MergeCount
 
 
 def _daily_benchmark_id(store: Store) -> int | None:
@@ -76,23 +78,37 @@ def upsert_index_quote(levels: DataFrame, benchmark_id: int, day: date, payload:
 def daily_refresh(store: Store, run_date: date, feed: LineSource, quote_payload: str | None) -> RefreshReport:
     """Merge one feed into both NAV tables, fill the latest date's returns, store the index level, and audit.
 
-    The prices are published before the index step, so that they are not lost if that step fails.
+    If the index is not registered, the prices are still published, and the run then fails without an audit row.
     """
-    batch = feeds.daily_batch(feeds.parse_quoted_feed(as_lines(store.spark, feed)))
-    with store.publish(), cached(batch):
-        current, history = steps.upsert_nav(store, batch, steps.records_by_date(batch))
-        target = steps.fill_target_date(store, run_date)
+    records = feeds.daily_batch(feeds.parse_quoted_feed(as_lines(store.spark, feed)))
+    lookups = [
+        partial(steps.stage, records),
+        partial(steps.latest_current_date, store),
+        partial(_daily_benchmark_id, store),
+    ]
+    batch, stored_latest, benchmark_id = concurrently(store.spark, lookups)
+    target = max(filter(None, [stored_latest, *batch.dates]), default=run_date)
+
+    def load_prices() -> RefreshReport:
+        history, current = steps.plan_daily_merges(store, batch)
+        returns = nav_returns_on(overlaid(store.read(NAV_HISTORY), batch.rows), target)
+        steps.upsert_nav(store, history, current, returns, [target])
+        return RefreshReport(target, history.count, current.count)
+
+    def load_quote() -> None:
+        if benchmark_id is not None:
+            store.create(BENCHMARK_HISTORY, ["growth_from_start_pct"])
+            levels = upsert_index_quote(store.read(BENCHMARK_HISTORY), benchmark_id, target, quote_payload)
+            quoted = (F.col("benchmark_id") == benchmark_id) & (F.col("index_date") == target)
+            store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(levels, quoted & F.isnull("growth_from_start_pct")))
 
-    benchmark_id = _daily_benchmark_id(store)
+    with store.publish():
+        report, _ = concurrently(store.spark, [load_prices, load_quote])
+        if benchmark_id is not None:
+            steps.append_audit(store, *REFRESH_AUDIT, report.history.merged + report.current.merged)
     if benchmark_id is None:
         raise UnknownBenchmark(f"{DAILY_BENCHMARK} is not in {BENCHMARKS.name}.")
-    with store.publish():
-        store.create(BENCHMARK_HISTORY, ["growth_from_start_pct"])
-        levels = upsert_index_quote(store.read(BENCHMARK_HISTORY), benchmark_id, target, quote_payload)
-        quoted = (F.col("benchmark_id") == benchmark_id) & (F.col("index_date") == target)
-        store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(levels, quoted & F.isnull("growth_from_start_pct")))
-        steps.append_audit(store, *REFRESH_AUDIT, current.merged + history.merged)
-    return RefreshReport(target, current, history)
+    return report
 
 
 def stored_comparison(store: Store, run_date: date) -> DataFrame:
@@ -110,12 +126,10 @@ def promote_current_to_history(store: Store, run_date: date) -> int:
 
 def daily_compare(store: Store, run_date: date, feed: LineSource, quote_payload: str | None) -> CompareReport:
     """Load current NAVs, promote the day's rows to history, store the index level, compare, and audit."""
-    batch = feeds.daily_batch(feeds.parse_nav_strict(as_lines(store.spark, feed)))
 
     def load_prices() -> tuple[int, int]:
-        dates = steps.records_by_date(batch)
-        steps.upsert_nav_keep_amc(store, CURRENT_NAV, batch, dates)
-        return sum(dates.values()), promote_current_to_history(store, run_date)
+        batch = steps.stage(feeds.daily_batch(feeds.parse_nav_strict(as_lines(store.spark, feed))))
+        return steps.upsert_nav_keep_amc(store, CURRENT_NAV, batch).records, promote_current_to_history(store, run_date)
 
     def load_quote() -> None:
         benchmark_id = _daily_benchmark_id(store)
@@ -123,7 +137,7 @@ def daily_compare(store: Store, run_date: date, feed: LineSource, quote_payload:
             levels = upsert_index_quote(store.read(BENCHMARK_HISTORY), benchmark_id, run_date, quote_payload)
             store.replace(BENCHMARK_HISTORY, levels)
 
-    with store.publish(), cached(batch):
+    with store.publish():
         (upserted, promoted), _ = concurrently(store.spark, [load_prices, load_quote])
         preview = preview_rows(stored_comparison(store, run_date).select(*COMPARISON_COLUMNS), 10).collect()
         steps.append_audit(store, *COMPARE_AUDIT, upserted + promoted)
@@ -135,29 +149,27 @@ def load_current_nav(store: Store, run_date: date, feed: LineSource) -> int:
 
     Returns the number of rows inserted.
     """
-    records = feeds.parse_nav_snapshot(as_lines(store.spark, feed)).drop("scheme_name")
-    with store.publish(), cached(records):
-        if records.isEmpty():
-            raise NothingToLoad("The feed has no six-field record.")
-        return store.replace_dates(CURRENT_NAV, records, [run_date], arrival=["line_no"])
+    batch = steps.stage(feeds.parse_nav_snapshot(as_lines(store.spark, feed)).select(*NAV_KEY, "nav", "line_no"))
+    if not batch.records:
+        raise NothingToLoad("The feed has no six-field record.")
+    with store.publish():
+        return store.replace_dates(CURRENT_NAV, batch.rows, [run_date], arrival=["line_no"])
 
 
-def recent_batch(lines: DataFrame, run_date: date, days: int) -> DataFrame:
+def recent_batch(lines: DataFrame, run_date: date, days: int) -> Batch:
     """A feed's last word on each scheme and each of the ``days`` that end with ``run_date``."""
-    return feeds.daily_batch(filter_recent_days(feeds.parse_nav_strict(lines), run_date, days))
+    return steps.stage(feeds.daily_batch(filter_recent_days(feeds.parse_nav_strict(lines), run_date, days)))
 
 
 def backfill_recent(store: Store, run_date: date, feed: LineSource, days: int = 10) -> BackfillReport:
     """Merge a feed's late and corrected prices into history, and those of ``run_date`` into the current table."""
-    with store.publish(), cached(recent_batch(as_lines(store.spark, feed), run_date, days)) as batch:
-        dates = steps.records_by_date(batch)
-        today = route_current_rows(batch, run_date)
-        merges = [
-            lambda: steps.upsert_nav_keep_amc(store, NAV_HISTORY, batch, dates),
-            lambda: steps.upsert_nav_keep_amc(store, CURRENT_NAV, today, [run_date]),
-        ]
-        concurrently(store.spark, merges)
-    return BackfillReport(sum(dates.values()), dates.get(run_date, 0))
+    batch = recent_batch(as_lines(store.spark, feed), run_date, days)
+    merges = [
+        lambda: steps.upsert_nav_keep_amc(store, NAV_HISTORY, batch),
+        lambda: steps.upsert_nav_keep_amc(store, CURRENT_NAV, steps.stage(route_current_rows(batch.rows, run_date))),
+    ]
+    with store.publish():
+        return BackfillReport(*concurrently(store.spark, merges))
 
 
 def reload_snapshots(store: Store, run_date: date, snapshots: LineSource, dates: Collection[date]) -> dict[date, int]:
@@ -166,13 +178,13 @@ def reload_snapshots(store: Store, run_date: date, snapshots: LineSource, dates:
     Returns the number of records per replaced date, newest first.
     """
     lines = scan_dated_snapshots(store.spark, snapshots, dates) if isinstance(snapshots, str) else snapshots
-    with store.publish(), cached(feeds.parse_dated_snapshots(lines, dates).select(*NAV_COLUMNS, "line_no")) as batch:
-        found = steps.records_by_date(batch)
-        writes = []
-        if found:
-            writes.append(lambda: store.replace_dates(NAV_HISTORY, batch, found, arrival=["line_no"]))
-        if run_date in found:
-            today = route_current_rows(batch, run_date)
-            writes.append(lambda: store.replace_dates(CURRENT_NAV, today, [run_date], arrival=["line_no"]))
+    batch = checkpoint(feeds.parse_dated_snapshots(lines, dates).select(*NAV_COLUMNS, "line_no"))
+    found = dict(sorted(distinct_batch_dates(batch).collect(), reverse=True))
+    replace_dates, writes = partial(store.replace_dates, arrival=["line_no"]), []
+    if found:
+        writes.append(partial(replace_dates, NAV_HISTORY, batch, found))
+    if run_date in found:
+        writes.append(partial(replace_dates, CURRENT_NAV, route_current_rows(batch, run_date), [run_date]))
+    with store.publish():
         concurrently(store.spark, writes)
     return found

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.analytics.quality import restored_amc_codes
 from navlake.operators.comparison import comparison_charts, rebased_comparison
-from navlake.operators.merge import collapse_versions, update_matching
-from navlake.operators.returns import stale_returns
+from navlake.operators.merge import repeated_keys, update_matching
+from navlake.operators.returns import latest_nav_date, nav_returns_on, stale_returns
 from navlake.plans import steps
 from navlake.plans.daily import recent_batch
-from navlake.session import cached, checkpoint
+from navlake.plans.steps import Merge
+from navlake.session import checkpoint_observed, concurrently
 from navlake.sources.store import Store
 from navlake.sources.text import LineSource, as_lines
 from navlake.tables import (
     BENCHMARK_HISTORY,
     BENCHMARKS,
     CHARTS,
+    CURRENT_NAV,
     MAPPING,
     NAV_HISTORY,
     NAV_KEY,
@@ -29,16 +32,12 @@ from navlake.tables import (
 )
 
 
-def _update_history(store: Store, changes: DataFrame, keys: list[str], columns: list[str]) -> None:
-    dates = steps.records_by_date(changes)
-    if dates:
-        store.replace_dates(NAV_HISTORY, update_matching(store.read(NAV_HISTORY, dates), changes, keys, columns), dates)
-
-
 def fill_latest_returns(store: Store, run_date: date) -> date:
-    """Fill the missing percentages of the latest date in both NAV tables, and return that date."""
+    """Fill the missing percentages of the current table's latest date in both NAV tables, and return that date."""
+    target = latest_nav_date(store.read(CURRENT_NAV), run_date).first().target_date
     with store.publish():
-        return steps.fill_target_date(store, run_date)
+        steps.upsert_nav(store, Merge(), Merge(), nav_returns_on(store.read(NAV_HISTORY), target), [target])
+    return target
 
 
 def repair_returns_after_backfill(store: Store, run_date: date, feed: LineSource, days: int = 10) -> DataFrame:
@@ -46,28 +45,46 @@ def repair_returns_after_backfill(store: Store, run_date: date, feed: LineSource
 
     A late price also changes the next row's day return, and a changed first price all of its scheme's growth.
     """
-    with store.publish(), cached(recent_batch(as_lines(store.spark, feed), run_date, days)) as batch:
+    batch = recent_batch(as_lines(store.spark, feed), run_date, days)
+    comparisons = [
+        partial(steps.stage, stale_returns(store.read(NAV_HISTORY), batch.rows)),
+        partial(steps.plan_merge, store, NAV_HISTORY, batch),
+    ]
+    with store.publish():
         store.create(NAV_HISTORY, PERCENTAGES)
-        stale = checkpoint(stale_returns(store.read(NAV_HISTORY), batch))
-        steps.upsert_nav_keep_amc(store, NAV_HISTORY, batch, steps.records_by_date(batch))
-        _update_history(store, stale, NAV_KEY, PERCENTAGES)
-    return stale
+        stale, merge = concurrently(store.spark, comparisons)
+        if dates := stale.dates | merge.dates:
+            backfilled = merge.applied_to(store.read(NAV_HISTORY, dates))
+            store.replace_dates(NAV_HISTORY, update_matching(backfilled, stale.rows, NAV_KEY, PERCENTAGES), dates)
+    return stale.rows
 
 
 def dedupe_nav_history(store: Store) -> DataFrame:
-    """Rewrite history with only the newest row of each key. Returns the kept rows with their version counts."""
-    kept = collapse_versions(store.read(NAV_HISTORY))
-    with store.publish():
-        store.replace(NAV_HISTORY, kept)
-    return kept
+    """Leave history with only the newest row of each key. Returns the kept rows with their version counts.
+
+    Only keys are shuffled to find the repeats, and only dates that have some are rewritten.
+    """
+    repeats = steps.stage(repeated_keys(store.read(NAV_HISTORY)))
+    if repeats.dates:
+        marked = store.read(NAV_HISTORY, repeats.dates).join(repeats.rows, NAV_KEY, "left")
+        kept = marked.where(F.col("nav_id") == F.coalesce("newest_id", "nav_id"))
+        with store.publish():
+            store.replace_dates(NAV_HISTORY, kept, repeats.dates)
+    counted = store.read(NAV_HISTORY).join(repeats.rows.drop("newest_id"), NAV_KEY, "left")
+    return counted.fillna({"versions": 1, "conflicting": False})
 
 
 def restore_amc_codes(store: Store) -> DataFrame:
     """Give history rows with a placeholder or no fund house code their scheme's real one. Returns all such rows."""
-    restored = checkpoint(restored_amc_codes(store.read(NAV_HISTORY)))
-    found = restored.withColumnRenamed("restored_amc_code", "amc_code").where(F.col("amc_code").isNotNull())
-    with store.publish():
-        _update_history(store, found, ["nav_id"], ["amc_code"])
+    found = F.col("restored_amc_code").isNotNull()
+    restored, (dates,) = checkpoint_observed(
+        restored_amc_codes(store.read(NAV_HISTORY)), F.collect_set(F.when(found, F.col("nav_date")))
+    )
+    if dates:
+        codes = restored.where(found).withColumnRenamed("restored_amc_code", "amc_code")
+        repaired = update_matching(store.read(NAV_HISTORY, dates), codes, ["nav_id"], ["amc_code"])
+        with store.publish():
+            store.replace_dates(NAV_HISTORY, repaired, dates)
     return restored
 
 

@@ -12,7 +12,7 @@ from navlake.operators import mapping, master
 from navlake.operators.merge import upsert
 from navlake.operators.ordering import preview_rows
 from navlake.plans.steps import append_audit
-from navlake.session import cached, concurrently
+from navlake.session import checkpoint_observed, concurrently
 from navlake.sources.store import Store
 from navlake.sources.text import LineSource, as_lines
 from navlake.tables import BENCHMARKS, COMPANIES, MAPPING, SCHEMES, Table
@@ -45,11 +45,13 @@ def load_master(store: Store, feed: LineSource) -> MasterReport:
         written = store.replace(table, rows.withColumn("created_at", store.now()))
         return TableSummary(written, preview_rows(store.read(table), 5, [table.id_column]).collect())
 
-    with store.publish(), cached(master.master_entries(as_lines(store.spark, feed))) as entries:
-        if entries.where(F.col("scheme_code").isNotNull()).isEmpty():
-            raise NothingToLoad("The feed has no scheme line under a company heading.")
-        companies = master.extract_companies(entries)
-        schemes = master.resolve_company_ids(master.extract_schemes(entries), companies)
+    lines = as_lines(store.spark, feed)
+    entries, (scheme_lines,) = checkpoint_observed(master.master_entries(lines), F.count("scheme_code"))
+    if not scheme_lines:
+        raise NothingToLoad("The feed has no scheme line under a company heading.")
+    companies = master.extract_companies(entries)
+    schemes = master.resolve_company_ids(master.extract_schemes(entries), companies)
+    with store.publish():
         rebuilds = [lambda: rebuild(COMPANIES, companies), lambda: rebuild(SCHEMES, schemes)]
         return MasterReport(*concurrently(store.spark, rebuilds))
 
@@ -60,11 +62,12 @@ def map_schemes(store: Store, audit: bool = True, rules: mapping.Rules = mapping
     if benchmarks.isEmpty():
         raise UnknownBenchmark(f"{BENCHMARKS.name} is empty; load the benchmarks first.")
     resolved = mapping.resolve_benchmark_ids(mapping.classify_benchmark(store.read(SCHEMES), rules), benchmarks)
-    with store.publish(), cached(resolved.select("scheme_id", "scheme_code", "benchmark_id")) as resolved:
-        mapped_code = F.when(F.col("benchmark_id").isNotNull(), F.col("scheme_code"))
-        total, mapped, applied = resolved.agg(F.count("*"), F.count(mapped_code), F.count_distinct(mapped_code)).first()
-        merged = upsert(store.read(MAPPING), mapping.proposed_mappings(resolved), ["scheme_code"], ["benchmark_id"])
-        final_rows = store.replace(MAPPING, merged)
+    resolved, (total, mapped) = checkpoint_observed(
+        resolved.select("scheme_id", "scheme_code", "benchmark_id"), F.count("*"), F.count("benchmark_id")
+    )
+    proposed, (applied,) = checkpoint_observed(mapping.proposed_mappings(resolved), F.count("*"))
+    with store.publish():
+        final_rows = store.replace(MAPPING, upsert(store.read(MAPPING), proposed, ["scheme_code"], ["benchmark_id"]))
         if audit:
             append_audit(store, MAPPING.name, "keyword rules", applied)
     return MappingReport(mapped, total - mapped, applied, final_rows)

@@ -1,6 +1,6 @@
 """Write steps that several jobs share. Each runs inside the job's ``store.publish()`` block.
 
-Steps fetch only counts and lists of dates, which the calendar bounds, and use them to rewrite no other dates.
+Steps fetch only counts and sets of dates, which the calendar bounds, and use them to rewrite no other dates.
 """
 
 from __future__ import annotations
@@ -11,24 +11,35 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from navlake.operators.merge import distinct_batch_dates, merge_effects, upsert
-from navlake.operators.returns import (
-    fill_nav_returns,
-    latest_nav_date,
-    mirror_returns_to_current,
-    nav_returns_on,
-)
-from navlake.session import concurrently
+from navlake.operators.merge import merge_effects, union_batches, update_matching
+from navlake.operators.returns import fill_nav_returns, mirror_returns_to_current
+from navlake.session import checkpoint_observed, concurrently
 from navlake.sources.parquet import literal_rows
-from navlake.sources.store import Store, on_dates
-from navlake.tables import AUDIT, CURRENT_NAV, NAV_HISTORY, NAV_KEY, PERCENTAGES, PRICES, Table
+from navlake.sources.store import Store
+from navlake.tables import AUDIT, CURRENT_NAV, NAV_COLUMNS, NAV_HISTORY, NAV_KEY, PERCENTAGES, PRICES, Table
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Rows that are computed once and read by several steps, with their number and their dates."""
+
+    rows: DataFrame
+    records: int
+    dates: frozenset[date]
+
+
+def stage(rows: DataFrame, date_column: str = "nav_date") -> Batch:
+    staged, (records, dates) = checkpoint_observed(rows, F.count("*"), F.collect_set(date_column))
+    return Batch(staged, records, frozenset(dates))
 
 
 @dataclass(frozen=True)
 class MergeCount:
-    """Stored rows that a merge matched, changed or not, and rows that it inserted."""
+    """Records that a merge applied, stored rows that they matched, changed or not, and rows that they added."""
 
+    records: int = 0
     updated: int = 0
     inserted: int = 0
 
@@ -37,31 +48,54 @@ class MergeCount:
         return self.updated + self.inserted
 
 
-def records_by_date(batch: DataFrame, column: str = "nav_date") -> dict[date, int]:
-    """The number of a batch's records on each of its dates, newest first."""
-    return dict(sorted(distinct_batch_dates(batch, column).collect(), reverse=True))
+@dataclass(frozen=True)
+class Merge:
+    """An upsert into a NAV table that is worked out but not yet written. By default it changes nothing.
 
+    Feeds repeat old prices for years, so ``dates`` has only the dates on which something really changes.
+    """
 
-def _merge(store: Store, table: Table, batch: DataFrame, dates: Collection[date], columns: Sequence[str]) -> MergeCount:
-    """Upsert a batch that is unique per key. Feeds repeat old prices for years; such dates are not rewritten."""
+    effects: DataFrame | None = None
+    columns: Sequence[str] = ()
+    dates: frozenset[date] = frozenset()
+    count: MergeCount = MergeCount()
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The next state of ``stored``, which must include all rows of ``dates``."""
+        if not self.dates:
+            return stored
+        updated = update_matching(stored, self.effects.where("differs"), NAV_KEY, self.columns)
+        return union_batches(updated, self.effects.where(F.col("matches") == 0).select(*NAV_COLUMNS))
+
+
+def plan_merge(store: Store, table: Table, batch: Batch, columns: Sequence[str] = tuple(PRICES)) -> Merge:
+    """Work out the upsert of a batch that is unique per key. Matching rows take only ``columns`` from it."""
     store.create(table)
-    effects = merge_effects(store.read(table, dates), batch, columns).collect() if dates else []
-    changed = [day.nav_date for day in effects if day.changed or day.inserted]
-    if changed:
-        incoming = batch.where(on_dates("nav_date", changed))
-        store.replace_dates(table, upsert(store.read(table, changed), incoming, NAV_KEY, columns), changed)
-    return MergeCount(sum(day.matched for day in effects), sum(day.inserted for day in effects))
+    if not batch.dates:
+        return Merge()
+    is_new = F.col("matches") == 0
+    effects, (dates, *counts) = checkpoint_observed(
+        merge_effects(store.read(table, batch.dates), batch.rows, columns),
+        F.collect_set(F.when(is_new | F.col("differs"), F.col("nav_date"))),
+        F.count("*"),
+        F.sum("matches"),
+        F.count(F.when(is_new, True)),
+    )
+    return Merge(effects, columns, frozenset(dates), MergeCount(*counts))
 
 
-def upsert_nav(store: Store, batch: DataFrame, dates: Collection[date]) -> list[MergeCount]:
-    """Merge a batch on ``dates`` into the current table and into history, overwriting prices and fund house code."""
-    merges = (partial(_merge, store, table, batch, dates, [*PRICES, "amc_code"]) for table in (CURRENT_NAV, NAV_HISTORY))
-    return concurrently(store.spark, merges)
+def upsert_nav_keep_amc(store: Store, table: Table, batch: Batch) -> MergeCount:
+    """Merge a batch's prices into one NAV table. Stored rows keep their fund house code."""
+    merge = plan_merge(store, table, batch)
+    if merge.dates:
+        store.replace_dates(table, merge.applied_to(store.read(table, merge.dates)), merge.dates)
+    return merge.count
 
 
-def upsert_nav_keep_amc(store: Store, table: Table, batch: DataFrame, dates: Collection[date]) -> MergeCount:
-    """Merge a batch on ``dates`` into one NAV table. Stored rows keep their fund house code."""
-    return _merge(store, table, batch, dates, PRICES)
+def plan_daily_merges(store: Store, batch: Batch) -> list[Merge]:
+    """The upserts of a batch into history and into the current table, which overwrite the fund house code too."""
+    plans = (partial(plan_merge, store, table, batch, [*PRICES, "amc_code"]) for table in (NAV_HISTORY, CURRENT_NAV))
+    return concurrently(store.spark, plans)
 
 
 def add_percentage_columns(store: Store) -> None:
@@ -69,19 +103,33 @@ def add_percentage_columns(store: Store) -> None:
         store.create(table, PERCENTAGES)
 
 
-def store_returns(store: Store, returns: DataFrame, dates: Collection[date]) -> None:
-    """Fill the missing percentages on ``dates``: in history from ``returns``, then in the current table from there."""
-    store.replace_dates(NAV_HISTORY, fill_nav_returns(store.read(NAV_HISTORY, dates), returns), dates)
-    mirrored = mirror_returns_to_current(store.read(CURRENT_NAV, dates), store.read(NAV_HISTORY, dates))
+def upsert_nav(
+    store: Store,
+    history: Merge,
+    current: Merge,
+    returns: DataFrame,
+    fill_dates: Collection[date],
+    mirrored_keys: DataFrame | None = None,
+) -> None:
+    """Write each NAV table once, with its merge applied and the missing percentages of ``fill_dates`` filled.
+
+    History takes them from ``returns``. The current table copies them from history, for ``mirrored_keys`` or all.
+    """
+    add_percentage_columns(store)
+    dates = history.dates.union(fill_dates)
+    merged = history.applied_to(store.read(NAV_HISTORY, dates))
+    store.replace_dates(NAV_HISTORY, fill_nav_returns(merged, returns), dates)
+
+    filled = store.read(NAV_HISTORY, fill_dates)
+    if mirrored_keys is not None:
+        filled = filled.join(mirrored_keys, NAV_KEY, "left_semi")
+    dates = current.dates.union(fill_dates)
+    mirrored = mirror_returns_to_current(current.applied_to(store.read(CURRENT_NAV, dates)), filled)
     store.replace_dates(CURRENT_NAV, mirrored, dates)
 
 
-def fill_target_date(store: Store, run_date: date) -> date:
-    """Fill the percentages of the current table's latest date, and return that date."""
-    add_percentage_columns(store)
-    target = latest_nav_date(store.read(CURRENT_NAV), run_date).first().target_date
-    store_returns(store, nav_returns_on(store.read(NAV_HISTORY), target), [target])
-    return target
+def latest_current_date(store: Store) -> date | None:
+    return store.read(CURRENT_NAV).agg(F.max("nav_date")).first()[0]
 
 
 def append_audit(store: Store, table_name: str, file_name: str, rows: int) -> None:

@@ -13,7 +13,7 @@ from navlake.operators import archive, feeds, indices, master, merge
 from navlake.operators.series import recent_days
 from navlake.plans.archive import NAMED_COLUMNS, weekly_records
 from navlake.plans.benchmarks import HISTORY_START, MAIN_INDICES
-from navlake.queries.trial import RUN_DATE, daily_feeds, latest_feed
+from navlake.queries.trial import RUN_DATE, archive_lines, daily_feeds, latest_feed
 from navlake.session import scratch_folder
 from navlake.sources import text
 from navlake.sources.landing import land_downloads, land_files
@@ -63,7 +63,7 @@ def parse_nav_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_nav_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's records of either layout as the weekly load reads them, with bad prices as nulls."""
-    return weekly_records(scan_table(spark, data_dir, ARCHIVE_LINES)).select(*archive.ARCHIVE_ORDER, *NAMED_COLUMNS)
+    return weekly_records(archive_lines(spark, data_dir)).select(*archive.ARCHIVE_ORDER, *NAMED_COLUMNS)
 
 
 def parse_dated_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -109,19 +109,19 @@ def nav_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the strict load takes and lines that it skips per archive file, and in total under a null name."""
-    lines = scan_table(spark, data_dir, ARCHIVE_LINES)
+    lines = archive_lines(spark, data_dir)
     stats = archive.file_load_stats(lines, feeds.parse_nav_strict(archive.coded_lines(lines), columns=[]))
-    return merge.union_batches(stats, archive.load_totals(stats))
+    return merge.union_batches(stats, stats.agg(*archive.load_totals()))
 
 
 def scheme_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which name each scheme bore in which period, according to the archive."""
-    return schemes.name_history(archive.archive_records(scan_table(spark, data_dir, ARCHIVE_LINES)))
+    return schemes.name_history(archive.archive_records(archive_lines(spark, data_dir)))
 
 
 def scheme_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that one fund has had over time, linked by the security ids in the archive."""
-    return schemes.lineages(scan_table(spark, data_dir, ARCHIVE_LINES))
+    return schemes.lineages(archive_lines(spark, data_dir))
 
 
 def clean_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:

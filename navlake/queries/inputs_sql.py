@@ -28,7 +28,8 @@ PARSE_DATED_SNAPSHOTS = f"SELECT line_no, {_RECORD}, amc_code FROM {sql.SNAPSHOT
 
 EXTRACT_COMPANIES = f"SELECT company_id, company_name FROM {sql.LISTED_COMPANIES}"
 
-DISTINCT_BATCH_DATES = f"SELECT nav_date, count(DISTINCT scheme_code) AS records FROM ({PARSE_QUOTED_FEED}) GROUP BY ALL"
+DISTINCT_BATCH_DATES = f"""
+SELECT nav_date, count(DISTINCT scheme_code) AS records FROM ({PARSE_QUOTED_FEED}) GROUP BY ALL"""
 
 LABEL_FEED_LINES = f"""
 SELECT file_name, fetched_at, line_no, kind, n_fields, section_name, amc_code FROM {sql.labelled("feed_lines")}"""
@@ -76,9 +77,10 @@ WITH files AS (
 SELECT * FROM files
 UNION ALL SELECT NULL, NULL, coalesce(sum(COLUMNS(* EXCLUDE (file_name, amc_code))), 0)::BIGINT FROM files"""
 
+_NAMED_RECORDS = f"(FROM {sql.ARCHIVE_RECORDS} WHERE scheme_name <> '')"
+
 SCHEME_NAME_HISTORY = f"""
-WITH named AS MATERIALIZED
-    {sql.last_per(f"(FROM {sql.ARCHIVE_RECORDS} WHERE scheme_name <> '')", "scheme_code, nav_date", "file_name, line_no")},
+WITH named AS MATERIALIZED {sql.last_per(_NAMED_RECORDS, "scheme_code, nav_date", "file_name, line_no")},
 starts AS (
     SELECT *, row_number() OVER days AS position, count(*) OVER (PARTITION BY scheme_code) AS total
     FROM named {sql.SCHEME_DAYS} QUALIFY scheme_name IS DISTINCT FROM lag(scheme_name) OVER days)

@@ -12,7 +12,7 @@ from navlake.operators.indices import latest_payload
 from navlake.operators.master import with_company_names
 from navlake.operators.series import recent_days
 from navlake.plans import archive, backlog, benchmarks, daily, master, setup
-from navlake.queries.trial import RUN_DATE, daily_feeds, latest_feed, log, refusal_logged, trial_store
+from navlake.queries.trial import RUN_DATE, archive_lines, daily_feeds, latest_feed, log, refusal_logged, trial_store
 from navlake.session import scratch_folder
 from navlake.sources.database import Database
 from navlake.sources.landing import land_downloads, land_files
@@ -142,14 +142,14 @@ def reload_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rebuilt from the archive's strict records."""
     store = trial_store(spark, data_dir)
     with refusal_logged():
-        log.info(archive.reload_archive(store, scan_table(spark, data_dir, ARCHIVE_LINES)))
+        log.info(archive.reload_archive(store, archive_lines(spark, data_dir)))
     return store.read(NAV_HISTORY).select(*NAV_COLUMNS)
 
 
 def append_archive_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """History after the weekly load has appended the archive's records with their scheme names."""
     store = trial_store(spark, data_dir, NAV_HISTORY)
-    log.info(archive.append_archive_weekly(store, scan_table(spark, data_dir, ARCHIVE_LINES)))
+    log.info(archive.append_archive_weekly(store, archive_lines(spark, data_dir)))
     return store.read(NAV_HISTORY).select(*archive.NAMED_COLUMNS)
 
 
@@ -166,14 +166,14 @@ def resume_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def insert_missing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that filling history's holes from the archive inserts."""
     store = trial_store(spark, data_dir, NAV_HISTORY)
-    inserted = archive.insert_missing_history(store, scan_table(spark, data_dir, ARCHIVE_LINES))
+    inserted = archive.insert_missing_history(store, archive_lines(spark, data_dir))
     return inserted.select("nav_id", *NAV_COLUMNS)
 
 
 def initial_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The first comparison in a store that is set up from the raw inputs alone."""
     store = trial_store(spark, data_dir)
-    feed, files = latest_feed(spark, data_dir), scan_table(spark, data_dir, ARCHIVE_LINES)
+    feed, files = latest_feed(spark, data_dir), archive_lines(spark, data_dir)
     log.info("Row counts: %s", setup.initial_load(store, run_date, feed, files, table_path(data_dir, INDEX_BARS)))
     compared = daily.stored_comparison(store, run_date)
     return compared.select("scheme_code", "amc_code", "benchmark_id", *COMPARISON_COLUMNS)
@@ -187,6 +187,6 @@ def send_archive_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     database = Database(url) if url else Database.embedded(spark)
-    lines = scan_table(spark, data_dir, ARCHIVE_LINES)
+    lines = archive_lines(spark, data_dir)
     log.info("Sent %d rows.", archive.send_archive_to_database(spark, lines, database, load_id=uuid.uuid4().hex))
     return database.read(spark, NAV_HISTORY.name, split_by="scheme_code")

@@ -174,8 +174,7 @@ def classified(schemes: str) -> str:
 
 
 def proposed_mappings(schemes: str, registry: str) -> str:
-    resolved = f"""(
-        SELECT scheme_id, scheme_code, benchmark_id FROM {classified(schemes)} JOIN {registry} USING (benchmark_name))"""
+    resolved = f"(FROM {classified(schemes)} JOIN {registry} USING (benchmark_name))"
     return f"(SELECT scheme_code, benchmark_id FROM {last_per(resolved, 'scheme_code', 'scheme_id')})"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from navlake.queries.trial import daily_feeds, trial_store
 from navlake.sources.parquet import scan_table
 from navlake.streaming import ingest, prices, quotes
-from navlake.streaming.replay import archive_inbox, feed_inbox, quote_inbox, replay
+from navlake.streaming.replay import archive_inbox, feed_file_inbox, feed_line_inbox, quote_inbox, replay
 from navlake.tables import (
     ARCHIVE_LINES,
     BENCHMARKS,
@@ -28,7 +28,7 @@ from navlake.tables import (
 def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """History after all daily feeds have been merged into it as they landed."""
     store = trial_store(spark, data_dir, NAV_HISTORY, CURRENT_NAV)
-    store = replay(ingest.ingest_new_feeds, store, feed_inbox(daily_feeds(spark, data_dir)))
+    store = replay(ingest.ingest_new_feeds, store, feed_file_inbox(daily_feeds(spark, data_dir)))
     return store.read(NAV_HISTORY).select(*NAV_COLUMNS)
 
 
@@ -43,20 +43,20 @@ def stream_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each scheme's latest price and last change, once all daily feeds have arrived."""
-    inbox = feed_inbox(daily_feeds(spark, data_dir))
-    return replay(prices.keep_nav_board, trial_store(spark, data_dir), inbox).read(NAV_BOARD)
+    store, inbox = trial_store(spark, data_dir), feed_line_inbox(daily_feeds(spark, data_dir))
+    return replay(prices.keep_nav_board, store, inbox, feed_format="parquet").read(NAV_BOARD)
 
 
 def stream_distinct_navs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price that the daily feeds published, passed on once."""
-    inbox = feed_inbox(daily_feeds(spark, data_dir))
-    return replay(prices.pass_distinct_navs, trial_store(spark, data_dir), inbox).read(DISTINCT_NAVS)
+    store, inbox = trial_store(spark, data_dir), feed_line_inbox(daily_feeds(spark, data_dir))
+    return replay(prices.pass_distinct_navs, store, inbox, feed_format="parquet").read(DISTINCT_NAVS)
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for arriving prices that are more than two percent from the last stored one."""
-    inbox = feed_inbox(daily_feeds(spark, data_dir))
-    return replay(prices.raise_move_alerts, trial_store(spark, data_dir, NAV_HISTORY), inbox).read(MOVE_ALERTS)
+    store, inbox = trial_store(spark, data_dir, NAV_HISTORY), feed_line_inbox(daily_feeds(spark, data_dir))
+    return replay(prices.raise_move_alerts, store, inbox, feed_format="parquet").read(MOVE_ALERTS)
 
 
 def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +68,5 @@ def stream_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fund_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live comparison of fund prices with index quotes of the same day, once both streams have caught up."""
     store = trial_store(spark, data_dir, MAPPING, BENCHMARKS)
-    inboxes = feed_inbox(daily_feeds(spark, data_dir)), quote_inbox(scan_table(spark, data_dir, INDEX_QUOTES))
-    return replay(quotes.keep_live_comparison, store, *inboxes).read(LIVE_COMPARISON)
+    inboxes = feed_line_inbox(daily_feeds(spark, data_dir)), quote_inbox(scan_table(spark, data_dir, INDEX_QUOTES))
+    return replay(quotes.keep_live_comparison, store, *inboxes, feed_format="parquet").read(LIVE_COMPARISON)

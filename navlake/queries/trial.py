@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navlake.errors import InputRefused
 from navlake.operators import feeds
+from navlake.operators.skew import across_all_cores
 from navlake.session import scratch_folder
 from navlake.sources.parquet import scan_table
 from navlake.sources.store import Store
-from navlake.tables import FEED_LINES, Table
+from navlake.tables import ARCHIVE_LINES, FEED_LINES, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +28,11 @@ def trial_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     return Store(spark, scratch_folder(spark, "store")).adopt(data_dir, tables)
 
 
+def archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of all archive files."""
+    return across_all_cores(scan_table(spark, data_dir, ARCHIVE_LINES))
+
+
 def daily_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all downloads of the daily feed."""
     return feeds.daily_downloads(scan_table(spark, data_dir, FEED_LINES))

@@ -11,11 +11,10 @@ from navlake.analytics import quality, schemes
 from navlake.operators import master, returns
 from navlake.operators.archive import archive_records
 from navlake.plans import archive, backup, maintenance
-from navlake.queries.trial import RUN_DATE, latest_feed, log, trial_store
+from navlake.queries.trial import RUN_DATE, archive_lines, latest_feed, log, trial_store
 from navlake.session import scratch_folder
 from navlake.sources.parquet import scan_table, scan_tables
 from navlake.tables import (
-    ARCHIVE_LINES,
     AUDIT,
     BENCHMARK_HISTORY,
     BENCHMARKS,
@@ -60,8 +59,7 @@ def integrity_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def reconcile_archive_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that history lacks, has in excess, or has otherwise than the archive."""
-    lines, history = scan_tables(spark, data_dir, ARCHIVE_LINES, NAV_HISTORY)
-    return quality.reconcile(archive_records(lines), history)
+    return quality.reconcile(archive_records(archive_lines(spark, data_dir)), scan_table(spark, data_dir, NAV_HISTORY))
 
 
 def scheme_master_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +110,7 @@ def restore_amc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every record-like archive line that the strict load drops, with the reason."""
     store = trial_store(spark, data_dir)
-    archive.quarantine_archive_lines(store, scan_table(spark, data_dir, ARCHIVE_LINES))
+    archive.quarantine_archive_lines(store, archive_lines(spark, data_dir))
     return store.read(QUARANTINE)
 
 

@@ -1,7 +1,7 @@
 """Write line tables back out as the text files they were captured from, to replay them or hand them on.
 
-Spark's text writer chooses its own file names, so executors write these files themselves. Blocks of lines are
-sorted and encoded in parallel; all that one task does for a whole file is to string the finished blocks together.
+Spark's text writer chooses its own file names, so executors write these files themselves. A large file is
+sorted and encoded in pieces by many tasks; all that one task does for it is to string the pieces together.
 """
 
 from __future__ import annotations
@@ -9,14 +9,18 @@ from __future__ import annotations
 import re
 import shutil
 import uuid
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navlake.functions.file_names import download_folder
-from navlake.operators.ordering import block_of
 from navlake.session import scratch_folder
 from navlake.sources.filesystem import FileSystem
 
@@ -27,35 +31,41 @@ def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
-def _write_block(scratch: str, lines: pa.Table) -> pa.Table:
-    """Write one block under a name of its own, so that a retried task never disturbs an earlier attempt."""
+def _write_pieces(scratch: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Write a task's sorted lines of each file under a name of their own, which no retried task will reuse."""
     files, folder = _open_folder(scratch)
-    lines = lines.sort_by("line_no")
-    piece = f"{folder}/{uuid.uuid4().hex}"
-    with files.open_output_stream(piece, compression=None) as out:
-        out.write("\n".join([*lines["line_text"].to_numpy(), ""]).encode())
-    return lines.select(["path", "block"]).slice(0, 1).append_column("piece", [[piece]])
+    runs = (run for batch in batches for run in batch.groupby("path", sort=False))
+    for path, parts in groupby(runs, key=itemgetter(0)):
+        piece = f"{folder}/{uuid.uuid4().hex}"
+        with files.open_output_stream(piece, compression=None) as out:
+            for _, lines in parts:
+                out.write("\n".join([*lines["line_text"], ""]).encode())
+        yield pd.DataFrame({"path": [path], "last_line": [lines["line_no"].iat[-1]], "piece": [piece]})
 
 
-def _join_blocks(target: str, blocks: pa.Table) -> pa.Table:
+def _join_pieces(target: str, pieces: pa.Table) -> pa.Table:
     """Build a file under a hidden name and rename it, so that a reader never sees part of it."""
     files, root = _open_folder(target)
-    path = f"{root}/{blocks['path'][0].as_py()}"
+    path = f"{root}/{pieces['path'][0].as_py()}"
     folder = path.rsplit("/", 1)[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     files.create_dir(folder)
     with files.open_output_stream(draft, compression=None) as out:
-        for piece in blocks.sort_by("block")["piece"].to_pylist():
-            with files.open_input_stream(piece, compression=None) as block:
-                shutil.copyfileobj(block, out)
+        for piece in pieces.sort_by("last_line")["piece"].to_pylist():
+            with files.open_input_file(piece) as content:
+                # Spark drops a file's first byte order mark, so a first line that starts with one needs a second.
+                if out.tell() == 0 and content.read(len(BOM_UTF8)) == BOM_UTF8:
+                    out.write(BOM_UTF8)
+                content.seek(0)
+                shutil.copyfileobj(content, out)
     files.move(draft, path)
-    return blocks.select(["path"]).slice(0, 1)
+    return pieces.select(["path"]).slice(0, 1)
 
 
 def land_files(lines: DataFrame, folder: str, *subfolders: Column) -> None:
     """Write one UTF-8 file per ``file_name`` into the new ``folder``, under the given ``subfolders``."""
     spark = lines.sparkSession
-    scratch = scratch_folder(spark, "blocks")
+    scratch = scratch_folder(spark, "pieces")
     target_files, scratch_files = FileSystem(spark, folder), FileSystem(spark, scratch)
     if target_files.names(folder):
         raise FileExistsError(f"{folder} is not empty.")
@@ -65,16 +75,12 @@ def land_files(lines: DataFrame, folder: str, *subfolders: Column) -> None:
     name = F.col("file_name")
     safe_name = F.when(name.contains("/"), F.raise_error(F.concat(F.lit("Not a file name: "), name))).otherwise(name)
     (
-        lines.select(
-            F.concat_ws("/", *subfolders, safe_name).alias("path"),
-            block_of("line_no").alias("block"),
-            "line_no",
-            "line_text",
-        )
-        .groupBy("path", "block")
-        .applyInArrow(lambda block: _write_block(scratch, block), "path string, block long, piece string")
+        lines.select(F.concat_ws("/", *subfolders, safe_name).alias("path"), "line_no", "line_text")
+        .repartitionByRange("path", "line_no")
+        .sortWithinPartitions("path", "line_no")
+        .mapInPandas(lambda batches: _write_pieces(scratch, batches), "path string, last_line long, piece string")
         .groupBy("path")
-        .applyInArrow(lambda blocks: _join_blocks(folder, blocks), "path string")
+        .applyInArrow(lambda pieces: _join_pieces(folder, pieces), "path string")
         .write.format("noop")
         .mode("append")
         .save()

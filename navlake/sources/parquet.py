@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,6 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, columns: Mapping[str, str], rows: Sequence[Sequence[object]]) -> DataFrame:
-    """A few rows made of a job's arguments. Values go through text, so no time zone can shift a timestamp."""
-    if not rows:
-        return empty_table(spark, columns)
-    structs = [
-        F.struct(
-            *(
-                F.lit(None if value is None else str(value)).cast(kind).alias(name)
-                for (name, kind), value in zip(columns.items(), row, strict=True)
-            )
-        )
-        for row in rows
-    ]
-    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*structs)))
+    """A few rows made of a job's arguments. They travel as JSON text, so no time zone can shift a timestamp."""
+    text = json.dumps([dict(zip(columns, row, strict=True)) for row in rows], default=str)
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{to_ddl(columns)}>>")))

@@ -16,16 +16,17 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from navlake.session import concurrently
 from navlake.sources.filesystem import FileSystem
 from navlake.sources.parquet import empty_table, table_path
 from navlake.tables import STORED_TABLES, Table, to_ddl
 
-_MONTH = "month"
+_YEAR = "year"
 
 
 def on_dates(column: str, dates: Collection[date | str]) -> Column:
@@ -55,14 +56,15 @@ class Store:
     def adopt(self, data_dir: str, tables: Sequence[Table] = STORED_TABLES) -> Store:
         """Start ``tables`` from the Parquet files in ``data_dir``, which are neither copied nor ever changed."""
         source = FileSystem(self.spark, data_dir)
+
+        def describe(table: Table) -> tuple[str, dict]:
+            path = source.absolute(table_path(data_dir, table))
+            folders = [{"path": path, "by_year": False, "replaces": []}]
+            columns = dict(self.spark.read.parquet(path).dtypes)
+            return table.name, {"columns": columns, "folders": folders, "last_id": None}
+
         with self.publish():
-            for table in tables:
-                path = source.absolute(table_path(data_dir, table))
-                self._state["tables"][table.name] = {
-                    "columns": dict(self.spark.read.parquet(path).dtypes),
-                    "folders": [{"path": path, "by_month": False, "replaces": []}],
-                    "last_id": None,
-                }
+            self._state["tables"].update(concurrently(self.spark, (partial(describe, table) for table in tables)))
         return self
 
     @contextmanager
@@ -98,7 +100,7 @@ class Store:
         return [folder["path"] for folder in self._entry(table)["folders"]]
 
     def read(self, table: Table, dates: Collection[date] | None = None, since: date | None = None) -> DataFrame:
-        """The table's rows, none if it is missing. ``dates`` and ``since`` skip the partitions of other months."""
+        """The table's rows, none if it is missing. With ``dates`` or ``since``, other months are not read."""
         entry = self._entry(table)
         parts, hidden = [], set()
         for folder in reversed(entry["folders"]):
@@ -131,13 +133,10 @@ class Store:
         self.create(table)
         entry = self._entry(table)
         path = f"{self.root}/{table.name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        partitions = [_MONTH] if table.date_column else []
+        partitions = [_YEAR] if table.date_column else []
         rows = conform(rows, entry["columns"], keep=arrival)
         if table.date_column:
-            # Ranges over the full sort key split a large month, a hot scheme and even a repeated key evenly.
-            order = [_MONTH, *table.sort_by, *arrival, *filter(None, [table.id_column])]
-            rows = rows.withColumn(_MONTH, F.trunc(table.date_column, "month"))
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = _clustered(table, rows, arrival)
         if table.id_column:
             rows = self._stamp_new_rows(table, rows)
         written = Observation()
@@ -145,7 +144,7 @@ class Store:
         rows = rows.select(*entry["columns"], *partitions)
         rows = rows.observe(written, F.count("*").alias("rows"), highest_id.alias("highest_id"))
         rows.write.partitionBy(*partitions).parquet(path)
-        entry["folders"].append({"path": path, "by_month": bool(partitions), "replaces": sorted(map(str, dates))})
+        entry["folders"].append({"path": path, "by_year": bool(partitions), "replaces": sorted(map(str, dates))})
         entry["last_id"] = max(entry["last_id"] or 0, written.get["highest_id"] or 0)
         return written.get["rows"]
 
@@ -173,19 +172,19 @@ class Store:
         self, table: Table, folder: dict, hidden: set[str], wanted: set[date] | None, since: date | None
     ) -> DataFrame:
         columns = self._entry(table)["columns"]
-        month = {_MONTH: "date"} if folder["by_month"] else {}
-        rows = self.spark.read.schema(to_ddl(columns | month)).parquet(folder["path"])
+        year = {_YEAR: "int"} if folder["by_year"] else {}
+        rows = self.spark.read.schema(to_ddl(columns | year)).parquet(folder["path"])
         if wanted is not None:
             rows = rows.where(on_dates(table.date_column, wanted))
-            if month:
-                rows = rows.where(on_dates(_MONTH, {day.replace(day=1) for day in wanted}))
+            if year:
+                rows = rows.where(F.col(_YEAR).isin(sorted({day.year for day in wanted})))
         elif hidden:
             rows = rows.where(~on_dates(table.date_column, hidden))
         if since is not None:
             rows = rows.where(F.col(table.date_column) >= since)
-            if month:
-                rows = rows.where(F.col(_MONTH) >= since.replace(day=1))
-        return rows.drop(*month)
+            if year:
+                rows = rows.where(F.col(_YEAR) >= since.year)
+        return rows.drop(*year)
 
     def _entry(self, table: Table) -> dict:
         return self._state["tables"].get(table.name) or {"columns": dict(table.columns), "folders": [], "last_id": 0}
@@ -194,6 +193,15 @@ class Store:
         return f"{self.root}/published/{self._version:08d}.json"
 
 
+def _clustered(table: Table, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
+    """Shuffle rows into files of even size that each hold few months, however large one month or key is."""
+    rows = rows.withColumns({_YEAR: F.year(table.date_column), "month": F.month(table.date_column)})
+    order = [_YEAR, "month", *table.sort_by, *arrival]
+    # Ranges keep a key's rows in order of arrival across tasks, but cost a sampling pass that rebalancing does not.
+    spread = rows.repartitionByRange(*order) if arrival else rows.hint("rebalance", _YEAR, "month")
+    return spread.sortWithinPartitions(*order)
+
+
 def conform(rows: DataFrame, columns: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """``rows`` with exactly ``columns``, null where they lack one, followed by the helper columns in ``keep``."""
     present = set(rows.columns)

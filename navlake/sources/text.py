@@ -27,7 +27,8 @@ _LAST_SPLIT = 2**29
 
 def _decoded(uri_text: Column) -> Column:
     """Spark reports file names with URI escapes, in which a plus sign is not a space."""
-    return F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
+    return F.when(uri_text.contains("%"), decoded).otherwise(uri_text)
 
 
 def _download_of(file: Column) -> list[Column]:
@@ -41,7 +42,7 @@ def _download_of(file: Column) -> list[Column]:
 
 def with_file_details(text: DataFrame) -> DataFrame:
     """Keep what a text source, batch or streaming, knows about each line's file."""
-    return text.select(F.col("_metadata").alias("file"), "value")
+    return text.select(F.col("_metadata").alias("file"), F.col("value").alias("line_text"))
 
 
 def to_line_table(text: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def to_line_table(text: DataFrame) -> DataFrame:
     split = F.when(start == 0, 0).when(start + length >= file["file_size"], _LAST_SPLIT).otherwise(start / length)
     row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
     line_no = F.shiftleft(split.cast("bigint"), _ROW_BITS) + row + 1
-    return text.select(*_download_of(file), line_no.alias("line_no"), F.col("value").alias("line_text"))
+    return text.select(*_download_of(file), line_no.alias("line_no"), "line_text")
 
 
 def _require(spark: SparkSession, path: str) -> str:

@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from navlake.operators import feeds
-from navlake.operators.returns import nav_returns
+from navlake.operators.merge import union_batches
+from navlake.operators.returns import nav_returns_since, overlaid
 from navlake.plans import steps
 from navlake.plans.archive import append_new_files
-from navlake.session import cached
+from navlake.session import concurrently
 from navlake.sources.store import Store, on_dates
 from navlake.sources.text import to_line_table
-from navlake.streaming.runner import archive_stream, feed_stream, run_batches
-from navlake.tables import NAV_HISTORY
+from navlake.streaming.runner import FeedFormat, archive_stream, batch_lines, feed_stream, run_batches
+from navlake.tables import CURRENT_NAV, NAV_HISTORY
+
+
+def _unfilled_dates(store: Store, dates: Collection[date]) -> set[date]:
+    """Those of ``dates`` on which a NAV table has a row that was never filled, and so has no day return."""
+    rows = union_batches(store.read(NAV_HISTORY, dates), store.read(CURRENT_NAV, dates))
+    return {row.nav_date for row in rows.where(F.isnull("day_return_pct")).select("nav_date").distinct().collect()}
 
 
-def ingest_new_feeds(store: Store, folder: str) -> None:
+def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
     """Merge each new daily feed into both NAV tables, and fill the missing percentages of the dates it touches."""
 
-    def merge(text: DataFrame) -> None:
-        with cached(feeds.daily_batch(feeds.parse_quoted_feed(to_line_table(text)))) as batch:
-            dates = steps.records_by_date(batch)
-            steps.add_percentage_columns(store)
-            steps.upsert_nav(store, batch, dates)
-        if dates:
-            returns = nav_returns(store.read(NAV_HISTORY)).where(on_dates("nav_date", dates))
-            steps.store_returns(store, returns, dates)
+    def merge(arrived: DataFrame) -> None:
+        batch = steps.stage(feeds.daily_batch(feeds.parse_quoted_feed(batch_lines(arrived, feed_format))))
+        steps.add_percentage_columns(store)
+        lookups = [lambda: steps.plan_daily_merges(store, batch), lambda: _unfilled_dates(store, batch.dates)]
+        (history, current), unfilled = concurrently(store.spark, lookups)
+        if dates := unfilled | history.dates | current.dates:
+            returns = nav_returns_since(overlaid(store.read(NAV_HISTORY), batch.rows), min(dates))
+            steps.upsert_nav(store, history, current, returns.where(on_dates("nav_date", dates)), dates)
 
-    run_batches(feed_stream(store.spark, folder), store, "ingest_feeds", merge)
+    run_batches(feed_stream(store.spark, folder, feed_format), store, "ingest_feeds", merge)
 
 
 def ingest_archive_files(store: Store, folder: str) -> None:

@@ -7,35 +7,34 @@ from pyspark.sql import functions as F
 
 from navlake.functions.percent import price_change_pct, ticks
 from navlake.operators import feeds
-from navlake.operators.ordering import dedupe_keep_last
+from navlake.operators.ordering import dedupe_keep_last, number_rows
 from navlake.operators.series import last_change, last_two_prices, price_before, price_series
-from navlake.session import cached
+from navlake.session import checkpoint
 from navlake.sources.store import Store
-from navlake.sources.text import to_line_table
-from navlake.streaming.runner import feed_stream, run_batches
-from navlake.tables import DISTINCT_NAVS, LAST_TWO_NAVS, MOVE_ALERTS, NAV_BOARD, NAV_HISTORY, NAV_KEY
+from navlake.streaming.runner import FeedFormat, batch_lines, feed_stream, run_batches
+from navlake.tables import DISTINCT_NAVS, DOWNLOAD, LAST_TWO_NAVS, MOVE_ALERTS, NAV_BOARD, NAV_HISTORY, NAV_KEY
 
 
-def keep_nav_board(store: Store, folder: str) -> None:
+def keep_nav_board(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
     """Keep each scheme's latest positive price and its last change, in whatever order feeds arrive.
 
     The state is a table of each scheme's two latest dates, with the download and line that gave each price.
     """
     columns = list(LAST_TWO_NAVS.columns)
 
-    def update(text: DataFrame) -> None:
-        arrived = feeds.parse_quoted_feed(to_line_table(text)).where(F.col("nav") > 0)
+    def update(batch: DataFrame) -> None:
+        arrived = feeds.parse_quoted_feed(batch_lines(batch, feed_format)).where(F.col("nav") > 0)
         known = store.read(LAST_TWO_NAVS).union(arrived.select(*columns))
         newest = dedupe_keep_last(known, NAV_KEY, feeds.FEED_ORDER, ["nav", *feeds.FEED_ORDER])
         store.replace(LAST_TWO_NAVS, last_two_prices(newest))
         store.replace(NAV_BOARD, last_change(last_two_prices(store.read(LAST_TWO_NAVS))))
 
-    run_batches(feed_stream(store.spark, folder), store, NAV_BOARD.name, update)
+    run_batches(feed_stream(store.spark, folder, feed_format), store, NAV_BOARD.name, update)
 
 
-def pass_distinct_navs(store: Store, folder: str) -> None:
+def pass_distinct_navs(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
     """Append each combination of scheme, date and prices the first time that any feed shows it."""
-    lines = feed_stream(store.spark, folder).select(F.col("value").alias("line_text"))
+    lines = feed_stream(store.spark, folder, feed_format).select("line_text")
     unseen = feeds.parse_nav_strict(lines, columns=list(DISTINCT_NAVS.columns)).dropDuplicates()
     run_batches(unseen, store, DISTINCT_NAVS.name, lambda batch: store.append(DISTINCT_NAVS, batch))
 
@@ -48,13 +47,16 @@ def move_alerts(records: DataFrame, series: DataFrame, limit_pct: int = 2) -> Da
     return compared.where(far).withColumn("move_pct", price_change_pct(nav, base)).select(*MOVE_ALERTS.columns)
 
 
-def raise_move_alerts(store: Store, folder: str, limit_pct: int = 2) -> None:
+def raise_move_alerts(store: Store, folder: str, feed_format: FeedFormat = "text", limit_pct: int = 2) -> None:
     """Append an alert for every arriving price that is far from the scheme's last stored price before it."""
     series = price_series(store.read(NAV_HISTORY))
 
-    def check(text: DataFrame) -> None:
-        records = feeds.parse_nav_strict(to_line_table(text), columns=[*NAV_KEY, "nav"])
-        with cached(records.where(F.col("nav").isNotNull())) as priced:
-            store.append(MOVE_ALERTS, move_alerts(priced, series, limit_pct))
+    def check(batch: DataFrame) -> None:
+        lines = batch_lines(batch, feed_format)
+        if feed_format == "text":
+            # People look an alert's line up in the file, so it needs the number that an editor shows.
+            lines = number_rows(lines, DOWNLOAD, "line_no", "position").withColumn("line_no", F.col("position"))
+        records = feeds.parse_nav_strict(lines, columns=[*NAV_KEY, "nav"])
+        store.append(MOVE_ALERTS, move_alerts(checkpoint(records.dropna(subset="nav")), series, limit_pct))
 
-    run_batches(feed_stream(store.spark, folder), store, MOVE_ALERTS.name, check)
+    run_batches(feed_stream(store.spark, folder, feed_format), store, MOVE_ALERTS.name, check)

@@ -12,11 +12,10 @@ from navlake.operators import feeds, indices
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.merge import union_batches
 from navlake.operators.ordering import dedupe_keep_last
-from navlake.plans.steps import records_by_date
-from navlake.session import cached, concurrently
+from navlake.plans.steps import stage
+from navlake.session import concurrently
 from navlake.sources.store import Store
-from navlake.sources.text import to_line_table
-from navlake.streaming.runner import feed_stream, quote_stream, run_batches
+from navlake.streaming.runner import FeedFormat, batch_lines, feed_stream, quote_stream, run_batches
 from navlake.tables import (
     BENCHMARKS,
     INDEX_QUOTES,
@@ -56,10 +55,9 @@ def keep_quote_bars(store: Store, folder: str) -> None:
     """Keep the hourly bars up to date. Spark holds their state, and only days with a changed bar are rewritten."""
 
     def update(batch: DataFrame) -> None:
-        with cached(batch.repartition(*BAR_KEY)) as changed:
-            days = records_by_date(changed, "bar_date")
-            unchanged = store.read(QUOTE_BARS, days).join(changed, BAR_KEY, "left_anti")
-            store.replace_dates(QUOTE_BARS, unchanged.unionByName(changed), days)
+        changed = stage(batch.repartition(*BAR_KEY), "bar_date")
+        unchanged = store.read(QUOTE_BARS, changed.dates).join(changed.rows, BAR_KEY, "left_anti")
+        store.replace_dates(QUOTE_BARS, unchanged.unionByName(changed.rows), changed.dates)
 
     run_batches(hourly_bars(quote_stream(store.spark, folder)), store, QUOTE_BARS.name, update, output_mode="update")
 
@@ -68,16 +66,15 @@ def _keep_latest(
     store: Store, table: Table, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> Collection[date]:
     """Fold ``arrived`` into a table of the last row per key, and return the dates that this touches."""
-    with cached(arrived.select(*table.columns)) as rows:
-        dates = records_by_date(rows, table.date_column)
-        if dates:
-            others = [name for name in table.columns if name not in keys]
-            latest = dedupe_keep_last(store.read(table, dates).union(rows), keys, order, others)
-            store.replace_dates(table, latest, dates)
-    return dates
+    batch = stage(arrived.select(*table.columns), table.date_column)
+    if batch.dates:
+        others = [name for name in table.columns if name not in keys]
+        latest = dedupe_keep_last(store.read(table, batch.dates).union(batch.rows), keys, order, others)
+        store.replace_dates(table, latest, batch.dates)
+    return batch.dates
 
 
-def keep_live_comparison(store: Store, feed_folder: str, quote_folder: str) -> None:
+def keep_live_comparison(store: Store, feed_folder: str, quote_folder: str, feed_format: FeedFormat = "text") -> None:
     """Keep each fund price beside its benchmark's last good quote of the day, whichever of them arrives first.
 
     A stream-to-stream join can only append, whereas a correction must replace a row. So both streams feed one
@@ -85,7 +82,7 @@ def keep_live_comparison(store: Store, feed_folder: str, quote_folder: str) -> N
     """
 
     def update(batch: DataFrame) -> None:
-        records = feeds.parse_quoted_feed(to_line_table(batch).where(F.col("line_text").isNotNull()))
+        records = feeds.parse_quoted_feed(batch_lines(batch, feed_format).where(F.col("line_text").isNotNull()))
         polls = indices.parse_index_quotes(batch.where(F.col("quote_id").isNotNull()).select(*INDEX_QUOTES.columns))
         quotes = indices.last_poll_per_day(polls.where(F.col("index_value").isNotNull()), "index_value")
         sides = [
@@ -98,5 +95,5 @@ def keep_live_comparison(store: Store, feed_folder: str, quote_folder: str) -> N
         funds = store.read(LIVE_NAVS, dates).join(scheme_benchmarks(store.read(MAPPING)), "scheme_code")
         store.replace_dates(LIVE_COMPARISON, funds.join(levels, ["benchmark_id", "nav_date"]), dates)
 
-    both = union_batches(feed_stream(store.spark, feed_folder), quote_stream(store.spark, quote_folder))
+    both = union_batches(feed_stream(store.spark, feed_folder, feed_format), quote_stream(store.spark, quote_folder))
     run_batches(both, store, LIVE_COMPARISON.name, update)

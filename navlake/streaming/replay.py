@@ -42,15 +42,31 @@ def _delivery_folder(number: Column) -> Column:
     return F.concat(F.lit("delivery="), number)
 
 
-def feed_inbox(lines: DataFrame) -> Inbox:
-    """Downloads as text files, delivered in the order in which they were fetched."""
-    inbox, day = Inbox.create(lines.sparkSession), F.unix_date(F.col("fetched_at").cast("date"))
+def _in_fetch_order(lines: DataFrame) -> Column:
+    """A delivery number that cuts the days on which ``lines`` were fetched into equal runs."""
+    day = F.unix_date(F.col("fetched_at").cast("date"))
     first, last = (value or 0 for value in lines.agg(F.min(day), F.max(day)).first())
-    number = F.floor((day - first) * DELIVERIES / (last - first + 1))
-    land_files(lines, inbox.waiting, _delivery_folder(number), download_folder(F.col("fetched_at")))
+    return F.floor((day - first) * DELIVERIES / (last - first + 1))
+
+
+def _parquet_inbox(rows: DataFrame, number: Column) -> Inbox:
+    inbox = Inbox.create(rows.sparkSession)
+    rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(inbox.waiting)
     return inbox
 
 
+def feed_file_inbox(lines: DataFrame) -> Inbox:
+    """Downloads as text files, delivered in the order in which they were fetched."""
+    inbox = Inbox.create(lines.sparkSession)
+    land_files(lines, inbox.waiting, _delivery_folder(_in_fetch_order(lines)), download_folder(F.col("fetched_at")))
+    return inbox
+
+
+def feed_line_inbox(lines: DataFrame) -> Inbox:
+    """Downloads as Parquet files, which keep the line numbers, delivered in the order in which they were fetched."""
+    return _parquet_inbox(lines, _in_fetch_order(lines))
+
+
 def archive_inbox(lines: DataFrame) -> Inbox:
     """Archive files, delivered in no particular order."""
     inbox = Inbox.create(lines.sparkSession)
@@ -60,16 +76,13 @@ def archive_inbox(lines: DataFrame) -> Inbox:
 
 def quote_inbox(polls: DataFrame) -> Inbox:
     """Polls as Parquet files, delivered in no particular order, so that many arrive late."""
-    inbox = Inbox.create(polls.sparkSession)
-    numbered = polls.withColumn("delivery", F.pmod(F.hash("quote_id"), DELIVERIES))
-    numbered.write.partitionBy("delivery").parquet(inbox.waiting)
-    return inbox
+    return _parquet_inbox(polls, F.pmod(F.hash("quote_id"), DELIVERIES))
 
 
-def replay(stream_job: Callable[..., None], store: Store, *inboxes: Inbox) -> Store:
+def replay(stream_job: Callable[..., None], store: Store, *inboxes: Inbox, **options: object) -> Store:
     """After each delivery, start ``stream_job`` anew and let it catch up. Returns the store as it then stands."""
     for number in range(DELIVERIES):
         for inbox in inboxes:
             inbox.deliver(number)
-        stream_job(store.reopen(), *(inbox.folder for inbox in inboxes))
+        stream_job(store.reopen(), *(inbox.folder for inbox in inboxes), **options)
     return store.reopen()

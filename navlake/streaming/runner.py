@@ -3,29 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from navlake.functions.file_names import ARCHIVE_GLOB, DAILY_FEED
+from navlake.operators.feeds import daily_downloads
 from navlake.sources.store import Store
-from navlake.sources.text import with_file_details
-from navlake.tables import INDEX_QUOTES, to_ddl
+from navlake.sources.text import to_line_table, with_file_details
+from navlake.tables import FEED_LINES, INDEX_QUOTES, to_ddl
+
+FeedFormat = Literal["text", "parquet"]
 
 # A backlog is worked off in batches of at most this many files, so that a failure costs one batch.
 FILES_PER_BATCH = 1000
 
 
-def _new_files(spark: SparkSession) -> DataStreamReader:
+def _new_files(spark: SparkSession, per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
     """Files anywhere under a folder. By default Spark would ignore those a week older than the newest."""
-    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge="36500d")
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader
+
 
+def feed_stream(spark: SparkSession, folder: str, feed_format: FeedFormat) -> DataFrame:
+    """Newly landed daily feeds, with a ``line_text`` per row. No download is split between batches.
 
-def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of newly landed daily feeds. A file is never split between batches."""
+    A download is one text file, or a folder of Parquet files of its captured lines that is moved in as a whole.
+    """
+    if feed_format == "parquet":
+        return daily_downloads(_new_files(spark, per_batch=None).schema(to_ddl(FEED_LINES.columns)).parquet(folder))
     return with_file_details(_new_files(spark).text(folder, pathGlobFilter=DAILY_FEED))
 
 
+def batch_lines(batch: DataFrame, feed_format: FeedFormat) -> DataFrame:
+    """The line table of one batch of :func:`feed_stream`."""
+    return batch.select(*FEED_LINES.columns) if feed_format == "parquet" else to_line_table(batch)
+
+
 def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The text of newly landed archive files."""
     return with_file_details(_new_files(spark).text(folder, pathGlobFilter=ARCHIVE_GLOB))

@@ -6,6 +6,7 @@ a market index. No key is enforced: reruns leave repeated keys, and of two rows
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 PRICE = "decimal(10,4)"
@@ -26,7 +27,7 @@ class Table:
     """A table's columns and how its files are laid out.
 
     ``optional`` columns appear once a job first writes them. ``id_column`` is filled in for rows that lack it.
-    A table with a ``date_column`` is partitioned by that column's month and sorted by ``sort_by`` within it.
+    A table with a ``date_column`` is partitioned by year, clustered by month and then sorted by ``sort_by``.
     """
 
     name: str
@@ -37,7 +38,7 @@ class Table:
     sort_by: tuple[str, ...] = ()
 
 
-def to_ddl(columns: dict[str, str]) -> str:
+def to_ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a Spark schema string."""
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
