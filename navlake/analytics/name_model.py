@@ -8,6 +8,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navlake.functions.scheme_names import name_words
 from navlake.operators.mapping import scheme_benchmarks, scheme_text
 from navlake.operators.master import newest_schemes
 from navlake.session import checkpoint
@@ -38,7 +39,7 @@ def learn_benchmarks(schemes: DataFrame, mapping: DataFrame) -> DataFrame:
     examples = checkpoint(
         newest_schemes(schemes, "scheme_name", "scheme_type")
         .join(labels, "scheme_code", "left")
-        .withColumn("words", F.regexp_extract_all(scheme_text(), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+        .withColumn("words", name_words(scheme_text()))
         .select("scheme_code", role.alias("data_role"), "label_id", _terms(F.col("words")).alias("terms"))
     )
     model = Pipeline(

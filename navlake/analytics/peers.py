@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.analytics.performance import WINNING_MARGIN, month_before, monthly_bars
+from navlake.functions.scheme_names import fund_family, growth_plan
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.master import newest_schemes, with_company_names
 from navlake.operators.ordering import top_per_group
@@ -20,12 +21,18 @@ from navlake.operators.series import daily_returns, price_series, so_far
 from navlake.operators.skew import has_hot_group
 from navlake.tables import PLACEHOLDER_AMC
 
+# A scheme without a price in this many days is taken to be closed.
+LIVE_DAYS = 10
 
-def leaderboard(trailing: DataFrame, schemes: DataFrame, run_date: date, n: int = 10, days: int = 10) -> DataFrame:
-    """The ``n`` best trailing returns per benchmark and horizon, among schemes priced in the last ``days``."""
+
+def _of_live_schemes(trailing: DataFrame, run_date: date) -> DataFrame:
+    return trailing.where(F.col("priced_on") > run_date - timedelta(days=LIVE_DAYS)).dropna(subset="fund_return_pct")
+
+
+def leaderboard(trailing: DataFrame, schemes: DataFrame, run_date: date, n: int = 10) -> DataFrame:
+    """The ``n`` best trailing returns per benchmark and horizon, among schemes that are still being priced."""
     group = ["benchmark_id", "horizon"]
-    live = trailing.where(F.col("priced_on") > run_date - timedelta(days=days))
-    entrants = live.dropna(subset=["benchmark_id", "fund_return_pct"])
+    entrants = _of_live_schemes(trailing, run_date).dropna(subset="benchmark_id")
     return (
         top_per_group(entrants, group, [F.desc("fund_return_pct"), "scheme_code"], n)
         .join(entrants.groupBy(*group).agg(F.count("*").alias("peers")), group)
@@ -34,6 +41,19 @@ def leaderboard(trailing: DataFrame, schemes: DataFrame, run_date: date, n: int
     )
 
 
+def direct_plan_advantage(trailing: DataFrame, schemes: DataFrame, run_date: date) -> DataFrame:
+    """Per fund, how much more its direct growth plans earned in a year than its regular ones, which pay commission."""
+    name = F.col("scheme_name")
+    plans = newest_schemes(schemes, "scheme_name").withColumns({"fund": fund_family(name), "plan": growth_plan(name)})
+    earned = (
+        F.avg(F.when(F.col("plan") == plan, F.col("fund_return_pct"))).alias(f"{plan}_return_pct")
+        for plan in ("direct", "regular")
+    )
+    year = _of_live_schemes(trailing, run_date).where(F.col("horizon") == "1Y")
+    funds = year.join(plans, "scheme_code").groupBy("fund").agg(*earned).dropna()
+    return funds.withColumn("advantage_pct", F.col("direct_return_pct") - F.col("regular_return_pct"))
+
+
 def quartile_moves(history: DataFrame, mapping: DataFrame) -> DataFrame:
     """How often schemes move from one return quartile of their benchmark's peers to another in the next month."""
     returns = (

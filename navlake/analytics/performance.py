@@ -136,6 +136,16 @@ def outperformance_streaks(monthly: DataFrame) -> DataFrame:
     )
 
 
+def capture_ratios(monthly: DataFrame) -> DataFrame:
+    """Per scheme of :func:`monthly_performance`, the percent of its benchmark's rises and falls that it took on."""
+    fund, index = F.col("fund_return_pct"), F.col("benchmark_return_pct")
+    figures = []
+    for side, month in {"up": index > 0, "down": index < 0}.items():
+        captured = 100 * F.sum(F.when(month, fund)) / F.sum(F.when(month, index))
+        figures += [F.count_if(month).alias(f"{side}_months"), captured.alias(f"{side}_capture_pct")]
+    return monthly.where(fund.isNotNull() & index.isNotNull()).groupBy("scheme_code", "benchmark_id").agg(*figures)
+
+
 def nav_calendar(history: DataFrame) -> DataFrame:
     """A price for every calendar day of a scheme's life, carried forward from the day it was ``priced_on``."""
     until = F.coalesce(F.date_sub(F.lead("nav_date").over(by_scheme()), 1), "nav_date")

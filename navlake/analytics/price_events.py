@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.percent import clip, price_change_pct
+from navlake.functions.scheme_names import fund_family
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.master import newest_schemes
 from navlake.operators.series import by_scheme, levels_by_nav_date, newest_navs, price_series, so_far
 from navlake.tables import NAV_KEY
 
-# The words with which a name turns from the fund to one of its plans.
-PLAN_WORDS = ("regular", "direct", "retail", "institutional")
-OPTION_WORDS = ("growth", "payout", "dividend", "idcw", "reinvestment", "bonus", "plan", "option")
-
 # Moves are log returns. A day's move beyond this is an accident, and teaches nothing about normal behaviour.
 _ORDINARY_MOVE = 0.1
 # No scheme is taken to be steadier than this, or the last digit of a price would look like news.
@@ -25,7 +22,8 @@ _LEAST_NOISE = 1e-4
 _SUSPICIOUS = 6.0
 _SMALLEST_PAYOUT = 0.005
 _SMALLEST_SPLIT = 1.45
-_MAD_TO_DEVIATION = 1.4826
+# The standard deviation of normal noise, in units of its mean absolute deviation.
+_DEVIATION_PER_STRAY = math.sqrt(math.pi / 2)
 
 
 def _moves(navs: DataFrame, mapping: DataFrame, index_history: DataFrame) -> DataFrame:
@@ -80,14 +78,14 @@ def _with_surprise(moves: DataFrame, forgiving: bool) -> DataFrame:
     # Noise grows with the root of the time between two prices; a weekend counts as one step.
     span = F.sqrt(F.greatest(F.datediff("nav_date", "previous_date") * 5 / 7 - 1, F.lit(1.0)))
     strays = {
-        f"{name}_stray": F.median(F.when(move != 0, F.abs(move - F.col(name)) / F.col("span"))).over(whole)
+        f"{name}_stray": F.avg(F.abs(_ordinary(move) - _ordinary(F.col(name))) / F.col("span")).over(whole)
         for name in guesses
     }
     rows = moves.withColumns({**guesses, "span": span}).withColumns(strays)
 
     options = []
     for name in guesses:
-        noise = F.greatest(F.col(f"{name}_stray") * _MAD_TO_DEVIATION, F.lit(_LEAST_NOISE)) * F.col("span")
+        noise = F.greatest(F.col(f"{name}_stray") * _DEVIATION_PER_STRAY, F.lit(_LEAST_NOISE)) * F.col("span")
         doubt = F.lit(math.inf) if name == "by_itself" else F.abs(move - F.col(name)) / noise
         guide = F.struct((doubt if forgiving else noise).alias("rank"), noise.alias("noise"), F.col(name).alias("move"))
         options.append(F.when(F.col(name).isNotNull(), guide))
@@ -146,13 +144,6 @@ def score_anomalies(history: DataFrame, mapping: DataFrame, index_history: DataF
     )
 
 
-def fund_family(scheme_name: Column) -> Column:
-    """The part of a name that sister plans share: its words before the plan, less any trailing option."""
-    words = F.trim(F.regexp_replace(F.lower(scheme_name), r"[^\p{L}\p{M}\p{N}]+", " "))
-    fund = F.regexp_replace(words, rf" (?:{'|'.join(PLAN_WORDS)})\b.*", "")
-    return F.regexp_replace(fund, rf"(?: (?:{'|'.join(OPTION_WORDS)}))++\z", "")
-
-
 def total_returns(history: DataFrame, mapping: DataFrame, index_history: DataFrame, schemes: DataFrame) -> DataFrame:
     """Restate growth as if splits had not happened and payouts had been reinvested.
 

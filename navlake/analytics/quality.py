@@ -12,7 +12,7 @@ from navlake.functions.percent import ticks
 from navlake.operators.archive import final_records
 from navlake.operators.merge import union_batches
 from navlake.operators.ordering import accumulate, block_of, dedupe_keep_last
-from navlake.operators.series import by_scheme, index_levels, price_series
+from navlake.operators.series import by_scheme, index_levels, price_series, so_far
 from navlake.session import checkpoint
 from navlake.tables import NAV_KEY, PLACEHOLDER_AMC
 
@@ -227,6 +227,39 @@ def nav_jumps(history: DataFrame, limit_pct: int = 25) -> DataFrame:
     return jumps.select(*NAV_KEY, "nav", "previous_nav", "next_nav", kind.alias("kind"))
 
 
+def frozen_prices(history: DataFrame, least_days: int = 5) -> DataFrame:
+    """The runs of ``least_days`` or more equal prices, which usually mean that a fund house's feed is stuck."""
+    moved = ~F.col("nav").eqNullSafe(F.lag("nav").over(by_scheme()))
+    return (
+        price_series(history)
+        .withColumns({"moved": moved, "is_last": F.lead("nav").over(by_scheme()).isNull()})
+        .withColumn("run", F.count_if("moved").over(so_far(by_scheme())))
+        .groupBy("scheme_code", "run", "nav")
+        .agg(
+            F.min("nav_date").alias("first_date"),
+            F.max("nav_date").alias("last_date"),
+            F.count("*").alias("priced_days"),
+            F.bool_or("is_last").alias("is_ongoing"),
+        )
+        .where(F.col("priced_days") >= least_days)
+        .drop("run")
+    )
+
+
+def load_delays(history: DataFrame, allowed_days: int = 3) -> DataFrame:
+    """Per fund house and month, how many days prices took to be stored for the first time, and how many were late."""
+    first_rows = history.groupBy(*NAV_KEY).agg(
+        *(F.min_by(name, "nav_id").alias(name) for name in ("amc_code", "created_at"))
+    )
+    delay = F.datediff(F.col("created_at").cast("date"), "nav_date")
+    return first_rows.groupBy("amc_code", F.trunc("nav_date", "month").alias("month_start")).agg(
+        F.count("*").alias("prices"),
+        F.count_if(delay > allowed_days).alias("late_prices"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).alias("longest_delay_days"),
+    )
+
+
 def audit_summary(audit: DataFrame) -> DataFrame:
     """Runs, empty runs and rows per job and day, with zeros on the days between a job's runs."""
     rows = F.coalesce("rows_inserted", F.lit(0))

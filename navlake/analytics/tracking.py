@@ -8,7 +8,7 @@ from datetime import date
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from navlake.functions.percent import clip, level_change_pct, price_change_pct, ticks
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.series import by_scheme, levels_by_nav_date, price_series
+from navlake.session import checkpoint
 from navlake.tables import NAV_KEY, to_ddl
 
 SchemeFit = Callable[[np.ndarray, np.ndarray, Sequence[int]], list[tuple]]
@@ -169,13 +170,19 @@ def estimate_navs(history: DataFrame, mapping: DataFrame, index_history: DataFra
         {"fund": F.log("nav") - F.log("previous_nav"), "index": F.log("index_value") - F.log("previous_level")}
     )
     training = (F.col("nav_date") < cutoff) & (F.abs(fund - index) < _LARGEST_REAL_GAP) & (fund != 0)
-    own = steps.where(training).groupBy(*PAIR).agg(F.sum(fund * index).alias("xy"), F.sum(index * index).alias("xx"))
+    products = {"xy": fund * index, "xx": index * index}
+    whole_scheme = by_scheme().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    learnt = {name: F.sum(F.when(training, product)).over(whole_scheme) for name, product in products.items()}
+    to_estimate = F.col("nav_date") >= cutoff
+    # One pass over history leaves the rows to estimate, and one row of every scheme to learn the peers' slope from.
+    fitted = steps.withColumns({**learnt, "is_first": F.row_number().over(by_scheme()) == 1})
+    fitted = checkpoint(fitted.where(to_estimate | F.col("is_first")))
+    own = fitted.where("is_first")
     peers = own.groupBy("benchmark_id").agg(F.try_divide(F.sum("xy"), F.sum("xx")).alias("peer_slope"))
     slope = (F.col("xy") + _PEER_WEIGHT * F.col("peer_slope")) / (F.col("xx") + _PEER_WEIGHT)
     estimate = F.col("previous_nav").cast("double") * F.exp(clip(slope * index, -1.0, 1.0))
     return (
-        steps.where(F.col("nav_date") >= cutoff)
-        .join(own, PAIR, "left")
+        fitted.where(to_estimate)
         .join(peers, "benchmark_id", "left")
         .fillna({"xy": 0.0, "xx": 0.0, "peer_slope": 1.0})
         .select(*NAV_KEY, "nav", "previous_nav", estimate.alias("estimated_nav"))

@@ -22,13 +22,11 @@ def price_change_pct(price: Column, base: Column) -> Column:
     return F.try_divide((ticks(price) - ticks(base)) * 100, ticks(base))
 
 
-def rounded_price_change_pct(price: Column, base: Column) -> Column:
-    """The exact percent change between two prices, rounded half away from zero to four places."""
-    divisor = F.nullif(ticks(base), F.lit(0))
-    change = ticks(price) - divisor
+def rounded_tick_change_pct(price: Column, base: Column) -> Column:
+    """The exact percent change between two prices in ticks, rounded half away from zero to four places."""
     # Integer division cuts towards zero, so half a divisor is first added away from zero.
-    doubled = change * 2_000_000 + F.when(change < 0, -F.abs(divisor)).otherwise(F.abs(divisor))
-    return F.call_function("div", doubled, divisor * 2) / 10_000
+    doubled = (price - base) * 2_000_000 + F.when(price < base, -F.abs(base)).otherwise(F.abs(base))
+    return F.when(base != 0, F.call_function("div", doubled, base * 2) / 10_000)
 
 
 def level_change_pct(level: Column, base: Column) -> Column:

@@ -17,6 +17,7 @@ WHITE_SPACE = (
 )
 MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
+_PRINTABLE_ASCII = r"\A[ -~]*\z"
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _FEED_DATE = rf"(?i)\A[0-9]{{1,2}}-(?:{'|'.join(MONTH_NAMES)})-(?!0000)[0-9]{{4}}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
@@ -30,23 +31,29 @@ def strip(text: Column) -> Column:
 
 
 def split_plain(line: Column) -> Column:
-    """The unstripped fields between all semicolons, empty ones included."""
-    return F.split(line, ";")
+    """The stripped fields between all semicolons, empty ones included."""
+    fields = F.split(line, ";")
+    # Stripping costs more than splitting, and most lines show at a glance that they do not need it.
+    padded = line.startswith(" ") | line.endswith(" ") | line.contains(" ;") | line.contains("; ")
+    return F.when(padded | ~line.rlike(_PRINTABLE_ASCII), F.transform(fields, strip)).otherwise(fields)
 
 
-def split_quoted(line: Column) -> Column:
-    """The fields between semicolons outside quotes, still bearing their quotes."""
-    fields = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f';((?:"{_INSIDE_QUOTES}"?)?[^;]*+)'), 1)
-    return F.when(line.contains('"'), fields).otherwise(split_plain(line))
-
-
-def unquote(field: Column) -> Column:
-    """A field of :func:`split_quoted` without its enclosing quotes. Text after the closing quote stays."""
+def _unquote(field: Column) -> Column:
     pattern = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
     inside = F.replace(F.regexp_extract(field, pattern, 1), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, pattern, 2))).otherwise(field)
 
 
+def split_quoted(line: Column) -> Column:
+    """The stripped fields between the semicolons outside quotes.
+
+    Only a field's very first character can open a quote. Inside, two quotes mean one; text after it is kept.
+    """
+    raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(f';((?:"{_INSIDE_QUOTES}"?)?[^;]*+)'), 1)
+    fields = F.transform(raw, lambda field: strip(_unquote(field)))
+    return F.when(line.contains('"'), fields).otherwise(split_plain(line))
+
+
 def is_digits(text: Column, least: int, most: int | None = None) -> Column:
     """Whether ``text`` is between ``least`` and ``most`` ASCII digits and nothing else."""
     return text.rlike(rf"\A[0-9]{{{least},{most or ''}}}\z")
@@ -62,7 +69,7 @@ def as_price(text: Column) -> Column:
     # Numbers with exponents are sized up as doubles first: a decimal cast of 1e-999999999 would stall the task.
     size = F.abs(text.try_cast("double"))
     return (
-        F.when(~text.rlike(_NUMBER), F.lit(None).cast(PRICE))
+        F.when((text == "") | ~text.rlike(_NUMBER), F.lit(None).cast(PRICE))
         .when(~text.contains("e") & ~text.contains("E"), text.try_cast(PRICE))
         .when(size < 1e-5, F.lit(0).cast(PRICE))
         .when(size < 1e7, text.try_cast(PRICE))

@@ -55,24 +55,18 @@ def latest_downloads(lines: DataFrame, names: Sequence[str] = (DAILY_FEED,)) ->
     return lines.where(F.col("fetched_at").isin(*stamps) & (F.col("fetched_at") == time_of[F.col("file_name")]))
 
 
-@cache
-def _field_columns(count: int, quoted: bool) -> dict[str, Column]:
-    fields = F.col("_fields")
-    raw = {f"f{index}": F.get(fields, index) for index in range(count)} | {"last_field": F.element_at(fields, -1)}
-    clean = {name: text.strip(text.unquote(field) if quoted else field) for name, field in raw.items()}
-    return {"n_fields": F.size(fields), **clean}
-
-
 def split_fields(lines: DataFrame, count: int, quoted: bool = False) -> DataFrame:
     """Add ``n_fields``, the first ``count`` stripped fields as f0, f1, ..., null where absent, and ``last_field``."""
-    fields = (text.split_quoted if quoted else text.split_plain)(F.col("line_text"))
-    return lines.withColumn("_fields", fields).withColumns(_field_columns(count, quoted)).drop("_fields")
+    split, fields = text.split_quoted if quoted else text.split_plain, F.col("_fields")
+    named = {f"f{index}": F.get(fields, index) for index in range(count)}
+    named |= {"n_fields": F.size(fields), "last_field": F.element_at(fields, -1)}
+    return lines.withColumn("_fields", split(F.col("line_text"))).withColumns(named).drop("_fields")
 
 
 def numbered_fields(lines: DataFrame) -> DataFrame:
     """Add ``line_position``, which counts a file's lines from 1, and all stripped fields as ``line_fields``."""
     numbered = number_rows(lines, file_key(lines), "line_no", "line_position")
-    return numbered.withColumn("line_fields", F.transform(text.split_plain(F.col("line_text")), text.strip))
+    return numbered.withColumn("line_fields", text.split_plain(F.col("line_text")))
 
 
 def parsed_once(rows: DataFrame, keep: Sequence[str], parsed: Sequence[Column | str]) -> DataFrame:

@@ -7,35 +7,39 @@ from pyspark.sql import functions as F
 
 from navlake.functions.text import as_code
 from navlake.operators.feeds import file_key, parsed_once, split_fields
-from navlake.operators.ordering import accumulate, dedupe_keep_last, number_rows
+from navlake.operators.ordering import accumulate, dedupe_keep_last
 
 
 def master_entries(lines: DataFrame) -> DataFrame:
-    """The headings and scheme lines of a feed, each with the ``company_name`` at or above it.
+    """The headings and scheme lines of a feed from its first heading on, each with the ``company_name`` above it.
 
-    Every non-empty one-field line is a heading, and has a null ``scheme_code``. Lines above the first are dropped.
+    Every non-empty one-field line is a heading, and has a null ``scheme_code``. ``company_id`` counts the headings
+    up to a line, and ``scheme_id`` the scheme lines.
     """
-    name = F.when((F.col("n_fields") == 1) & (F.col("f0") != ""), F.col("f0"))
-    code = F.when(F.col("f3") != "", as_code(F.col("f0")))
-    entries = parsed_once(
-        split_fields(lines, 4),
-        [*file_key(lines), "line_no"],
-        [name.alias("heading"), code.alias("scheme_code"), F.col("f3").alias("scheme_name"), F.col("f1")],
-    ).where(F.col("heading").isNotNull() | F.col("scheme_code").isNotNull())
-    owned = accumulate(entries, file_key(lines), "line_no", carry={"company_name": F.col("heading")})
-    return owned.where(F.col("company_name").isNotNull()).drop("heading").withColumnRenamed("f1", "scheme_type")
+    file, heading, code = file_key(lines), F.col("heading"), F.col("scheme_code")
+    parsed = [
+        F.when((F.col("n_fields") == 1) & (F.col("f0") != ""), F.col("f0")).alias("heading"),
+        F.when(F.col("f3") != "", as_code(F.col("f0"))).alias("scheme_code"),
+        F.col("f3").alias("scheme_name"),
+        F.col("f1").alias("scheme_type"),
+    ]
+    entries = parsed_once(split_fields(lines, 4), [*file, "line_no"], parsed)
+    starts = entries.where(heading.isNotNull()).groupBy(*file).agg(F.min("line_no").alias("start"))
+    owned = entries.join(starts, file).where(F.col("line_no") >= F.col("start"))
+    counters = {"company_id": heading.isNotNull().cast("int"), "scheme_id": code.isNotNull().cast("int")}
+    listed = owned.where(heading.isNotNull() | code.isNotNull())
+    return accumulate(listed, file, "line_no", sums=counters, carry={"company_name": heading}).drop("heading", "start")
 
 
 def extract_companies(entries: DataFrame) -> DataFrame:
     """One company per heading of one feed, repeated names included, numbered in line order."""
-    headings = entries.where(F.col("scheme_code").isNull())
-    return number_rows(headings, file_key(entries), "line_no", "company_id").select("company_id", "company_name")
+    return entries.where(F.col("scheme_code").isNull()).select("company_id", "company_name")
 
 
 def extract_schemes(entries: DataFrame) -> DataFrame:
     """One scheme per scheme line of one feed, repeated codes included, numbered in line order."""
-    numbered = number_rows(entries.where(F.col("scheme_code").isNotNull()), file_key(entries), "line_no", "scheme_id")
-    return numbered.select("scheme_id", "scheme_code", "scheme_name", "scheme_type", "company_name")
+    listed = entries.where(F.col("scheme_code").isNotNull())
+    return listed.select("scheme_id", "scheme_code", "scheme_name", "scheme_type", "company_name")
 
 
 def resolve_company_ids(schemes: DataFrame, companies: DataFrame) -> DataFrame:

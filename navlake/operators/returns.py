@@ -8,28 +8,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.functions.percent import level_change_pct, rounded_price_change_pct
+from navlake.functions.percent import level_change_pct, rounded_tick_change_pct, ticks
 from navlake.operators.ordering import dedupe_keep_last
-from navlake.operators.series import by_scheme, newest_navs, so_far
+from navlake.operators.series import by_scheme, newest_navs, newest_versions, so_far, thinned
 from navlake.tables import NAV_KEY, PERCENTAGES
 
 # The id under which a batch's rows count as newer than any stored row.
 _BATCH_ID = 2**63 - 1
 
 
-def _percentages(nav: Column, first: Column, previous: Column, names: Sequence[str] = PERCENTAGES) -> list[Column]:
-    growth = rounded_price_change_pct(nav, first)
-    day_return = F.coalesce(rounded_price_change_pct(nav, previous), F.lit(0.0))
-    return [growth.alias(names[0]), day_return.alias(names[1])]
+def _percentages(price: str, first: str, previous: str) -> list[Column]:
+    """Both percentages from the columns with a row's, the first and the previous price in ticks."""
+    growth, day_return = (rounded_tick_change_pct(F.col(price), F.col(base)) for base in (first, previous))
+    return [growth.alias("growth_from_start_pct"), F.coalesce(day_return, F.lit(0.0)).alias("day_return_pct")]
+
+
+def _with_anchors(navs: DataFrame) -> DataFrame:
+    """Add, in ticks, each row's ``price`` and its scheme's ``first`` and ``previous`` one."""
+    anchors = {"first": F.first("price").over(so_far(by_scheme())), "previous": F.lag("price").over(by_scheme())}
+    return navs.withColumn("price", ticks(F.col("nav"))).withColumns(anchors)
 
 
 def _with_percentages(navs: DataFrame) -> DataFrame:
-    anchors = {"first": F.first("nav").over(so_far(by_scheme())), "previous": F.lag("nav").over(by_scheme())}
-    percentages = _percentages(F.col("nav"), F.col("first"), F.col("previous"))
-    return navs.withColumns(anchors).select(*NAV_KEY, "nav", *percentages)
+    return _with_anchors(navs).select(*NAV_KEY, "nav", *_percentages("price", "first", "previous"))
 
 
 def nav_returns(history: DataFrame) -> DataFrame:
@@ -59,14 +63,13 @@ def _returns_on_target(versions: DataFrame, group: Sequence[str], version: str)
         versions.where(day <= target)
         .groupBy(*group, "target")
         .agg(
-            _earliest(version).alias("first"),
-            _latest(version, day < target).alias("previous"),
-            _latest(version, day == target).alias("own"),
+            ticks(_earliest(version).nav).alias("first"),
+            ticks(_latest(version, day < target).nav).alias("previous"),
+            ticks(_latest(version, day == target).nav).alias("price"),
+            F.max(day).alias("nav_date"),
         )
-        .where(F.col("own").isNotNull())
     )
-    percentages = _percentages(F.col("own.nav"), F.col("first.nav"), F.col("previous.nav"))
-    return anchors.select(*group, target.alias("nav_date"), *percentages)
+    return anchors.where(day == target).select(*group, day, *_percentages("price", "first", "previous"))
 
 
 def nav_returns_on(history: DataFrame, day: date) -> DataFrame:
@@ -84,8 +87,9 @@ def _stretch_ends(history: DataFrame, *stretch: Column) -> DataFrame:
 def nav_returns_since(history: DataFrame, start: date) -> DataFrame:
     """What :func:`nav_returns` gives from ``start`` on. Older history is aggregated away before it is shuffled."""
     recent = F.col("nav_date") >= start
-    navs = dedupe_keep_last(history.where(recent), NAV_KEY, ["nav_id"], ["nav"])
-    return _with_percentages(navs.union(_stretch_ends(history.where(~recent)))).where(recent)
+    older = _stretch_ends(history.where(~recent))
+    versions = thinned(history.where(recent)).unionByName(older, allowMissingColumns=True)
+    return _with_percentages(newest_versions(versions)).where(recent)
 
 
 def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Sequence[date]) -> DataFrame:
@@ -138,26 +142,25 @@ def stale_returns(history: DataFrame, batch: DataFrame) -> DataFrame:
     Both states of the batch's schemes share one sort. A wrapped price tells "no row" from "a row without a price".
     """
     touched = history.join(batch.select("scheme_code").distinct(), "scheme_code", "left_semi")
-    nav_id = F.col("nav_id")
-    stored_id = F.when(nav_id < _BATCH_ID, nav_id)
-    old = F.when(F.count(stored_id) > 0, F.struct(F.max_by("nav", stored_id).alias("nav")))
-    both = overlaid(touched, batch).groupBy(*NAV_KEY).agg(F.max_by("nav", nav_id).alias("nav"), old.alias("old"))
-    both = both.withColumns(
+    # A key's batch row sorts last, and finds the newest stored version just before it.
+    before = F.lag(F.struct("nav_date", "nav")).over(Window.partitionBy("scheme_code").orderBy("nav_date", "nav_id"))
+    versions = overlaid(thinned(touched), batch).withColumn("before", before)
+    stored = F.when(F.col("nav_id") < _BATCH_ID, F.struct("nav_date", "nav")).otherwise(F.col("before"))
+    old = F.when(stored.nav_date == F.col("nav_date"), F.struct(ticks(stored.nav).alias("price")))
+    both = _with_anchors(newest_versions(versions.withColumn("old", old).drop("before"))).withColumns(
         {
             "old_first": F.first("old", ignorenulls=True).over(so_far(by_scheme())),
             "old_previous": F.expr("lag(old) IGNORE NULLS").over(by_scheme()),
-            "first": F.first("nav").over(so_far(by_scheme())),
-            "previous": F.lag("nav").over(by_scheme()),
         }
     )
     old_names = ["old_growth_pct", "old_day_return_pct"]
     is_new = F.col("old").isNull()
-    old_figures = _percentages(F.col("old.nav"), F.col("old_first.nav"), F.col("old_previous.nav"), old_names)
+    old_figures = _percentages("old.price", "old_first.price", "old_previous.price")
     compared = both.select(
         *NAV_KEY,
         is_new.alias("is_new"),
         *(F.when(~is_new, figure).alias(name) for figure, name in zip(old_figures, old_names)),
-        *_percentages(F.col("nav"), F.col("first"), F.col("previous")),
+        *_percentages("price", "first", "previous"),
     )
     growth_same, day_same = (F.col(old).eqNullSafe(F.col(new)) for old, new in zip(old_names, PERCENTAGES))
     return compared.where(~(growth_same & day_same))

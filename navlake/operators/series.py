@@ -11,7 +11,7 @@ import calendar
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from navlake.functions.percent import price_change_pct
@@ -29,18 +29,34 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def newest_navs(history: DataFrame, *extra: str, order: Sequence[str] = ("nav_id",)) -> DataFrame:
-    """The ``nav``, and any ``extra`` columns, of the newest row per scheme and date, partitioned by scheme.
+def thinned(history: DataFrame, *extra: str, order: Sequence[str] = ("nav_id",)) -> DataFrame:
+    """Key, ``order``, ``nav`` and ``extra`` of history's rows, few enough per scheme to sort them in one task.
 
-    Normally one shuffle and sort serve both this and the windows that follow. If reruns have piled up rows under
-    some scheme, they are first thinned out by an aggregation, which combines before it shuffles.
+    If reruns have piled up rows under some scheme, old versions are dropped by an aggregation, which combines
+    before it shuffles. Normally that shuffle is saved.
     """
-    columns = ["nav", *extra]
+    columns = [*order, "nav", *extra]
     if has_hot_group(history, ["scheme_code"]):
-        return dedupe_keep_last(history, NAV_KEY, order, columns).repartition("scheme_code")
-    following = F.lead("nav_date").over(Window.partitionBy("scheme_code").orderBy("nav_date", *order))
-    marked = history.select(*NAV_KEY, *columns, following.eqNullSafe(F.col("nav_date")).alias("is_superseded"))
-    return marked.where(~F.col("is_superseded")).drop("is_superseded")
+        return dedupe_keep_last(history, NAV_KEY, order, columns)
+    return history.select(*NAV_KEY, *columns)
+
+
+def _versions_in_order(order: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("scheme_code").orderBy("nav_date", *order)
+
+
+def _is_newest(order: Sequence[str]) -> Column:
+    return ~F.lead("nav_date").over(_versions_in_order(order)).eqNullSafe(F.col("nav_date"))
+
+
+def newest_versions(versions: DataFrame, order: Sequence[str] = ("nav_id",)) -> DataFrame:
+    """The last of the :func:`thinned` rows per scheme and date. Windows that follow reuse its shuffle and sort."""
+    return versions.withColumn("is_newest", _is_newest(order)).where("is_newest").drop("is_newest", *order)
+
+
+def newest_navs(history: DataFrame, *extra: str, order: Sequence[str] = ("nav_id",)) -> DataFrame:
+    """The ``nav``, and any ``extra`` columns, of the newest stored row per scheme and date."""
+    return newest_versions(thinned(history, *extra, order=order), order)
 
 
 def price_series(history: DataFrame, *extra: str) -> DataFrame:
@@ -82,19 +98,21 @@ def last_change(last_two: DataFrame) -> DataFrame:
     return board.withColumn("change_pct", price_change_pct(F.col("nav"), F.col("previous_nav")))
 
 
-def price_before(keys: DataFrame, series: DataFrame) -> DataFrame:
+def price_before(keys: DataFrame, versions: DataFrame) -> DataFrame:
     """An as-of lookup: ``base_date`` and ``base_nav`` of the last series row strictly before each scheme and date.
 
-    The distinct keys are sorted in among the series rows, ahead of a row of the same day, so no pairs are formed.
-    Keys without an earlier row are left out.
+    The distinct keys are sorted in among the :func:`thinned` history, where their null id puts them ahead of the
+    rows of the same day, so no pairs are formed. Keys without an earlier row are left out.
     """
-    known = series.select(
-        *NAV_KEY, F.struct(F.col("nav_date").alias("base_date"), F.col("nav").alias("base_nav")).alias("price")
+    order = ["nav_id"]
+    both = versions.unionByName(keys.select(*NAV_KEY).distinct(), allowMissingColumns=True)
+    price = F.struct(F.col("nav_date").alias("base_date"), F.col("nav").alias("base_nav"))
+    return (
+        both.withColumn("price", F.when(_is_newest(order) & (F.col("nav") > 0), price))
+        .withColumn("base", F.last("price", ignorenulls=True).over(so_far(_versions_in_order(order))))
+        .where(F.col("nav_id").isNull() & F.col("base").isNotNull())
+        .select(*NAV_KEY, "base.*")
     )
-    both = known.unionByName(keys.select(*NAV_KEY).distinct(), allowMissingColumns=True)
-    timeline = Window.partitionBy("scheme_code").orderBy("nav_date", F.col("price").isNotNull())
-    found = both.withColumn("base", F.last("price", ignorenulls=True).over(so_far(timeline)))
-    return found.where(F.col("price").isNull() & F.col("base").isNotNull()).select(*NAV_KEY, "base.*")
 
 
 def months_before(day: date, months: int) -> date:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 LARGEST_PLAIN_GROUP = 20_000
 # A group of that size shows up this often in the probe; one of twice the size is all but certain to be noticed.
 _PROBE_HITS = 50
+# So many rows of ids, dates and prices come to some tens of megabytes.
+LARGEST_BROADCAST = 500_000
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -19,6 +21,14 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not probe.groupBy(*keys).count().where(F.col("count") > _PROBE_HITS).isEmpty()
 
 
+def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:
+    """Have joins broadcast ``rows`` if they were ``counted`` to be few. Otherwise Spark shuffles and splits hot keys.
+
+    Spark sizes a checkpoint by the input that it came from, and so would shuffle a large table to meet a few rows.
+    """
+    return F.broadcast(rows) if counted <= LARGEST_BROADCAST else rows
+
+
 def across_all_cores(lines: DataFrame) -> DataFrame:
     """Spread a line table that has fewer splits than there are cores. Large tables are left as they are.
 

@@ -27,7 +27,7 @@ from navlake.tables import AUDIT, CURRENT_NAV, FINISHED_DOWNLOADS, NAV_HISTORY,
 
 
 def catch_up(
-    store: Store, run_date: date, folder: str, downloads_per_step: int = 16, max_steps: int | None = None
+    store: Store, run_date: date, folder: str, downloads_per_step: int = 32, max_steps: int | None = None
 ) -> list[datetime]:
     """Do the daily refresh's NAV steps for every unfinished daily feed under ``folder``, oldest first.
 

@@ -12,6 +12,7 @@ from navlake.analytics.quality import restored_amc_codes
 from navlake.operators.comparison import comparison_charts, rebased_comparison
 from navlake.operators.merge import repeated_keys, update_matching
 from navlake.operators.returns import latest_nav_date, nav_returns_on, stale_returns
+from navlake.operators.skew import broadcast_if_small
 from navlake.plans import steps
 from navlake.plans.daily import recent_batch
 from navlake.plans.steps import Merge
@@ -77,11 +78,11 @@ def dedupe_nav_history(store: Store) -> DataFrame:
 def restore_amc_codes(store: Store) -> DataFrame:
     """Give history rows with a placeholder or no fund house code their scheme's real one. Returns all such rows."""
     found = F.col("restored_amc_code").isNotNull()
-    restored, (dates,) = checkpoint_observed(
-        restored_amc_codes(store.read(NAV_HISTORY)), F.collect_set(F.when(found, F.col("nav_date")))
+    restored, (rows, dates) = checkpoint_observed(
+        restored_amc_codes(store.read(NAV_HISTORY)), F.count("*"), F.collect_set(F.when(found, F.col("nav_date")))
     )
     if dates:
-        codes = restored.where(found).withColumnRenamed("restored_amc_code", "amc_code")
+        codes = broadcast_if_small(restored, rows).where(found).withColumnRenamed("restored_amc_code", "amc_code")
         repaired = update_matching(store.read(NAV_HISTORY, dates), codes, ["nav_id"], ["amc_code"])
         with store.publish():
             store.replace_dates(NAV_HISTORY, repaired, dates)

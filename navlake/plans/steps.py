@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from navlake.operators.merge import merge_effects, union_batches, update_matching
 from navlake.operators.returns import fill_nav_returns, mirror_returns_to_current
+from navlake.operators.skew import broadcast_if_small
 from navlake.session import checkpoint_observed, concurrently
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store
@@ -32,7 +33,7 @@ class Batch:
 
 def stage(rows: DataFrame, date_column: str = "nav_date") -> Batch:
     staged, (records, dates) = checkpoint_observed(rows, F.count("*"), F.collect_set(date_column))
-    return Batch(staged, records, frozenset(dates))
+    return Batch(broadcast_if_small(staged, records), records, frozenset(dates))
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,7 @@ def plan_merge(store: Store, table: Table, batch: Batch, columns: Sequence[str]
         F.sum("matches"),
         F.count(F.when(is_new, True)),
     )
-    return Merge(effects, columns, frozenset(dates), MergeCount(*counts))
+    return Merge(broadcast_if_small(effects, batch.records), columns, frozenset(dates), MergeCount(*counts))
 
 
 def upsert_nav_keep_amc(store: Store, table: Table, batch: Batch) -> MergeCount:

@@ -11,6 +11,7 @@ from navlake.analytics import feed_reports, schemes
 from navlake.functions.file_names import snapshot_date
 from navlake.operators import archive, feeds, indices, master, merge
 from navlake.operators.series import recent_days
+from navlake.operators.skew import across_all_cores
 from navlake.plans.archive import NAMED_COLUMNS, weekly_records
 from navlake.plans.benchmarks import HISTORY_START, MAIN_INDICES
 from navlake.queries.trial import RUN_DATE, archive_lines, daily_feeds, latest_feed
@@ -21,6 +22,10 @@ from navlake.sources.parquet import scan_table
 from navlake.tables import ARCHIVE_LINES, DOWNLOAD, FEED_LINES, INDEX_BARS, INDEX_QUOTES
 
 
+def _daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return across_all_cores(daily_feeds(spark, data_dir))
+
+
 def scan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archive as text files and read them back as numbered, split lines with their fund house code."""
     folder = scratch_folder(spark, "archive")
@@ -48,17 +53,17 @@ def scan_dated_snapshots(spark: SparkSession, data_dir: str, run_date: date = RU
 
 def parse_nav_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight-field records of all daily feeds. A bad code, date or price drops the line."""
-    return feeds.parse_nav_strict(daily_feeds(spark, data_dir)).drop("file_name")
+    return feeds.parse_nav_strict(_daily_lines(spark, data_dir)).drop("file_name")
 
 
 def parse_quoted_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all daily feeds as the daily refresh reads them, with quotes honoured."""
-    return feeds.parse_quoted_feed(daily_feeds(spark, data_dir)).drop("file_name")
+    return feeds.parse_quoted_feed(_daily_lines(spark, data_dir)).drop("file_name")
 
 
 def parse_nav_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-field records of all daily feeds, which the eight-field parsers drop."""
-    return feeds.parse_nav_snapshot(daily_feeds(spark, data_dir)).drop("file_name", "repurchase_price", "sale_price")
+    return feeds.parse_nav_snapshot(_daily_lines(spark, data_dir)).drop("file_name", "repurchase_price", "sale_price")
 
 
 def parse_nav_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +84,7 @@ def extract_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_batch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates that merging all daily feeds would touch, with the number of keys on each."""
-    return merge.distinct_batch_dates(feeds.daily_batch(feeds.parse_quoted_feed(daily_feeds(spark, data_dir))))
+    return merge.distinct_batch_dates(feeds.daily_batch(feeds.parse_quoted_feed(_daily_lines(spark, data_dir))))
 
 
 def label_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,12 +104,12 @@ def sample_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_feed_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each download each parser accepts."""
-    return feed_reports.compare_dialects(scan_table(spark, data_dir, FEED_LINES))
+    return feed_reports.compare_dialects(across_all_cores(scan_table(spark, data_dir, FEED_LINES)))
 
 
 def nav_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that a daily feed changed a NAV which had already been published."""
-    return feed_reports.restatements(feeds.parse_quoted_feed(daily_feeds(spark, data_dir)))
+    return feed_reports.restatements(feeds.parse_quoted_feed(_daily_lines(spark, data_dir)))
 
 
 def archive_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,12 +90,10 @@ def reload_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 
 def daily_catch_up(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The current table, empty at first, after catching up on all daily feeds with a stop and a restart."""
+    """The current table, empty at first, after catching up on a folder of all daily feeds."""
     store, folder = trial_store(spark, data_dir, NAV_HISTORY), scratch_folder(spark, "feeds")
     land_downloads(daily_feeds(spark, data_dir), folder)
-    backlog.catch_up(store, run_date, folder, downloads_per_step=8, max_steps=1)
-    store = store.reopen()
-    backlog.catch_up(store, run_date, folder)
+    log.info("Finished %d downloads.", len(backlog.catch_up(store, run_date, folder)))
     return store.read(CURRENT_NAV).select(*NAV_COLUMNS, *PERCENTAGES)
 
 

@@ -43,6 +43,17 @@ def outperformance_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.outperformance_streaks(monthly_performance(spark, data_dir))
 
 
+def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its benchmark's rising and of its falling months each fund took on."""
+    return performance.capture_ratios(monthly_performance(spark, data_dir))
+
+
+def direct_plan_advantage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How much more each fund's direct plan earned over a year than its regular plan."""
+    trailing = _trailing(spark, data_dir, run_date)
+    return peers.direct_plan_advantage(trailing, scan_table(spark, data_dir, SCHEMES), run_date)
+
+
 def daily_nav_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price for every calendar day of each scheme's life."""
     return performance.nav_calendar(scan_table(spark, data_dir, NAV_HISTORY))

@@ -62,6 +62,27 @@ SELECT scheme_code, count(*) AS months_compared, count(*) FILTER (won) AS months
        coalesce(months, 0) AS longest_streak, streak_start
 FROM compared LEFT JOIN streaks USING (scheme_code) GROUP BY ALL"""
 
+CAPTURE_RATIOS = f"""
+SELECT scheme_code, benchmark_id,
+       count(*) FILTER (x > 0) AS up_months, 100 * avg(y) FILTER (x > 0) / avg(x) FILTER (x > 0) AS up_capture_pct,
+       count(*) FILTER (x < 0) AS down_months, 100 * avg(y) FILTER (x < 0) / avg(x) FILTER (x < 0) AS down_capture_pct
+FROM (SELECT *, benchmark_return_pct AS x, fund_return_pct AS y FROM ({MONTHLY_PERFORMANCE}))
+WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""
+
+DIRECT_PLAN_ADVANTAGE = rf"""
+WITH plans AS (
+    SELECT scheme_code, regexp_extract_all(lower(scheme_name), '[\pL\pM\pN]+') AS words,
+           list_position([word IN ('regular', 'direct', 'retail', 'institutional') FOR word IN words], true) AS turn,
+           array_to_string(words[:turn - 1], ' ') AS before_plan, words[turn] AS plan,
+           regexp_replace(before_plan, '( (growth|payout|dividend|idcw|reinvestment|bonus|plan|option))+$', '') AS fund
+    FROM {sql.NEWEST_SCHEMES})
+SELECT fund, avg(fund_return_pct) FILTER (plan = 'direct') AS direct_return_pct,
+       avg(fund_return_pct) FILTER (plan = 'regular') AS regular_return_pct,
+       direct_return_pct - regular_return_pct AS advantage_pct
+FROM {_TRAILING} JOIN plans USING (scheme_code)
+WHERE horizon = '1Y' AND priced_on >= {sql.RUN_DATE} - 9 AND list_contains(words[turn:], 'growth')
+GROUP BY fund HAVING advantage_pct IS NOT NULL"""
+
 DAILY_NAV_CALENDAR = f"""
 WITH series AS MATERIALIZED {sql.SERIES},
 calendar AS (

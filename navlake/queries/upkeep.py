@@ -78,6 +78,16 @@ def nav_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.nav_jumps(scan_table(spark, data_dir, NAV_HISTORY))
 
 
+def frozen_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of five or more equal prices, to find feeds that are stuck."""
+    return quality.frozen_prices(scan_table(spark, data_dir, NAV_HISTORY))
+
+
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each fund house's prices reached history, by month, to choose how far backfills must reach."""
+    return quality.load_delays(scan_table(spark, data_dir, NAV_HISTORY))
+
+
 def audit_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log per job and day, showing days without runs and runs that loaded nothing."""
     return quality.audit_summary(scan_table(spark, data_dir, AUDIT))

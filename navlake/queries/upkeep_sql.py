@@ -85,6 +85,21 @@ FROM (SELECT *, lag(nav, 2) OVER days AS earlier_nav, lag(nav) OVER days AS prev
       FROM {sql.SERIES} {sql.SCHEME_DAYS})
 WHERE {_far("nav", "previous_nav")}"""
 
+FROZEN_PRICES = f"""
+SELECT scheme_code, nav, min(nav_date) AS first_date, max(nav_date) AS last_date, count(*) AS priced_days,
+       max(nav_date) = max(final_date) AS is_ongoing
+FROM (SELECT *, max(nav_date) OVER (PARTITION BY scheme_code) AS final_date,
+             row_number() OVER days - row_number() OVER (PARTITION BY scheme_code, nav ORDER BY nav_date) AS run
+      FROM {sql.SERIES} {sql.SCHEME_DAYS})
+GROUP BY scheme_code, nav, run HAVING count(*) >= 5"""
+
+LOAD_DELAYS = f"""
+SELECT amc_code, date_trunc('month', nav_date)::DATE AS month_start, count(*) AS prices,
+       count(*) FILTER (delay > 3) AS late_prices, avg(delay) AS mean_delay_days, max(delay)::INT AS longest_delay_days
+FROM (SELECT *, created_at::DATE - nav_date AS delay
+      FROM {sql.last_per("nav_history", "scheme_code, nav_date", "-nav_id")})
+GROUP BY ALL"""
+
 AUDIT_DAILY_SUMMARY = """
 WITH runs AS (
     SELECT table_name, load_timestamp::DATE AS run_date, count(*) AS runs,

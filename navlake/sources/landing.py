@@ -62,6 +62,12 @@ def _join_pieces(target: str, pieces: pa.Table) -> pa.Table:
     return pieces.select(["path"]).slice(0, 1)
 
 
+def _plain_name(name: Column) -> Column:
+    """The name itself, or an escaped form of one that would lead out of the folder or that no file can have."""
+    escaped = F.when(name.isin("", ".", ".."), F.concat(F.lit("_"), name))
+    return escaped.when(name.contains("/") | name.contains(":"), F.url_encode(name)).otherwise(name)
+
+
 def land_files(lines: DataFrame, folder: str, *subfolders: Column) -> None:
     """Write one UTF-8 file per ``file_name`` into the new ``folder``, under the given ``subfolders``."""
     spark = lines.sparkSession
@@ -72,10 +78,9 @@ def land_files(lines: DataFrame, folder: str, *subfolders: Column) -> None:
     target_files.make_folder(folder)
     scratch_files.make_folder(scratch)
     folder, scratch = target_files.absolute(folder), scratch_files.absolute(scratch)
-    name = F.col("file_name")
-    safe_name = F.when(name.contains("/"), F.raise_error(F.concat(F.lit("Not a file name: "), name))).otherwise(name)
+    path = F.concat_ws("/", *subfolders, _plain_name(F.col("file_name")))
     (
-        lines.select(F.concat_ws("/", *subfolders, safe_name).alias("path"), "line_no", "line_text")
+        lines.select(path.alias("path"), "line_no", "line_text")
         .repartitionByRange("path", "line_no")
         .sortWithinPartitions("path", "line_no")
         .mapInPandas(lambda batches: _write_pieces(scratch, batches), "path string, last_line long, piece string")

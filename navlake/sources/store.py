@@ -27,6 +27,8 @@ from navlake.sources.parquet import empty_table, table_path
 from navlake.tables import STORED_TABLES, Table, to_ddl
 
 _YEAR = "year"
+# A month is cut into this many slices for writing. Spark merges those that are small and splits those that are large.
+_SLICES_PER_MONTH = 64
 
 
 def on_dates(column: str, dates: Collection[date | str]) -> Column:
@@ -197,9 +199,11 @@ def _clustered(table: Table, rows: DataFrame, arrival: Sequence[str]) -> DataFra
     """Shuffle rows into files of even size that each hold few months, however large one month or key is."""
     rows = rows.withColumns({_YEAR: F.year(table.date_column), "month": F.month(table.date_column)})
     order = [_YEAR, "month", *table.sort_by, *arrival]
-    # Ranges keep a key's rows in order of arrival across tasks, but cost a sampling pass that rebalancing does not.
-    spread = rows.repartitionByRange(*order) if arrival else rows.hint("rebalance", _YEAR, "month")
-    return spread.sortWithinPartitions(*order)
+    if arrival:
+        # Ranges keep a key's rows in order of arrival across tasks, at the cost of a sampling pass.
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    salt = F.pmod(F.hash(*table.sort_by, *filter(None, [table.id_column])), _SLICES_PER_MONTH)
+    return rows.withColumn("slice", salt).hint("rebalance", _YEAR, "month", "slice").sortWithinPartitions(*order)
 
 
 def conform(rows: DataFrame, columns: dict[str, str], keep: Sequence[str] = ()) -> DataFrame:

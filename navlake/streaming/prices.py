@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.functions.percent import price_change_pct, ticks
 from navlake.operators import feeds
 from navlake.operators.ordering import dedupe_keep_last, number_rows
-from navlake.operators.series import last_change, last_two_prices, price_before, price_series
+from navlake.operators.series import last_change, last_two_prices, price_before, thinned
 from navlake.session import checkpoint
 from navlake.sources.store import Store
 from navlake.streaming.runner import FeedFormat, batch_lines, feed_stream, run_batches
@@ -32,24 +35,31 @@ def keep_nav_board(store: Store, folder: str, feed_format: FeedFormat = "text")
     run_batches(feed_stream(store.spark, folder, feed_format), store, NAV_BOARD.name, update)
 
 
+def _without_near_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's streaming deduplication shuffles every row, so many copies of one are thinned out beforehand."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+
 def pass_distinct_navs(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
     """Append each combination of scheme, date and prices the first time that any feed shows it."""
     lines = feed_stream(store.spark, folder, feed_format).select("line_text")
-    unseen = feeds.parse_nav_strict(lines, columns=list(DISTINCT_NAVS.columns)).dropDuplicates()
+    records = feeds.parse_nav_strict(lines, columns=list(DISTINCT_NAVS.columns))
+    unseen = records.mapInArrow(_without_near_repeats, records.schema).dropDuplicates()
     run_batches(unseen, store, DISTINCT_NAVS.name, lambda batch: store.append(DISTINCT_NAVS, batch))
 
 
-def move_alerts(records: DataFrame, series: DataFrame, limit_pct: int = 2) -> DataFrame:
-    """The records that are more than ``limit_pct`` percent from their scheme's last earlier price in ``series``."""
+def move_alerts(records: DataFrame, versions: DataFrame, limit_pct: int = 2) -> DataFrame:
+    """The records that are more than ``limit_pct`` percent from their scheme's last earlier price in ``versions``."""
     nav, base = F.col("nav"), F.col("base_nav")
-    compared = records.join(price_before(records, series), NAV_KEY)
+    compared = records.join(price_before(records, versions), NAV_KEY)
     far = F.abs(ticks(nav) - ticks(base)) * 100 > ticks(base) * limit_pct
     return compared.where(far).withColumn("move_pct", price_change_pct(nav, base)).select(*MOVE_ALERTS.columns)
 
 
 def raise_move_alerts(store: Store, folder: str, feed_format: FeedFormat = "text", limit_pct: int = 2) -> None:
     """Append an alert for every arriving price that is far from the scheme's last stored price before it."""
-    series = price_series(store.read(NAV_HISTORY))
+    versions = thinned(store.read(NAV_HISTORY))
 
     def check(batch: DataFrame) -> None:
         lines = batch_lines(batch, feed_format)
@@ -57,6 +67,6 @@ def raise_move_alerts(store: Store, folder: str, feed_format: FeedFormat = "text
             # People look an alert's line up in the file, so it needs the number that an editor shows.
             lines = number_rows(lines, DOWNLOAD, "line_no", "position").withColumn("line_no", F.col("position"))
         records = feeds.parse_nav_strict(lines, columns=[*NAV_KEY, "nav"])
-        store.append(MOVE_ALERTS, move_alerts(checkpoint(records.dropna(subset="nav")), series, limit_pct))
+        store.append(MOVE_ALERTS, move_alerts(checkpoint(records.dropna(subset="nav")), versions, limit_pct))
 
     run_batches(feed_stream(store.spark, folder, feed_format), store, MOVE_ALERTS.name, check)

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from navlake.sources.parquet import literal_rows
+from navlake.sources.store import Store
 from navlake.tables import PRICE, Table
 
 ARROW_TYPES = {
@@ -61,3 +65,19 @@ def write_lines(path: Path, *lines: str) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return str(path)
+
+
+@contextmanager
+def failing_write(table: Table, after: int = 0) -> Iterator[None]:
+    """Expect the block to die when it comes to write ``table``, having written it ``after`` times."""
+    write, written = Store.replace_dates, []
+
+    def write_or_die(store, target, *arguments, **options):
+        written.append(target.name)
+        if target.name == table.name and written.count(table.name) > after:
+            raise ConnectionError
+        return write(store, target, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Store, "replace_dates", write_or_die)
+        yield

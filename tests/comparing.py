@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -46,3 +48,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -10,8 +10,8 @@ import pytest
 from navlake.plans.backlog import catch_up
 from navlake.queries import inputs_sql, loads, shared_sql
 from navlake.queries.trial import RUN_DATE
-from navlake.tables import CURRENT_NAV, FEED_LINES, NAV_HISTORY
-from tests.building import HEADER, august, record, write_lines, write_table
+from navlake.tables import CURRENT_NAV, FEED_LINES, FINISHED_DOWNLOADS, NAV_HISTORY
+from tests.building import HEADER, august, failing_write, record, write_lines, write_table
 from tests.comparing import connect
 
 COLUMNS = ["scheme_code", "nav_date", "nav", "growth_from_start_pct", "day_return_pct"]
@@ -59,8 +59,8 @@ def test_the_query_matches_runs_one_by_one(spark, data_dir):
     assert rows_of(loads.daily_catch_up(spark, data_dir)) == run_one_by_one(data_dir)[1]
 
 
-@pytest.mark.parametrize("downloads_per_step", [3, 16])
-def test_both_tables_match_however_the_downloads_are_grouped(store, tmp_path, downloads_per_step):
+@pytest.mark.parametrize("downloads_per_step", [3, 8])
+def test_both_tables_match_however_the_downloads_are_grouped_and_stopped(store, tmp_path, downloads_per_step):
     chance, codes = random.Random(downloads_per_step), list(range(1, 60))
     stored = [(chance.choice(codes), august(chance.randint(15, 21)), chance.choice([None, 0, 5, 8])) for _ in codes * 3]
     write_table(tmp_path, NAV_HISTORY, [(nav_id, *row) for nav_id, row in enumerate(stored)])
@@ -74,8 +74,14 @@ def test_both_tables_match_however_the_downloads_are_grouped(store, tmp_path, do
     write_table(tmp_path, FEED_LINES, lines)
 
     store.adopt(str(tmp_path), [NAV_HISTORY])
-    assert len(catch_up(store, RUN_DATE, str(tmp_path / "feeds"), downloads_per_step)) == 8
-    assert catch_up(store.reopen(), RUN_DATE, str(tmp_path / "feeds")) == []
+
+    def start(**limits):
+        return len(catch_up(store.reopen(), RUN_DATE, str(tmp_path / "feeds"), downloads_per_step, **limits))
+
+    with failing_write(FINISHED_DOWNLOADS):
+        start()
+    assert [start(max_steps=1), start(), start()] == [downloads_per_step, 8 - downloads_per_step, 0]
+    store = store.reopen()
     history, current = run_one_by_one(str(tmp_path))
     assert rows_of(store.read(CURRENT_NAV)) == current
     newest = {row[:2]: tuple(row) for row in store.read(NAV_HISTORY).orderBy("nav_id").select(*COLUMNS).collect()}

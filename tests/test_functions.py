@@ -48,8 +48,14 @@ def test_prices_round_like_exact_decimals(spark, tokens):
 @given(batches(st.text('a;" \\', min_size=1, max_size=12)))
 @example(['"' + 'x""' * 30_000 + '";y', '"a b" ;c'])
 def test_quoted_fields_split_like_csv(spark, lines):
-    found = apply(spark, lambda line: F.transform(text.split_quoted(line), text.unquote), lines)
-    assert found == [next(csv.reader([line], delimiter=";")) for line in lines]
+    expected = [[field.strip() for field in next(csv.reader([line], delimiter=";"))] for line in lines]
+    assert apply(spark, text.split_quoted, lines) == expected
+
+
+@few_large_examples
+@given(batches(st.text('aé;" \t\xa0', max_size=8)))
+def test_plain_fields_are_stripped_whichever_way_they_are_padded(spark, lines):
+    assert apply(spark, text.split_plain, lines) == [[field.strip() for field in line.split(";")] for line in lines]
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(spark):
@@ -105,7 +111,8 @@ ticks = st.one_of(st.integers(-(10**10) + 1, 10**10 - 1), st.integers(-200, 200)
 def test_percent_changes_round_half_away_from_zero_exactly(spark, pairs):
     prices = [(Decimal(price).scaleb(-4), Decimal(base).scaleb(-4)) for price, base in pairs]
     rows = literal_rows(spark, {"price": PRICE, "base": PRICE}, prices)
-    found = [row[0] for row in rows.select(percent.rounded_price_change_pct(F.col("price"), F.col("base"))).collect()]
+    change = percent.rounded_tick_change_pct(percent.ticks(F.col("price")), percent.ticks(F.col("base")))
+    found = [row[0] for row in rows.select(change).collect()]
     with localcontext() as exact:
         exact.prec = 60
         changes = [((a / b - 1) * 100).quantize(Decimal("1e-4"), ROUND_HALF_UP) if b else None for a, b in prices]

@@ -11,7 +11,7 @@ from navlake.plans.archive import ArchiveReport
 from navlake.plans.steps import MergeCount
 from navlake.sources.store import Store
 from navlake.tables import AUDIT, BENCHMARK_HISTORY, BENCHMARKS, CURRENT_NAV, LOADED_FILES, MAPPING, NAV_HISTORY
-from tests.building import HEADER, august, fill, frame, record, values, write_lines, write_table
+from tests.building import HEADER, august, failing_write, fill, frame, record, values, write_lines, write_table
 from tests.conftest import LOAD_TIME
 
 QUOTE = '{"data": [{"lastPrice": 110}]}'
@@ -53,21 +53,8 @@ def archive_folder(tmp_path):
     return str(folder)
 
 
-def fail_on_writing(monkeypatch, table, after=0):
-    write, writes = Store.replace_dates, []
-
-    def failing(self, written, *arguments, **options):
-        writes.append(written.name)
-        if written.name == table.name and writes.count(table.name) > after:
-            raise ConnectionError
-        return write(self, written, *arguments, **options)
-
-    monkeypatch.setattr(Store, "replace_dates", failing)
-
-
-def test_daily_refresh_writes_all_four_tables_and_a_rerun_only_audits(stocked, feed, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        fail_on_writing(patch, AUDIT)
+def test_daily_refresh_writes_all_four_tables_and_a_rerun_only_audits(stocked, feed):
+    with failing_write(AUDIT):
         daily.daily_refresh(stocked, august(25), feed, QUOTE)
     store = stocked.reopen()
     report = daily.daily_refresh(store, august(25), feed, QUOTE)
@@ -156,9 +143,8 @@ def test_reloading_the_archive_replaces_history_and_later_lines_are_newer(stocke
     assert values(stocked.read(LOADED_FILES).where("amc_code IS NULL"), "file_name") == [("mf_misc.txt",)]
 
 
-def test_a_load_that_dies_in_a_step_resumes_without_losing_or_doubling_a_file(store, archive_folder, monkeypatch):
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        fail_on_writing(patch, LOADED_FILES, after=1)
+def test_a_load_that_dies_in_a_step_resumes_without_losing_or_doubling_a_file(store, archive_folder):
+    with failing_write(LOADED_FILES, after=1):
         archive.resume_archive_load(store, archive_folder, files_per_step=1)
     assert values(store.reopen().read(NAV_HISTORY), "nav") == [(1,), (2,)]
     assert archive.resume_archive_load(store.reopen(), archive_folder) == ArchiveReport(2, 1, 3, 2, 0)

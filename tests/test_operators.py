@@ -133,7 +133,7 @@ def test_a_pile_of_copies_is_noticed_and_thinned_out_before_any_window(spark, aw
     piled = history.union(history.where(F.col("nav_id") == 1).withColumn("nav_id", older_ids))
     assert not skew.has_hot_group(history, ["scheme_code"])
     assert skew.has_hot_group(piled, ["scheme_code"])
-    assert "Window" not in series.newest_navs(piled)._jdf.queryExecution().executedPlan().toString()
+    assert series.thinned(piled).count() == history.select("scheme_code", "nav_date").distinct().count()
     assert values(returns.nav_returns(piled), FIGURES) == values(returns.nav_returns(history), FIGURES)
 
 

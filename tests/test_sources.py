@@ -46,8 +46,8 @@ def test_landing_writes_neither_over_files_nor_outside_its_folder(spark, tmp_pat
     land_files(lines("mf_1.txt"), str(tmp_path / "in"))
     with pytest.raises(FileExistsError):
         land_files(lines("mf_1.txt"), str(tmp_path / "in"))
-    with pytest.raises(Exception, match="Not a file name"):
-        land_files(lines("../in/mf_1.txt"), str(tmp_path / "other"))
+    land_files(lines("../in/mf_2.txt"), str(tmp_path / "other"))
+    assert [path.name for path in (tmp_path / "other").iterdir()] == ["..%2Fin%2Fmf_2.txt"]
     assert [(path.name, path.read_text()) for path in (tmp_path / "in").iterdir()] == [("mf_1.txt", "a\nb\n")]
 
 
