@@ -19,6 +19,7 @@ from navlake.operators.ranks import exact_medians, order_statistics, with_standi
 from navlake.operators.returns import nav_returns
 from navlake.operators.series import daily_returns, price_series, so_far
 from navlake.operators.skew import has_hot_group
+from navlake.session import checkpoint
 from navlake.tables import PLACEHOLDER_AMC
 
 # A scheme without a price in this many days is taken to be closed.
@@ -33,6 +34,7 @@ def leaderboard(trailing: DataFrame, schemes: DataFrame, run_date: date, n: int
     """The ``n`` best trailing returns per benchmark and horizon, among schemes that are still being priced."""
     group = ["benchmark_id", "horizon"]
     entrants = _of_live_schemes(trailing, run_date).dropna(subset="benchmark_id")
+    entrants = checkpoint(entrants.select(*group, "scheme_code", "fund_return_pct"))
     return (
         top_per_group(entrants, group, [F.desc("fund_return_pct"), "scheme_code"], n)
         .join(entrants.groupBy(*group).agg(F.count("*").alias("peers")), group)
@@ -56,7 +58,7 @@ def direct_plan_advantage(trailing: DataFrame, schemes: DataFrame, run_date: dat
 
 def quartile_moves(history: DataFrame, mapping: DataFrame) -> DataFrame:
     """How often schemes move from one return quartile of their benchmark's peers to another in the next month."""
-    returns = (
+    returns = checkpoint(
         monthly_bars(history)
         .where(F.col("fund_return_pct").isNotNull())
         .join(scheme_benchmarks(mapping), "scheme_code")

@@ -119,21 +119,18 @@ def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Seque
     return dedupe_keep_last(per_run.withColumn("preference", preference), NAV_KEY, ["preference"], PERCENTAGES)
 
 
-def lacks_percentages() -> Column:
-    return F.col("growth_from_start_pct").isNull() | F.col("day_return_pct").isNull()
-
-
 def fill_nav_returns(rows: DataFrame, returns: DataFrame) -> DataFrame:
     """Give rows that lack either percentage both from ``returns``, which has one row per key. Others stay."""
     figures = returns.select(*NAV_KEY, F.struct(*PERCENTAGES).alias("_figures"))
-    due = lacks_percentages() & F.col("_figures").isNotNull()
+    due = (F.isnull("growth_from_start_pct") | F.isnull("day_return_pct")) & F.col("_figures").isNotNull()
     filled = {name: F.when(due, F.col("_figures")[name]).otherwise(F.col(name)) for name in PERCENTAGES}
     return rows.join(figures, NAV_KEY, "left").withColumns(filled).select(*rows.columns)
 
 
-def mirror_returns_to_current(current: DataFrame, history: DataFrame) -> DataFrame:
-    """Fill the current table's missing percentages from the newest history row of the same key."""
-    return fill_nav_returns(current, dedupe_keep_last(history, NAV_KEY, ["nav_id"], PERCENTAGES))
+def mirror_returns_to_current(current: DataFrame, history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Fill the current table's missing percentages from each key's newest history row, for ``keys`` or for all."""
+    newest = dedupe_keep_last(history, NAV_KEY, ["nav_id"], PERCENTAGES)
+    return fill_nav_returns(current, newest if keys is None else newest.join(keys, NAV_KEY, "left_semi"))
 
 
 def stale_returns(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -55,18 +55,18 @@ def _apply_runs(store: Store, run_date: date, lines: DataFrame, times: Sequence[
     run = F.array_position(F.lit(list(map(str, times))).cast("array<timestamp_ntz>"), F.col("fetched_at"))
     records = feeds.parse_quoted_feed(lines).withColumn("run", run)
     updates = checkpoint(dedupe_keep_last(records, [*NAV_KEY, "run"], ["line_no"], PRICES))
-    lookups = [
+    targets = _target_dates(store, updates, len(times), run_date)
+    # A row that reaches the current table when no run is left to target its date is never filled.
+    targets_left = F.slice(F.lit(targets), F.col("run").cast("int"), len(targets))
+    in_time = updates.where(F.array_contains(targets_left, F.col("nav_date")))
+    mirrored_keys = in_time.select(*NAV_KEY).union(store.read(CURRENT_NAV, targets).select(*NAV_KEY)).distinct()
+    plans = [
         lambda: steps.plan_daily_merges(store, steps.stage(feeds.daily_batch(updates, ["run"]))),
-        lambda: _target_dates(store, updates, len(times), run_date),
+        lambda: steps.stage(nav_returns_over_runs(store.read(NAV_HISTORY), updates, targets)),
     ]
     with store.publish():
-        (history, current), targets = concurrently(store.spark, lookups)
-        returns = nav_returns_over_runs(store.read(NAV_HISTORY), updates, targets)
-        # A row that reaches the current table when no run is left to target its date is never filled.
-        targets_left = F.slice(F.lit(targets), F.col("run").cast("int"), len(targets))
-        in_time = updates.where(F.array_contains(targets_left, F.col("nav_date")))
-        mirrored_keys = in_time.select(*NAV_KEY).union(store.read(CURRENT_NAV, targets).select(*NAV_KEY)).distinct()
-        steps.upsert_nav(store, history, current, returns, targets, mirrored_keys)
+        (history, current), returns = concurrently(store.spark, plans)
+        steps.upsert_nav(store, history, current, returns, mirrored_keys)
         store.append(FINISHED_DOWNLOADS, literal_rows(store.spark, FINISHED_DOWNLOADS.columns, list(zip(times))))
 
 

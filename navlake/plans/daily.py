@@ -90,9 +90,10 @@ def daily_refresh(store: Store, run_date: date, feed: LineSource, quote_payload:
     target = max(filter(None, [stored_latest, *batch.dates]), default=run_date)
 
     def load_prices() -> RefreshReport:
-        history, current = steps.plan_daily_merges(store, batch)
         returns = nav_returns_on(overlaid(store.read(NAV_HISTORY), batch.rows), target)
-        steps.upsert_nav(store, history, current, returns, [target])
+        plans = [partial(steps.plan_daily_merges, store, batch), partial(steps.stage, returns)]
+        (history, current), staged_returns = concurrently(store.spark, plans)
+        steps.upsert_nav(store, history, current, staged_returns)
         return RefreshReport(target, history.count, current.count)
 
     def load_quote() -> None:

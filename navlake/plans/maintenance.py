@@ -36,8 +36,9 @@ from navlake.tables import (
 def fill_latest_returns(store: Store, run_date: date) -> date:
     """Fill the missing percentages of the current table's latest date in both NAV tables, and return that date."""
     target = latest_nav_date(store.read(CURRENT_NAV), run_date).first().target_date
+    returns = steps.stage(nav_returns_on(store.read(NAV_HISTORY), target))
     with store.publish():
-        steps.upsert_nav(store, Merge(), Merge(), nav_returns_on(store.read(NAV_HISTORY), target), [target])
+        steps.upsert_nav(store, Merge(), Merge(), returns)
     return target
 
 

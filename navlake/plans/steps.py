@@ -5,7 +5,7 @@ Steps fetch only counts and sets of dates, which the calendar bounds, and use th
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -32,6 +32,7 @@ class Batch:
 
 
 def stage(rows: DataFrame, date_column: str = "nav_date") -> Batch:
+    """Compute ``rows`` once, and have joins broadcast them if they turn out to be few."""
     staged, (records, dates) = checkpoint_observed(rows, F.count("*"), F.collect_set(date_column))
     return Batch(broadcast_if_small(staged, records), records, frozenset(dates))
 
@@ -105,28 +106,20 @@ def add_percentage_columns(store: Store) -> None:
 
 
 def upsert_nav(
-    store: Store,
-    history: Merge,
-    current: Merge,
-    returns: DataFrame,
-    fill_dates: Collection[date],
-    mirrored_keys: DataFrame | None = None,
+    store: Store, history: Merge, current: Merge, returns: Batch, mirrored_keys: DataFrame | None = None
 ) -> None:
-    """Write each NAV table once, with its merge applied and the missing percentages of ``fill_dates`` filled.
+    """Write each NAV table once, with its merge applied and missing percentages filled on the dates of ``returns``.
 
     History takes them from ``returns``. The current table copies them from history, for ``mirrored_keys`` or all.
     """
     add_percentage_columns(store)
-    dates = history.dates.union(fill_dates)
-    merged = history.applied_to(store.read(NAV_HISTORY, dates))
-    store.replace_dates(NAV_HISTORY, fill_nav_returns(merged, returns), dates)
-
-    filled = store.read(NAV_HISTORY, fill_dates)
-    if mirrored_keys is not None:
-        filled = filled.join(mirrored_keys, NAV_KEY, "left_semi")
-    dates = current.dates.union(fill_dates)
-    mirrored = mirror_returns_to_current(current.applied_to(store.read(CURRENT_NAV, dates)), filled)
-    store.replace_dates(CURRENT_NAV, mirrored, dates)
+    if dates := history.dates | returns.dates:
+        merged = history.applied_to(store.read(NAV_HISTORY, dates))
+        store.replace_dates(NAV_HISTORY, fill_nav_returns(merged, returns.rows), dates)
+
+    if dates := current.dates | returns.dates:
+        merged, filled = current.applied_to(store.read(CURRENT_NAV, dates)), store.read(NAV_HISTORY, returns.dates)
+        store.replace_dates(CURRENT_NAV, mirror_returns_to_current(merged, filled, mirrored_keys), dates)
 
 
 def latest_current_date(store: Store) -> date | None:

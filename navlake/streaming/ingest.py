@@ -36,7 +36,7 @@ def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text"
         (history, current), unfilled = concurrently(store.spark, lookups)
         if dates := unfilled | history.dates | current.dates:
             returns = nav_returns_since(overlaid(store.read(NAV_HISTORY), batch.rows), min(dates))
-            steps.upsert_nav(store, history, current, returns.where(on_dates("nav_date", dates)), dates)
+            steps.upsert_nav(store, history, current, steps.stage(returns.where(on_dates("nav_date", dates))))
 
     run_batches(feed_stream(store.spark, folder, feed_format), store, "ingest_feeds", merge)
 

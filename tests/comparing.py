@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from contextlib import redirect_stdout
+from importlib import import_module
+from importlib.util import find_spec
 from io import StringIO
 from pathlib import Path
 
@@ -12,6 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from navlake.queries.catalog import QUERIES
+
+
+def statement_of(name: str) -> str | None:
+    """The SQL that stands beside a query, if any does."""
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view on every table of a data folder."""

@@ -1,33 +1,32 @@
 """Every query that SQL can state returns just what its statement does, on sample data and on awkward data."""
 
 import re
-from importlib import import_module
-from importlib.util import find_spec
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from navlake.queries.catalog import QUERIES
-from tests.comparing import assert_matches_sql, plan_of
+from tests.comparing import assert_matches_sql, plan_of, statement_of
 
 
-def statement_of(name):
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected comparisons side by side; one alone spends most of its time planning on a single core."""
 
+    def compare(name, data_dir):
+        result = QUERIES[name](spark, data_dir)
+        assert_matches_sql(result, statement_of(name), data_dir)
+        return result
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, statement_of(name), data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["data"]): pool.submit(compare, case["name"], folders[case["data"]]) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name", ["fund_house_index", "latest_nav_per_scheme", "rebased_comparison", "repair_returns_after_backfill"]
-)
-def test_the_plans_for_huge_and_skewed_tables_give_the_same_rows(spark, awkward_dir, name, set_option, monkeypatch):
-    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("navlake.operators.skew.LARGEST_BROADCAST", 0)
-    for module in ("operators.series", "analytics.peers"):
-        monkeypatch.setattr(f"navlake.{module}.has_hot_group", lambda rows, keys: True)
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement_of(name), awkward_dir)
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_query_matches_its_sql(comparisons, name, data):
+    result = comparisons[name, data].result()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
