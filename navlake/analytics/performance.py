@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navlake.functions.dates import months_before
 from navlake.functions.percent import TICKS_PER_UNIT, level_change_pct, price_change_pct, ticks
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.merge import union_batches
@@ -17,7 +18,6 @@ from navlake.operators.series import (
     index_levels,
     last_change,
     last_two_prices,
-    months_before,
     newest_navs,
     price_series,
     so_far,

@@ -38,7 +38,8 @@ def _moves(navs: DataFrame, mapping: DataFrame, index_history: DataFrame) -> Dat
     return rows.select(
         *NAV_KEY,
         "nav",
-        "benchmark_id",
+        # Unmapped schemes are each other's peers, which at least tells them how the market as a whole moved.
+        F.concat_ws(" ", F.lit("#"), "benchmark_id").alias("peers"),
         F.col("previous.nav_date").alias("previous_date"),
         F.col("previous.nav").alias("previous_nav"),
         (F.log("nav") - F.log("previous.nav")).alias("move"),
@@ -51,15 +52,15 @@ def _ordinary(move: Column) -> Column:
     return F.when((F.abs(move) < _ORDINARY_MOVE) & (move != 0), move)
 
 
-def _with_others_move(moves: DataFrame, group: str) -> DataFrame:
-    """Add ``others_move``: the mean ordinary move of the group's other schemes between the same two dates.
+def _with_others_move(moves: DataFrame) -> DataFrame:
+    """Add ``others_move``: the mean ordinary move of the scheme's ``peers`` between the same two dates.
 
     Each row takes itself out of its group's sum, so no pairs of schemes are formed.
     """
-    step, own = [group, "previous_date", "nav_date"], _ordinary(F.col("move"))
+    step, own = ["peers", "previous_date", "nav_date"], _ordinary(F.col("move"))
     sums = moves.groupBy(*step).agg(F.sum(own).alias("total"), F.count(own).alias("movers"))
     others = F.try_divide(F.col("total") - F.coalesce(own, F.lit(0.0)), F.col("movers") - own.isNotNull().cast("int"))
-    return moves.join(sums, step, "left").withColumn("others_move", others).drop("total", "movers")
+    return moves.join(sums, step, "left").withColumn("others_move", others).drop("peers", "total", "movers")
 
 
 def _with_surprise(moves: DataFrame, forgiving: bool) -> DataFrame:
@@ -109,7 +110,7 @@ def score_anomalies(history: DataFrame, mapping: DataFrame, index_history: DataF
     should have moved). The return from a spike is not held against the price that makes it.
     """
     moves = _moves(newest_navs(history), mapping, index_history)
-    rows = _with_surprise(_with_others_move(moves, "benchmark_id"), forgiving=True)
+    rows = _with_surprise(_with_others_move(moves), forgiving=True)
     residual, still = F.col("residual"), F.col("move").eqNullSafe(0)
     # A calm fund with a low price often moves by less than the last digit, and is not frozen for that.
     chance_of_still = F.least(F.lit(0.5e-4) / F.col("previous_nav") / (F.col("noise") + F.abs("expected")), F.lit(1.0))
@@ -149,27 +150,31 @@ def total_returns(history: DataFrame, mapping: DataFrame, index_history: DataFra
 
     An ``event`` is a lasting drop that neither the index nor the sister plans explain: a ``split`` if the price
     fell by about a third or more, else a ``payout``. ``units`` is what one unit bought on the first day has become.
+    A scheme without sister plans is compared with the other schemes of its benchmark.
     """
     families = newest_schemes(schemes, "scheme_name").select(
         "scheme_code", fund_family(F.col("scheme_name")).alias("family")
     )
-    moves = _moves(price_series(history), mapping, index_history).join(families, "scheme_code", "left")
-    rows = _with_surprise(_with_others_move(moves, "family"), forgiving=False)
+    sisters = families.join(families.groupBy("family").count().where(F.col("count") > 1), "family", "left_semi")
+    moves = _moves(price_series(history), mapping, index_history).join(sisters, "scheme_code", "left")
+    moves = moves.withColumn("peers", F.coalesce("family", "peers")).drop("family")
+    rows = _with_surprise(_with_others_move(moves), forgiving=False)
     residual, day = F.col("residual"), by_scheme()
     # A wrong price is taken back within a few rows, and so is not an event in either direction.
-    lasting = ~_undone_by(residual, F.sum(residual).over(day.rowsBetween(-3, -1))) & ~_undone_by(
-        residual, F.sum(residual).over(day.rowsBetween(1, 3))
-    )
+    before, after = (F.sum(residual).over(day.rowsBetween(*frame)) for frame in ((-3, -1), (1, 3)))
+    lasting = ~_undone_by(residual, before) & ~_undone_by(residual, after)
     # The first new price after a frozen stretch only catches up with the market.
     thawed = F.lag("move").over(day).eqNullSafe(0) & F.lag("move", 2).over(day).eqNullSafe(0)
     dropped = (F.col("surprise") < -_SUSPICIOUS) & (F.greatest(residual, F.col("move")) < -_SMALLEST_PAYOUT)
     confirmed = F.lead("nav").over(day).isNotNull()
     ratio = F.exp(-residual)
-    kind = F.when(ratio >= _SMALLEST_SPLIT, "split").otherwise("payout")
+    # Without anything to compare it with, a drop of a few percent may just be a bad day on the market.
+    compared = F.coalesce("index_move", "others_move").isNotNull()
+    kind = F.when(ratio >= _SMALLEST_SPLIT, "split").when(compared, "payout")
     events = rows.withColumn("event", F.when(dropped & lasting & confirmed & ~thawed, kind))
 
     # Splits come in ratios such as 3:2, 2:1 or 10:1, so what is left over beside one is the day's real move.
-    even_ratio = F.round(ratio * 2) / 2
+    even_ratio = F.when(ratio < 3, F.round(ratio * 2) / 2).otherwise(F.round(ratio))
     is_even_split = (F.col("event") == "split") & (F.abs(ratio - even_ratio) < 0.05 * ratio)
     factor = F.when(is_even_split, even_ratio).when(F.col("event").isNotNull(), ratio).otherwise(1.0)
     restated = events.withColumn("factor", factor).withColumns(

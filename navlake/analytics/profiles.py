@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navlake.analytics.performance import monthly_bars
+from navlake.functions.dates import months_before
 from navlake.functions.percent import clip
 from navlake.operators.neighbours import nearest_neighbours
 from navlake.operators.ordering import top_per_group
-from navlake.operators.series import months_before
 from navlake.session import checkpoint
 from navlake.sources.parquet import empty_table, literal_rows
 

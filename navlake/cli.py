@@ -7,10 +7,11 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from navlake import tables
 from navlake.errors import InputRefused, RowCountMismatch
@@ -145,8 +146,17 @@ def _job_arguments(spark: SparkSession, job: Callable[..., object], options: dic
     return arguments | ({"spark": spark} if "spark" in inspect.signature(job).parameters else {})
 
 
+def _plain(report: object) -> object:
+    """A report as the dictionaries and lists that JSON can hold."""
+    if is_dataclass(report) or isinstance(report, Row):
+        return _plain(report.asDict() if isinstance(report, Row) else vars(report))
+    if isinstance(report, dict):
+        return {str(key): _plain(value) for key, value in report.items()}
+    return list(map(_plain, report)) if isinstance(report, list) else report
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and print its report. The status is 1 if the job refused its input or lost rows."""
+    """Run one job and print its report as JSON. The status is 1 if the job refused its input or lost rows."""
     options = vars(_parser().parse_args(argv))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -158,7 +168,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", failure)
         return 1
     if not isinstance(result, DataFrame):
-        print("Done." if result is None else result)
+        print(json.dumps({"job": job.__name__, "report": _plain(result)}, indent=2, default=str, ensure_ascii=False))
     elif output:
         result.write.parquet(output)
     else:

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navlake.operators.skew import broadcast_if_small
 from navlake.tables import NAV_KEY
 
 
@@ -42,13 +43,13 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: S
     return union_batches(update_matching(target, source, keys, columns), inserted)
 
 
-def merge_effects(target: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each batch row with the number of NAV rows that it ``matches``, and whether any ``differs`` in ``columns``."""
+def merge_effects(target: DataFrame, batch: DataFrame, records: int, columns: Sequence[str]) -> DataFrame:
+    """Each of a batch's ``records`` with the NAV rows that it ``matches``, and whether any ``differs`` from it."""
     stored = target.select(*NAV_KEY, F.struct(*columns).alias("stored"))
     differs = F.coalesce(F.col("stored") != F.struct(*columns), F.lit(False))
     # An inner join, unlike an outer one, lets Spark broadcast the batch. The union brings back what did not match.
     return (
-        union_batches(batch, batch.join(stored, NAV_KEY))
+        union_batches(batch, broadcast_if_small(batch, records).join(stored, NAV_KEY))
         .groupBy(*batch.columns)
         .agg(F.count("stored").alias("matches"), F.bool_or(differs).alias("differs"))
     )

@@ -11,9 +11,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navlake.functions.dates import date_literal
 from navlake.functions.percent import level_change_pct, rounded_tick_change_pct, ticks
 from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.series import by_scheme, newest_navs, newest_versions, so_far, thinned
+from navlake.operators.skew import broadcast_if_small
 from navlake.tables import NAV_KEY, PERCENTAGES
 
 # The id under which a batch's rows count as newer than any stored row.
@@ -74,7 +76,7 @@ def _returns_on_target(versions: DataFrame, group: Sequence[str], version: str)
 
 def nav_returns_on(history: DataFrame, day: date) -> DataFrame:
     """What :func:`nav_returns` gives on one date, by an aggregation that shuffles three rows per scheme and task."""
-    return _returns_on_target(history.withColumn("target", F.lit(day)), ["scheme_code"], "nav_id")
+    return _returns_on_target(history.withColumn("target", date_literal(day)), ["scheme_code"], "nav_id")
 
 
 def _stretch_ends(history: DataFrame, *stretch: Column) -> DataFrame:
@@ -86,7 +88,7 @@ def _stretch_ends(history: DataFrame, *stretch: Column) -> DataFrame:
 
 def nav_returns_since(history: DataFrame, start: date) -> DataFrame:
     """What :func:`nav_returns` gives from ``start`` on. Older history is aggregated away before it is shuffled."""
-    recent = F.col("nav_date") >= start
+    recent = F.col("nav_date") >= date_literal(start)
     older = _stretch_ends(history.where(~recent))
     versions = thinned(history.where(recent)).unionByName(older, allowMissingColumns=True)
     return _with_percentages(newest_versions(versions)).where(recent)
@@ -100,19 +102,17 @@ def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Seque
     first run that found its growth, or else those of the last run that tried.
     """
     day = F.col("nav_date")
-    runs = F.array(
-        *(F.struct(F.lit(n).alias("seen_by"), F.lit(target).alias("target")) for n, target in enumerate(targets, 1))
-    )
+    runs = [F.struct(F.lit(n).alias("seen_by"), date_literal(on).alias("target")) for n, on in enumerate(targets, 1)]
     # Each target date is a stretch of its own, and so are the dates before it.
     stretch = F.coalesce(
         *(
             F.when(day <= target, F.lit(2 * n) + (day == target).cast("int"))
-            for n, target in enumerate(sorted(set(targets)))
+            for n, target in enumerate(map(date_literal, sorted(set(targets))))
         )
     )
     stored = _stretch_ends(history.where(day <= max(targets)), stretch).withColumn("run", F.lit(0))
     versions = stored.unionByName(updates.select(*NAV_KEY, "nav", "run")).repartition("scheme_code")
-    visible = versions.select("*", F.inline(runs)).where(F.col("run") <= F.col("seen_by"))
+    visible = versions.select("*", F.inline(F.array(*runs))).where(F.col("run") <= F.col("seen_by"))
     per_run = _returns_on_target(visible, ["scheme_code", "seen_by"], "run")
     run = F.col("seen_by")
     preference = F.when(F.col("growth_from_start_pct").isNull(), run).otherwise(2 * len(targets) + 1 - run)
@@ -133,15 +133,16 @@ def mirror_returns_to_current(current: DataFrame, history: DataFrame, keys: Data
     return fill_nav_returns(current, newest if keys is None else newest.join(keys, NAV_KEY, "left_semi"))
 
 
-def stale_returns(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The keys whose percentages merging ``batch`` into ``history`` adds or changes, with old and new figures.
+def stale_returns(history: DataFrame, batch: DataFrame, records: int) -> DataFrame:
+    """The keys whose percentages merging a ``batch`` of so many ``records`` adds or changes, old and new.
 
     Both states of the batch's schemes share one sort. A wrapped price tells "no row" from "a row without a price".
     """
-    touched = history.join(batch.select("scheme_code").distinct(), "scheme_code", "left_semi")
+    schemes = broadcast_if_small(batch.select("scheme_code").distinct(), records)
+    touched = thinned(history).join(schemes, "scheme_code", "left_semi")
     # A key's batch row sorts last, and finds the newest stored version just before it.
     before = F.lag(F.struct("nav_date", "nav")).over(Window.partitionBy("scheme_code").orderBy("nav_date", "nav_id"))
-    versions = overlaid(thinned(touched), batch).withColumn("before", before)
+    versions = overlaid(touched, batch).withColumn("before", before)
     stored = F.when(F.col("nav_id") < _BATCH_ID, F.struct("nav_date", "nav")).otherwise(F.col("before"))
     old = F.when(stored.nav_date == F.col("nav_date"), F.struct(ticks(stored.nav).alias("price")))
     both = _with_anchors(newest_versions(versions.withColumn("old", old).drop("before"))).withColumns(

@@ -7,13 +7,13 @@ skewed the stored table is.
 
 from __future__ import annotations
 
-import calendar
 from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from navlake.functions.dates import months_before
 from navlake.functions.percent import price_change_pct
 from navlake.operators.ordering import dedupe_keep_last, top_per_group
 from navlake.operators.skew import has_hot_group
@@ -115,17 +115,6 @@ def price_before(keys: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def months_before(day: date, months: int) -> date:
-    """The same day of an earlier month, or that month's last day if it is shorter."""
-    year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
-    return date(year, month + 1, min(day.day, calendar.monthrange(year, month + 1)[1]))
-
-
-def recent_days(run_date: date, days: int) -> list[date]:
-    """The ``days`` dates that end with ``run_date``."""
-    return [run_date - timedelta(days=back) for back in reversed(range(days))]
-
-
 def filter_recent_days(navs: DataFrame, run_date: date, days: int = 10) -> DataFrame:
     """The rows dated within the ``days`` that end with ``run_date``."""
     return navs.where(F.col("nav_date").between(run_date - timedelta(days=days - 1), run_date))

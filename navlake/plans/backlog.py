@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navlake.functions.dates import date_literal
 from navlake.functions.file_names import DAILY_FEED
 from navlake.operators import feeds
 from navlake.operators.merge import union_batches
@@ -57,7 +58,7 @@ def _apply_runs(store: Store, run_date: date, lines: DataFrame, times: Sequence[
     updates = checkpoint(dedupe_keep_last(records, [*NAV_KEY, "run"], ["line_no"], PRICES))
     targets = _target_dates(store, updates, len(times), run_date)
     # A row that reaches the current table when no run is left to target its date is never filled.
-    targets_left = F.slice(F.lit(targets), F.col("run").cast("int"), len(targets))
+    targets_left = F.slice(F.array(*map(date_literal, targets)), F.col("run").cast("int"), len(targets))
     in_time = updates.where(F.array_contains(targets_left, F.col("nav_date")))
     mirrored_keys = in_time.select(*NAV_KEY).union(store.read(CURRENT_NAV, targets).select(*NAV_KEY)).distinct()
     plans = [

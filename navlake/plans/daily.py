@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from navlake.errors import NothingToLoad, UnknownBenchmark
+from navlake.functions.dates import months_before, on_dates
 from navlake.operators import feeds
 from navlake.operators.comparison import COMPARISON_COLUMNS, fund_vs_benchmark
 from navlake.operators.indices import lookup_benchmarks, parse_index_quotes
 from navlake.operators.merge import distinct_batch_dates, upsert
 from navlake.operators.ordering import preview_rows
 from navlake.operators.returns import fill_benchmark_growth, nav_returns_on, overlaid
-from navlake.operators.series import filter_recent_days, months_before, route_current_rows
+from navlake.operators.series import filter_recent_days, route_current_rows
 from navlake.plans import steps
 from navlake.plans.steps import Batch, MergeCount
 from navlake.session import checkpoint, concurrently
@@ -100,7 +101,7 @@ def daily_refresh(store: Store, run_date: date, feed: LineSource, quote_payload:
         if benchmark_id is not None:
             store.create(BENCHMARK_HISTORY, ["growth_from_start_pct"])
             levels = upsert_index_quote(store.read(BENCHMARK_HISTORY), benchmark_id, target, quote_payload)
-            quoted = (F.col("benchmark_id") == benchmark_id) & (F.col("index_date") == target)
+            quoted = (F.col("benchmark_id") == benchmark_id) & on_dates("index_date", [target])
             store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(levels, quoted & F.isnull("growth_from_start_pct")))
 
     with store.publish():
@@ -115,7 +116,8 @@ def daily_refresh(store: Store, run_date: date, feed: LineSource, quote_payload:
 def stored_comparison(store: Store, run_date: date) -> DataFrame:
     """The trailing month of a store's history beside the benchmarks. Older partitions are not read."""
     history = store.read(NAV_HISTORY, since=months_before(run_date, 1))
-    return fund_vs_benchmark(history, *map(store.read, (SCHEMES, MAPPING, BENCHMARK_HISTORY)), run_date)
+    compared = fund_vs_benchmark(history, *map(store.read, (SCHEMES, MAPPING, BENCHMARK_HISTORY)), run_date)
+    return compared.select("scheme_code", "amc_code", "benchmark_id", *COMPARISON_COLUMNS)
 
 
 def promote_current_to_history(store: Store, run_date: date) -> int:

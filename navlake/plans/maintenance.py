@@ -16,7 +16,7 @@ from navlake.operators.skew import broadcast_if_small
 from navlake.plans import steps
 from navlake.plans.daily import recent_batch
 from navlake.plans.steps import Merge
-from navlake.session import checkpoint_observed, concurrently
+from navlake.session import concurrently
 from navlake.sources.store import Store
 from navlake.sources.text import LineSource, as_lines
 from navlake.tables import (
@@ -49,7 +49,7 @@ def repair_returns_after_backfill(store: Store, run_date: date, feed: LineSource
     """
     batch = recent_batch(as_lines(store.spark, feed), run_date, days)
     comparisons = [
-        partial(steps.stage, stale_returns(store.read(NAV_HISTORY), batch.rows)),
+        partial(steps.stage, stale_returns(store.read(NAV_HISTORY), batch.rows, batch.records)),
         partial(steps.plan_merge, store, NAV_HISTORY, batch),
     ]
     with store.publish():
@@ -57,7 +57,7 @@ def repair_returns_after_backfill(store: Store, run_date: date, feed: LineSource
         stale, merge = concurrently(store.spark, comparisons)
         if dates := stale.dates | merge.dates:
             backfilled = merge.applied_to(store.read(NAV_HISTORY, dates))
-            store.replace_dates(NAV_HISTORY, update_matching(backfilled, stale.rows, NAV_KEY, PERCENTAGES), dates)
+            store.replace_dates(NAV_HISTORY, update_matching(backfilled, stale.lookup, NAV_KEY, PERCENTAGES), dates)
     return stale.rows
 
 
@@ -68,19 +68,19 @@ def dedupe_nav_history(store: Store) -> DataFrame:
     """
     repeats = steps.stage(repeated_keys(store.read(NAV_HISTORY)))
     if repeats.dates:
-        marked = store.read(NAV_HISTORY, repeats.dates).join(repeats.rows, NAV_KEY, "left")
+        marked = store.read(NAV_HISTORY, repeats.dates).join(repeats.lookup, NAV_KEY, "left")
         kept = marked.where(F.col("nav_id") == F.coalesce("newest_id", "nav_id"))
         with store.publish():
             store.replace_dates(NAV_HISTORY, kept, repeats.dates)
-    counted = store.read(NAV_HISTORY).join(repeats.rows.drop("newest_id"), NAV_KEY, "left")
+    counted = store.read(NAV_HISTORY).join(repeats.lookup.drop("newest_id"), NAV_KEY, "left")
     return counted.fillna({"versions": 1, "conflicting": False})
 
 
 def restore_amc_codes(store: Store) -> DataFrame:
     """Give history rows with a placeholder or no fund house code their scheme's real one. Returns all such rows."""
     found = F.col("restored_amc_code").isNotNull()
-    restored, (rows, dates) = checkpoint_observed(
-        restored_amc_codes(store.read(NAV_HISTORY)), F.count("*"), F.collect_set(F.when(found, F.col("nav_date")))
+    restored, dates, (rows,) = steps.checkpoint_with_dates(
+        restored_amc_codes(store.read(NAV_HISTORY)), F.when(found, F.col("nav_date")), F.count("*")
     )
     if dates:
         codes = broadcast_if_small(restored, rows).where(found).withColumnRenamed("restored_amc_code", "amc_code")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from navlake.operators.merge import merge_effects, union_batches, update_matching
@@ -30,11 +30,22 @@ class Batch:
     records: int
     dates: frozenset[date]
 
+    @property
+    def lookup(self) -> DataFrame:
+        """The rows as the side of a join that is broadcast if they are few."""
+        return broadcast_if_small(self.rows, self.records)
+
+
+def checkpoint_with_dates(rows: DataFrame, day: Column, *counts: Column) -> tuple[DataFrame, frozenset[date], list]:
+    """Compute ``rows`` once, noting the distinct values of ``day`` and some ``counts`` on the way."""
+    # Dates are fetched as text, which neither the JVM's time zone nor its Julian calendar can shift.
+    saved, (days, *counted) = checkpoint_observed(rows, F.collect_set(day).cast("array<string>"), *counts)
+    return saved, frozenset(map(date.fromisoformat, days)), counted
+
 
 def stage(rows: DataFrame, date_column: str = "nav_date") -> Batch:
-    """Compute ``rows`` once, and have joins broadcast them if they turn out to be few."""
-    staged, (records, dates) = checkpoint_observed(rows, F.count("*"), F.collect_set(date_column))
-    return Batch(broadcast_if_small(staged, records), records, frozenset(dates))
+    staged, dates, (records,) = checkpoint_with_dates(rows, F.col(date_column), F.count("*"))
+    return Batch(staged, records, dates)
 
 
 @dataclass(frozen=True)
@@ -66,8 +77,11 @@ class Merge:
         """The next state of ``stored``, which must include all rows of ``dates``."""
         if not self.dates:
             return stored
-        updated = update_matching(stored, self.effects.where("differs"), NAV_KEY, self.columns)
-        return union_batches(updated, self.effects.where(F.col("matches") == 0).select(*NAV_COLUMNS))
+        updates = broadcast_if_small(self.effects.where("differs"), self.count.records)
+        return union_batches(update_matching(stored, updates, NAV_KEY, self.columns), self.new_rows())
+
+    def new_rows(self) -> DataFrame:
+        return self.effects.where(F.col("matches") == 0).select(*NAV_COLUMNS)
 
 
 def plan_merge(store: Store, table: Table, batch: Batch, columns: Sequence[str] = tuple(PRICES)) -> Merge:
@@ -76,14 +90,14 @@ def plan_merge(store: Store, table: Table, batch: Batch, columns: Sequence[str]
     if not batch.dates:
         return Merge()
     is_new = F.col("matches") == 0
-    effects, (dates, *counts) = checkpoint_observed(
-        merge_effects(store.read(table, batch.dates), batch.rows, columns),
-        F.collect_set(F.when(is_new | F.col("differs"), F.col("nav_date"))),
+    effects, dates, counts = checkpoint_with_dates(
+        merge_effects(store.read(table, batch.dates), batch.rows, batch.records, columns),
+        F.when(is_new | F.col("differs"), F.col("nav_date")),
         F.count("*"),
         F.sum("matches"),
         F.count(F.when(is_new, True)),
     )
-    return Merge(broadcast_if_small(effects, batch.records), columns, frozenset(dates), MergeCount(*counts))
+    return Merge(effects, columns, dates, MergeCount(*counts))
 
 
 def upsert_nav_keep_amc(store: Store, table: Table, batch: Batch) -> MergeCount:
@@ -115,7 +129,7 @@ def upsert_nav(
     add_percentage_columns(store)
     if dates := history.dates | returns.dates:
         merged = history.applied_to(store.read(NAV_HISTORY, dates))
-        store.replace_dates(NAV_HISTORY, fill_nav_returns(merged, returns.rows), dates)
+        store.replace_dates(NAV_HISTORY, fill_nav_returns(merged, returns.lookup), dates)
 
     if dates := current.dates | returns.dates:
         merged, filled = current.applied_to(store.read(CURRENT_NAV, dates)), store.read(NAV_HISTORY, returns.dates)

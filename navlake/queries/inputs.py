@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.analytics import feed_reports, schemes
+from navlake.functions.dates import recent_days
 from navlake.functions.file_names import snapshot_date
 from navlake.operators import archive, feeds, indices, master, merge
-from navlake.operators.series import recent_days
 from navlake.operators.skew import across_all_cores
 from navlake.plans.archive import NAMED_COLUMNS, weekly_records
 from navlake.plans.benchmarks import HISTORY_START, MAIN_INDICES

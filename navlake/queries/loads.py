@@ -7,10 +7,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from navlake.functions.dates import recent_days
 from navlake.operators.comparison import COMPARISON_COLUMNS
 from navlake.operators.indices import latest_payload
 from navlake.operators.master import with_company_names
-from navlake.operators.series import recent_days
 from navlake.plans import archive, backlog, benchmarks, daily, master, setup
 from navlake.queries.trial import RUN_DATE, archive_lines, daily_feeds, latest_feed, log, refusal_logged, trial_store
 from navlake.session import scratch_folder
@@ -173,8 +173,7 @@ def initial_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     store = trial_store(spark, data_dir)
     feed, files = latest_feed(spark, data_dir), archive_lines(spark, data_dir)
     log.info("Row counts: %s", setup.initial_load(store, run_date, feed, files, table_path(data_dir, INDEX_BARS)))
-    compared = daily.stored_comparison(store, run_date)
-    return compared.select("scheme_code", "amc_code", "benchmark_id", *COMPARISON_COLUMNS)
+    return daily.stored_comparison(store, run_date)
 
 
 def send_archive_to_database(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from navlake.analytics import name_model, price_events, profiles, tracking
-from navlake.operators.series import months_before
+from navlake.functions.dates import months_before
 from navlake.queries.trial import RUN_DATE
 from navlake.sources.parquet import scan_table, scan_tables
 from navlake.tables import BENCHMARK_HISTORY, MAPPING, NAV_HISTORY, SCHEMES

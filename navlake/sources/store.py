@@ -21,6 +21,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from navlake.functions.dates import on_dates
 from navlake.session import concurrently
 from navlake.sources.filesystem import FileSystem
 from navlake.sources.parquet import empty_table, table_path
@@ -31,12 +32,6 @@ _YEAR = "year"
 _SLICES_PER_MONTH = 64
 
 
-def on_dates(column: str, dates: Collection[date | str]) -> Column:
-    """Whether a date column is one of ``dates``, as a filter that reaches the Parquet scan."""
-    literals = ", ".join(f"DATE'{day}'" for day in sorted(dates))
-    return F.expr(f"`{column}` IN ({literals})") if dates else F.lit(False)
-
-
 class Store:
     """The tables under ``root`` as last published. ``load_time`` fixes the time stamped on new rows."""
 

@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navlake.functions.dates import on_dates
 from navlake.operators import feeds
 from navlake.operators.merge import union_batches
 from navlake.operators.returns import nav_returns_since, overlaid
 from navlake.plans import steps
 from navlake.plans.archive import append_new_files
 from navlake.session import concurrently
-from navlake.sources.store import Store, on_dates
+from navlake.sources.store import Store
 from navlake.sources.text import to_line_table
 from navlake.streaming.runner import FeedFormat, archive_stream, batch_lines, feed_stream, run_batches
 from navlake.tables import CURRENT_NAV, NAV_HISTORY

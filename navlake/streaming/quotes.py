@@ -56,7 +56,7 @@ def keep_quote_bars(store: Store, folder: str) -> None:
 
     def update(batch: DataFrame) -> None:
         changed = stage(batch.repartition(*BAR_KEY), "bar_date")
-        unchanged = store.read(QUOTE_BARS, changed.dates).join(changed.rows, BAR_KEY, "left_anti")
+        unchanged = store.read(QUOTE_BARS, changed.dates).join(changed.lookup, BAR_KEY, "left_anti")
         store.replace_dates(QUOTE_BARS, unchanged.unionByName(changed.rows), changed.dates)
 
     run_batches(hourly_bars(quote_stream(store.spark, folder)), store, QUOTE_BARS.name, update, output_mode="update")

@@ -16,7 +16,7 @@ CODES = [7, 1001, 1002, 1003, 1004, 1005, 1006, 1007, 1010, 1015, BIG, BIG + 900
 TWINS, FLAT, SOARING, COLLAPSING = (1001, 1002), 1003, 1004, 1005
 
 ODD_PRICES = ["", "N.A.", "NA", "NaN", "na", "-", "0", "-3.5", "+.5", "7.", "1e2", "1,000", "1000000", "2.00005", "٣"]
-ODD_DATES = ["31-Feb-2025", "5-AUG-2025", "05-August-2025", "2025-08-19", "", "19-Aug-25", "1-jan-2019", "21-Aug-2025"]
+ODD_DATES = ["31-Feb-2025", "5-AUG-2025", "05-August-2025", "2025-08-19", "", "19-Aug-25", "1-jan-0001", "21-Aug-2025"]
 ODD_CODES = ["", "-5", "+1001", "001001", "1" * 19, "12", "10.0", "Scheme Code", "SCHEME CODE", "١٢٣٤"]
 NAMES = [
     "Alpha Sensex Fund",

@@ -1,6 +1,7 @@
 """The command line runs jobs on files and tells a scheduler whether they worked."""
 
 import inspect
+import json
 
 from navlake import cli
 from tests.building import HEADER, record, values, write_lines
@@ -16,7 +17,7 @@ def test_a_load_reports_its_counts_and_a_refused_one_fails(spark, tmp_path, caps
     store, output = ["--store", str(tmp_path / "store")], str(tmp_path / "output")
     feed = write_lines(tmp_path / "archive" / "mf_3.txt", HEADER, record(1, 10, 20))
     assert cli.main(["reload-archive", *store, "--archive", str(tmp_path / "archive")]) == 0
-    assert "rows_loaded=1" in capsys.readouterr().out
+    assert json.loads(capsys.readouterr().out)["report"]["rows_loaded"] == 1
     assert cli.main(["load-current-nav", *store, "--run-date", "2025-08-20", "--feed", feed]) == 1
     assert cli.main(["show", *store, "--table", "nav_history", "--output", output]) == 0
     assert values(spark.read.parquet(output), "scheme_code nav amc_code") == [(1, 10, 3)]

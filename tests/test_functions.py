@@ -9,7 +9,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from navlake.functions import file_names, percent, quotes, text
+from navlake.functions import dates, file_names, percent, quotes, text
 from navlake.sources.parquet import literal_rows
 from navlake.tables import PRICE
 
@@ -78,6 +78,11 @@ def test_a_bar_keeps_its_day_whatever_time_and_zone_follow(spark):
     assert_maps(spark, text.as_bar_date, accepted | dict.fromkeys(["2025-8-5", "2025-08-051", "2025-02-30", "", None]))
 
 
+def test_months_are_counted_back_to_the_end_of_a_short_month():
+    assert dates.months_before(date(2025, 3, 31), 1) == date(2025, 2, 28)
+    assert dates.months_before(date(2025, 1, 15), 13) == date(2023, 12, 15)
+
+
 def test_only_whole_valid_payloads_give_a_level(spark):
     def payload(price):
         return f'{{"data": [{{"lastPrice": {price}}}, 3]}}'

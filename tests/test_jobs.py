@@ -1,6 +1,6 @@
 """The jobs on landed files: every table they write, their reports, and what reruns and failures leave behind."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
@@ -97,6 +97,16 @@ def test_a_merge_rewrites_only_dates_on_which_something_changes(stocked):
     assert values(stocked.spark.read.parquet(rewritten), NAVS) == [(2, august(20), 21, 8)]
 
 
+def test_mistyped_years_are_merged_like_any_other_date(store):
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    with store.publish():
+        for nav in (1, 2):
+            rows = [(1, day, nav, None, None, 0) for day in days]
+            batch = steps.stage(frame(store.spark, NAV_HISTORY, " ".join(tables.NAV_COLUMNS), rows))
+            steps.upsert_nav_keep_amc(store, NAV_HISTORY, batch)
+    assert values(store.read(NAV_HISTORY), "nav_date nav") == [(day, 2) for day in days]
+
+
 def test_daily_compare_promotes_the_day_and_stores_a_failed_quote(stocked, feed):
     report = daily.daily_compare(stocked, august(20), feed, "<html>")
     assert (report.upserted, report.promoted, len(report.preview)) == (4, 2, 6)

@@ -3,7 +3,6 @@
 import math
 import random
 import statistics
-from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -137,11 +136,6 @@ def test_a_pile_of_copies_is_noticed_and_thinned_out_before_any_window(spark, aw
     assert values(returns.nav_returns(piled), FIGURES) == values(returns.nav_returns(history), FIGURES)
 
 
-def test_months_are_counted_back_to_the_end_of_a_short_month():
-    assert series.months_before(date(2025, 3, 31), 1) == date(2025, 2, 28)
-    assert series.months_before(date(2025, 1, 15), 13) == date(2023, 12, 15)
-
-
 def test_the_first_keyword_rule_that_matches_wins(spark):
     cases = [
         ("Alpha Large", "Cap", "NIFTY 50"),
