@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import date
 from itertools import combinations_with_replacement
@@ -23,6 +24,8 @@ from navlake.sources.parquet import empty_table, literal_rows
 PROFILE_MONTHS = 12
 # Monthly returns are held within this many percent, so that one split or wrong price does not decide a profile.
 RETURN_LIMIT = 20.0
+# Among very many schemes, a few on the border between clusters keep changing sides for hundreds of passes.
+UNSETTLED_SHARE = 0.001
 
 
 def profile_months(run_date: date) -> list[date]:
@@ -77,46 +80,48 @@ def similar_funds(profiles: DataFrame, n: int = 5, reach: float = 0.5) -> DataFr
     return best.select("scheme_code", "place", "similar_code", "correlation")
 
 
-def _with_nearest_centre(profiles: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    """Add the ``distance`` to the nearest of ``centres`` and its position as ``cluster``."""
-    listed = ", ".join("array(" + ", ".join(f"{float(x)!r}D" for x in centre) + ")" for centre in centres)
-
-    def measure(centre: Column, position: Column) -> Column:
-        distance = F.sqrt(_total(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))))
-        return F.struct(distance.alias("distance"), position.alias("cluster"))
-
-    return profiles.select("*", F.inline(F.array(F.array_min(F.transform(F.expr(f"array({listed})"), measure)))))
+def _distances(centres: Sequence[Sequence[float]]) -> Column:
+    """The distance from a row's ``profile`` to each of ``centres``."""
+    listed = F.from_json(F.lit(json.dumps([list(centre) for centre in centres])), "array<array<double>>")
+    return F.transform(listed, lambda centre: F.sqrt(_total(F.zip_with("profile", centre, lambda a, b: (a - b) ** 2))))
 
 
 def cluster_funds(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """Group schemes into ``k`` clusters, each named for its least code, by k-means on their profiles.
 
-    MLlib can stop early or leave a cluster empty. So its centres are then moved until they stand still, and the
-    scheme farthest from its centre founds any cluster that is missing.
+    MLlib can stop early or leave a cluster empty. So its centres are moved on until hardly any scheme is nearer to
+    another centre than to its own, and the scheme farthest from its centre founds any cluster that is missing.
     """
     profiles = checkpoint(profiles)
     if profiles.isEmpty():
         columns = {"scheme_code": "bigint", "cluster_id": "bigint", "distance": "double"}
         return empty_table(profiles.sparkSession, columns)
     features = profiles.select(array_to_vector("profile").alias("features"))
-    centres = KMeans(k=k, seed=seed, maxIter=300, tol=0.0).fit(features).clusterCenters()
+    centres = KMeans(k=k, seed=seed, maxIter=40).fit(features).clusterCenters()
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(len(centres[0]))))
+    least = F.array_min("distances")
     while True:
-        assigned = _with_nearest_centre(profiles, centres)
-        clusters = assigned.groupBy("cluster").agg(
+        assigned = profiles.withColumn("distances", _distances(centres))
+        assigned = assigned.withColumn("cluster", F.array_position("distances", least))
+        summaries = assigned.groupBy("cluster").agg(
             mean.alias("centre"),
             F.min("scheme_code").alias("least_code"),
             (F.min("profile") < F.max("profile")).alias("is_mixed"),
-            F.max(F.struct("distance", "profile")).alias("farthest"),
+            F.max(F.struct(least, "profile")).alias("farthest"),
         )
-        clusters = sorted(clusters.collect())
+        clusters = sorted(summaries.collect())
         outliers = sorted((cluster.farthest for cluster in clusters if cluster.is_mixed), reverse=True)
-        founders = [outlier.profile for outlier in outliers[: k - len(clusters)]]
-        if not founders and all(np.allclose(c.centre, centres[c.cluster], rtol=0, atol=1e-8) for c in clusters):
-            break
-        centres = [cluster.centre for cluster in clusters] + founders
-    cluster_id = F.coalesce(*(F.when(F.col("cluster") == c.cluster, c.least_code) for c in clusters))
-    return assigned.select("scheme_code", cluster_id.cast("bigint").alias("cluster_id"), "distance")
+        centres = [cluster.centre for cluster in clusters] + [far.profile for far in outliers[: k - len(clusters)]]
+
+        own = F.array_position(F.lit([cluster.cluster for cluster in clusters]), F.col("cluster")).cast("int")
+        measured = assigned.withColumn("distances", _distances(centres)).select(
+            "scheme_code",
+            F.element_at(F.lit([cluster.least_code for cluster in clusters]), own).cast("bigint").alias("cluster_id"),
+            F.element_at("distances", own).alias("distance"),
+            (F.element_at("distances", own) > least + 1e-9).cast("int").alias("unsettled"),
+        )
+        if len(centres) == len(clusters) and measured.agg(F.avg("unsettled")).first()[0] <= UNSETTLED_SHARE:
+            return measured.drop("unsettled")
 
 
 def return_factors(profiles: DataFrame, months: Sequence[date], n: int = 3) -> DataFrame:

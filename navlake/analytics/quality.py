@@ -13,7 +13,8 @@ from navlake.operators.archive import final_records
 from navlake.operators.merge import union_batches
 from navlake.operators.ordering import accumulate, block_of, dedupe_keep_last
 from navlake.operators.series import by_scheme, index_levels, price_series, so_far
-from navlake.session import checkpoint
+from navlake.operators.skew import broadcast_if_small
+from navlake.session import checkpoint, checkpoint_observed
 from navlake.tables import NAV_KEY, PLACEHOLDER_AMC
 
 
@@ -169,18 +170,20 @@ def restored_amc_codes(history: DataFrame) -> DataFrame:
     """
     rows = history.select("nav_id", *NAV_KEY, F.nullif("amc_code", F.lit(PLACEHOLDER_AMC)).alias("known"))
     rows = rows.withColumn("moment", F.struct("nav_date", "nav_id"))
-    codes = (
+    codes, (schemes, moved_schemes) = checkpoint_observed(
         rows.where(F.col("known").isNotNull())
         .groupBy("scheme_code")
-        .agg(F.min_by("known", "moment").alias("first_code"), (F.min("known") != F.max("known")).alias("moved"))
+        .agg(F.min_by("known", "moment").alias("first_code"), (F.min("known") != F.max("known")).alias("moved")),
+        F.count("*"),
+        F.count(F.when(F.col("moved"), True)),
     )
-    moved = rows.join(codes.where("moved"), "scheme_code", "left_semi")
+    moved = rows.join(broadcast_if_small(codes.where("moved"), moved_schemes), "scheme_code", "left_semi")
     block = F.struct("nav_date", block_of("nav_id").alias("ids"))
     carried = accumulate(moved, ["scheme_code"], "moment", block=block, carry={"earlier_code": F.col("known")})
     lacking = F.col("known").isNull()
     return (
         rows.where(lacking)
-        .join(codes, "scheme_code", "left")
+        .join(broadcast_if_small(codes, schemes), "scheme_code", "left")
         .join(carried.where(lacking).select("nav_id", "earlier_code"), "nav_id", "left")
         .select("nav_id", *NAV_KEY, F.coalesce("earlier_code", "first_code").alias("restored_amc_code"))
     )

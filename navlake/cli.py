@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from navlake import tables
 from navlake.errors import InputRefused, RowCountMismatch
-from navlake.plans import archive, backlog, backup, benchmarks, daily, maintenance, master, setup
+from navlake.plans import archive, backlog, backup, benchmarks, daily, initial, maintenance, master
 from navlake.queries.catalog import QUERIES
 from navlake.session import build_session
 from navlake.sources.database import Database
@@ -45,7 +45,7 @@ def query(spark: SparkSession, name: str, data_dir: str, run_date: date | None =
 
 
 JOBS: Sequence[Callable[..., object]] = (
-    setup.initial_load,
+    initial.initial_load,
     daily.daily_refresh,
     daily.daily_compare,
     daily.load_current_nav,

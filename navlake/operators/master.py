@@ -11,7 +11,7 @@ from navlake.operators.ordering import accumulate, dedupe_keep_last
 
 
 def master_entries(lines: DataFrame) -> DataFrame:
-    """The headings and scheme lines of a feed from its first heading on, each with the ``company_name`` above it.
+    """The headings and scheme lines of one feed from its first heading on, each with the ``company_name`` above it.
 
     Every non-empty one-field line is a heading, and has a null ``scheme_code``. ``company_id`` counts the headings
     up to a line, and ``scheme_id`` the scheme lines.
@@ -24,11 +24,10 @@ def master_entries(lines: DataFrame) -> DataFrame:
         F.col("f1").alias("scheme_type"),
     ]
     entries = parsed_once(split_fields(lines, 4), [*file, "line_no"], parsed)
-    starts = entries.where(heading.isNotNull()).groupBy(*file).agg(F.min("line_no").alias("start"))
-    owned = entries.join(starts, file).where(F.col("line_no") >= F.col("start"))
+    owned = entries.where(F.col("line_no") >= entries.where(heading.isNotNull()).agg(F.min("line_no")).scalar())
     counters = {"company_id": heading.isNotNull().cast("int"), "scheme_id": code.isNotNull().cast("int")}
     listed = owned.where(heading.isNotNull() | code.isNotNull())
-    return accumulate(listed, file, "line_no", sums=counters, carry={"company_name": heading}).drop("heading", "start")
+    return accumulate(listed, file, "line_no", sums=counters, carry={"company_name": heading}).drop("heading")
 
 
 def extract_companies(entries: DataFrame) -> DataFrame:

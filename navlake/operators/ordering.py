@@ -7,6 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from navlake.operators.skew import broadcast_if_small
+from navlake.session import checkpoint_observed
+
 BLOCK_BITS = 13
 
 
@@ -84,8 +87,9 @@ def dedupe_keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def drop_first(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """``rows`` without the first of each group. The join key includes ``order``, so it cannot be hot."""
-    return rows.join(rows.groupBy(*group).agg(F.min(order).alias(order)), [*group, order], "left_anti")
+    """``rows`` without the first of each group. If the groups are few enough to broadcast, no row is shuffled."""
+    firsts, (groups,) = checkpoint_observed(rows.groupBy(*group).agg(F.min(order).alias(order)), F.count("*"))
+    return rows.join(broadcast_if_small(firsts, groups), [*group, order], "left_anti")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

@@ -100,4 +100,4 @@ def publish_comparison_charts(store: Store) -> int:
 def compact(store: Store, table: Table) -> int:
     """Rewrite a table into one folder, since every run adds one and each is a scan of its own. Returns its rows."""
     with store.publish():
-        return store.replace(table, store.read(table))
+        return store.replace(table, store.read(table), arrival=[table.id_column] if table.id_column else [])

@@ -11,7 +11,7 @@ from navlake.functions.dates import recent_days
 from navlake.operators.comparison import COMPARISON_COLUMNS
 from navlake.operators.indices import latest_payload
 from navlake.operators.master import with_company_names
-from navlake.plans import archive, backlog, benchmarks, daily, master, setup
+from navlake.plans import archive, backlog, benchmarks, daily, initial, master
 from navlake.queries.trial import RUN_DATE, archive_lines, daily_feeds, latest_feed, log, refusal_logged, trial_store
 from navlake.session import scratch_folder
 from navlake.sources.database import Database
@@ -172,7 +172,7 @@ def initial_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     """The first comparison in a store that is set up from the raw inputs alone."""
     store = trial_store(spark, data_dir)
     feed, files = latest_feed(spark, data_dir), archive_lines(spark, data_dir)
-    log.info("Row counts: %s", setup.initial_load(store, run_date, feed, files, table_path(data_dir, INDEX_BARS)))
+    log.info("Row counts: %s", initial.initial_load(store, run_date, feed, files, table_path(data_dir, INDEX_BARS)))
     return daily.stored_comparison(store, run_date)
 
 

@@ -23,6 +23,7 @@ LineSource = str | DataFrame
 # monotonically_increasing_id() counts a task's rows in its low 33 bits; the split's place in the file goes above.
 _ROW_BITS = 33
 _LAST_SPLIT = 2**29
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def _decoded(uri_text: Column) -> Column:
@@ -67,15 +68,22 @@ def _literally(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def _read_lines(spark: SparkSession, paths: list[str], **options: object) -> DataFrame:
+    # Spark sizes splits by the cores that it has at the time. If executors came or went between two scans of these
+    # lines, the scans would number them differently, so the number that Spark would use now is fixed.
+    if spark.conf.get(_SPLITS_SETTING, None) is None:
+        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    return to_line_table(with_file_details(spark.read.text(paths, **options)))
+
+
 def scan_feed_lines(spark: SparkSession, path: str, names: str = "*", recursive: bool = False) -> DataFrame:
     """The lines of one UTF-8 file, or of a folder's files whose names match the glob ``names``."""
-    text = spark.read.text(_require(spark, path), pathGlobFilter=names, recursiveFileLookup=recursive)
-    return to_line_table(with_file_details(text))
+    return _read_lines(spark, [_require(spark, path)], pathGlobFilter=names, recursiveFileLookup=recursive)
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of exactly the given files."""
-    return to_line_table(with_file_details(spark.read.text([_literally(path) for path in paths])))
+    return _read_lines(spark, [_literally(path) for path in paths])
 
 
 def as_lines(spark: SparkSession, source: LineSource) -> DataFrame:

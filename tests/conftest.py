@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         # No result may depend on the time zone, so the tests use one that is far from UTC and has summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         # Thousands of tiny plans end before the JVM's optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }

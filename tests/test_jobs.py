@@ -6,7 +6,7 @@ import pytest
 
 from navlake import tables
 from navlake.errors import NothingToLoad, UnknownBenchmark
-from navlake.plans import archive, benchmarks, daily, maintenance, master, setup, steps
+from navlake.plans import archive, benchmarks, daily, initial, maintenance, master, steps
 from navlake.plans.archive import ArchiveReport
 from navlake.plans.steps import MergeCount
 from navlake.sources.store import Store
@@ -202,7 +202,7 @@ def test_quotes_of_unregistered_names_are_reported(stocked):
 def test_initial_load_creates_every_table_and_flags_the_empty_one(store, tmp_path, archive_folder):
     feed = write_lines(tmp_path / "NAVAll.txt", "A House", record(1, 10, 20, "One Sensex Fund"))
     bars = write_lines(tmp_path / "bars.csv", "seq,ticker,bar_date,close_value,adj_close", "1,^BSESN,2025-08-01,50,")
-    counts = setup.initial_load(store, august(20), feed, archive_folder, bars)
+    counts = initial.initial_load(store, august(20), feed, archive_folder, bars)
     assert [row.table_name for row in counts if row.is_empty] == [CURRENT_NAV.name]
     assert {table.name for table in tables.STORED_TABLES} < set(store.reopen().table_names())
     comparison = daily.stored_comparison(store, august(20))
