@@ -29,6 +29,7 @@ UNSETTLED_SHARE = 0.001
 
 
 def profile_months(run_date: date) -> list[date]:
+    """The first days of the months that a profile covers, oldest first."""
     return [months_before(run_date.replace(day=1), back) for back in range(PROFILE_MONTHS, 0, -1)]
 
 

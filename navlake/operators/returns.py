@@ -129,7 +129,8 @@ def fill_nav_returns(rows: DataFrame, returns: DataFrame) -> DataFrame:
 
 def mirror_returns_to_current(current: DataFrame, history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """Fill the current table's missing percentages from each key's newest history row, for ``keys`` or for all."""
-    newest = dedupe_keep_last(history, NAV_KEY, ["nav_id"], PERCENTAGES)
+    # A row that is yet to be stored has no id, and is the only one of its key.
+    newest = dedupe_keep_last(history.fillna({"nav_id": 0}), NAV_KEY, ["nav_id"], PERCENTAGES)
     return fill_nav_returns(current, newest if keys is None else newest.join(keys, NAV_KEY, "left_semi"))
 
 

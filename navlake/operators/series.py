@@ -26,6 +26,7 @@ def by_scheme() -> WindowSpec:
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """The window's rows up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -26,6 +26,8 @@ HISTORY_START = date(2015, 1, 1)
 
 @dataclass(frozen=True)
 class BenchmarkReport:
+    """Closes merged per index name, the tickers that had none, and the index history's size afterwards."""
+
     rows_merged: dict[str, int]
     tickers_without_data: list[str]
     final_rows: int
@@ -33,6 +35,8 @@ class BenchmarkReport:
 
 @dataclass(frozen=True)
 class QuoteReport:
+    """Daily levels merged, and the polled names that were left out."""
+
     levels_merged: int
     unregistered_names: list[str]
 

@@ -46,6 +46,8 @@ COMPARE_AUDIT = ("current_nav + nav_history", "daily_run")
 
 @dataclass(frozen=True)
 class RefreshReport:
+    """The date that a refresh filled, and what it merged into each NAV table."""
+
     target_date: date
     history: MergeCount
     current: MergeCount
@@ -53,6 +55,8 @@ class RefreshReport:
 
 @dataclass(frozen=True)
 class CompareReport:
+    """Records merged into the current table, rows appended to history, and ten rows of the comparison."""
+
     upserted: int
     promoted: int
     preview: list[Row]
@@ -60,6 +64,8 @@ class CompareReport:
 
 @dataclass(frozen=True)
 class BackfillReport:
+    """What a backfill merged into each NAV table."""
+
     history: MergeCount
     current: MergeCount
 

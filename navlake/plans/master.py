@@ -20,18 +20,24 @@ from navlake.tables import BENCHMARKS, COMPANIES, MAPPING, SCHEMES, Table
 
 @dataclass(frozen=True)
 class TableSummary:
+    """A table's row count and its first few rows."""
+
     rows: int
     preview: list[Row]
 
 
 @dataclass(frozen=True)
 class MasterReport:
+    """The two tables that a master reload wrote."""
+
     companies: TableSummary
     schemes: TableSummary
 
 
 @dataclass(frozen=True)
 class MappingReport:
+    """Scheme rows with and without a benchmark, the codes that were given one, and the mapping's size afterwards."""
+
     schemes_mapped: int
     schemes_skipped: int
     mappings_applied: int

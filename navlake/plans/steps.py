@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from navlake.functions.dates import on_dates
 from navlake.operators.merge import merge_effects, union_batches, update_matching
 from navlake.operators.returns import fill_nav_returns, mirror_returns_to_current
 from navlake.operators.skew import broadcast_if_small
@@ -44,6 +45,7 @@ def checkpoint_with_dates(rows: DataFrame, day: Column, *counts: Column) -> tupl
 
 
 def stage(rows: DataFrame, date_column: str = "nav_date") -> Batch:
+    """Compute ``rows`` once, for the steps that follow."""
     staged, dates, (records,) = checkpoint_with_dates(rows, F.col(date_column), F.count("*"))
     return Batch(staged, records, dates)
 
@@ -115,6 +117,7 @@ def plan_daily_merges(store: Store, batch: Batch) -> list[Merge]:
 
 
 def add_percentage_columns(store: Store) -> None:
+    """Make sure that both NAV tables exist and have both percentage columns."""
     for table in (NAV_HISTORY, CURRENT_NAV):
         store.create(table, PERCENTAGES)
 
@@ -127,16 +130,19 @@ def upsert_nav(
     History takes them from ``returns``. The current table copies them from history, for ``mirrored_keys`` or all.
     """
     add_percentage_columns(store)
-    if dates := history.dates | returns.dates:
-        merged = history.applied_to(store.read(NAV_HISTORY, dates))
-        store.replace_dates(NAV_HISTORY, fill_nav_returns(merged, returns.lookup), dates)
-
-    if dates := current.dates | returns.dates:
-        merged, filled = current.applied_to(store.read(CURRENT_NAV, dates)), store.read(NAV_HISTORY, returns.dates)
-        store.replace_dates(CURRENT_NAV, mirror_returns_to_current(merged, filled, mirrored_keys), dates)
+    history_dates, current_dates = history.dates | returns.dates, current.dates | returns.dates
+    next_history = fill_nav_returns(history.applied_to(store.read(NAV_HISTORY, history_dates)), returns.lookup)
+    next_current = mirror_returns_to_current(
+        current.applied_to(store.read(CURRENT_NAV, current_dates)),
+        next_history.where(on_dates("nav_date", returns.dates)),
+        mirrored_keys,
+    )
+    writes = [(NAV_HISTORY, next_history, history_dates), (CURRENT_NAV, next_current, current_dates)]
+    concurrently(store.spark, [partial(store.replace_dates, table, rows, on) for table, rows, on in writes if on])
 
 
 def latest_current_date(store: Store) -> date | None:
+    """The current table's latest date over all schemes; none if it is empty."""
     return store.read(CURRENT_NAV).agg(F.max("nav_date")).first()[0]
 
 

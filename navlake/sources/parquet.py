@@ -12,6 +12,7 @@ from navlake.tables import Table, to_ddl
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a data folder keeps ``table``."""
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
@@ -21,6 +22,7 @@ def scan_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def scan_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Read several tables, in the order given."""
     return [scan_table(spark, data_dir, table) for table in tables]
 
 

@@ -18,7 +18,7 @@ from navlake.session import concurrently
 from navlake.sources.store import Store
 from navlake.sources.text import to_line_table
 from navlake.streaming.runner import FeedFormat, archive_stream, batch_lines, feed_stream, run_batches
-from navlake.tables import CURRENT_NAV, NAV_HISTORY
+from navlake.tables import CURRENT_NAV, LOADED_FILES, NAV_HISTORY
 
 
 def _unfilled_dates(store: Store, dates: Collection[date]) -> set[date]:
@@ -43,9 +43,10 @@ def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text"
 
 
 def ingest_archive_files(store: Store, folder: str) -> None:
-    """Append the strict records of each new archive file to history."""
+    """Append the strict records of each new archive file to history, unless any job has loaded that file before."""
 
     def append(text: DataFrame) -> None:
-        append_new_files(store, to_line_table(text).drop("fetched_at"))
+        lines = to_line_table(text).drop("fetched_at")
+        append_new_files(store, lines.join(store.read(LOADED_FILES), "file_name", "left_anti"))
 
     run_batches(archive_stream(store.spark, folder), store, "ingest_archive", append)

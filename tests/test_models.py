@@ -15,7 +15,7 @@ from navlake.queries import models, performance, performance_sql, upkeep
 from navlake.queries import shared_sql as sql
 from navlake.sources.parquet import literal_rows, scan_tables
 from tests.building import frame, values
-from tests.comparing import connect
+from tests.comparing import assert_matches_sql, connect
 
 
 @pytest.fixture
@@ -184,6 +184,15 @@ def test_estimates_from_the_index_beat_the_previous_price(spark, sample_dir):
     assert len(found) >= 1000 and estimate_error <= 0.7 * stale_error
 
 
+def test_every_recent_price_with_a_level_and_a_predecessor_is_estimated(spark, awkward_dir):
+    statement = f"""
+        SELECT scheme_code, nav_date, nav, lag(nav) OVER days AS previous_nav
+        FROM {sql.SERIES} JOIN {sql.OWN_BENCHMARKS} m USING (scheme_code)
+        JOIN {sql.LEVELS} l ON l.benchmark_id = m.benchmark_id AND index_date = nav_date
+        {sql.SCHEME_DAYS} QUALIFY nav_date >= DATE '2025-07-01' AND previous_nav IS NOT NULL"""
+    assert_matches_sql(models.estimate_nav_from_index(spark, awkward_dir).drop("estimated_nav"), statement, awkward_dir)
+
+
 def test_an_estimate_never_uses_a_price_of_its_own_day_or_later(spark, awkward_dir):
     history, *others = scan_tables(spark, awkward_dir, tables.NAV_HISTORY, tables.MAPPING, tables.BENCHMARK_HISTORY)
     cutoff, day = date(2025, 7, 1), date(2025, 8, 14)

@@ -25,9 +25,9 @@ def land_poll(tmp_path, quote_id, minute, price):
     return str(tmp_path / "polls")
 
 
-def after_a_crash(store, tmp_path):
-    """A copy of the store in which the first batch is published, but Spark has not noted it as done."""
-    shutil.copytree(tmp_path / "store", tmp_path / "crashed", ignore=shutil.ignore_patterns("commits"))
+def after_a_crash(store, tmp_path, lost="commits"):
+    """A copy of the store in which the first batch is published, but Spark has no note that it is done."""
+    shutil.copytree(tmp_path / "store", tmp_path / "crashed", ignore=shutil.ignore_patterns(lost))
     return Store(store.spark, str(tmp_path / "crashed"))
 
 
@@ -61,6 +61,15 @@ def test_a_batch_that_is_offered_again_appends_nothing(store, tmp_path, job, tab
     assert values(store.read(table).where("nav > 1"), "nav") == [(19,), (20,)]
 
 
+def test_a_lost_checkpoint_neither_skips_new_files_nor_reloads_old_ones(store, tmp_path):
+    write_lines(tmp_path / "in" / "mf_1.txt", record(1, 10, 1))
+    ingest.ingest_archive_files(store, str(tmp_path / "in"))
+    store = after_a_crash(store, tmp_path, lost="streams")
+    write_lines(tmp_path / "in" / "mf_2.txt", record(2, 20, 1))
+    ingest.ingest_archive_files(store, str(tmp_path / "in"))
+    assert values(store.read(NAV_HISTORY), "amc_code nav") == [(1, 10), (2, 20)]
+
+
 def test_alerts_carry_the_line_s_position_in_its_file(store, tmp_path, set_option):
     set_option("spark.sql.files.minPartitionNum", "1")
     fill(store, NAV_HISTORY, "scheme_code nav_date nav", [(1, august(18), 100), (1, august(19), 500)])
