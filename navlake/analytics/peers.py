@@ -18,7 +18,7 @@ from navlake.operators.ordering import top_per_group
 from navlake.operators.ranks import exact_medians, order_statistics, with_standing
 from navlake.operators.returns import nav_returns
 from navlake.operators.series import daily_returns, price_series, so_far
-from navlake.operators.skew import has_hot_group
+from navlake.operators.skew import hot_groups
 from navlake.session import checkpoint
 from navlake.tables import PLACEHOLDER_AMC
 
@@ -121,7 +121,7 @@ def _house_returns(history: DataFrame) -> DataFrame:
 def fund_house_index(history: DataFrame) -> DataFrame:
     """Each fund house's exact median daily return, chained into an index that starts from 100."""
     group = ["amc_code", "nav_date"]
-    medians = exact_medians(_house_returns(history), group, "return_pct", has_hot_group(history, group))
+    medians = exact_medians(_house_returns(history), group, "return_pct", not hot_groups(history, group).isEmpty())
     medians = medians.toDF(*group, "schemes", "median_return_pct")
     days = so_far(Window.partitionBy("amc_code").orderBy("nav_date"))
     return medians.withColumn("index_level", 100 * F.product(1 + F.col("median_return_pct") / 100).over(days))

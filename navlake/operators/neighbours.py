@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from navlake.operators.ordering import top_per_group
 from navlake.session import checkpoint
 
+# This bounds what is fetched and broadcast: one vector per cell.
 MAX_CELLS = 65_536
 # Tasks work through their similarity matrices in slices of this many numbers.
 _SLICE = 2_000_000
+_LEAST_SQUARED_DISTANCE = 1e-14
 _MATCH = pa.schema([("id", pa.int64()), ("neighbour", pa.int64()), ("similarity", pa.float64())])
 
 
@@ -38,7 +40,7 @@ def _slices(rows: pa.Table | pa.RecordBatch, width: int) -> Iterator[pa.Table |
 
 def _distance(similarity: np.ndarray) -> np.ndarray:
     """The distance between unit vectors with the given dot product, never less than it can be measured."""
-    return np.sqrt(np.maximum(2 - 2 * similarity, 1e-14))
+    return np.sqrt(np.maximum(2 - 2 * similarity, _LEAST_SQUARED_DISTANCE))
 
 
 def _assign(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,11 +64,11 @@ def _visits(
             within = (to_border <= reach * radius) & (_distance(closeness) - extents <= radius)
             within[each, own] = False
             visitor, cell = np.nonzero(within)
-            yield rows.select(["id", "vector"]).take(visitor).append_column("cell", pa.array(cell))
+            yield rows.select(["id", "vector", "radius"]).take(visitor).append_column("cell", pa.array(cell))
 
 
 def _search(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
-    """The ``k`` members of one cell that are most similar to each seeker."""
+    """The ``k`` members of one cell that are most similar to each seeker, as far as they are within its radius."""
     found = [_MATCH.empty_table()]
     if len(members):
         members = members.sort_by("id")
@@ -75,7 +77,8 @@ def _search(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
             similarity = _matrix(rows["vector"]) @ vectors.T
             best = np.argpartition(similarity, -k, axis=1)[:, -k:]
             columns = (np.repeat(rows["id"], k), ids[best], np.take_along_axis(similarity, best, axis=1))
-            found.append(pa.table([column.ravel() for column in columns], schema=_MATCH))
+            near = (_distance(columns[-1]) <= np.asarray(rows["radius"])[:, None]).ravel()
+            found.append(pa.table([column.ravel()[near] for column in columns], schema=_MATCH))
     return pa.concat_tables(found)
 
 
@@ -91,18 +94,18 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0) -> DataFra
     Vectors must be distinct and of unit length. With ``reach`` 1 the result is exact. A smaller reach visits fewer
     cells and can miss neighbours, though never one within that share of the radius.
     """
-    spark, points = points.sparkSession, points.select("id", "vector")
+    spark, points = points.sparkSession, points.select("id", "vector", F.lit(math.inf).alias("radius"))
     cells = min(MAX_CELLS, math.ceil(math.sqrt(points.count()) / 2))
     sample = points.orderBy(F.xxhash64("id"), "id").limit(cells).select("vector").collect()
     centres = spark.sparkContext.broadcast(np.array([row.vector for row in sample]))
-    placed = "id long, vector array<double>, cell long"
+    placed = "id long, vector array<double>, radius double, cell long"
 
     members = checkpoint(points.mapInArrow(partial(_assign, centres), f"{placed}, offset double"))
     offsets = dict(members.groupBy("cell").agg(F.max("offset")).collect())
     extents = np.array([offsets.get(cell, 0.0) for cell in range(cells)])
     at_home = checkpoint(_search_cells(members, members, k))
-    distance = F.sqrt(F.greatest(2 - 2 * F.min("similarity"), F.lit(0.0)))
+    distance = F.sqrt(F.greatest(2 - 2 * F.min("similarity"), F.lit(_LEAST_SQUARED_DISTANCE)))
     radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, distance).otherwise(math.inf).alias("radius"))
-    visitors = members.join(radii, "id").mapInArrow(partial(_visits, centres, extents, reach), placed)
+    visitors = members.drop("radius").join(radii, "id").mapInArrow(partial(_visits, centres, extents, reach), placed)
     matches = at_home.union(_search_cells(visitors, members, k))
     return top_per_group(matches, ["id"], [F.desc("similarity"), "neighbour"], k).drop("place")

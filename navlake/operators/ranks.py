@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from navlake.operators.ordering import accumulate
 from navlake.operators.series import so_far
+from navlake.operators.skew import broadcast_if_small
+from navlake.session import checkpoint, checkpoint_observed
 
 # Bins are this many per factor of e, on a logarithmic scale that turns linear below the smallest magnitude.
 _BINS_PER_E = 256
@@ -42,7 +44,7 @@ def order_statistics(
     A rank is a function of ``n`` and counts from 1 in rising order. ``value`` is the value at that rank, and
     ``mean_up_to`` the mean of all values up to and including it. Groups and values must not be null.
     """
-    binned = rows.select(*group, F.col(value).alias("value"), value_bin(F.col(value)).alias("bin"))
+    binned = checkpoint(rows.select(*group, F.col(value).alias("value"), value_bin(F.col(value)).alias("bin")))
     tally = (F.count("*").alias("rows"), F.sum("value").alias("total"))
 
     bins = Window.partitionBy(*group).orderBy("bin")
@@ -56,13 +58,15 @@ def order_statistics(
         }
     )
     wanted = [F.struct(F.lit(name).alias("name"), rank(F.col("n")).alias("rank")) for name, rank in ranks.items()]
-    holding = (
+    holding, (wanted_bins,) = checkpoint_observed(
         histogram.select("*", F.inline(F.array(*wanted)))
         .where((F.col("rank") - F.col("rows_below")).between(1, F.col("rows")))
-        .drop("rows", "total")
+        .drop("rows", "total"),
+        F.count("*"),
     )
 
-    candidates = binned.join(holding, [*group, "bin"]).groupBy(*holding.columns, "value").agg(*tally)
+    in_wanted_bins = binned.join(broadcast_if_small(holding, wanted_bins), [*group, "bin"])
+    candidates = in_wanted_bins.groupBy(*holding.columns, "value").agg(*tally)
     rising = so_far(Window.partitionBy(*group, "name").orderBy("value"))
     counted = candidates.repartition(*group).withColumns(
         {

@@ -127,11 +127,18 @@ def fill_nav_returns(rows: DataFrame, returns: DataFrame) -> DataFrame:
     return rows.join(figures, NAV_KEY, "left").withColumns(filled).select(*rows.columns)
 
 
-def mirror_returns_to_current(current: DataFrame, history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
-    """Fill the current table's missing percentages from each key's newest history row, for ``keys`` or for all."""
+def mirror_returns_to_current(
+    current: DataFrame, history: DataFrame, returns: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
+    """Fill the current table's missing percentages, for ``keys`` or for all, from each key's newest history row.
+
+    That row counts as filled from ``returns``. It is picked out first, so a much-repeated key reaches no join.
+    """
     # A row that is yet to be stored has no id, and is the only one of its key.
     newest = dedupe_keep_last(history.fillna({"nav_id": 0}), NAV_KEY, ["nav_id"], PERCENTAGES)
-    return fill_nav_returns(current, newest if keys is None else newest.join(keys, NAV_KEY, "left_semi"))
+    if keys is not None:
+        newest = newest.join(keys, NAV_KEY, "left_semi")
+    return fill_nav_returns(current, fill_nav_returns(newest, returns))
 
 
 def stale_returns(history: DataFrame, batch: DataFrame, records: int) -> DataFrame:

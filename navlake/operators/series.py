@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from navlake.functions.dates import months_before
 from navlake.functions.percent import price_change_pct
 from navlake.operators.ordering import dedupe_keep_last, top_per_group
-from navlake.operators.skew import has_hot_group
+from navlake.operators.skew import hot_groups
 from navlake.tables import INDEX_KEY, NAV_KEY
 
+# If more schemes than this are hot, they are not listed, and every scheme is treated as hot.
+_MOST_LISTED_SCHEMES = 200
+
 
 def by_scheme() -> WindowSpec:
     """A scheme's rows in date order. Only for rows that are unique per scheme and date."""
@@ -33,13 +36,16 @@ def so_far(window: WindowSpec) -> WindowSpec:
 def thinned(history: DataFrame, *extra: str, order: Sequence[str] = ("nav_id",)) -> DataFrame:
     """Key, ``order``, ``nav`` and ``extra`` of history's rows, few enough per scheme to sort them in one task.
 
-    If reruns have piled up rows under some scheme, old versions are dropped by an aggregation, which combines
-    before it shuffles. Normally that shuffle is saved.
+    Where reruns have piled up rows under a scheme, old versions are dropped by an aggregation, which combines before
+    it shuffles. All other schemes are spared that shuffle.
     """
     columns = [*order, "nav", *extra]
-    if has_hot_group(history, ["scheme_code"]):
-        return dedupe_keep_last(history, NAV_KEY, order, columns)
-    return history.select(*NAV_KEY, *columns)
+    rows = history.select(*NAV_KEY, *columns)
+    hot = [group.scheme_code for group in hot_groups(history, ["scheme_code"]).take(_MOST_LISTED_SCHEMES + 1)]
+    if not hot:
+        return rows
+    piled = F.col("scheme_code").isin(hot) if len(hot) <= _MOST_LISTED_SCHEMES else F.lit(True)
+    return rows.where(~piled).union(dedupe_keep_last(rows.where(piled), NAV_KEY, order, columns))
 
 
 def _versions_in_order(order: Sequence[str]) -> WindowSpec:

@@ -15,10 +15,10 @@ _PROBE_HITS = 50
 LARGEST_BROADCAST = 500_000
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has too many rows for one task. The probe reads only ``keys`` and shuffles 1 row in 400."""
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for one task. The probe reads only ``keys`` and shuffles 1 row in 400."""
     probe = rows.select(*keys).sample(_PROBE_HITS / LARGEST_PLAIN_GROUP, seed=0)
-    return not probe.groupBy(*keys).count().where(F.col("count") > _PROBE_HITS).isEmpty()
+    return probe.groupBy(*keys).count().where(F.col("count") > _PROBE_HITS).drop("count")
 
 
 def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:

@@ -131,12 +131,11 @@ def upsert_nav(
     """
     add_percentage_columns(store)
     history_dates, current_dates = history.dates | returns.dates, current.dates | returns.dates
-    next_history = fill_nav_returns(history.applied_to(store.read(NAV_HISTORY, history_dates)), returns.lookup)
-    next_current = mirror_returns_to_current(
-        current.applied_to(store.read(CURRENT_NAV, current_dates)),
-        next_history.where(on_dates("nav_date", returns.dates)),
-        mirrored_keys,
-    )
+    merged_history = history.applied_to(store.read(NAV_HISTORY, history_dates))
+    merged_current = current.applied_to(store.read(CURRENT_NAV, current_dates))
+    next_history = fill_nav_returns(merged_history, returns.lookup)
+    due = merged_history.where(on_dates("nav_date", returns.dates))
+    next_current = mirror_returns_to_current(merged_current, due, returns.lookup, mirrored_keys)
     writes = [(NAV_HISTORY, next_history, history_dates), (CURRENT_NAV, next_current, current_dates)]
     concurrently(store.spark, [partial(store.replace_dates, table, rows, on) for table, rows, on in writes if on])
 

@@ -20,6 +20,8 @@ SETTINGS = {
     # Split a hot join key even where that costs the next operator one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed counts arrive through this queue, which must not overflow in a stage with very many tasks.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A daily job has more distinct plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams never forget a key, so their state is kept on disk and not on the heap.

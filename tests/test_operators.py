@@ -130,9 +130,10 @@ def test_a_pile_of_copies_is_noticed_and_thinned_out_before_any_window(spark, aw
     history = scan_table(spark, awkward_dir, NAV_HISTORY)
     older_ids = F.explode(F.sequence(F.lit(-3 * skew.LARGEST_PLAIN_GROUP), F.lit(-1)))
     piled = history.union(history.where(F.col("nav_id") == 1).withColumn("nav_id", older_ids))
-    assert not skew.has_hot_group(history, ["scheme_code"])
-    assert skew.has_hot_group(piled, ["scheme_code"])
-    assert series.thinned(piled).count() == history.select("scheme_code", "nav_date").distinct().count()
+    assert skew.hot_groups(history, ["scheme_code"]).isEmpty()
+    assert values(skew.hot_groups(piled, ["scheme_code"]), "scheme_code") == [(7,)]
+    days = history.where("scheme_code = 7").select("nav_date").distinct()
+    assert series.thinned(piled).where("scheme_code = 7").count() == days.count()
     assert values(returns.nav_returns(piled), FIGURES) == values(returns.nav_returns(history), FIGURES)
 
 

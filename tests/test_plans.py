@@ -61,6 +61,7 @@ def test_reading_some_dates_of_a_store_skips_other_folders_and_row_groups(store)
 def test_the_plans_for_huge_and_skewed_tables_give_the_same_rows(spark, awkward_dir, name, set_option, monkeypatch):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr("navlake.operators.skew.LARGEST_BROADCAST", 0)
-    for module in ("operators.series", "analytics.peers"):
-        monkeypatch.setattr(f"navlake.{module}.has_hot_group", lambda rows, keys: True)
+    # Every group of more than one row now counts as hot, and there are too many to list.
+    for limit in ("skew.LARGEST_PLAIN_GROUP", "skew._PROBE_HITS", "series._MOST_LISTED_SCHEMES"):
+        monkeypatch.setattr(f"navlake.operators.{limit}", 1)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), statement_of(name), awkward_dir)
