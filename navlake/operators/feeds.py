@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from navlake.functions import text
 from navlake.functions.file_names import DAILY_FEED, snapshot_date, snapshot_name
-from navlake.operators.ordering import accumulate, dedupe_keep_last, drop_first, number_rows
+from navlake.operators.ordering import accumulate, dedupe_keep_last, drop_first
 from navlake.tables import DOWNLOAD, NAV_KEY, PLACEHOLDER_AMC, PRICE, PRICES
 
 # What stands for "no price" in the strict and in the quoted dialect.
@@ -63,12 +63,6 @@ def split_fields(lines: DataFrame, count: int, quoted: bool = False) -> DataFram
     return lines.withColumn("_fields", split(F.col("line_text"))).withColumns(named).drop("_fields")
 
 
-def numbered_fields(lines: DataFrame) -> DataFrame:
-    """Add ``line_position``, which counts a file's lines from 1, and all stripped fields as ``line_fields``."""
-    numbered = number_rows(lines, file_key(lines), "line_no", "line_position")
-    return numbered.withColumn("line_fields", text.split_plain(F.col("line_text")))
-
-
 def parsed_once(rows: DataFrame, keep: Sequence[str], parsed: Sequence[Column | str]) -> DataFrame:
     """Select ``keep`` and ``parsed`` so that no later filter makes Spark parse a line again.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from navlake.analytics import feed_reports, schemes
 from navlake.functions.dates import recent_days
 from navlake.functions.file_names import snapshot_date
+from navlake.functions.text import split_plain
 from navlake.operators import archive, feeds, indices, master, merge
 from navlake.operators.skew import across_all_cores
 from navlake.plans.archive import NAMED_COLUMNS, weekly_records
@@ -26,11 +27,15 @@ def _daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_all_cores(daily_feeds(spark, data_dir))
 
 
+def _numbered_fields(lines: DataFrame) -> DataFrame:
+    return text.with_line_positions(lines).withColumn("line_fields", split_plain(F.col("line_text")))
+
+
 def scan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archive as text files and read them back as numbered, split lines with their fund house code."""
     folder = scratch_folder(spark, "archive")
     land_files(scan_table(spark, data_dir, ARCHIVE_LINES), folder)
-    lines = feeds.numbered_fields(text.scan_amc_archive(spark, folder))
+    lines = _numbered_fields(text.scan_amc_archive(spark, folder))
     return lines.select("file_name", "line_position", "amc_code", "line_fields")
 
 
@@ -38,7 +43,7 @@ def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every download as a text file and read them back as numbered, split lines."""
     folder = scratch_folder(spark, "feeds")
     land_downloads(scan_table(spark, data_dir, FEED_LINES), folder)
-    lines = feeds.numbered_fields(text.scan_feed_lines(spark, folder, recursive=True))
+    lines = _numbered_fields(text.scan_feed_lines(spark, folder, recursive=True))
     return lines.select(*DOWNLOAD, "line_position", "line_fields")
 
 
@@ -46,7 +51,7 @@ def scan_dated_snapshots(spark: SparkSession, data_dir: str, run_date: date = RU
     """Land every download, and read back just the snapshot files of the last ten days with the dates they name."""
     folder = scratch_folder(spark, "feeds")
     land_downloads(scan_table(spark, data_dir, FEED_LINES), folder)
-    lines = feeds.numbered_fields(text.scan_dated_snapshots(spark, folder, recent_days(run_date, 10)))
+    lines = _numbered_fields(text.scan_dated_snapshots(spark, folder, recent_days(run_date, 10)))
     day = snapshot_date(F.col("file_name")).alias("snapshot_date")
     return lines.select(day, "fetched_at", "line_position", "line_fields")
 

@@ -10,11 +10,14 @@ import re
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake.errors import NothingToLoad
 from navlake.functions.file_names import ARCHIVE_GLOB, archive_amc_code, download_time, snapshot_name
+from navlake.operators.feeds import file_key
+from navlake.operators.skew import broadcast_if_small
+from navlake.session import checkpoint_observed
 from navlake.sources.filesystem import FileSystem
 
 # A landed file or folder, or lines that are already in a table.
@@ -57,6 +60,20 @@ def to_line_table(text: DataFrame) -> DataFrame:
     return text.select(*_download_of(file), line_no.alias("line_no"), "line_text")
 
 
+def with_line_positions(lines: DataFrame) -> DataFrame:
+    """Add ``line_position``, which counts from 1 without gaps, to all the lines that were read from some files.
+
+    Numbers are consecutive within a split, so each split only needs a shift, and the text is not sorted.
+    """
+    file = file_key(lines)
+    marked = lines.withColumn("split", F.shiftright("line_no", _ROW_BITS))
+    splits = marked.groupBy(*file, "split").agg(F.count("*").alias("lines"), F.max("line_no").alias("last"))
+    shift = F.sum("lines").over(Window.partitionBy(*file).orderBy("split")) - F.col("last")
+    shifts, (counted,) = checkpoint_observed(splits.select(*file, "split", shift.alias("shift")), F.count("*"))
+    shifted = marked.join(broadcast_if_small(shifts, counted), [*file, "split"])
+    return shifted.select(*lines.columns, (F.col("line_no") + F.col("shift")).alias("line_position"))
+
+
 def _require(spark: SparkSession, path: str) -> str:
     """``path`` with its glob characters escaped, provided that it exists."""
     if not FileSystem(spark, path).exists(path):

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from navlake.functions.percent import price_change_pct, ticks
 from navlake.operators import feeds
-from navlake.operators.ordering import dedupe_keep_last, number_rows
+from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.series import last_change, last_two_prices, price_before, thinned
 from navlake.session import checkpoint
 from navlake.sources.store import Store
+from navlake.sources.text import with_line_positions
 from navlake.streaming.runner import FeedFormat, batch_lines, feed_stream, run_batches
-from navlake.tables import DISTINCT_NAVS, DOWNLOAD, LAST_TWO_NAVS, MOVE_ALERTS, NAV_BOARD, NAV_HISTORY, NAV_KEY
+from navlake.tables import DISTINCT_NAVS, LAST_TWO_NAVS, MOVE_ALERTS, NAV_BOARD, NAV_HISTORY, NAV_KEY
 
 
 def keep_nav_board(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
@@ -65,7 +66,7 @@ def raise_move_alerts(store: Store, folder: str, feed_format: FeedFormat = "text
         lines = batch_lines(batch, feed_format)
         if feed_format == "text":
             # People look an alert's line up in the file, so it needs the number that an editor shows.
-            lines = number_rows(lines, DOWNLOAD, "line_no", "position").withColumn("line_no", F.col("position"))
+            lines = with_line_positions(lines).withColumn("line_no", F.col("line_position"))
         records = feeds.parse_nav_strict(lines, columns=[*NAV_KEY, "nav"])
         store.append(MOVE_ALERTS, move_alerts(checkpoint(records.dropna(subset="nav")), versions, limit_pct))
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from navlake.operators.feeds import parse_nav_strict
-from navlake.queries import benchmarks, performance, upkeep
+from navlake.queries import benchmarks, inputs, performance, upkeep
 from navlake.queries.catalog import QUERIES
 from navlake.sources.parquet import scan_table
 from navlake.tables import ARCHIVE_LINES, NAV_HISTORY
@@ -48,6 +48,10 @@ def test_filtering_records_neither_shuffles_nor_parses_lines_again(spark, sample
     assert shuffles(filtered) == 0
 
 
+def test_numbering_the_lines_of_files_does_not_shuffle_them(spark, awkward_dir):
+    assert shuffles(plan_of(inputs.scan_archive_files(spark, awkward_dir))) == 0
+
+
 def test_reading_some_dates_of_a_store_skips_other_folders_and_row_groups(store):
     fill(store, NAV_HISTORY, "scheme_code nav_date", [(1, "2023-05-05"), (1, august(1))])
     plan = plan_of(store.read(NAV_HISTORY, [august(1)]))

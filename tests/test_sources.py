@@ -7,7 +7,6 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from navlake.errors import NothingToLoad, RowCountMismatch
-from navlake.operators.feeds import numbered_fields
 from navlake.plans.backup import export_tables, restore_backup
 from navlake.plans.maintenance import compact
 from navlake.sources import text
@@ -29,7 +28,7 @@ def test_line_order_does_not_depend_on_how_files_are_split(spark, tmp_path, set_
     write_lines(tmp_path / "older" / "mf_5.txt", "in a subfolder")
     set_option("spark.sql.files.maxPartitionBytes", "1500")
     set_option("spark.sql.files.openCostInBytes", "1")
-    found = numbered_fields(text.scan_amc_archive(spark, str(tmp_path)))
+    found = text.with_line_positions(text.scan_amc_archive(spark, str(tmp_path)))
     expected = sorted((name, *line) for name, lines in files.items() for line in enumerate(lines, 1))
     assert values(found, "file_name line_position line_text") == expected
 
@@ -39,6 +38,14 @@ def test_a_missing_file_is_reported(spark, tmp_path):
         text.scan_feed_lines(spark, str(tmp_path / "NAVAll.txt"))
 
 
+def test_a_file_that_many_tasks_write_lands_in_line_order(spark, tmp_path, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    columns = ["if(id < 3, 'b', 'a') file_name", "id * id line_no", "string(id) line_text"]
+    land_files(spark.range(999, -1, -1).selectExpr(*columns), str(tmp_path))
+    assert (tmp_path / "b").read_text() + (tmp_path / "a").read_text() == "".join(f"{n}\n" for n in range(1000))
+
+
 def test_landing_writes_neither_over_files_nor_outside_its_folder(spark, tmp_path):
     def lines(name):
         return frame(spark, ARCHIVE_LINES, "file_name line_no line_text", [(name, 9, "b"), (name, 2, "a")])
