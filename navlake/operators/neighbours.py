@@ -83,6 +83,7 @@ def _search(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
 
 
 def _search_cells(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    # Both sides may be the same table, whose columns Spark can only tell apart under fresh aliases.
     members = members.select(*(F.col(name).alias(name) for name in members.columns))
     cells = seekers.groupBy("cell").cogroup(members.groupBy("cell"))
     return cells.applyInArrow(lambda left, right: _search(k, left, right), "id long, neighbour long, similarity double")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ from navlake.plans.daily import REFRESH_AUDIT
 from navlake.session import checkpoint, concurrently
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store
-from navlake.sources.text import list_files, scan_files
+from navlake.sources.text import in_steps, list_files, scan_files
 from navlake.tables import AUDIT, CURRENT_NAV, FINISHED_DOWNLOADS, NAV_HISTORY, NAV_KEY, PRICES
 
 
 def catch_up(
-    store: Store, run_date: date, folder: str, downloads_per_step: int = 32, max_steps: int | None = None
+    store: Store, run_date: date, folder: str, downloads_per_step: int = 20, max_steps: int | None = None
 ) -> list[datetime]:
     """Do the daily refresh's NAV steps for every unfinished daily feed under ``folder``, oldest first.
 
@@ -36,18 +37,14 @@ def catch_up(
     where the last one stopped. ``max_steps`` ends the job early. Returns the download times that were finished.
     """
     landed = list_files(store.spark, folder, DAILY_FEED, recursive=True)
-    finished: list[datetime] = []
+    pending = landed.join(store.read(FINISHED_DOWNLOADS), "fetched_at", "left_anti")
     with store.publish():
         steps.add_percentage_columns(store)
-    while max_steps is None or len(finished) < max_steps * downloads_per_step:
-        pending = landed.join(store.read(FINISHED_DOWNLOADS), "fetched_at", "left_anti")
-        downloads = pending.orderBy("fetched_at").take(downloads_per_step)
-        if downloads:
-            times = [download.fetched_at for download in downloads]
-            _apply_runs(store, run_date, scan_files(store.spark, [download.path for download in downloads]), times)
-            finished += times
-        if len(downloads) < downloads_per_step:
-            break
+    finished: list[datetime] = []
+    for downloads in islice(in_steps(pending, "fetched_at", downloads_per_step), max_steps):
+        times = [download.fetched_at for download in downloads]
+        _apply_runs(store, run_date, scan_files(store.spark, [download.path for download in downloads]), times)
+        finished += times
     return finished
 
 

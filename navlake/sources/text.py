@@ -7,10 +7,10 @@ below it. ``line_no`` recovers that order without a shuffle. It rises through a
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake.errors import NothingToLoad
@@ -129,3 +129,13 @@ def list_files(spark: SparkSession, folder: str, names: str = "*", recursive: bo
     reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=recursive)
     file = F.col("_metadata")
     return reader.load(_require(spark, folder)).select(*_download_of(file), _decoded(file["file_path"]).alias("path"))
+
+
+def in_steps(files: DataFrame, order: str, size: int) -> Iterator[list[Row]]:
+    """The rows of :func:`list_files` in rising ``order``, fetched at most ``size`` at a time."""
+    position, unseen = F.struct(F.col(order).cast("string"), "path"), files
+    while step := unseen.withColumn("position", position).orderBy("position").take(size):
+        yield step
+        if len(step) < size:
+            return
+        unseen = files.where(position > F.struct(*map(F.lit, step[-1].position)))

@@ -1,5 +1,6 @@
 """The jobs on landed files: every table they write, their reports, and what reruns and failures leave behind."""
 
+from codecs import BOM_UTF8
 from datetime import date, datetime
 
 import pytest
@@ -162,8 +163,9 @@ def test_a_load_that_dies_in_a_step_resumes_without_losing_or_doubling_a_file(st
     assert values(store.reopen().read(NAV_HISTORY), "nav") == [(1,), (2,), (3,), (3,)]
 
 
-def test_a_file_of_no_bytes_does_not_stall_a_resumed_load(store, tmp_path):
-    write_lines(tmp_path / "in" / "mf_1.txt")
+def test_files_without_lines_do_not_stall_a_resumed_load(store, tmp_path):
+    write_lines(tmp_path / "in" / "mf_0.txt")
+    (tmp_path / "in" / "mf_1.txt").write_bytes(BOM_UTF8)
     write_lines(tmp_path / "in" / "mf_2.txt", record(1, 1, 1))
     assert archive.resume_archive_load(store, str(tmp_path / "in"), files_per_step=1, max_steps=3).rows_loaded == 1
 
