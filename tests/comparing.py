@@ -51,13 +51,14 @@ def _assert_same_values(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
         assert actual.to_pylist() == expected.to_pylist(), name
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the statement's columns, types and rows, repeats included, in any order."""
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+    """The result has the statement's columns, types and rows, repeats included, in any order. Returns how many."""
     actual, expected = _in_order(result.toArrow()), _in_order(connect(data_dir).sql(statement).to_arrow_table())
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         _assert_same_values(name, actual[name], expected[name])
+    return actual.num_rows
 
 
 def plan_of(result: DataFrame) -> str:

@@ -15,8 +15,7 @@ def comparisons(request, spark):
 
     def compare(name, data_dir):
         result = QUERIES[name](spark, data_dir)
-        assert_matches_sql(result, statement_of(name), data_dir)
-        return result
+        return result, assert_matches_sql(result, statement_of(name), data_dir)
 
     cases = [test.callspec.params for test in request.session.items if test.module is request.module]
     folders = {case["data"]: request.getfixturevalue(case["data"]) for case in cases}
@@ -28,5 +27,6 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 def test_query_matches_its_sql(comparisons, name, data):
-    result = comparisons[name, data].result()
+    result, rows = comparisons[name, data].result()
+    assert rows or data == "awkward_dir", "Two empty results prove nothing."
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
