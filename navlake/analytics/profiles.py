@@ -98,7 +98,8 @@ def cluster_funds(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         columns = {"scheme_code": "bigint", "cluster_id": "bigint", "distance": "double"}
         return empty_table(profiles.sparkSession, columns)
     features = profiles.select(array_to_vector("profile").alias("features"))
-    centres = KMeans(k=k, seed=seed, maxIter=40).fit(features).clusterCenters()
+    # The block solver fails when the start finds fewer than k distinct centres.
+    centres = KMeans(k=k, seed=seed, maxIter=40, solver="row").fit(features).clusterCenters()
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(len(centres[0]))))
     least = F.array_min("distances")
     while True:

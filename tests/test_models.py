@@ -4,7 +4,7 @@ import math
 import random
 import statistics
 from datetime import date, timedelta
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pytest
@@ -117,6 +117,15 @@ def test_a_crowd_of_equal_profiles_neither_empties_clusters_nor_makes_pairs(spar
     assert values(similar.where("scheme_code = 599"), "similar_code") == list(zip([0, *range(distinct, distinct + 4)]))
 
 
+@pytest.mark.parametrize("schemes", [0, 1, 3])
+def test_a_handful_of_profiles_still_gives_clusters_and_matches_but_no_factors(spark, schemes):
+    rows = list(enumerate(np.random.default_rng(6).normal(size=(schemes, 12)).tolist()))
+    few = literal_rows(spark, {"scheme_code": "bigint", "profile": "array<double>"}, rows)
+    assert values(profiles.cluster_funds(few), "scheme_code cluster_id distance") == [(n, n, 0) for n in range(schemes)]
+    assert values(profiles.similar_funds(few), "scheme_code similar_code") == list(permutations(range(schemes), 2))
+    assert profiles.return_factors(few, profiles.profile_months(date(2025, 8, 20))).isEmpty()
+
+
 def test_factors_match_a_singular_value_decomposition(spark, data_dir, monthly_profiles):
     _, spreads, directions = np.linalg.svd(monthly_profiles - monthly_profiles.mean())
     found = models.return_factors(spark, data_dir).toPandas().sort_values(["component", "month_start"])
