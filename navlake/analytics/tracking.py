@@ -119,15 +119,24 @@ def nearest_blend(gaps: np.ndarray) -> np.ndarray:
 
     This is Wolfe's method for the nearest point of a polytope (1976), which ends at the exact optimum.
     """
-    gram = gaps.T @ gaps
-    weights = np.eye(len(gram))[np.argmin(np.diag(gram))]
+
+    def unit_steps(start: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Directions and their lengths, kept apart so that an index with one wild level does not drown the rest."""
+        steps = ends - start[:, None]
+        lengths = np.linalg.norm(steps, axis=0)
+        lengths[lengths == 0] = 1
+        return steps / lengths, lengths
+
+    weights = np.eye(gaps.shape[1])[np.linalg.norm(gaps, axis=0).argmin()]
     while True:
-        trial, active = weights.copy(), weights > 0
-        active[np.argmin(gram @ weights)] = True
+        trial, active, residual = weights.copy(), weights > 0, gaps @ weights
+        slopes = residual @ unit_steps(residual, gaps)[0]
+        active[np.where(active, np.inf, slopes).argmin()] = True
         while True:
-            first, *others = np.flatnonzero(active)
-            goal = np.zeros(len(gram))
-            goal[others] = np.linalg.lstsq(gaps[:, others] - gaps[:, [first]], -gaps[:, first], rcond=None)[0]
+            first, *others = sorted(np.flatnonzero(active), key=lambda index: -trial[index])
+            directions, lengths = unit_steps(gaps[:, first], gaps[:, others])
+            goal = np.zeros_like(weights)
+            goal[others] = np.linalg.lstsq(directions, -gaps[:, first], rcond=None)[0] / lengths
             goal[first] = 1 - goal.sum()
             negative = np.flatnonzero(goal < 0)
             if not negative.size:
@@ -136,7 +145,7 @@ def nearest_blend(gaps: np.ndarray) -> np.ndarray:
             room = trial[negative] / (trial[negative] - goal[negative])
             trial = np.maximum(trial + room.min() * (goal - trial), 0)
             active[negative[room.argmin()]] = False
-        if np.linalg.norm(gaps @ goal) >= np.linalg.norm(gaps @ weights) * (1 - 1e-12):
+        if np.linalg.norm(gaps @ goal) >= np.linalg.norm(residual) * (1 - 1e-12):
             return weights
         weights = goal
 

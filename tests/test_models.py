@@ -151,18 +151,21 @@ def test_blends_are_valid_and_no_shift_of_weight_improves_them(spark, data_dir,
         assert (residuals @ gaps).min() >= residuals @ residuals * (1 - 1e-5) - 1e-9
 
 
-@pytest.mark.parametrize("seed", range(20))
-def test_the_blend_solver_matches_trying_every_subset_of_indices(seed):
-    chance = np.random.default_rng(seed)
-    gaps = chance.normal(size=(8, 5)) * 10.0 ** chance.integers(-3, 2, size=5) + chance.normal(size=(8, 1)) * (seed % 3)
-    gaps[:, 4] = gaps[:, seed % 5]
-    best = math.inf
-    for first, *others in (subset for size in range(1, 6) for subset in combinations(range(5), size)):
-        steps = gaps[:, others] - gaps[:, [first]]
-        weights = np.linalg.pinv(steps) @ -gaps[:, first]
-        if (weights >= 0).all() and weights.sum() <= 1:
-            best = min(best, np.linalg.norm(gaps[:, first] + steps @ weights))
-    assert np.linalg.norm(gaps @ tracking.nearest_blend(gaps)) == pytest.approx(best)
+@pytest.mark.parametrize("largest_scale", [1, 15])
+def test_the_blend_solver_matches_trying_every_subset_of_indices(largest_scale):
+    for seed in range(200):
+        chance = np.random.default_rng(seed)
+        scales = 10.0 ** chance.choice([-3, -1, 0, 0, largest_scale], size=5)
+        gaps = chance.normal(size=(8, 5)) * scales + chance.normal(size=(8, 1)) * (seed % 3)
+        gaps[:, 4] = gaps[:, seed % 5]
+        best, smallest_first = math.inf, np.argsort(np.linalg.norm(gaps, axis=0))
+        for first, *others in (subset for size in range(1, 6) for subset in combinations(smallest_first, size)):
+            steps = gaps[:, others] - gaps[:, [first]]
+            lengths = np.linalg.norm(steps, axis=0) + 1e-300
+            weights = np.linalg.pinv(steps / lengths) @ -gaps[:, first] / lengths
+            if (weights >= 0).all() and weights.sum() <= 1:
+                best = min(best, np.linalg.norm(gaps[:, first] + steps @ weights))
+        assert np.linalg.norm(gaps @ tracking.nearest_blend(gaps)) == pytest.approx(best), seed
 
 
 def test_names_predict_held_out_benchmarks_far_better_than_the_commonest_label(spark, large_sample_dir):
