@@ -67,7 +67,7 @@ def _newest_as(history: DataFrame, name: str) -> DataFrame:
     return dedupe_keep_last(history, NAV_KEY, ["nav_id"], ["nav"]).select(*NAV_KEY, F.struct("nav").alias(name))
 
 
-def _checks(groups: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
+def _tally(groups: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
     """One row per check, from groups that each stand for ``copies`` rows of the checked table."""
 
     def total(rows: Column) -> Column:
@@ -110,7 +110,7 @@ def integrity_report(
     )
     stored = _newest_as(history.join(current.select(*NAV_KEY).distinct(), NAV_KEY, "left_semi"), "stored")
     return union_batches(
-        _checks(
+        _tally(
             looked_up(history_codes, schemes, "scheme_code"),
             {
                 "history_repeated_key": copies - F.col("keys"),
@@ -120,23 +120,23 @@ def integrity_report(
                 "history_unknown_scheme": unknown("scheme_code"),
             },
         ),
-        _checks(
+        _tally(
             current.groupBy(*NAV_KEY, "nav").agg(counted).join(stored, NAV_KEY, "left"),
             {
                 "current_not_in_history": F.when(F.col("stored").isNull(), copies),
                 "current_differs": F.when(F.col("stored") != F.struct("nav"), copies),
             },
         ),
-        _checks(schemes.groupBy("scheme_code").agg(counted), {"scheme_repeated_code": copies - 1}),
-        _checks(
+        _tally(schemes.groupBy("scheme_code").agg(counted), {"scheme_repeated_code": copies - 1}),
+        _tally(
             looked_up(schemes.groupBy("company_id").agg(counted), companies, "company_id"),
             {"scheme_without_company": unknown("company_id")},
         ),
-        _checks(
+        _tally(
             looked_up(mapping.groupBy("scheme_code").agg(counted), schemes, "scheme_code"),
             {"mapping_repeated_code": copies - 1, "mapping_unknown_scheme": unknown("scheme_code")},
         ),
-        _checks(
+        _tally(
             looked_up(mapping.groupBy("benchmark_id").agg(counted), benchmarks, "benchmark_id"),
             {"mapping_unknown_benchmark": unknown("benchmark_id")},
         ),
