@@ -20,6 +20,7 @@ TextFunctionFactory = Callable[[], Callable[..., Mapping[str, object]]]
 
 # Facts about documents are broadcast up to this size. Beyond it, the documents are shuffled to meet them.
 LARGEST_BROADCAST_BYTES = 32 << 20
+ROW_KEY = "row_key struct<anonymous: boolean, doc_id: bigint, variant: bigint>"
 ROW_KEY_BYTES = 96
 
 
@@ -90,10 +91,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_document
     """``text, label`` of at most ``max_documents`` labelled documents, chosen by a hash of their ids.
 
     Labels with a null id or value are ignored. An id counts once, with the least of its texts, and so does a text.
-    Where labels disagree the highest counts.
+    A label is 1 if any of those given is above 0, and otherwise 0.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    per_id = known.groupBy("doc_id").agg(F.max(F.col(label).cast("int")).alias("label"))
+    per_id = known.groupBy("doc_id").agg(F.max((F.col(label).cast("int") > 0).cast("int")).alias("label"))
     chosen = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     rows = docs.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id")
     one_text = rows.groupBy("doc_id", "label").agg(F.min("text").alias("text"))

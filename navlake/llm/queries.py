@@ -6,16 +6,23 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as ``<na
 from __future__ import annotations
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navlake.llm.decontamination import flag_contaminated
 from navlake.llm.jaccard_join import JoinSettings, jaccard_components
 from navlake.llm.language import identify_language, train_language_model
+from navlake.llm.licenses import scan_licenses
 from navlake.llm.packing import pack_documents
+from navlake.llm.quality_classifier import score_quality, train_quality_model
 from navlake.llm.quality_rules import BASE_POLICY, MEASUREMENTS, apply_policy, build_ledger, rule_ablations
 from navlake.llm.substring_dedup import remove_repeats
 from navlake.llm.texts import WHITE_SPACE
+from navlake.llm.toxicity import score_toxicity, train_toxicity_model
+from navlake.llm.warc import chunk_pages, list_records, read_warc, write_warc
+from navlake.session import scratch_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -36,6 +43,10 @@ def _held_out(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold).alias("held_out")
 
 
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by models that have not seen the quarter marked ``held_out``."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(4, 2)
@@ -48,6 +59,26 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, data_dir, "documents"), JoinSettings(shingle_words=4, threshold=0.85))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, with the strongest match set apart."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license_id", "category", "dice", "licenses")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and toxic passages, by a model that has not seen the fifth marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out, "score", _predicted(0.5), "passages")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by the votes of labelled documents outside the fifth marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out(5, 0)
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out, "score", _predicted(0.3), "nearest_similarity")
+
+
 def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measurements and failure bits, and its fate under the base and the current policy."""
     ledger = apply_policy(build_ledger(read_table(spark, data_dir, "documents")))
@@ -73,3 +104,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("kept_text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed_spans")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a fifth of its words edited, and where."""
+    flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return flagged.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages under ``spark.checkpoint.dir``, each payload once, and list what the archives hold."""
+    folder = scratch_folder(spark, "archives")
+    write_warc(chunk_pages(read_table(spark, data_dir, "pages"), datetime.now(UTC)), folder)
+    records = list_records(read_warc(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")

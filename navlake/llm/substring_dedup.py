@@ -31,13 +31,12 @@ from navlake.llm.arrays import (
     whole_groups,
     window_hashes,
 )
-from navlake.llm.frames import ROW_KEY_BYTES, annotate, join_facts, private_name, row_key, valid_text
+from navlake.llm.frames import ROW_KEY, ROW_KEY_BYTES, annotate, join_facts, private_name, row_key, valid_text
 from navlake.llm.texts import WHITE_SPACE, Words, small_batches
 from navlake.session import checkpoint, checkpoint_observed
 
-_ROW_KEY = "row_key struct<anonymous: boolean, doc_id: bigint, variant: bigint>"
 # A leaf's ``text`` begins at word ``start`` of its document, and its suffix ``lead`` words later.
-_LEAVES = f"{_ROW_KEY}, start int, lead int, prefix bigint, text string"
+_LEAVES = f"{ROW_KEY}, start int, lead int, prefix bigint, text string"
 
 
 def _slack(min_words: int) -> int:
@@ -227,7 +226,7 @@ def find_repeats(docs: DataFrame, min_words: int = 50, max_leaves: int = 20_000)
         return (_subtree_repeats(group, min_words) for group in whole_groups(batches, ["prefix"]))
 
     partitioned = reduce(DataFrame.unionByName, leaves).repartition("prefix").sortWithinPartitions("prefix")
-    return reduce(DataFrame.union, repeats, partitioned.mapInArrow(search_subtrees, f"{_ROW_KEY}, start int, end int"))
+    return reduce(DataFrame.union, repeats, partitioned.mapInArrow(search_subtrees, f"{ROW_KEY}, start int, end int"))
 
 
 def _cut_out(texts: pa.Array, bounds: pa.Array) -> dict:

@@ -148,6 +148,11 @@ class FoldedWords(Words):
         joined, bounds = str(points.data, "utf-32-le"), offsets.tolist()
         super().__init__(pa.array([joined[start:end] for start, end in zip(bounds, bounds[1:])], pa.string()))
         self._continuations = np.flatnonzero(self.data & 0xC0 == 0x80)
+        # Upper case spells the sharp s as "SS", which happens to take as many bytes.
+        lead, last = "ß".encode()
+        sharp = self._continuations[self.data[self._continuations] == last]
+        sharp = sharp[self.data[sharp - 1] == lead]
+        self.data[sharp] = self.data[sharp - 1] = ord("s")
 
     def character_span(self, text: int, first: int, stop: int) -> tuple[int, int]:
         """Where the words from ``first`` up to ``stop`` begin and end in their ``text``, in characters from 0."""
