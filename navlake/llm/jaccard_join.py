@@ -8,7 +8,7 @@ Three filters, none of which can lose a link, decide which pairs are counted:
 
 * Documents with equal sets are represented by one set.
 * A set is left out if, in the first fragments alone, it has more n-grams of its own than a partner may lack.
-* Two sets must share one of their rarest n-grams (the prefix filter).
+* Two sets must share one of their rarest n-grams, early enough for their sizes (the prefix and positional filter).
 
 Pairs are never listed. Similar sets are put into groups, groups are cut into blocks of bounded size, and a *tile*, which
 is a pair of blocks, is counted with one matrix product per fragment. Where only components are wanted, a large
@@ -261,9 +261,14 @@ class _Join:
         prefix = F.slice(F.concat(F.array_except(grams, last), last), 1, length).alias("prefix")
         prefixes = checkpoint(self._segments.join(ranked, "set_id", "left").select("set_id", "n_shingles", prefix))
 
-        rarest = prefixes.select("set_id", "n_shingles", F.explode("prefix").alias("gram"))
-        shared = rarest.groupBy("gram").agg(F.min("set_id").alias("least"), F.count("*").alias("sets"))
-        per_set = rarest.join(shared.where("sets > 1"), "gram").groupBy("set_id", "n_shingles")
+        rarest = prefixes.select("set_id", "n_shingles", F.posexplode("prefix").alias("place", "gram"))
+        shared = rarest.groupBy("gram").agg(
+            F.min("set_id").alias("least"), F.min("n_shingles").alias("smallest"), F.count("*").alias("sets")
+        )
+        # If this is the first n-gram that two sets share, they can share no more than those from here on.
+        overlap, ratio = F.col("n_shingles") - F.col("place"), self._settings.ratio
+        in_reach = overlap * ratio.denominator >= (F.col("smallest") + F.col("place")) * ratio.numerator
+        per_set = rarest.join(shared.where("sets > 1"), "gram").where(in_reach).groupBy("set_id", "n_shingles")
         return checkpoint(per_set.agg(F.collect_list("gram").alias("grams"), F.min("least").alias("group")))
 
     def _blocks(self, members: DataFrame) -> tuple[DataFrame, int]:
@@ -275,14 +280,17 @@ class _Join:
         return saved, most or 0
 
     def _candidate_tiles(self, members: DataFrame) -> DataFrame:
-        """The tiles between groups that share a rarest n-gram. A group with a negative name needs none inside."""
-        postings = members.select("group", F.explode("grams").alias("gram")).distinct()
-        left, right = F.col("left_group"), F.col("right_group")
-        meetings = postings.toDF("left_group", "gram").join(postings.toDF("right_group", "gram"), "gram")
-        pairs = meetings.where((left < right) | (left == right) & (left >= 0)).select(left, right).distinct()
-        blocks = members.select("group", "block").distinct()
-        tiles = pairs.join(blocks.toDF(*_TILE[:2]), "left_group").join(blocks.toDF(*_TILE[2:]), "right_group")
-        return tiles.where((left < right) | (F.col("left_block") <= F.col("right_block")))
+        """The pairs of blocks that share a rarest n-gram. A group with a negative name needs none inside."""
+        postings = members.select(F.explode("grams").alias("gram"), "group", "block").distinct()
+        groups, left, right = postings.drop("block").distinct(), F.col("left_group"), F.col("right_group")
+        meetings = (
+            groups.toDF("gram", "left_group")
+            .join(groups.toDF("gram", "right_group"), "gram")
+            .where((left < right) | (left == right) & (left >= 0))
+            .join(postings.toDF("gram", *_TILE[:2]), ["gram", "left_group"])
+            .join(postings.toDF("gram", *_TILE[2:]), ["gram", "right_group"])
+        )
+        return meetings.where((left < right) | (F.col("left_block") <= F.col("right_block"))).select(*_TILE).distinct()
 
     def _summed_tiles(self, members: DataFrame, tiles: DataFrame) -> DataFrame:
         """The partial overlaps of ``tiles``, counted by fragment and then brought together by tile."""
