@@ -129,34 +129,44 @@ def _sole_owners(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     return distinct, sole
 
 
+def _by_bucket(hashes: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """``hashes`` and their ``values`` as two lists per bucket, which shuffle far faster than a row per hash."""
+    bucket = (hashes & 0xFFFFFFFF) % buckets
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    runs = run_offsets(bucket[order])
+    lists = {"hashes": list_array(hashes[order], runs), "values": list_array(values[order], runs)}
+    return pa.table({"bucket": bucket[order][runs[:-1]], **lists})
+
+
+def _bucket_content(rows: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(rows[name]).to_numpy() for name in ("hashes", "values")]
+
+
 def _probe_rows(batches: Iterable[pa.RecordBatch], settings: JoinSettings, buckets: int) -> Iterator[pa.RecordBatch]:
-    """The n-grams of the first fragments by bucket. A task sends a frequent one once per load, not once per set."""
+    """The n-grams of the first fragments with their owners. A task sends a frequent one once per load, not per set."""
     probed = math.ceil(1.6 * (1 - settings.threshold) * settings.fragments)
     held: list[np.ndarray] = []
-
-    def release() -> pa.RecordBatch:
-        grams, owners = _sole_owners(*np.hstack(held))
-        held.clear()
-        bucket = (grams & 0xFFFFFFFF) % buckets
-        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-        runs = run_offsets(bucket[order])
-        lists = {"grams": list_array(grams[order], runs), "owners": list_array(owners[order], runs)}
-        return pa.record_batch({"bucket": bucket[order][runs[:-1]], **lists})
-
     for batch in small_batches(batches):
         grams, offsets = _shingle_sets(batch["text"], settings.shingle_words)
         wanted, grams = settings.fragment_of(grams) < probed, grams.view(np.int64)
         held.append(np.vstack((grams[wanted], np.repeat(run_sums(grams, offsets), run_sums(wanted, offsets)))))
         if sum(part.shape[1] for part in held) >= _PROBE_NGRAMS:
-            yield release()
+            yield from _by_bucket(*_sole_owners(*np.hstack(held)), buckets).to_batches()
+            held = []
     if held:
-        yield release()
+        yield from _by_bucket(*_sole_owners(*np.hstack(held)), buckets).to_batches()
 
 
-def _count_own(bucket: pa.Table) -> pa.Table:
-    _, owners = _sole_owners(*(pc.list_flatten(bucket[name]).to_numpy() for name in ("grams", "owners")))
+def _count_own(grams: pa.Table, buckets: int) -> pa.Table:
+    _, owners = _sole_owners(*_bucket_content(grams))
     fingerprints, codes = factorize(owners[owners != _SHARED])
-    return pa.table({"fingerprint": fingerprints, "own": np.bincount(codes)})
+    return _by_bucket(fingerprints, np.bincount(codes), buckets)
+
+
+def _add_up_own(counts: pa.Table) -> pa.Table:
+    owners, partial_counts = _bucket_content(counts)
+    fingerprints, codes = factorize(owners)
+    return pa.table({"fingerprint": fingerprints, "own": np.bincount(codes, partial_counts).astype(np.int64)})
 
 
 def _partial_overlaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,11 +249,10 @@ class _Join:
 
     def _own_ngrams(self, docs: DataFrame, grams: int) -> DataFrame:
         """``fingerprint, own``: how many n-grams of the first fragments no other set has."""
-        buckets = grams // (2 * _PROBE_NGRAMS) + 1
-        probe = partial(_probe_rows, settings=self._settings, buckets=buckets)
-        rows = docs.select(valid_text()).mapInArrow(probe, "bucket bigint, grams array<bigint>, owners array<bigint>")
-        counts = rows.groupBy("bucket").applyInArrow(_count_own, "fingerprint bigint, own bigint")
-        return counts.groupBy("fingerprint").agg(F.sum("own").alias("own"))
+        buckets, schema = grams // (2 * _PROBE_NGRAMS) + 1, "bucket bigint, hashes array<bigint>, values array<bigint>"
+        rows = docs.select(valid_text()).mapInArrow(partial(_probe_rows, settings=self._settings, buckets=buckets), schema)
+        counts = rows.groupBy("bucket").applyInArrow(lambda bucket: _count_own(bucket, buckets), schema)
+        return counts.groupBy("bucket").applyInArrow(_add_up_own, "fingerprint bigint, own bigint")
 
     def _shared_prefixes(self) -> DataFrame:
         """Per set, the ``grams`` among its rarest that are among another set's rarest too, and its first ``group``.
