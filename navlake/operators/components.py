@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from navlake.operators.skew import splittable
 from navlake.session import checkpoint
 
 
@@ -18,7 +19,7 @@ def _edges(rows: DataFrame, high: str, low: str) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

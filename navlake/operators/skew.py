@@ -29,6 +29,15 @@ def broadcast_if_small(rows: DataFrame, counted: int) -> DataFrame:
     return F.broadcast(rows) if counted <= LARGEST_BROADCAST else rows
 
 
+def splittable(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join back to its rows, such that Spark can split a hot key of that join.
+
+    Spark does so only if it shuffles both sides, and it would not shuffle a side that is already grouped by the key.
+    Coalescing to more partitions than there are moves nothing, but makes it forget the grouping.
+    """
+    return totals.coalesce(2**30)
+
+
 def across_all_cores(lines: DataFrame) -> DataFrame:
     """Spread a line table that has fewer splits than there are cores. Large tables are left as they are.
 
