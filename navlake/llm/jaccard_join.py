@@ -46,7 +46,7 @@ from navlake.llm.arrays import (
 from navlake.llm.frames import ROW_KEY_BYTES, annotate, join_facts, private_name, row_key, valid_text
 from navlake.llm.texts import Words, small_batches
 from navlake.operators.components import connected_components
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import broadcast_if_small, splittable
 from navlake.session import checkpoint, checkpoint_observed
 
 # Two independent 64-bit sums over a set's n-grams identify it.
@@ -262,7 +262,7 @@ class _Join:
         grams = F.flatten("segments")
         postings = self._segments.select("set_id", F.explode(grams).alias("gram"))
         # N-grams of one or two sets count as equally rare, so the many that a pair of copies has need no ranking.
-        frequent = postings.groupBy("gram").count().where(F.col("count") > 2)
+        frequent = splittable(postings.groupBy("gram").count().where(F.col("count") > 2))
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
         ranked = postings.join(frequent, "gram").groupBy("set_id").agg(by_rarity.alias("frequent"))
         last = F.coalesce("frequent", F.array().cast("array<bigint>"))
@@ -277,13 +277,14 @@ class _Join:
         # If this is the first n-gram that two sets share, they can share no more than those from here on.
         overlap, ratio = F.col("n_shingles") - F.col("place"), self._settings.ratio
         in_reach = overlap * ratio.denominator >= (F.col("smallest") + F.col("place")) * ratio.numerator
-        per_set = rarest.join(shared.where("sets > 1"), "gram").where(in_reach).groupBy("set_id", "n_shingles")
+        met = rarest.join(splittable(shared.where("sets > 1")), "gram").where(in_reach)
+        per_set = met.groupBy("set_id", "n_shingles")
         return checkpoint(per_set.agg(F.collect_list("gram").alias("grams"), F.min("least").alias("group")))
 
     def _blocks(self, members: DataFrame) -> tuple[DataFrame, int]:
         """The ``members`` of groups with their ``block`` and their group's ``blocks``, and the most of any group."""
         by_sets, by_grams = F.count("*") / self._settings.block_sets, F.sum("n_shingles") / _BLOCK_NGRAMS
-        sizes = members.groupBy("group").agg(F.ceil(F.greatest(by_sets, by_grams)).alias("blocks"))
+        sizes = splittable(members.groupBy("group").agg(F.ceil(F.greatest(by_sets, by_grams)).alias("blocks")))
         blocked = members.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
         saved, (most,) = checkpoint_observed(blocked, F.max("blocks"))
         return saved, most or 0
@@ -341,7 +342,7 @@ class _Join:
             tiles = blocks.join(pivots, "group").select("group", "pivot", "group", "block").toDF(*_TILE)
             known = connected_components(self._links(members, tiles, spanning=True))
             large = known.groupBy("root").count().where(F.col("count") >= self._settings.block_sets)
-            settled = known.join(large, "root").select(F.col("node").alias("set_id"), "root")
+            settled = known.join(splittable(large), "root").select(F.col("node").alias("set_id"), "root")
             group = F.coalesce(-1 - F.col("root"), F.col("group"))
             members, _ = self._blocks(self._prefixes.join(settled, "set_id", "left").withColumn("group", group))
         links = self._links(members, self._candidate_tiles(members), spanning=True)
@@ -349,7 +350,7 @@ class _Join:
 
         rooted = self.sets.join(broadcast_if_small(roots, self._hopefuls), "set_id", "left")
         rooted = rooted.withColumn("root", F.coalesce("root", "set_id"))
-        firsts = rooted.where("hopeful").groupBy("root").agg(F.min("row_key").alias("first"))
+        firsts = splittable(rooted.where("hopeful").groupBy("root").agg(F.min("row_key").alias("first")))
         named = rooted.join(broadcast_if_small(firsts, self._hopefuls), "root", "left")
         return self.rows.join(named.select(*_SET, F.coalesce("first", "row_key").alias("first")), _SET, "left")
 

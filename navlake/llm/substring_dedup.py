@@ -33,6 +33,7 @@ from navlake.llm.arrays import (
 )
 from navlake.llm.frames import ROW_KEY, ROW_KEY_BYTES, annotate, join_facts, private_name, row_key, valid_text
 from navlake.llm.texts import WHITE_SPACE, Words, small_batches
+from navlake.operators.skew import splittable
 from navlake.session import checkpoint, checkpoint_observed
 
 # A leaf's ``text`` begins at word ``start`` of its document, and its suffix ``lead`` words later.
@@ -127,7 +128,7 @@ def _split_crowded(leaves: DataFrame, min_words: int, max_leaves: int) -> tuple[
     leaves = checkpoint(leaves).withColumn("words", F.split("text", f"{WHITE_SPACE}+")).drop("text")
     for _ in range(slack.bit_length() + 1):
         leaves = leaves.withColumn("content", F.xxhash64("lead", "words"))
-        earliest = leaves.groupBy("prefix", "content").agg(F.min(doc_id).alias("earliest"))
+        earliest = splittable(leaves.groupBy("prefix", "content").agg(F.min(doc_id).alias("earliest")))
         compared, later = leaves.join(earliest, ["prefix", "content"]), doc_id > F.col("earliest")
         repeats.append(compared.where(later).select("row_key", start, (start + F.size("words")).alias("end")))
         if not slack:
@@ -206,7 +207,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50, max_leaves: int = 20_000)
         (F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.count("*") > max_leaves).alias("crowded")
     )
     key = F.struct(F.lit(False).alias("anonymous"), "doc_id", "variant").alias("row_key")
-    per_document = suffixes.join(groups.where("shared"), "prefix").groupBy("doc_id", "variant").agg(
+    shared = suffixes.join(splittable(groups.where("shared")), "prefix")
+    per_document = shared.groupBy("doc_id", "variant").agg(
         F.collect_list(F.when(~F.col("crowded"), F.col("number"))).alias("suffixes"),
         F.collect_list(F.when(F.col("crowded"), F.col("number"))).alias("crowded"),
     )

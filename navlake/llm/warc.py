@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from navlake.llm.arrays import group_offsets
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import broadcast_if_small, splittable
 from navlake.session import checkpoint, checkpoint_observed
 from navlake.sources.filesystem import FileSystem
 
@@ -317,5 +317,5 @@ def list_records(chunks: DataFrame) -> DataFrame:
     is_revisit, payload = F.col("record_type").eqNullSafe("revisit"), ["payload_bytes", "payload_digest"]
     stored = records.where(~is_revisit)
     originals = stored.select(F.col("record_id").alias("original_id"), *payload, F.col("page_id").alias("refers_to"))
-    revisits = records.where(is_revisit).drop(*payload).join(originals.distinct(), "original_id", "left")
+    revisits = records.where(is_revisit).drop(*payload).join(splittable(originals.distinct()), "original_id", "left")
     return stored.unionByName(revisits, allowMissingColumns=True).drop("original_id")
