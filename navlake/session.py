@@ -39,6 +39,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def read_with_settings(
+    spark: SparkSession, settings: Mapping[str, object], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """Read files under further ``settings`` that no option can give, and leave those of ``spark`` as they are.
+
+    A file scan is always planned by the session that made it, so it is made in a copy of the session and handed over.
+    """
+    copy, view = spark.newSession(), f"navlake_{uuid.uuid4().hex}"
+    for name, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
+        copy.conf.set(name, str(value))
+    read(copy).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a session on one machine may do without the setting."""
     context = spark.sparkContext
