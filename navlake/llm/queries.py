@@ -21,7 +21,7 @@ from navlake.llm.quality_rules import BASE_POLICY, MEASUREMENTS, apply_policy, b
 from navlake.llm.substring_dedup import remove_repeats
 from navlake.llm.texts import WHITE_SPACE
 from navlake.llm.toxicity import score_toxicity, train_toxicity_model
-from navlake.llm.warc import chunk_pages, list_records, read_warc, write_warc
+from navlake.llm.warc import OPAQUE_SUFFIX, chunk_pages, list_records, read_warc, write_warc
 from navlake.session import scratch_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
@@ -115,6 +115,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages under ``spark.checkpoint.dir``, each payload once, and list what the archives hold."""
     folder = scratch_folder(spark, "archives")
-    write_warc(chunk_pages(read_table(spark, data_dir, "pages"), datetime.now(UTC)), folder)
+    write_warc(chunk_pages(read_table(spark, data_dir, "pages"), datetime.now(UTC)), folder, OPAQUE_SUFFIX)
     records = list_records(read_warc(spark, folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")

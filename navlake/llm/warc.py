@@ -28,11 +28,14 @@ from pyspark.sql.types import StructType
 
 from navlake.llm.arrays import group_offsets
 from navlake.operators.skew import broadcast_if_small, splittable
-from navlake.session import checkpoint, checkpoint_observed
+from navlake.session import checkpoint, checkpoint_observed, read_with_settings
 from navlake.sources.filesystem import FileSystem
 
 CHUNK_BYTES = 64 << 10
+# An ending for gzipped archives by which Hadoop does not recognise their compression. See read_warc.
+OPAQUE_SUFFIX = ".warcz"
 
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_CHUNKS = (
     "record_id string, chunk_no int, is_last boolean, warc_head string, http_head binary, data binary, "
@@ -184,8 +187,8 @@ def _between_zeros(parts: Iterable[bytes]) -> Iterator[bytes]:
         yield bytes(held + zlib.compress(b"", wbits=_GZIP_FORMAT) if held[-1] else held)[:-1]
 
 
-def write_warc(chunks: DataFrame, folder: str) -> None:
-    """Write each partition of a chunk table as a ``.warc.gz`` file into ``folder``, which must not exist yet."""
+def write_warc(chunks: DataFrame, folder: str, suffix: str = ".warc.gz") -> None:
+    """Write each partition of a chunk table as a gzipped archive into ``folder``, which must not exist yet."""
 
     def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
@@ -197,7 +200,7 @@ def write_warc(chunks: DataFrame, folder: str) -> None:
     files = FileSystem(chunks.sparkSession, folder)
     for name in files.names(folder):
         if name.endswith(".txt"):
-            files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+            files.move(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{suffix}")
 
 
 def _inflate(parts: Iterator[bytes]) -> Iterator[bytes]:
@@ -266,17 +269,18 @@ def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]
             yield batch["file"][start].as_py(), b"\n".join([*batch["line"][start:stop].to_pylist(), b""])
 
 
-def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, suffix: str = ".gz") -> DataFrame:
-    """The chunk table of the files in ``folder`` whose names end with ``suffix``; use ``.warc`` for plain archives.
+def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, names: str = "*.warc*") -> DataFrame:
+    """The chunk table of the archives, plain or gzipped, in ``folder`` whose names match the glob ``names``.
 
-    One task streams through each file. It fails on a damaged one, and gives no rows for an empty one.
+    One task streams through each file. It fails on a damaged one, and gives no rows for an empty one. Spark hands a
+    file over line by line, and inflates it first if its name ends in ``.gz``. Under :data:`OPAQUE_SUFFIX` it does
+    not, and then not even a payload that is one long line is ever held whole.
     """
-    # With this codec a file is neither split nor inflated, which would give lines as long as a whole payload.
-    raw = {
-        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
-        "io.compress.passthrough.extension": suffix,
-    }
-    lines = spark.read.options(**raw).text(folder, lineSep="\n", pathGlobFilter=f"*{suffix}")
+
+    def read_lines(session: SparkSession) -> DataFrame:
+        columns = [F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line")]
+        return session.read.text(folder, lineSep="\n", pathGlobFilter=names).select(*columns)
+
     schema = StructType.fromDDL(_READ_CHUNKS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -293,8 +297,7 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES,
         if held:
             yield pa.record_batch(list(zip(*held, strict=True)), schema=arrow_schema)
 
-    columns = [F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line")]
-    return lines.select(*columns).mapInArrow(parse_files, schema)
+    return read_with_settings(spark, _ONE_TASK_PER_FILE, read_lines).mapInArrow(parse_files, schema)
 
 
 def list_records(chunks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
-from navlake.llm.warc import chunk_pages, list_records, read_warc, write_warc
+from navlake.llm.warc import OPAQUE_SUFFIX, chunk_pages, list_records, read_warc, write_warc
 from tests.llm.corpus import counted, prose, table, with_clashing_columns
 
 CAPTURED_AT = datetime(2025, 8, 20, 12, 30, tzinfo=UTC)
@@ -71,11 +71,12 @@ def test_the_files_are_standard_archives_with_one_gzip_member_per_record(spark,
     assert revisit["WARC-Payload-Digest"] == response["WARC-Payload-Digest"] == f"sha1:{digest(payload)}"
 
 
-def test_an_oversized_payload_streams_in_chunks_with_running_digests(spark, tmp_path, set_option):
+@pytest.mark.parametrize("suffix", [".warc.gz", OPAQUE_SUFFIX])
+def test_an_oversized_payload_streams_in_chunks_with_running_digests(spark, tmp_path, set_option, suffix):
     set_option("spark.sql.files.maxPartitionBytes", "100000")
     html, size = prose("huge", 30_000) * 85, 1 << 20
     assert len(html) > 1 << 24
-    write_warc(chunk_pages(pages(spark, [(1, "http://a/", html)]), CAPTURED_AT), str(tmp_path / "out"))
+    write_warc(chunk_pages(pages(spark, [(1, "http://a/", html)]), CAPTURED_AT), str(tmp_path / "out"), suffix)
     chunks = read_warc(spark, str(tmp_path / "out"), size).orderBy("chunk_no").collect()
     assert [bytes(chunk.data).decode() for chunk in chunks] == [html[n : n + size] for n in range(0, len(html), size)]
     for chunk in chunks:
@@ -86,14 +87,14 @@ def test_an_oversized_payload_streams_in_chunks_with_running_digests(spark, tmp_
 
 def test_archives_of_other_writers_can_be_read_and_written_again(spark, tmp_path):
     records = [foreign_record(b"software: x\n", "warcinfo"), foreign_record(bytes(range(256)) * 9), foreign_record(b"")]
-    (tmp_path / "a.warc").write_bytes(b"".join(records))
-    (tmp_path / "a.warc.gz").write_bytes(gzip.compress(b"".join(records)))
-    (tmp_path / "empty.warc.gz").write_bytes(b"")
-    write_warc(read_warc(spark, str(tmp_path), 100), str(tmp_path / "copy"))
-    expected = {("warcinfo", 12): 1, ("response", 2304): 1, ("response", 0): 1}
-    for folder, suffix in ((tmp_path, ".warc"), (tmp_path, ".gz"), (tmp_path / "copy", ".gz")):
-        found = list_records(read_warc(spark, str(folder), suffix=suffix))
-        assert counted(found, "record_type payload_bytes") == expected
+    plain = b"".join(records)
+    files = {"a.warc": plain, "a.warc.gz": gzip.compress(plain), "a.warcz": gzip.compress(plain), "empty.warc": b""}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    chunks = read_warc(spark, str(tmp_path), 100)
+    write_warc(chunks, str(tmp_path / "copy"))
+    for found in map(list_records, (chunks, read_warc(spark, str(tmp_path / "copy")))):
+        assert counted(found, "record_type payload_bytes") == {("warcinfo", 12): 3, ("response", 2304): 3, ("response", 0): 3}
 
 
 @pytest.mark.parametrize(
@@ -107,7 +108,7 @@ def test_archives_of_other_writers_can_be_read_and_written_again(spark, tmp_path
     ids=["cut member", "cut record", "wrong digest", "no archive"],
 )
 def test_damage_is_reported(spark, tmp_path, content):
-    (tmp_path / "bad.warc.gz").write_bytes(content)
+    (tmp_path / f"bad{OPAQUE_SUFFIX}").write_bytes(content)
     with pytest.raises(PySparkException, match="MalformedArchive"):
         read_warc(spark, str(tmp_path)).count()
 
