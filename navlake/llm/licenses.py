@@ -9,6 +9,7 @@ the templates that it has enough known bigrams for, and a passage only if its ow
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -42,6 +43,7 @@ class _Pattern:
     """A template as hashes. ``trigger`` is its longest mark."""
 
     template: Template
+    uses: Counter[int]
     bigrams: np.ndarray
     marks: frozenset[int]
     trigger: int
@@ -53,7 +55,8 @@ class _Pattern:
             raise ValueError(f"A template of {template.license_id} needs two words and a mark.")
         hashes = marks.hashes().tolist()
         trigger = hashes[np.argmax(marks.ends - marks.starts)]
-        return _Pattern(template, np.unique(window_hashes(text.hashes(), 2)), frozenset(hashes), trigger)
+        bigrams = window_hashes(text.hashes(), 2)
+        return _Pattern(template, Counter(bigrams.tolist()), np.unique(bigrams), frozenset(hashes), trigger)
 
 
 class _Scanner:
@@ -95,7 +98,7 @@ class _Scanner:
         size, hits = len(pattern.bigrams), known[find_sorted(pattern.bigrams, bigrams[known]) >= 0]
         gains = [2 - self._threshold] * len(hits)
         for first, last, _ in maximal_segments(hits.tolist(), gains, -self._threshold):
-            for start, end in _occurrences(hits[(hits >= first) & (hits <= last)], bigrams, size):
+            for start, end in _occurrences(hits[(hits >= first) & (hits <= last)], bigrams, pattern.uses):
                 passage = np.unique(bigrams[start:end])
                 if min(len(passage), size) >= self._least_share * max(len(passage), size):
                     shared = np.count_nonzero(find_sorted(pattern.bigrams, passage) >= 0)
@@ -104,24 +107,27 @@ class _Scanner:
                         yield _Match(pattern.template, dice, shared, start, end + 1)
 
 
-def _occurrences(hits: np.ndarray, bigrams: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Divide a dense stretch of a template's bigrams wherever it has had all ``size`` of them, and trim each part.
+def _occurrences(hits: np.ndarray, bigrams: np.ndarray, uses: Counter[int]) -> Iterator[tuple[int, int]]:
+    """Divide a dense stretch of a template's bigrams wherever it has had each as often as the template ``uses`` it.
 
-    That separates notices that follow one another and begin alike. A part starts at the last place from which it
-    still has all its different bigrams, and ends with the last new one.
+    That separates notices that follow one another and begin alike. A bigram too many displaces its earliest
+    occurrence, so a part starts as late and ends as early as it can without losing anything.
     """
-    latest: dict[int, int] = {}
+    places: dict[int, deque[int]] = defaultdict(deque)
+    counted: dict[int, None] = {}
     start = end = 0
     for position, bigram in zip(hits.tolist(), bigrams[hits].tolist(), strict=True):
-        is_new = bigram not in latest
-        latest.pop(bigram, None)
-        latest[bigram] = position
-        if is_new:
-            start, end = next(iter(latest.values())), position + 1
-        if len(latest) == size:
+        places[bigram].append(position)
+        counted[position] = None
+        if len(places[bigram]) > uses[bigram]:
+            del counted[places[bigram].popleft()]
+        else:
+            start, end = next(iter(counted)), position + 1
+        if len(places) == len(uses) and len(counted) == uses.total():
             yield start, end
-            latest = {}
-    if latest:
+            places.clear()
+            counted.clear()
+    if counted:
         yield start, end
 
 
