@@ -3,7 +3,8 @@
 A sequence has three capacities: tokens, documents, and attention cost, which is the sum of its pieces' squared
 lengths. Pieces are placed longest first. Of the sequences that have room in all three respects, a piece takes the one
 that it leaves with the smallest weighted norm of spare capacity (Panigrahy et al., "Heuristics for Vector Bin
-Packing", 2011).
+Packing", 2011). That leaves the short pieces for last, which wastes room if two capacities are scarce at once. Then
+the largest weighted dot product of demand and spare capacity, which mixes long and short pieces, is tried as well.
 
 Each task packs the documents that it reads, a bounded pool at a time, so nearly all tokens are never shuffled. Only
 the pieces of loosely filled sequences are brought together and packed again, for as long as that saves sequences.
@@ -12,7 +13,7 @@ the pieces of loosely filled sequences are brought together and packed again, fo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from pathlib import Path
@@ -36,6 +37,8 @@ _PLACED = (
 )
 # A sequence is loose if none of its capacities is used to this degree.
 _TIGHT = 0.98
+# A packing within this factor of the lower bound on its number of sequences is good enough.
+_NEARLY_FEWEST = 1.005
 # A sequence's id consists of its pass, its task and its number in the task.
 _PASS_SHIFT, _TASK_SHIFT = 58, 32
 _MAX_PASSES = 8
@@ -58,32 +61,41 @@ class Capacity:
         return np.array([self.tokens, self.documents, self.attention * self.tokens**2])
 
 
+def _fit(
+    demands: np.ndarray, limits: np.ndarray, cost: Callable[[np.ndarray, np.ndarray], np.ndarray], opened: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Starting with ``opened`` empty sequences, put each piece where the ``cost`` of what it leaves is lowest."""
+    sequences, spare = np.empty(len(demands), np.int64), np.tile(limits[:, None], len(demands) + opened)
+    for piece in np.argsort(-demands[:, 0], kind="stable").tolist():
+        demand = demands[piece]
+        roomy = np.flatnonzero(spare[0, :opened] >= demand[0])
+        left = spare[:, roomy] - demand[:, None]
+        costs = np.where(left.min(axis=0) >= 0, cost(demand, left), np.inf)
+        if len(roomy) and costs[best := costs.argmin()] < np.inf:
+            sequences[piece] = roomy[best]
+        else:
+            sequences[piece], opened = opened, opened + 1
+        spare[:, sequences[piece]] -= demand
+    used, sequences = np.unique(sequences, return_inverse=True)
+    return sequences, (1 - spare[:, used] / limits[:, None]).max(axis=0)
+
+
 def vector_best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
     """The sequence of each piece, numbered from 0, and the used share of each sequence's fullest capacity.
 
     A piece that alone exceeds the attention capacity gets a sequence to itself. Ties go to the earlier sequence.
     """
     limits = capacity.limits()
-    demands = np.column_stack((lengths, np.ones(len(lengths)), np.square(lengths, dtype=float)))
+    demands = np.minimum(np.column_stack((lengths, np.ones(len(lengths)), np.square(lengths, dtype=float))), limits)
     # The capacity that decides the number of sequences outweighs the others, and by far unless they come close.
     pressure = demands.sum(axis=0) / limits
-    weights = np.exp(32 * (pressure / pressure.max() - 1)) / np.square(limits)
+    weights, fewest = np.exp(32 * (pressure / pressure.max() - 1)) / np.square(limits), math.ceil(pressure.max())
 
-    sequences = np.empty(len(lengths), np.int64)
-    spare, opened = np.empty((3, len(lengths))), 0
-    for piece in np.argsort(-lengths, kind="stable").tolist():
-        demand = demands[piece]
-        roomy = np.flatnonzero(spare[0, :opened] >= demand[0])
-        left = spare[:, roomy] - demand[:, None]
-        norms = np.where(left.min(axis=0) >= 0, weights @ (left * left), np.inf)
-        if len(roomy) and norms[best := norms.argmin()] < np.inf:
-            sequence = roomy[best]
-        else:
-            sequence, opened = opened, opened + 1
-            spare[:, sequence] = limits
-        spare[:, sequence] -= demand
-        sequences[piece] = sequence
-    return sequences, (1 - spare[:, :opened] / limits[:, None]).max(axis=0)
+    by_norm = _fit(demands, limits, lambda demand, left: weights @ (left * left), opened=0)
+    if len(by_norm[1]) <= _NEARLY_FEWEST * fewest:
+        return by_norm
+    by_dot_product = _fit(demands, limits, lambda demand, left: -(weights * demand) @ left, opened=fewest)
+    return min(by_norm, by_dot_product, key=lambda packing: len(packing[1]))
 
 
 def _pieces(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int, max_tokens: int) -> pa.RecordBatch:
