@@ -34,7 +34,7 @@ def test_bit_parallel_distances_equal_the_textbook_ones(pattern, text, anywhere)
 
 def test_the_embedding_turns_one_edit_into_a_small_hamming_distance():
     symbols = mix(np.concatenate((np.arange(1, 61), np.arange(2, 62), np.arange(101, 161))))
-    original, shifted, unrelated = CgkHasher(60, 200).embed(symbols, np.array([0, 60, 120]), np.array([59, 119, 179])).T
+    original, shifted, unrelated = CgkHasher(60, 200).embed(symbols, np.array([0, 60, 120]), np.array([59, 118, 179])).T
     assert np.median((original != shifted).mean(axis=1)) < 0.1 and (original != unrelated).all()
 
 

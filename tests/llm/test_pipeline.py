@@ -28,7 +28,9 @@ PLANTED = {
 
 
 def write_folder(folder, rows):
-    records = [dict(zip(DOCUMENTS.names, (n, text, None if n == 200 else "ka", None, len(text or "")))) for n, text in rows]
+    """Texts that are in no language of the corpus have no label, or they would be learned as that language."""
+    labelled = [(n, text, None if n in (200, 4, -7) else "ka", None, len(text or "")) for n, text in rows]
+    records = [dict(zip(DOCUMENTS.names, row)) for row in labelled]
     pq.write_table(pa.Table.from_pylist(records, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
     return str(folder)
