@@ -35,7 +35,7 @@ CHUNK_BYTES = 64 << 10
 # An ending for gzipped archives by which Hadoop does not recognise their compression. See read_warc.
 OPAQUE_SUFFIX = ".warcz"
 
-_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": 1 << 40, "spark.sql.files.openCostInBytes": 1 << 40}
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _READ_CHUNKS = (
     "record_id string, chunk_no int, is_last boolean, warc_head string, http_head binary, data binary, "
@@ -269,6 +269,19 @@ def _file_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]
             yield batch["file"][start].as_py(), b"\n".join([*batch["line"][start:stop].to_pylist(), b""])
 
 
+def _lines_by_file(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """``file, line``, with each file's lines in order in one partition.
+
+    Where a platform fixes the size of splits, files are read in splits and then put together again.
+    """
+    text = spark.read.text(folder, lineSep="\n", pathGlobFilter=names)
+    columns = [F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line")]
+    if _ONE_TASK_PER_FILE.items() <= spark.conf.getAll.items():
+        return text.select(*columns)
+    placed = text.select(*columns, "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return placed.repartition("file").sortWithinPartitions("file", "file_block_start", "row").select("file", "line")
+
+
 def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES, names: str = "*.warc*") -> DataFrame:
     """The chunk table of the archives, plain or gzipped, in ``folder`` whose names match the glob ``names``.
 
@@ -276,11 +289,6 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES,
     file over line by line, and inflates it first if its name ends in ``.gz``. Under :data:`OPAQUE_SUFFIX` it does
     not, and then not even a payload that is one long line is ever held whole.
     """
-
-    def read_lines(session: SparkSession) -> DataFrame:
-        columns = [F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line")]
-        return session.read.text(folder, lineSep="\n", pathGlobFilter=names).select(*columns)
-
     schema = StructType.fromDDL(_READ_CHUNKS)
     arrow_schema = to_arrow_schema(schema)
 
@@ -297,7 +305,8 @@ def read_warc(spark: SparkSession, folder: str, chunk_bytes: int = CHUNK_BYTES,
         if held:
             yield pa.record_batch(list(zip(*held, strict=True)), schema=arrow_schema)
 
-    return read_with_settings(spark, _ONE_TASK_PER_FILE, read_lines).mapInArrow(parse_files, schema)
+    lines = read_with_settings(spark, _ONE_TASK_PER_FILE, lambda session: _lines_by_file(session, folder, names))
+    return lines.mapInArrow(parse_files, schema)
 
 
 def list_records(chunks: DataFrame) -> DataFrame:

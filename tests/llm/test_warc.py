@@ -85,6 +85,15 @@ def test_an_oversized_payload_streams_in_chunks_with_running_digests(spark, tmp_
         assert chunk.is_last == (len(so_far) == len(html))
 
 
+def test_files_are_put_together_again_where_splitting_cannot_be_turned_off(spark, tmp_path, set_option, monkeypatch):
+    set_option("spark.sql.files.maxPartitionBytes", "5000")
+    monkeypatch.setattr("navlake.llm.warc.read_with_settings", lambda session, settings, read: read(session))
+    rows = [(n, None, prose(n, 300 * n)) for n in range(20)]
+    write_warc(chunk_pages(pages(spark, rows).repartition(2), CAPTURED_AT), str(tmp_path / "out"), OPAQUE_SUFFIX)
+    found = counted(list_records(read_warc(spark, str(tmp_path / "out"))), "page_id payload_digest")
+    assert found == {(n, digest(html.encode())): 1 for n, _, html in rows}
+
+
 def test_archives_of_other_writers_can_be_read_and_written_again(spark, tmp_path):
     records = [foreign_record(b"software: x\n", "warcinfo"), foreign_record(bytes(range(256)) * 9), foreign_record(b"")]
     plain = b"".join(records)
