@@ -26,6 +26,7 @@ PROFILE_MONTHS = 12
 RETURN_LIMIT = 20.0
 # Among very many schemes, a few on the border between clusters keep changing sides for hundreds of passes.
 UNSETTLED_SHARE = 0.001
+MOST_PASSES = 300
 
 
 def profile_months(run_date: date) -> list[date]:
@@ -102,7 +103,7 @@ def cluster_funds(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     centres = KMeans(k=k, seed=seed, maxIter=40, solver="row").fit(features).clusterCenters()
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(len(centres[0]))))
     least = F.array_min("distances")
-    while True:
+    for _ in range(MOST_PASSES):
         assigned = profiles.withColumn("distances", _distances(centres))
         assigned = assigned.withColumn("cluster", F.array_position("distances", least))
         summaries = assigned.groupBy("cluster").agg(
@@ -124,6 +125,7 @@ def cluster_funds(profiles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         )
         if len(centres) == len(clusters) and measured.agg(F.avg("unsettled")).first()[0] <= UNSETTLED_SHARE:
             return measured.drop("unsettled")
+    raise RuntimeError(f"The clusters did not settle in {MOST_PASSES} passes; try another seed.")
 
 
 def return_factors(profiles: DataFrame, months: Sequence[date], n: int = 3) -> DataFrame:

@@ -2,7 +2,8 @@
 
 A bounded sample of the vectors serves as cell centres, so cells are small where vectors are dense. Each vector is
 first searched in its own cell. That gives it a radius, and it then visits just the cells whose border lies within
-reach of that radius, however many there are.
+reach of that radius, however many there are. Inside a task, each cell is divided and searched in the same way once
+more. With these two levels a vector is compared with a number of others that grows as the cube root of all.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from navlake.session import checkpoint
 
 # This bounds what is fetched and broadcast: one vector per cell.
 MAX_CELLS = 65_536
+# Cells are made numerous enough to hold at most this many vectors on average.
+_CELL_VECTORS = 50_000
 # Tasks work through their similarity matrices in slices of this many numbers.
 _SLICE = 2_000_000
 _LEAST_SQUARED_DISTANCE = 1e-14
@@ -52,41 +55,81 @@ def _assign(centres: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield placed.append_column("offset", pa.array(_distance(closeness.max(axis=1))))
 
 
+def _in_reach(
+    closeness: np.ndarray, own: np.ndarray, radius: np.ndarray, centres: np.ndarray, extents: np.ndarray, reach: float
+) -> np.ndarray:
+    """For each vector, the cells besides its ``own`` that extend into its radius and whose border is within reach."""
+    each, radius = np.arange(len(own)), radius[:, None]
+    to_border = (closeness[each, own][:, None] - closeness) / _distance(centres[own] @ centres.T)
+    within = (to_border <= reach * radius) & (_distance(closeness) - extents <= radius)
+    within[each, own] = False
+    return within
+
+
 def _visits(
     centres: Broadcast, extents: np.ndarray, reach: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each vector to the other cells that extend into its radius and whose border is within reach."""
+    """Send each vector to the other cells that are :func:`_in_reach`."""
     for batch in batches:
         for rows in _slices(batch, len(centres.value)):
-            each, own, radius = np.arange(len(rows)), np.asarray(rows["cell"]), np.asarray(rows["radius"])[:, None]
-            closeness = _matrix(rows["vector"]) @ centres.value.T
-            to_border = (closeness[each, own][:, None] - closeness) / _distance(centres.value[own] @ centres.value.T)
-            within = (to_border <= reach * radius) & (_distance(closeness) - extents <= radius)
-            within[each, own] = False
+            closeness, own = _matrix(rows["vector"]) @ centres.value.T, np.asarray(rows["cell"])
+            within = _in_reach(closeness, own, np.asarray(rows["radius"]), centres.value, extents, reach)
             visitor, cell = np.nonzero(within)
             yield rows.select(["id", "vector", "radius"]).take(visitor).append_column("cell", pa.array(cell))
 
 
-def _search(k: int, seekers: pa.Table, members: pa.Table) -> pa.Table:
+class _Subcells:
+    """The vectors of one cell, divided among a sample of them."""
+
+    def __init__(self, vectors: np.ndarray) -> None:
+        chosen = np.random.default_rng(0).choice(len(vectors), math.ceil(math.sqrt(len(vectors)) / 2), replace=False)
+        self._vectors, self.centres = vectors, vectors[chosen]
+        parts = np.array_split(vectors, len(vectors) * len(chosen) // _SLICE + 1)
+        nearest = np.concatenate([(part @ self.centres.T).argmax(axis=1) for part in parts])
+        self.members = [np.flatnonzero(nearest == subcell) for subcell in range(len(chosen))]
+        offsets = _distance((vectors * self.centres[nearest]).sum(axis=1))
+        self._extents = np.array([offsets[members].max(initial=0) for members in self.members])
+
+    def search(self, queries: np.ndarray, radius: np.ndarray, k: int, reach: float) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` highest similarities of each query, padded with minus infinity, and the vectors that have them."""
+        best, places = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), int)
+
+        def visit(visits: np.ndarray) -> None:
+            for members, visitors in zip(self.members, map(np.flatnonzero, visits.T)):
+                similarities = np.hstack((best[visitors], queries[visitors] @ self._vectors[members].T))
+                candidates = np.hstack((places[visitors], np.tile(members, (len(visitors), 1))))
+                top = np.argpartition(similarities, -k, axis=1)[:, -k:]
+                best[visitors], places[visitors] = (np.take_along_axis(a, top, 1) for a in (similarities, candidates))
+
+        closeness = queries @ self.centres.T
+        own = closeness.argmax(axis=1)
+        visit(own[:, None] == np.arange(len(self.centres)))
+        radius = np.minimum(radius, _distance(best.min(axis=1)))
+        visit(_in_reach(closeness, own, radius, self.centres, self._extents, reach))
+        return best, places
+
+
+def _search(k: int, reach: float, seekers: pa.Table, members: pa.Table) -> pa.Table:
     """The ``k`` members of one cell that are most similar to each seeker, as far as they are within its radius."""
     found = [_MATCH.empty_table()]
     if len(members):
         members = members.sort_by("id")
-        ids, vectors, k = np.asarray(members["id"]), _matrix(members["vector"]), min(k, len(members))
-        for rows in _slices(seekers, len(members)):
-            similarity = _matrix(rows["vector"]) @ vectors.T
-            best = np.argpartition(similarity, -k, axis=1)[:, -k:]
-            columns = (np.repeat(rows["id"], k), ids[best], np.take_along_axis(similarity, best, axis=1))
-            near = (_distance(columns[-1]) <= np.asarray(rows["radius"])[:, None]).ravel()
+        ids, subcells = np.asarray(members["id"]), _Subcells(_matrix(members["vector"]))
+        for rows in _slices(seekers, max(len(subcells.centres), *map(len, subcells.members))):
+            radius = np.asarray(rows["radius"])
+            similarity, places = subcells.search(_matrix(rows["vector"]), radius, k, reach)
+            near = (np.isfinite(similarity) & (_distance(similarity) <= radius[:, None])).ravel()
+            columns = (np.repeat(rows["id"], k), ids[places], similarity)
             found.append(pa.table([column.ravel()[near] for column in columns], schema=_MATCH))
     return pa.concat_tables(found)
 
 
-def _search_cells(seekers: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _search_cells(seekers: DataFrame, members: DataFrame, k: int, reach: float) -> DataFrame:
     # Both sides may be the same table, whose columns Spark can only tell apart under fresh aliases.
     members = members.select(*(F.col(name).alias(name) for name in members.columns))
     cells = seekers.groupBy("cell").cogroup(members.groupBy("cell"))
-    return cells.applyInArrow(lambda left, right: _search(k, left, right), "id long, neighbour long, similarity double")
+    matches = "id long, neighbour long, similarity double"
+    return cells.applyInArrow(lambda left, right: _search(k, reach, left, right), matches)
 
 
 def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
@@ -96,7 +139,8 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0) -> DataFra
     cells and can miss neighbours, though never one within that share of the radius.
     """
     spark, points = points.sparkSession, points.select("id", "vector", F.lit(math.inf).alias("radius"))
-    cells = min(MAX_CELLS, math.ceil(math.sqrt(points.count()) / 2))
+    count = points.count()
+    cells = min(MAX_CELLS, math.ceil(max(math.cbrt(count) / 2, count / _CELL_VECTORS)))
     sample = points.orderBy(F.xxhash64("id"), "id").limit(cells).select("vector").collect()
     centres = spark.sparkContext.broadcast(np.array([row.vector for row in sample]))
     placed = "id long, vector array<double>, radius double, cell long"
@@ -104,9 +148,9 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0) -> DataFra
     members = checkpoint(points.mapInArrow(partial(_assign, centres), f"{placed}, offset double"))
     offsets = dict(members.groupBy("cell").agg(F.max("offset")).collect())
     extents = np.array([offsets.get(cell, 0.0) for cell in range(cells)])
-    at_home = checkpoint(_search_cells(members, members, k))
+    at_home = checkpoint(_search_cells(members, members, k, reach))
     distance = F.sqrt(F.greatest(2 - 2 * F.min("similarity"), F.lit(_LEAST_SQUARED_DISTANCE)))
     radii = at_home.groupBy("id").agg(F.when(F.count("*") == k, distance).otherwise(math.inf).alias("radius"))
     visitors = members.drop("radius").join(radii, "id").mapInArrow(partial(_visits, centres, extents, reach), placed)
-    matches = at_home.union(_search_cells(visitors, members, k))
+    matches = at_home.union(_search_cells(visitors, members, k, reach))
     return top_per_group(matches, ["id"], [F.desc("similarity"), "neighbour"], k).drop("place")
