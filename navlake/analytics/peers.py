@@ -43,17 +43,23 @@ def leaderboard(trailing: DataFrame, schemes: DataFrame, run_date: date, n: int
     )
 
 
-def direct_plan_advantage(trailing: DataFrame, schemes: DataFrame, run_date: date) -> DataFrame:
-    """Per fund, how much more its direct growth plans earned in a year than its regular ones, which pay commission."""
+def direct_plan_advantage(trailing: DataFrame, schemes: DataFrame, companies: DataFrame, run_date: date) -> DataFrame:
+    """Per fund, how much more its direct growth plans earned in a year than its regular ones, which pay commission.
+
+    Plans are of one fund if their names say so and their ``fund_house``, in lower case or null if unknown, is the same.
+    """
     name = F.col("scheme_name")
-    plans = newest_schemes(schemes, "scheme_name").withColumns({"fund": fund_family(name), "plan": growth_plan(name)})
+    plans = with_company_names(newest_schemes(schemes, "scheme_name", "company_id"), companies).withColumns(
+        {"fund_house": F.lower("company_name"), "fund": fund_family(name), "plan": growth_plan(name)}
+    )
     earned = (
         F.avg(F.when(F.col("plan") == plan, F.col("fund_return_pct"))).alias(f"{plan}_return_pct")
         for plan in ("direct", "regular")
     )
     year = _of_live_schemes(trailing, run_date).where(F.col("horizon") == "1Y")
-    funds = year.join(plans, "scheme_code").groupBy("fund").agg(*earned).dropna()
-    return funds.withColumn("advantage_pct", F.col("direct_return_pct") - F.col("regular_return_pct"))
+    funds = year.join(plans, "scheme_code").groupBy("fund_house", "fund").agg(*earned)
+    advantage = F.col("direct_return_pct") - F.col("regular_return_pct")
+    return funds.withColumn("advantage_pct", advantage).dropna(subset="advantage_pct")
 
 
 def quartile_moves(history: DataFrame, mapping: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from navlake.functions.scheme_names import fund_family
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.master import newest_schemes
 from navlake.operators.series import by_scheme, levels_by_nav_date, newest_navs, price_series, so_far
+from navlake.session import checkpoint
 from navlake.tables import NAV_KEY
 
 # Moves are log returns. A day's move beyond this is an accident, and teaches nothing about normal behaviour.
@@ -57,6 +58,7 @@ def _with_others_move(moves: DataFrame) -> DataFrame:
 
     Each row takes itself out of its group's sum, so no pairs of schemes are formed.
     """
+    moves = checkpoint(moves)
     step, own = ["peers", "previous_date", "nav_date"], _ordinary(F.col("move"))
     sums = moves.groupBy(*step).agg(F.sum(own).alias("total"), F.count(own).alias("movers"))
     others = F.try_divide(F.col("total") - F.coalesce(own, F.lit(0.0)), F.col("movers") - own.isNotNull().cast("int"))
@@ -102,12 +104,20 @@ def _undone_by(residual: Column, other: Column) -> Column:
     return F.coalesce(F.abs(residual + other) < F.abs(residual) / 2, F.lit(False))
 
 
+def _taken_back(direction: int) -> Column:
+    """Whether a residual is undone within three rows before it (-1) or after it (1), as a wrong price is."""
+    nearby = by_scheme().rowsBetween(*sorted((direction, 3 * direction)))
+    return _undone_by(F.col("residual"), F.sum("residual").over(nearby))
+
+
 def score_anomalies(history: DataFrame, mapping: DataFrame, index_history: DataFrame) -> DataFrame:
     """Score the newest price of every scheme and date from 0 (as expected) to 1 (surely wrong).
 
     A score of 0.5 or more comes with a ``reason``: ``unusable`` (missing or not positive), ``spike`` (a surprise
-    that the next price takes back), ``jump`` (one that it does not) or ``frozen`` (unchanged although the fund
-    should have moved). The return from a spike is not held against the price that makes it.
+    that the next prices take back), ``first_price`` (one that its successors do not bear out), ``frozen`` (unchanged
+    although the fund should have moved) or ``jump``. The return from a wrong price is not held against the price that
+    makes it. A shift that lasts is taken for a split, a payout or news, and scores under 0.5. So a jump is a latest
+    price, which nothing confirms yet, that rose or that fell by more than a payout.
     """
     moves = _moves(newest_navs(history), mapping, index_history)
     rows = _with_surprise(_with_others_move(moves), forgiving=True)
@@ -118,11 +128,21 @@ def score_anomalies(history: DataFrame, mapping: DataFrame, index_history: DataF
         {
             "before": F.expr("lag(residual) IGNORE NULLS").over(by_scheme()),
             "after": F.expr("lead(residual) IGNORE NULLS").over(by_scheme()),
+            "recovers": _taken_back(-1),
+            "reverts": _taken_back(1),
+            "moves_so_far": F.count("move").over(so_far(by_scheme())),
             "stuck": still & (F.lag(still, 1, False).over(by_scheme()) | F.lead(still, 1, False).over(by_scheme())),
         }
     )
     odds = (F.col("surprise") / _SUSPICIOUS) ** 4
     likelihood = F.coalesce(odds / (1 + odds), F.lit(0.0))
+    recovers = F.col("recovers") | _undone_by(residual, F.col("before"))
+    reverts = F.col("reverts") | _undone_by(residual, F.col("after"))
+    # A fund hardly splits or pays out on its second day, so a shift that lasts from then on is the first price's fault.
+    leaves_first = (F.col("moves_so_far") == 1) & F.col("after").isNotNull() & ~reverts
+    rows = rows.withColumn("blame", F.when(F.col("move").isNotNull(), likelihood * leaves_first.cast("int")))
+    rows = rows.withColumn("blamed", F.coalesce(F.expr("lead(blame) IGNORE NULLS").over(by_scheme()), F.lit(0.0)))
+    unexplained = F.col("after").isNull() & ((residual > 0) | (residual < -math.log(_SMALLEST_SPLIT)))
 
     def verdict(score: Column | float, reason: str | None) -> Column:
         return F.struct(F.lit(score).alias("score"), F.lit(reason).cast("string").alias("reason"))
@@ -131,9 +151,11 @@ def score_anomalies(history: DataFrame, mapping: DataFrame, index_history: DataF
         "verdict",
         F.when(F.col("nav").isNull() | (F.col("nav") <= 0), verdict(1.0, "unusable"))
         .when(F.col("stuck"), verdict(0.7 * (1 - chance_of_still), "frozen"))
-        .when(_undone_by(residual, F.col("before")), verdict(0.1 * likelihood, None))
-        .when(_undone_by(residual, F.col("after")), verdict(likelihood, "spike"))
-        .otherwise(verdict(0.8 * likelihood, "jump")),
+        .when(F.col("move").isNull(), verdict(0.9 * F.col("blamed"), "first_price"))
+        .when(recovers | leaves_first, verdict(0.1 * likelihood, None))
+        .when(reverts, verdict(likelihood, "spike"))
+        .when(unexplained, verdict(0.8 * likelihood, "jump"))
+        .otherwise(verdict(0.3 * likelihood, None)),
     )
     return judged.select(
         *NAV_KEY,
@@ -161,8 +183,7 @@ def total_returns(history: DataFrame, mapping: DataFrame, index_history: DataFra
     rows = _with_surprise(_with_others_move(moves), forgiving=False)
     residual, day = F.col("residual"), by_scheme()
     # A wrong price is taken back within a few rows, and so is not an event in either direction.
-    before, after = (F.sum(residual).over(day.rowsBetween(*frame)) for frame in ((-3, -1), (1, 3)))
-    lasting = ~_undone_by(residual, before) & ~_undone_by(residual, after)
+    lasting = ~_taken_back(-1) & ~_taken_back(1)
     # The first new price after a frozen stretch only catches up with the market.
     thawed = F.lag("move").over(day).eqNullSafe(0) & F.lag("move", 2).over(day).eqNullSafe(0)
     dropped = (F.col("surprise") < -_SUSPICIOUS) & (F.greatest(residual, F.col("move")) < -_SMALLEST_PAYOUT)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 PLAN_WORDS = ("regular", "direct", "retail", "institutional")
 OPTION_WORDS = ("growth", "payout", "dividend", "idcw", "reinvestment", "bonus", "plan", "option")
 
-_PLAN = rf" ({'|'.join(PLAN_WORDS)})\b"
+# The last plan word. One that comes before "fund", as in "Regular Savings Fund", is part of the fund's name.
+_PLAN = rf" ({'|'.join(PLAN_WORDS)})(?: |\z)(?!(?:.* )?(?:{'|'.join(PLAN_WORDS)}|fund)(?: |\z))"
 
 
 def name_words(text: Column) -> Column:
@@ -25,4 +26,6 @@ def fund_family(scheme_name: Column) -> Column:
 
 def growth_plan(scheme_name: Column) -> Column:
     """The plan word of a scheme with the growth option, which pays nothing out; empty for any other."""
-    return F.regexp_extract(F.array_join(name_words(scheme_name), " "), rf"{_PLAN}.* growth\b", 1)
+    words = F.array_join(name_words(scheme_name), " ")
+    options = F.split(F.substr(words, F.length(fund_family(scheme_name)) + 1), " ")
+    return F.when(F.array_contains(options, "growth"), F.regexp_extract(words, _PLAN, 1)).otherwise("")

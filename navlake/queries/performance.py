@@ -51,7 +51,7 @@ def capture_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
 def direct_plan_advantage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How much more each fund's direct plan earned over a year than its regular plan."""
     trailing = _trailing(spark, data_dir, run_date)
-    return peers.direct_plan_advantage(trailing, scan_table(spark, data_dir, SCHEMES), run_date)
+    return peers.direct_plan_advantage(trailing, *scan_tables(spark, data_dir, SCHEMES, COMPANIES), run_date)
 
 
 def daily_nav_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,17 +71,19 @@ WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""
 
 DIRECT_PLAN_ADVANTAGE = rf"""
 WITH plans AS (
-    SELECT scheme_code, regexp_extract_all(lower(scheme_name), '[\pL\pM\pN]+') AS words,
-           list_position([word IN ('regular', 'direct', 'retail', 'institutional') FOR word IN words], true) AS turn,
+    SELECT scheme_code, lower(company_name) AS fund_house, regexp_extract_all(lower(scheme_name), '[\pL\pM\pN]+') AS words,
+           list_max([n FOR n IN range(2, len(words) + 1)
+                     IF words[n] IN ('regular', 'direct', 'retail', 'institutional', 'fund')]) AS turn,
            array_to_string(words[:turn - 1], ' ') AS before_plan, words[turn] AS plan,
            regexp_replace(before_plan, '( (growth|payout|dividend|idcw|reinvestment|bonus|plan|option))+$', '') AS fund
-    FROM {sql.NEWEST_SCHEMES})
-SELECT fund, avg(fund_return_pct) FILTER (plan = 'direct') AS direct_return_pct,
+    FROM {sql.NEWEST_SCHEMES} LEFT JOIN mutual_fund_company USING (company_id))
+SELECT fund_house, fund, avg(fund_return_pct) FILTER (plan = 'direct') AS direct_return_pct,
        avg(fund_return_pct) FILTER (plan = 'regular') AS regular_return_pct,
        direct_return_pct - regular_return_pct AS advantage_pct
 FROM {_TRAILING} JOIN plans USING (scheme_code)
-WHERE horizon = '1Y' AND priced_on >= {sql.RUN_DATE} - 9 AND list_contains(words[turn:], 'growth')
-GROUP BY fund HAVING advantage_pct IS NOT NULL"""
+WHERE horizon = '1Y' AND priced_on >= {sql.RUN_DATE} - 9
+  AND list_contains(words[len(string_split(fund, ' ')) + 1:], 'growth')
+GROUP BY fund_house, fund HAVING advantage_pct IS NOT NULL"""
 
 DAILY_NAV_CALENDAR = f"""
 WITH series AS MATERIALIZED {sql.SERIES},

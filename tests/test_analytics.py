@@ -99,6 +99,9 @@ def test_sister_plans_share_a_family_however_their_names_are_written(spark):
         ("Alpha  Growth Fund - Regular Plan - Payout", "alpha growth fund", ""),
         ("Alpha Growth Fund, Payout Option", "alpha growth fund", ""),
         ("Beta Directional Fund", "beta directional fund", ""),
+        ("Beta Gilt Fund - Growth - Direct Plan", "beta gilt fund", "direct"),
+        ("Beta Regular Savings Fund - Direct Plan - Growth", "beta regular savings fund", "direct"),
+        ("Beta Regular Savings Fund - Growth", "beta regular savings fund", ""),
     ]
     name = F.col("scheme_name")
     schemes = frame(spark, SCHEMES, "scheme_name", [case[:1] for case in cases])

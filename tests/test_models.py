@@ -8,6 +8,7 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from navlake import tables
 from navlake.analytics import name_model, price_events, profiles, tracking
@@ -248,7 +249,7 @@ def planted(spark):
     return days, true_growth, inputs
 
 
-def test_planted_errors_score_high_and_a_market_crash_does_not(planted):
+def test_planted_errors_score_high_but_splits_payouts_and_crashes_do_not(planted):
     days, _, inputs = planted
     scored = price_events.score_anomalies(*inputs[:3]).collect()
     assert len(scored) == inputs[0].count() and all(0 <= row.score <= 1 for row in scored)
@@ -258,10 +259,17 @@ def test_planted_errors_score_high_and_a_market_crash_does_not(planted):
         (1, 60): "spike",
         (12, 70): "unusable",
         **{(11, day): "frozen" for day in range(30, 45)},
-        **dict.fromkeys([(2, 80), (10, 90), (20, 150), (21, 150), (22, 150)], "jump"),
     }
 
 
+def test_a_wrong_first_or_latest_price_is_blamed_and_its_neighbour_is_not(planted):
+    days, _, (history, *others) = planted
+    factor = f"CASE nav_date WHEN DATE'{days[0]}' THEN 10 WHEN DATE'{days[-1]}' THEN 0.1 ELSE 1 END"
+    history = history.withColumn("nav", F.expr(f"CAST(nav * if(scheme_code = 21, {factor}, 1) AS DECIMAL(10, 4))"))
+    flagged = price_events.score_anomalies(history, *others[:2]).where("scheme_code = 21 AND score >= 0.5")
+    assert values(flagged, "nav_date reason") == [(days[0], "first_price"), (days[-1], "jump")]
+
+
 def test_only_lasting_drops_that_no_sister_plan_shares_are_restated(planted):
     days, true_growth, inputs = planted
     restated = price_events.total_returns(*inputs).collect()
