@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.operators import feeds
-from navlake.operators.merge import union_batches
 from navlake.operators.ordering import dedupe_keep_last, number_rows, top_per_group
+from navlake.operators.skew import splittable
 from navlake.tables import DOWNLOAD, NAV_KEY
 
-DIALECTS = {
-    "six_field": feeds.parse_nav_snapshot,
-    "strict": feeds.parse_nav_strict,
-    "quoted": feeds.parse_quoted_feed,
-    "lenient": feeds.parse_nav_lenient,
-    "sniffed": feeds.parse_nav_sniffed,
-}
-
 # How many lines of each kind a sample shows, and the position from which a download is past its preamble.
 SAMPLE_SIZES = {"head": 10, "scheme": 5, "amc": 3}
 BODY_START = 102
@@ -50,9 +42,22 @@ def sample_lines(lines: DataFrame) -> DataFrame:
 
 def compare_dialects(lines: DataFrame) -> DataFrame:
     """Per download, its number of lines and how many of them each parser accepts."""
-    counted = {"line_count": lines} | {f"{name}_rows": parse(lines) for name, parse in DIALECTS.items()}
-    tagged = union_batches(*(rows.select(*DOWNLOAD, F.lit(name).alias("tag")) for name, rows in counted.items()))
-    return tagged.groupBy(*DOWNLOAD).agg(*(F.count_if(F.col("tag") == name).alias(name) for name in counted))
+    line_no = F.col("line_no")
+    headings = feeds.classify_feed_lines(lines).where(F.col("kind") == "amc")
+    first_headings = splittable(headings.groupBy(*DOWNLOAD).agg(F.min(line_no).alias("first_heading")))
+
+    def all_but_first(dialect: str, among: Column) -> Column:
+        return F.count_if(dialect) - F.coalesce(F.min_by(dialect, F.when(among, line_no)).cast("int"), F.lit(0))
+
+    judged = feeds.judge_by_all_dialects(lines).join(first_headings, DOWNLOAD, "left")
+    return judged.groupBy(*DOWNLOAD).agg(
+        F.count("*").alias("line_count"),
+        F.count_if("six_field").alias("six_field_rows"),
+        F.count_if("strict").alias("strict_rows"),
+        all_but_first("quoted", F.col("line_text") != "").alias("quoted_rows"),
+        all_but_first("lenient", F.lit(True)).alias("lenient_rows"),
+        F.count_if(F.col("sniffed") & (line_no > F.col("first_heading"))).alias("sniffed_rows"),
+    )
 
 
 def restatements(records: DataFrame) -> DataFrame:

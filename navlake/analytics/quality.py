@@ -57,9 +57,13 @@ def active_schemes(history: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("records"), F.hll_sketch_agg("scheme_code", 14).alias("sketch"))
     )
-    return cells.cube("amc_code", "month_start").agg(
-        F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_schemes")
-    )
+    totals = [
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).alias("approx_schemes"),
+    ]
+    # A cube would have no overall row when there are no cells.
+    keys = ["amc_code", "month_start"]
+    return union_batches(cells.groupingSets([keys, keys[:1], keys[1:]], *keys).agg(*totals), cells.agg(*totals))
 
 
 def _newest_as(history: DataFrame, name: str) -> DataFrame:
@@ -250,10 +254,16 @@ def frozen_prices(history: DataFrame, least_days: int = 5) -> DataFrame:
 
 
 def load_delays(history: DataFrame, allowed_days: int = 3) -> DataFrame:
-    """Per fund house and month, how many days prices took to be stored for the first time, and how many were late."""
-    first_rows = history.groupBy(*NAV_KEY).agg(
-        *(F.min_by(name, "nav_id").alias(name) for name in ("amc_code", "created_at"))
+    """Per fund house and month, how many days prices took to be stored for the first time, and how many were late.
+
+    A price under the placeholder or no code counts for its restored fund house, which is null if that is unknown.
+    """
+    firsts = history.groupBy(*NAV_KEY).agg(
+        *(F.min_by(name, "nav_id").alias(name) for name in ("nav_id", "amc_code", "created_at"))
     )
+    restored = restored_amc_codes(history).select("nav_id", "restored_amc_code")
+    code = F.coalesce(F.nullif("amc_code", F.lit(PLACEHOLDER_AMC)), "restored_amc_code")
+    first_rows = firsts.join(restored, "nav_id", "left").withColumn("amc_code", code)
     delay = F.datediff(F.col("created_at").cast("date"), "nav_date")
     return first_rows.groupBy("amc_code", F.trunc("nav_date", "month").alias("month_start")).agg(
         F.count("*").alias("prices"),

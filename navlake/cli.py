@@ -38,25 +38,32 @@ def show(store: Store, table: tables.Table) -> DataFrame:
     return store.read(table)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, run_date: date | None = None) -> DataFrame:
+def query(
+    spark: SparkSession, name: str, data_dir: str, run_date: date | None = None, start: date | None = None
+) -> DataFrame:
     """Run a named query over a data folder."""
-    dated = run_date is not None and "run_date" in inspect.signature(QUERIES[name]).parameters
-    return QUERIES[name](spark, data_dir, **({"run_date": run_date} if dated else {}))
+    taken = inspect.signature(QUERIES[name]).parameters
+    dates = {option: day for option, day in (("run_date", run_date), ("start", start)) if day and option in taken}
+    return QUERIES[name](spark, data_dir, **dates)
 
 
 JOBS: Sequence[Callable[..., object]] = (
     initial.initial_load,
+    initial.benchmark_readiness,
     daily.daily_refresh,
     daily.daily_compare,
     daily.load_current_nav,
     daily.backfill_recent,
     daily.reload_snapshots,
     daily.stored_comparison,
+    daily.stored_growth,
     backlog.catch_up,
     master.load_master,
     master.map_schemes,
     benchmarks.load_benchmarks,
     benchmarks.upsert_index_quotes,
+    benchmarks.check_landed_quotes,
+    benchmarks.load_landed_quotes,
     archive.reload_archive,
     archive.append_archive_weekly,
     archive.resume_archive_load,
@@ -67,6 +74,7 @@ JOBS: Sequence[Callable[..., object]] = (
     maintenance.repair_returns_after_backfill,
     maintenance.dedupe_nav_history,
     maintenance.restore_amc_codes,
+    maintenance.roll_over_current_nav,
     maintenance.publish_comparison_charts,
     maintenance.compact,
     backup.export_tables,
@@ -87,6 +95,8 @@ JOBS: Sequence[Callable[..., object]] = (
 OPTIONS: dict[str, dict] = {
     "store": {"help": "folder of the store; a new one starts empty"},
     "run_date": {"type": date.fromisoformat, "help": "the day to take for today, as YYYY-MM-DD"},
+    "start": {"type": date.fromisoformat, "help": "the first day to consider, as YYYY-MM-DD"},
+    "benchmark_name": {"help": "the index that bare quote payloads belong to"},
     "feed": {"help": "landed daily feed file"},
     "quote_payload": {"metavar": "FILE", "help": "file with the polled JSON; a missing one counts as a failed poll"},
     "archive": {"help": "folder of mf_<code>.txt files"},
@@ -106,7 +116,7 @@ OPTIONS: dict[str, dict] = {
     "limit_pct": {"type": int, "help": "move in percent beyond which to alert"},
     "audit": {"action": argparse.BooleanOptionalAction, "help": "whether to write an audit row"},
     "database": {"metavar": "FILE", "help": 'local JSON file such as {"url": "jdbc:...", "properties": {"user": ...}}'},
-    "load_id": {"help": "name of this load; a load is only ever added once"},
+    "load_id": {"help": "name of this load, by default a digest of its rows; a load is only ever added once"},
     "table": {"choices": TABLES, "metavar": "TABLE", "help": "name of a table"},
     "name": {"choices": QUERIES, "metavar": "QUERY", "help": "one of: %(choices)s"},
 }

@@ -11,11 +11,46 @@ from navlake.functions.text import MONTH_NAMES, as_feed_date
 
 DAILY_FEED = "NAVAll.txt"
 ARCHIVE_GLOB = "mf_*.txt"
+PART_GLOB = ".part-" + "[0-9]" * 5
+MOST_PARTS = 2**15
 
 # Downloads share file names, so each lies in a folder named for its time, such as 20250820T233220.
 _DOWNLOAD_FOLDER = r"\A([0-9]{4})([0-9]{2})([0-9]{2})T([0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]{1,6})?)\z"
 
 
+def escaped_name(name: Column) -> Column:
+    """A name that a file can have and that Spark neither hides nor takes for compressed. Ordinary ones stay.
+
+    Other characters are written as in a URL, and the empty name as a lone percent sign.
+    """
+    escaped = F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
+    escaped = F.regexp_replace(F.regexp_replace(escaped, r"\A\.|\.(?!(?:.*\.)?txt\z)", "%2E"), r"\A_", "%5F")
+    return F.when(name.rlike(r"\A[A-Za-z0-9][\w.-]*\.txt\z"), name).when(name == "", "%").otherwise(escaped)
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo :func:`escaped_name` or the escapes of a URI. A plus sign is no space, and invalid escapes are kept."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(~text.contains("%"), text).when(text == "%", "").otherwise(F.coalesce(decoded, text))
+
+
+def part_name(name: str, number: int) -> str:
+    """A large file may land in parts. The first has its name, and the later ones a number after it."""
+    return f"{name}.part-{number:05d}" if number else name
+
+
+def with_parts(names: str) -> str:
+    """Widen a glob so that it also matches the later parts of its files."""
+    return f"{names}{{,{PART_GLOB}}}"
+
+
+def name_and_part(stored_name: Column) -> tuple[Column, Column]:
+    """Undo :func:`part_name`."""
+    is_part = F.substring(stored_name, -11, 6) == ".part-"
+    number = F.coalesce(F.when(is_part, F.substring(stored_name, -5, 5).try_cast("bigint")), F.lit(0))
+    return F.when(number > 0, F.left(stored_name, F.length(stored_name) - 11)).otherwise(stored_name), number
+
+
 def is_archive_file(file_name: Column) -> Column:
     """Whether the name is that of a fund house's history file."""
     return file_name.startswith("mf_") & file_name.endswith(".txt")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from navlake.functions import text
 from navlake.functions.file_names import DAILY_FEED, snapshot_date, snapshot_name
-from navlake.operators.ordering import accumulate, dedupe_keep_last, drop_first
+from navlake.operators.ordering import accumulate, dedupe_keep_last, mark_first
 from navlake.tables import DOWNLOAD, NAV_KEY, PLACEHOLDER_AMC, PRICE, PRICES
 
 # What stands for "no price" in the strict and in the quoted dialect.
@@ -76,8 +76,13 @@ def _origin(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name != "line_text"]
 
 
-def _accepted(typed: DataFrame, origin: Sequence[str], rule: Column, columns: Sequence[Column | str]) -> DataFrame:
-    return parsed_once(typed, origin, [rule.alias("_accepted"), *columns]).where("_accepted").drop("_accepted")
+def _judged(typed: DataFrame, origin: Sequence[str], rule: Column, columns: Sequence[Column | str]) -> DataFrame:
+    return parsed_once(typed, origin, [rule.alias("is_record"), *columns])
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The records among lines that a parser has judged."""
+    return judged.where("is_record").drop("is_record")
 
 
 @cache
@@ -110,27 +115,44 @@ def strict_fault(null_tokens: Collection[str] = STRICT_NULL_TOKENS) -> Column:
     )
 
 
+def judge_strictly(
+    lines: DataFrame,
+    null_tokens: Collection[str] = STRICT_NULL_TOKENS,
+    columns: Sequence[Column | str] = RECORD_COLUMNS,
+) -> DataFrame:
+    """Every line, with ``is_record`` for those that :func:`parse_nav_strict` takes."""
+    return _judged(type_fields(lines), _origin(lines), strict_fault(null_tokens).isNull(), columns)
+
+
 def parse_nav_strict(
     lines: DataFrame,
     null_tokens: Collection[str] = STRICT_NULL_TOKENS,
     columns: Sequence[Column | str] = RECORD_COLUMNS,
 ) -> DataFrame:
     """Eight-field records. A null token gives a null price; any other bad price drops the line."""
-    return _accepted(type_fields(lines), _origin(lines), strict_fault(null_tokens).isNull(), columns)
+    return accepted(judge_strictly(lines, null_tokens, columns))
 
 
 def parse_quoted_feed(lines: DataFrame) -> DataFrame:
     """Strict records whose fields may be quoted. Each file's first non-empty line is taken for its header."""
-    body = drop_first(lines.where(F.col("line_text") != ""), file_key(lines), "line_no")
+    body = mark_first(lines.where(F.col("line_text") != ""), file_key(lines), "line_no").where(~F.col("is_first"))
     rule = strict_fault(QUOTED_NULL_TOKENS).isNull()
-    return _accepted(type_fields(body, quoted=True), _origin(lines), rule, RECORD_COLUMNS)
+    return accepted(_judged(type_fields(body, quoted=True), _origin(lines), rule, RECORD_COLUMNS))
+
+
+def _is_lenient_record() -> Column:
+    return (F.col("n_fields") >= 5) & F.col("scheme_code").isNotNull() & F.col("nav_date").isNotNull()
+
+
+def judge_leniently(lines: DataFrame) -> DataFrame:
+    """Every line, with ``is_record`` for those that :func:`parse_nav_lenient` takes."""
+    typed = type_fields(mark_first(lines, file_key(lines), "line_no"))
+    return _judged(typed, _origin(lines), _is_lenient_record() & ~F.col("is_first"), RECORD_COLUMNS)
 
 
 def parse_nav_lenient(lines: DataFrame) -> DataFrame:
     """Records of either layout. A bad price becomes null and the row stays. Each file's first line is skipped."""
-    body = drop_first(lines, file_key(lines), "line_no")
-    rule = (F.col("n_fields") >= 5) & F.col("scheme_code").isNotNull() & F.col("nav_date").isNotNull()
-    return _accepted(type_fields(body), _origin(lines), rule, RECORD_COLUMNS)
+    return accepted(judge_leniently(lines))
 
 
 def parse_nav_snapshot(lines: DataFrame) -> DataFrame:
@@ -146,13 +168,12 @@ def parse_nav_snapshot(lines: DataFrame) -> DataFrame:
         }
     )
     rule = F.col("scheme_code").isNotNull() & F.col("nav").isNotNull() & F.col("nav_date").isNotNull()
-    return _accepted(typed, _origin(lines), rule, RECORD_COLUMNS)
+    return accepted(_judged(typed, _origin(lines), rule, RECORD_COLUMNS))
 
 
-def classify_feed_lines(lines: DataFrame, fields: int = 1) -> DataFrame:
-    """Split the lines and add their ``kind``: blank, header, section, amc, scheme or other."""
+def _line_kind() -> Column:
     first, count = F.col("f0"), F.col("n_fields")
-    kind = (
+    return (
         F.when((count == 1) & (first == ""), "blank")
         .when(first == HEADER_FIELD, "header")
         .when(count == 1, "section")
@@ -160,7 +181,26 @@ def classify_feed_lines(lines: DataFrame, fields: int = 1) -> DataFrame:
         .when((count >= 6) & text.is_digits(first, 4), "scheme")
         .otherwise("other")
     )
-    return split_fields(lines, fields).withColumn("kind", kind)
+
+
+def classify_feed_lines(lines: DataFrame, fields: int = 1) -> DataFrame:
+    """Split the lines and add their ``kind``: blank, header, section, amc, scheme or other."""
+    return split_fields(lines, fields).withColumn("kind", _line_kind())
+
+
+def judge_by_all_dialects(lines: DataFrame) -> DataFrame:
+    """Each line's ``kind``, and a flag per dialect for whether it is a record if it stands in the right place."""
+    has_code, has_nav = F.col("scheme_code").isNotNull(), F.col("nav").isNotNull()
+    flags = {
+        "kind": _line_kind(),
+        "six_field": has_code & has_nav & text.as_feed_date(F.col("f5")).isNotNull(),
+        "strict": strict_fault().isNull(),
+        "lenient": _is_lenient_record(),
+        "sniffed": has_code & (_line_kind() == "scheme") & F.coalesce(*PRICES).isNotNull(),
+    }
+    plain = parsed_once(type_fields(lines), lines.columns, [flag.alias(name) for name, flag in flags.items()])
+    quoted = strict_fault(QUOTED_NULL_TOKENS).isNull().alias("quoted")
+    return parsed_once(type_fields(plain, quoted=True), plain.columns, [quoted])
 
 
 def carry_section_heading(labelled: DataFrame, headings: Sequence[str] = ("section_name", "amc_code")) -> DataFrame:
@@ -197,7 +237,11 @@ def parse_dated_snapshots(lines: DataFrame, dates: Collection[date]) -> DataFram
     return parse_nav_sniffed(latest_downloads(lines, [snapshot_name(day) for day in dates]))
 
 
+def with_placeholder_amc(records: DataFrame) -> DataFrame:
+    """The key and prices of daily feed records, under the placeholder fund house."""
+    return records.select(*NAV_KEY, *PRICES, F.lit(PLACEHOLDER_AMC).cast("bigint").alias("amc_code"))
+
+
 def daily_batch(records: DataFrame, order: Sequence[str] = FEED_ORDER) -> DataFrame:
     """Daily feed records ready to merge: the last word on each scheme and date, under the placeholder fund house."""
-    batch = dedupe_keep_last(records, NAV_KEY, order, PRICES)
-    return batch.withColumn("amc_code", F.lit(PLACEHOLDER_AMC).cast("bigint"))
+    return with_placeholder_amc(dedupe_keep_last(records, NAV_KEY, order, PRICES))

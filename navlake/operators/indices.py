@@ -59,3 +59,16 @@ def lookup_benchmarks(benchmarks: DataFrame, names: Collection[str] | None = Non
 def attach_benchmark_id(points: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Add the id of each point's ``benchmark_name``. Points of unregistered names are left out."""
     return points.join(lookup_benchmarks(benchmarks), "benchmark_name")
+
+
+def checked_polls(polls: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Every poll's ``benchmark_id`` and ``index_value``, and its ``status``: empty, unusable, unregistered or ok."""
+    parsed = parse_index_quotes(polls.withColumn("is_empty", F.coalesce("payload", F.lit("")) == ""))
+    status = (
+        F.when(F.col("is_empty"), "empty")
+        .when(F.isnull("index_value"), "unusable")
+        .when(F.isnull("benchmark_id"), "unregistered")
+        .otherwise("ok")
+    )
+    named = parsed.join(lookup_benchmarks(benchmarks), "benchmark_name", "left").withColumn("status", status)
+    return named.select("quote_id", "benchmark_name", "fetched_at", "benchmark_id", "index_value", "status")

@@ -7,10 +7,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import broadcast_if_small, splittable
 from navlake.session import checkpoint_observed
 
 BLOCK_BITS = 13
+# A group may have this many blocks however empty they are.
+_FEW_BLOCKS = 64
 
 
 def block_of(position: str) -> Column:
@@ -18,6 +20,20 @@ def block_of(position: str) -> Column:
     return F.shiftright(F.col(position), BLOCK_BITS)
 
 
+def with_blocks(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
+    """Add the :func:`block_of` each row. Where positions lie far apart, a group's blocks are as wide as they may be."""
+    sizes = rows.groupBy(*group, block_of(position).alias("narrow")).count()
+    sparse = (F.count("*") > _FEW_BLOCKS) & (F.avg("count") < 2**BLOCK_BITS / 16)
+    if not sizes.groupBy(*group).agg(sparse.alias("sparse")).agg(F.max("sparse")).first()[0]:
+        return rows.withColumn(name, block_of(position))
+    widened = sizes.withColumn("_bits", F.explode(F.sequence(F.lit(0), F.lit(63 - BLOCK_BITS), F.lit(2))))
+    wide_sizes = widened.groupBy(*group, "_bits", F.expr("shiftright(narrow, _bits)")).agg(F.sum("count").alias("size"))
+    largest = wide_sizes.groupBy(*group, "_bits").agg(F.max("size").alias("size"))
+    widths = largest.groupBy(*group).agg(F.expr(f"max(if(size <= {2**BLOCK_BITS}, _bits, 0))").alias("_bits"))
+    block = F.expr(f"shiftright(`{position}`, _bits + {BLOCK_BITS})")
+    return rows.join(splittable(widths), list(group)).withColumn(name, block).drop("_bits")
+
+
 def accumulate(
     rows: DataFrame,
     group: Sequence[str],
@@ -35,7 +51,8 @@ def accumulate(
     """
     sums, carry = sums or {}, carry or {}
     keys = [*group, "_block"]
-    rows = rows.withColumns({**sums, **carry, "_block": block_of(order) if block is None else block})
+    rows = with_blocks(rows, group, order, "_block") if block is None else rows.withColumn("_block", block)
+    rows = rows.withColumns({**sums, **carry})
 
     summaries = rows.groupBy(*keys).agg(
         *(F.sum(name).alias(name) for name in sums),
@@ -86,10 +103,11 @@ def dedupe_keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return rows.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
 
 
-def drop_first(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """``rows`` without the first of each group. If the groups are few enough to broadcast, no row is shuffled."""
-    firsts, (groups,) = checkpoint_observed(rows.groupBy(*group).agg(F.min(order).alias(order)), F.count("*"))
-    return rows.join(broadcast_if_small(firsts, groups), [*group, order], "left_anti")
+def mark_first(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Add ``is_first`` for the first row of each group. If the groups are few enough to broadcast, none is shuffled."""
+    firsts = rows.groupBy(*group).agg(F.min(order).alias(order), F.lit(True).alias("is_first"))
+    firsts, (groups,) = checkpoint_observed(firsts, F.count("*"))
+    return rows.join(broadcast_if_small(firsts, groups), [*group, order], "left").fillna({"is_first": False})
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:

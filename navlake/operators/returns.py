@@ -5,13 +5,13 @@ Rows without a price are not skipped. Growth is null where it is undefined, wher
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.functions.dates import date_literal
+from navlake.functions.dates import date_literal, on_dates
 from navlake.functions.percent import level_change_pct, rounded_tick_change_pct, ticks
 from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.series import by_scheme, newest_navs, newest_versions, so_far, thinned
@@ -79,19 +79,36 @@ def nav_returns_on(history: DataFrame, day: date) -> DataFrame:
     return _returns_on_target(history.withColumn("target", date_literal(day)), ["scheme_code"], "nav_id")
 
 
-def _stretch_ends(history: DataFrame, *stretch: Column) -> DataFrame:
+def stretch_ends(history: DataFrame, *stretch: Column) -> DataFrame:
     """Each scheme's first and last NAV in each stretch of dates, which is all that later percentages depend on."""
     ends = F.array(_earliest("nav_id").dropFields("version"), _latest("nav_id").dropFields("version"))
     grouped = history.groupBy("scheme_code", *stretch).agg(F.array_distinct(ends).alias("ends"))
     return grouped.select("scheme_code", F.inline("ends"))
 
 
-def nav_returns_since(history: DataFrame, start: date) -> DataFrame:
-    """What :func:`nav_returns` gives from ``start`` on. Older history is aggregated away before it is shuffled."""
-    recent = F.col("nav_date") >= date_literal(start)
-    older = _stretch_ends(history.where(~recent))
-    versions = thinned(history.where(recent)).unionByName(older, allowMissingColumns=True)
-    return _with_percentages(newest_versions(versions)).where(recent)
+def _stretch_around(dates: Collection[date]) -> Column:
+    """Each of ``dates`` as a stretch of its own, and so the days before each. A row finds its own by bisection."""
+    days = sorted(set(dates))
+
+    def bisect(low: int, high: int) -> str:
+        if low == high:
+            return f"if(nav_date = DATE'{days[low]}', {2 * low + 1}, {2 * low})"
+        middle = (low + high) // 2
+        return f"if(nav_date <= DATE'{days[middle]}', {bisect(low, middle)}, {bisect(middle + 1, high)})"
+
+    return F.expr(bisect(0, len(days) - 1))
+
+
+def nav_returns_on_dates(history: DataFrame, dates: Collection[date]) -> DataFrame:
+    """What :func:`nav_returns` gives on one or more dates. The days between are aggregated away before any shuffle."""
+    ends = stretch_ends(history.where(F.col("nav_date") <= date_literal(max(dates))), _stretch_around(dates))
+    return _with_percentages(ends).where(on_dates("nav_date", dates))
+
+
+def schemes_with_growth(history: DataFrame) -> DataFrame:
+    """The codes of the schemes whose first price is one that growth can be measured from."""
+    firsts = history.groupBy("scheme_code").agg(_earliest("nav_id").nav.alias("first"))
+    return firsts.where(F.col("first") != 0).select("scheme_code")
 
 
 def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Sequence[date]) -> DataFrame:
@@ -103,14 +120,8 @@ def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Seque
     """
     day = F.col("nav_date")
     runs = [F.struct(F.lit(n).alias("seen_by"), date_literal(on).alias("target")) for n, on in enumerate(targets, 1)]
-    # Each target date is a stretch of its own, and so are the dates before it.
-    stretch = F.coalesce(
-        *(
-            F.when(day <= target, F.lit(2 * n) + (day == target).cast("int"))
-            for n, target in enumerate(map(date_literal, sorted(set(targets))))
-        )
-    )
-    stored = _stretch_ends(history.where(day <= max(targets)), stretch).withColumn("run", F.lit(0))
+    needed = history.where(day <= date_literal(max(targets)))
+    stored = stretch_ends(needed, _stretch_around(targets)).withColumn("run", F.lit(0))
     versions = stored.unionByName(updates.select(*NAV_KEY, "nav", "run")).repartition("scheme_code")
     visible = versions.select("*", F.inline(F.array(*runs))).where(F.col("run") <= F.col("seen_by"))
     per_run = _returns_on_target(visible, ["scheme_code", "seen_by"], "run")

@@ -93,14 +93,15 @@ def last_two_prices(series: DataFrame) -> DataFrame:
     return top_per_group(series, ["scheme_code"], [F.desc("nav_date")], 2)
 
 
-def last_change(last_two: DataFrame) -> DataFrame:
-    """One row per scheme of :func:`last_two_prices`: both prices, both dates and the ``change_pct`` between."""
+def last_change(last_two: DataFrame, *extra: Column) -> DataFrame:
+    """One row per scheme of :func:`last_two_prices`: both prices and dates, ``change_pct``, and any ``extra``."""
     earlier = F.when(F.col("place") == 2, F.col("nav_date"))
     board = last_two.groupBy("scheme_code").agg(
         F.max("nav_date").alias("nav_date"),
         F.max_by("nav", "nav_date").alias("nav"),
         F.max(earlier).alias("previous_date"),
         F.max_by("nav", earlier).alias("previous_nav"),
+        *extra,
     )
     return board.withColumn("change_pct", price_change_pct(F.col("nav"), F.col("previous_nav")))
 

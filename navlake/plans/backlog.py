@@ -1,7 +1,7 @@
 """A series of daily runs, worked out together.
 
-Running the daily job once per missed download would scan the whole history each time. These jobs give the same
-tables from one scan for many downloads.
+Running the daily job once per missed download would read and write the recent dates each time. These jobs give the
+same tables from one pass for many downloads.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from navlake.operators.merge import union_batches
 from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.returns import nav_returns_over_runs
 from navlake.plans import steps
+from navlake.plans.anchors import condensed_history
 from navlake.plans.daily import REFRESH_AUDIT
 from navlake.session import checkpoint, concurrently
 from navlake.sources.parquet import literal_rows
@@ -60,7 +61,7 @@ def _apply_runs(store: Store, run_date: date, lines: DataFrame, times: Sequence[
     mirrored_keys = in_time.select(*NAV_KEY).union(store.read(CURRENT_NAV, targets).select(*NAV_KEY)).distinct()
     plans = [
         lambda: steps.plan_daily_merges(store, steps.stage(feeds.daily_batch(updates, ["run"]))),
-        lambda: steps.stage(nav_returns_over_runs(store.read(NAV_HISTORY), updates, targets)),
+        lambda: steps.stage(nav_returns_over_runs(condensed_history(store, min(targets)), updates, targets)),
     ]
     with store.publish():
         (history, current), returns = concurrently(store.spark, plans)

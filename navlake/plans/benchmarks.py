@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from navlake.operators import indices
 from navlake.operators.merge import upsert
 from navlake.operators.returns import fill_benchmark_growth
-from navlake.session import checkpoint
-from navlake.sources.indices import scan_index_bars
+from navlake.plans.daily import DAILY_BENCHMARK
+from navlake.session import checkpoint, checkpoint_observed
+from navlake.sources.indices import scan_index_bars, scan_index_quotes
 from navlake.sources.parquet import literal_rows
-from navlake.sources.store import Store
-from navlake.tables import BENCHMARK_HISTORY, BENCHMARKS, INDEX_KEY, INDEX_QUOTES, to_ddl
+from navlake.sources.store import Store, conform
+from navlake.tables import BENCHMARK_HISTORY, BENCHMARKS, INDEX_BARS, INDEX_KEY, INDEX_QUOTES, UNREGISTERED_NAMES, to_ddl
+
+log = logging.getLogger(__name__)
 
 # The two main indices with their tickers, and the day from which their closes are kept.
 MAIN_INDICES = {"NIFTY 50": "^NSEI", "BSE Sensex": "^BSESN"}
@@ -35,10 +39,10 @@ class BenchmarkReport:
 
 @dataclass(frozen=True)
 class QuoteReport:
-    """Daily levels merged, and the polled names that were left out."""
+    """Daily levels merged, and how many polled names were left out. ``unregistered_index_names`` lists those."""
 
     levels_merged: int
-    unregistered_names: list[str]
+    unregistered_names: int
 
 
 def upsert_benchmark_index(store: Store, tickers: Mapping[str, str]) -> DataFrame:
@@ -62,8 +66,11 @@ def load_benchmarks(
     tickers: Mapping[str, str] = MAIN_INDICES,
     start: date = HISTORY_START,
 ) -> BenchmarkReport:
-    """Register the named indices and merge their closes from ``start`` until the day before ``run_date``."""
-    bars = scan_index_bars(store.spark, bars) if isinstance(bars, str) else bars
+    """Register the named indices and merge their closes from ``start`` until the day before ``run_date``.
+
+    Bars that are missing, empty or without a close column count as no data: the job warns of each index and goes on.
+    """
+    bars = scan_index_bars(store.spark, bars) if isinstance(bars, str) else conform(bars, INDEX_BARS.columns)
     closes = checkpoint(indices.clean_index_series(indices.select_bars(bars, tickers.values(), start, run_date)))
     with store.publish():
         points = closes.join(upsert_benchmark_index(store, tickers), "ticker").select(*INDEX_KEY, "index_value")
@@ -71,6 +78,8 @@ def load_benchmarks(
         final_rows = store.replace(BENCHMARK_HISTORY, merged)
     found = dict(closes.groupBy("ticker").count().collect())
     rows_merged = {name: found.get(ticker, 0) for name, ticker in tickers.items()}
+    for name in (name for name, rows in rows_merged.items() if not rows):
+        log.warning("No data for %s (%s).", name, tickers[name])
     return BenchmarkReport(rows_merged, [ticker for ticker in tickers.values() if ticker not in found], final_rows)
 
 
@@ -79,12 +88,23 @@ def upsert_index_quotes(store: Store, quotes: str | DataFrame) -> QuoteReport:
     if isinstance(quotes, str):
         quotes = store.spark.read.schema(to_ddl(INDEX_QUOTES.columns)).parquet(quotes)
     daily = indices.parse_index_quotes(indices.last_poll_per_day(quotes, "payload"))
-    daily = checkpoint(daily.join(indices.lookup_benchmarks(store.read(BENCHMARKS)), "benchmark_name", "left"))
+    named = daily.join(indices.lookup_benchmarks(store.read(BENCHMARKS)), "benchmark_name", "left")
+    daily, (registered,) = checkpoint_observed(named, F.count("benchmark_id"))
     with store.publish():
         store.create(BENCHMARK_HISTORY, ["growth_from_start_pct"])
         points = daily.dropna(subset="benchmark_id").withColumn("is_quoted", F.lit(True))
         levels = store.read(BENCHMARK_HISTORY).withColumn("is_quoted", F.lit(False))
         merged = upsert(levels, points, INDEX_KEY, ["index_value", "is_quoted"])
         store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(merged, F.col("is_quoted")))
-    polled = daily.groupBy("benchmark_name").agg(F.count("benchmark_id")).collect()
-    return QuoteReport(sum(days for _, days in polled), sorted(name for name, days in polled if not days))
+        left_out = daily.where(F.isnull("benchmark_id")).groupBy("benchmark_name").agg(F.count("*").alias("polled_days"))
+        return QuoteReport(registered, store.replace(UNREGISTERED_NAMES, left_out))
+
+
+def check_landed_quotes(store: Store, folder: str, benchmark_name: str = DAILY_BENCHMARK) -> DataFrame:
+    """List the polls in a folder with their index, level and status. Bare payloads count for ``benchmark_name``."""
+    return indices.checked_polls(scan_index_quotes(store.spark, folder, benchmark_name), store.read(BENCHMARKS))
+
+
+def load_landed_quotes(store: Store, folder: str, benchmark_name: str = DAILY_BENCHMARK) -> QuoteReport:
+    """Store the daily levels of the polls in a folder. Bare payloads count for ``benchmark_name``."""
+    return upsert_index_quotes(store, scan_index_quotes(store.spark, folder, benchmark_name).dropna(subset="fetched_at"))

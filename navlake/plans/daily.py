@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from navlake.errors import NothingToLoad, UnknownBenchmark
 from navlake.functions.dates import months_before, on_dates
 from navlake.operators import feeds
-from navlake.operators.comparison import COMPARISON_COLUMNS, fund_vs_benchmark
+from navlake.operators.comparison import COMPARISON_COLUMNS, fund_vs_benchmark, growth_comparison
 from navlake.operators.indices import lookup_benchmarks, parse_index_quotes
 from navlake.operators.merge import distinct_batch_dates, upsert
 from navlake.operators.ordering import preview_rows
 from navlake.operators.returns import fill_benchmark_growth, nav_returns_on, overlaid
 from navlake.operators.series import filter_recent_days, route_current_rows
 from navlake.plans import steps
+from navlake.plans.anchors import condensed_history
 from navlake.plans.steps import Batch, MergeCount
 from navlake.session import checkpoint, concurrently
 from navlake.sources.parquet import literal_rows
@@ -46,11 +47,13 @@ COMPARE_AUDIT = ("current_nav + nav_history", "daily_run")
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The date that a refresh filled, and what it merged into each NAV table."""
+    """The date that a refresh filled, what it merged into each NAV table, and the index level that it stored."""
 
     target_date: date
     history: MergeCount
     current: MergeCount
+    benchmark_id: int
+    index_value: float | None
 
 
 @dataclass(frozen=True)
@@ -96,27 +99,30 @@ def daily_refresh(store: Store, run_date: date, feed: LineSource, quote_payload:
     batch, stored_latest, benchmark_id = concurrently(store.spark, lookups)
     target = max(filter(None, [stored_latest, *batch.dates]), default=run_date)
 
-    def load_prices() -> RefreshReport:
-        returns = nav_returns_on(overlaid(store.read(NAV_HISTORY), batch.rows), target)
-        plans = [partial(steps.plan_daily_merges, store, batch), partial(steps.stage, returns)]
-        (history, current), staged_returns = concurrently(store.spark, plans)
-        steps.upsert_nav(store, history, current, staged_returns)
-        return RefreshReport(target, history.count, current.count)
+    def stage_returns() -> Batch:
+        return steps.stage(nav_returns_on(overlaid(condensed_history(store, target), batch.rows), target))
 
-    def load_quote() -> None:
-        if benchmark_id is not None:
-            store.create(BENCHMARK_HISTORY, ["growth_from_start_pct"])
-            levels = upsert_index_quote(store.read(BENCHMARK_HISTORY), benchmark_id, target, quote_payload)
-            quoted = (F.col("benchmark_id") == benchmark_id) & on_dates("index_date", [target])
-            store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(levels, quoted & F.isnull("growth_from_start_pct")))
+    def load_prices() -> list[MergeCount]:
+        merges, returns = concurrently(store.spark, [partial(steps.plan_daily_merges, store, batch), stage_returns])
+        steps.upsert_nav(store, *merges, returns)
+        return [merge.count for merge in merges]
+
+    def load_quote() -> float | None:
+        if benchmark_id is None:
+            return None
+        store.create(BENCHMARK_HISTORY, ["growth_from_start_pct"])
+        levels = upsert_index_quote(store.read(BENCHMARK_HISTORY), benchmark_id, target, quote_payload)
+        quoted = (F.col("benchmark_id") == benchmark_id) & on_dates("index_date", [target])
+        store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(levels, quoted & F.isnull("growth_from_start_pct")))
+        return store.read(BENCHMARK_HISTORY).where(quoted).select("index_value").first().index_value
 
     with store.publish():
-        report, _ = concurrently(store.spark, [load_prices, load_quote])
+        counts, level = concurrently(store.spark, [load_prices, load_quote])
         if benchmark_id is not None:
-            steps.append_audit(store, *REFRESH_AUDIT, report.history.merged + report.current.merged)
+            steps.append_audit(store, *REFRESH_AUDIT, sum(count.merged for count in counts))
     if benchmark_id is None:
         raise UnknownBenchmark(f"{DAILY_BENCHMARK} is not in {BENCHMARKS.name}.")
-    return report
+    return RefreshReport(target, *counts, benchmark_id, level)
 
 
 def stored_comparison(store: Store, run_date: date) -> DataFrame:
@@ -126,6 +132,12 @@ def stored_comparison(store: Store, run_date: date) -> DataFrame:
     return compared.select("scheme_code", "amc_code", "benchmark_id", *COMPARISON_COLUMNS)
 
 
+def stored_growth(store: Store, start: date | None = None) -> DataFrame:
+    """Each fund's growth beside its benchmark's in a store, measured from ``start`` or from their first rows."""
+    history = store.read(NAV_HISTORY, since=start)
+    return growth_comparison(history, *map(store.read, (SCHEMES, MAPPING, BENCHMARK_HISTORY)), start)
+
+
 def promote_current_to_history(store: Store, run_date: date) -> int:
     """Append the current table's rows of ``run_date`` to history under fresh ids, even if they are there already."""
     rows = store.read(CURRENT_NAV, [run_date]).select(*NAV_COLUMNS, F.col("nav_id").alias("current_id"))

@@ -8,16 +8,19 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from navlake.analytics.quality import table_row_counts
 from navlake.errors import NothingToLoad
+from navlake.operators.merge import union_batches
 from navlake.plans.archive import reload_archive
 from navlake.plans.benchmarks import load_benchmarks
+from navlake.plans.daily import stored_comparison
 from navlake.plans.master import load_master, map_schemes
 from navlake.session import concurrently
 from navlake.sources.store import Store
 from navlake.sources.text import LineSource
-from navlake.tables import STORED_TABLES
+from navlake.tables import BENCHMARK_HISTORY, BENCHMARKS, MAPPING, NAV_HISTORY, STORED_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -47,3 +50,17 @@ def initial_load(
         concurrently(store.spark, loads)
         log.info("%s", map_schemes(store))
     return table_row_counts({table.name: store.read(table) for table in STORED_TABLES}).collect()
+
+
+def benchmark_readiness(store: Store, run_date: date) -> DataFrame:
+    """Count per index what comparing with it needs: mapped schemes, their prices, its levels, and the rows compared."""
+    mapping = store.read(MAPPING)
+    counted = {
+        "mapped_schemes": mapping,
+        "nav_rows": store.read(NAV_HISTORY).join(mapping.distinct(), "scheme_code"),
+        "index_rows": store.read(BENCHMARK_HISTORY),
+        "comparison_rows": stored_comparison(store, run_date),
+    }
+    counts = union_batches(*(rows.groupBy("benchmark_id").agg(F.count("*").alias(name)) for name, rows in counted.items()))
+    per_index = store.read(BENCHMARKS).join(counts, "benchmark_id", "left").groupBy("benchmark_name", "benchmark_id")
+    return per_index.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted))

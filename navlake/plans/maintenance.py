@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 from navlake.analytics.quality import restored_amc_codes
 from navlake.operators.comparison import comparison_charts, rebased_comparison
 from navlake.operators.merge import repeated_keys, update_matching
+from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.returns import latest_nav_date, nav_returns_on, stale_returns
 from navlake.operators.skew import broadcast_if_small
 from navlake.plans import steps
+from navlake.plans.anchors import condensed_history
 from navlake.plans.daily import recent_batch
 from navlake.plans.steps import Merge
 from navlake.session import concurrently
@@ -28,16 +31,25 @@ from navlake.tables import (
     NAV_HISTORY,
     NAV_KEY,
     PERCENTAGES,
+    PRICES,
     SCHEMES,
     Table,
 )
 
 
+@dataclass(frozen=True)
+class RollOverReport:
+    """The rows that a roll-over added to history, and those that it left in the current table."""
+
+    saved: int
+    kept: int
+
+
 def fill_latest_returns(store: Store, run_date: date) -> date:
     """Fill the missing percentages of the current table's latest date in both NAV tables, and return that date."""
     target = latest_nav_date(store.read(CURRENT_NAV), run_date).first().target_date
-    returns = steps.stage(nav_returns_on(store.read(NAV_HISTORY), target))
     with store.publish():
+        returns = steps.stage(nav_returns_on(condensed_history(store, target), target))
         steps.upsert_nav(store, Merge(), Merge(), returns)
     return target
 
@@ -55,23 +67,23 @@ def repair_returns_after_backfill(store: Store, run_date: date, feed: LineSource
     with store.publish():
         store.create(NAV_HISTORY, PERCENTAGES)
         stale, merge = concurrently(store.spark, comparisons)
-        if dates := stale.dates | merge.dates:
-            backfilled = merge.applied_to(store.read(NAV_HISTORY, dates))
-            store.replace_dates(NAV_HISTORY, update_matching(backfilled, stale.lookup, NAV_KEY, PERCENTAGES), dates)
+        if region := stale.region | merge.region:
+            backfilled = merge.applied_to(store.read(NAV_HISTORY, region))
+            store.rewrite(NAV_HISTORY, update_matching(backfilled, stale.lookup, NAV_KEY, PERCENTAGES), region)
     return stale.rows
 
 
 def dedupe_nav_history(store: Store) -> DataFrame:
     """Leave history with only the newest row of each key. Returns the kept rows with their version counts.
 
-    Only keys are shuffled to find the repeats, and only dates that have some are rewritten.
+    Only keys are shuffled to find the repeats, and only the region that has some is rewritten.
     """
     repeats = steps.stage(repeated_keys(store.read(NAV_HISTORY)))
-    if repeats.dates:
-        marked = store.read(NAV_HISTORY, repeats.dates).join(repeats.lookup, NAV_KEY, "left")
+    if repeats.region:
+        marked = store.read(NAV_HISTORY, repeats.region).join(repeats.lookup, NAV_KEY, "left")
         kept = marked.where(F.col("nav_id") == F.coalesce("newest_id", "nav_id"))
         with store.publish():
-            store.replace_dates(NAV_HISTORY, kept, repeats.dates)
+            store.rewrite(NAV_HISTORY, kept, repeats.region)
     counted = store.read(NAV_HISTORY).join(repeats.lookup.drop("newest_id"), NAV_KEY, "left")
     return counted.fillna({"versions": 1, "conflicting": False})
 
@@ -79,17 +91,36 @@ def dedupe_nav_history(store: Store) -> DataFrame:
 def restore_amc_codes(store: Store) -> DataFrame:
     """Give history rows with a placeholder or no fund house code their scheme's real one. Returns all such rows."""
     found = F.col("restored_amc_code").isNotNull()
-    restored, dates, (rows,) = steps.checkpoint_with_dates(
-        restored_amc_codes(store.read(NAV_HISTORY)), F.when(found, F.col("nav_date")), F.count("*")
+    restored, (region,), (rows,) = steps.checkpoint_with_regions(
+        restored_amc_codes(store.read(NAV_HISTORY)), "nav_date", [found], F.count("*")
     )
-    if dates:
+    if region:
         codes = broadcast_if_small(restored, rows).where(found).withColumnRenamed("restored_amc_code", "amc_code")
-        repaired = update_matching(store.read(NAV_HISTORY, dates), codes, ["nav_id"], ["amc_code"])
+        repaired = update_matching(store.read(NAV_HISTORY, region), codes, ["nav_id"], ["amc_code"])
         with store.publish():
-            store.replace_dates(NAV_HISTORY, repaired, dates)
+            store.rewrite(NAV_HISTORY, repaired, region)
     return restored
 
 
+def roll_over_current_nav(store: Store) -> RollOverReport:
+    """Cut the current table back to each scheme's latest row, after saving in history the keys that it lacks.
+
+    Of a repeated key only the newest row counts. Both tables change together or not at all.
+    """
+    current = store.read(CURRENT_NAV)
+    newest = steps.stage(dedupe_keep_last(current, NAV_KEY, ["nav_id"], [*PRICES, "amc_code"]))
+    others = [name for name in current.columns if name != "scheme_code"]
+    latest = dedupe_keep_last(current, ["scheme_code"], ["nav_date", "nav_id"], others)
+
+    def save_in_history() -> int:
+        merge = steps.plan_merge(store, NAV_HISTORY, newest)
+        return store.append(NAV_HISTORY, merge.new_rows()) if merge.count.inserted else 0
+
+    with store.publish():
+        writes = [save_in_history, partial(store.replace, CURRENT_NAV, latest)]
+        return RollOverReport(*concurrently(store.spark, writes))
+
+
 def publish_comparison_charts(store: Store) -> int:
     """Replace the dashboard's chart records, one per scheme. Returns how many there are."""
     rebased = rebased_comparison(*map(store.read, (NAV_HISTORY, MAPPING, BENCHMARK_HISTORY)))
@@ -98,6 +129,6 @@ def publish_comparison_charts(store: Store) -> int:
 
 
 def compact(store: Store, table: Table) -> int:
-    """Rewrite a table into one folder, since every run adds one and each is a scan of its own. Returns its rows."""
+    """Rewrite a table into one folder, without the rows that later writes have replaced. Returns its rows."""
     with store.publish():
         return store.replace(table, store.read(table), arrival=[table.id_column] if table.id_column else [])

@@ -1,6 +1,6 @@
 """Write steps that several jobs share. Each runs inside the job's ``store.publish()`` block.
 
-Steps fetch only counts and sets of dates, which the calendar bounds, and use them to rewrite no other dates.
+Steps fetch only counts and regions, which the calendar bounds, and use them to rewrite nothing else.
 """
 
 from __future__ import annotations
@@ -19,17 +19,22 @@ from navlake.operators.returns import fill_nav_returns, mirror_returns_to_curren
 from navlake.operators.skew import broadcast_if_small
 from navlake.session import checkpoint_observed, concurrently
 from navlake.sources.parquet import literal_rows
+from navlake.sources.regions import Region, cell_of
 from navlake.sources.store import Store
 from navlake.tables import AUDIT, CURRENT_NAV, NAV_COLUMNS, NAV_HISTORY, NAV_KEY, PERCENTAGES, PRICES, Table
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows that are computed once and read by several steps, with their number and their dates."""
+    """Rows that are computed once and read by several steps, with their number and their region."""
 
     rows: DataFrame
     records: int
-    dates: frozenset[date]
+    region: Region
+
+    @property
+    def dates(self) -> frozenset[date]:
+        return self.region.dates
 
     @property
     def lookup(self) -> DataFrame:
@@ -37,17 +42,25 @@ class Batch:
         return broadcast_if_small(self.rows, self.records)
 
 
-def checkpoint_with_dates(rows: DataFrame, day: Column, *counts: Column) -> tuple[DataFrame, frozenset[date], list]:
-    """Compute ``rows`` once, noting the distinct values of ``day`` and some ``counts`` on the way."""
+def checkpoint_with_regions(
+    rows: DataFrame, date_column: str, conditions: Sequence[Column], *counts: Column
+) -> tuple[DataFrame, list[Region], list]:
+    """Compute ``rows`` once, noting on the way some ``counts`` and the region in which each condition holds."""
+    by_scheme = "scheme_code" in rows.columns
     # Dates are fetched as text, which neither the JVM's time zone nor its Julian calendar can shift.
-    saved, (days, *counted) = checkpoint_observed(rows, F.collect_set(day).cast("array<string>"), *counts)
-    return saved, frozenset(map(date.fromisoformat, days)), counted
+    place = cell_of(date_column) if by_scheme else F.col(date_column).cast("string")
+    saved, found = checkpoint_observed(rows, *(F.collect_set(F.when(holds, place)) for holds in conditions), *counts)
+    regions = [
+        Region.covering(places) if by_scheme else Region(frozenset(map(date.fromisoformat, places)))
+        for places in found[: len(conditions)]
+    ]
+    return saved, regions, found[len(conditions) :]
 
 
 def stage(rows: DataFrame, date_column: str = "nav_date") -> Batch:
     """Compute ``rows`` once, for the steps that follow."""
-    staged, dates, (records,) = checkpoint_with_dates(rows, F.col(date_column), F.count("*"))
-    return Batch(staged, records, dates)
+    staged, (region,), (records,) = checkpoint_with_regions(rows, date_column, [F.lit(True)], F.count("*"))
+    return Batch(staged, records, region)
 
 
 @dataclass(frozen=True)
@@ -67,17 +80,17 @@ class MergeCount:
 class Merge:
     """An upsert into a NAV table that is worked out but not yet written. By default it changes nothing.
 
-    Feeds repeat old prices for years, so ``dates`` has only the dates on which something really changes.
+    Feeds repeat old prices for years, so ``region`` covers only the places where something really changes.
     """
 
     effects: DataFrame | None = None
     columns: Sequence[str] = ()
-    dates: frozenset[date] = frozenset()
+    region: Region = Region()
     count: MergeCount = MergeCount()
 
     def applied_to(self, stored: DataFrame) -> DataFrame:
-        """The next state of ``stored``, which must include all rows of ``dates``."""
-        if not self.dates:
+        """The next state of ``stored``, which must include all rows of ``region``."""
+        if not self.region:
             return stored
         updates = broadcast_if_small(self.effects.where("differs"), self.count.records)
         return union_batches(update_matching(stored, updates, NAV_KEY, self.columns), self.new_rows())
@@ -89,24 +102,25 @@ class Merge:
 def plan_merge(store: Store, table: Table, batch: Batch, columns: Sequence[str] = tuple(PRICES)) -> Merge:
     """Work out the upsert of a batch that is unique per key. Matching rows take only ``columns`` from it."""
     store.create(table)
-    if not batch.dates:
+    if not batch.records:
         return Merge()
     is_new = F.col("matches") == 0
-    effects, dates, counts = checkpoint_with_dates(
+    effects, (region,), counts = checkpoint_with_regions(
         merge_effects(store.read(table, batch.dates), batch.rows, batch.records, columns),
-        F.when(is_new | F.col("differs"), F.col("nav_date")),
+        "nav_date",
+        [is_new | F.col("differs")],
         F.count("*"),
         F.sum("matches"),
         F.count(F.when(is_new, True)),
     )
-    return Merge(effects, columns, dates, MergeCount(*counts))
+    return Merge(effects, columns, region, MergeCount(*counts))
 
 
 def upsert_nav_keep_amc(store: Store, table: Table, batch: Batch) -> MergeCount:
     """Merge a batch's prices into one NAV table. Stored rows keep their fund house code."""
     merge = plan_merge(store, table, batch)
-    if merge.dates:
-        store.replace_dates(table, merge.applied_to(store.read(table, merge.dates)), merge.dates)
+    if merge.region:
+        store.rewrite(table, merge.applied_to(store.read(table, merge.region)), merge.region)
     return merge.count
 
 
@@ -130,14 +144,14 @@ def upsert_nav(
     History takes them from ``returns``. The current table copies them from history, for ``mirrored_keys`` or all.
     """
     add_percentage_columns(store)
-    history_dates, current_dates = history.dates | returns.dates, current.dates | returns.dates
-    merged_history = history.applied_to(store.read(NAV_HISTORY, history_dates))
-    merged_current = current.applied_to(store.read(CURRENT_NAV, current_dates))
+    history_region, current_region = history.region | returns.region, current.region | returns.region
+    merged_history = history.applied_to(store.read(NAV_HISTORY, history_region))
+    merged_current = current.applied_to(store.read(CURRENT_NAV, current_region))
     next_history = fill_nav_returns(merged_history, returns.lookup)
     due = merged_history.where(on_dates("nav_date", returns.dates))
     next_current = mirror_returns_to_current(merged_current, due, returns.lookup, mirrored_keys)
-    writes = [(NAV_HISTORY, next_history, history_dates), (CURRENT_NAV, next_current, current_dates)]
-    concurrently(store.spark, [partial(store.replace_dates, table, rows, on) for table, rows, on in writes if on])
+    writes = [(NAV_HISTORY, next_history, history_region), (CURRENT_NAV, next_current, current_region)]
+    concurrently(store.spark, [partial(store.rewrite, table, rows, on) for table, rows, on in writes if on])
 
 
 def latest_current_date(store: Store) -> date | None:

@@ -18,6 +18,31 @@ FROM {sql.nav_returns("nav_history")} f JOIN mutual_fund_scheme USING (scheme_co
 JOIN scheme_benchmark_mapping m USING (scheme_code)
 JOIN ({BENCHMARK_GROWTH}) b ON b.benchmark_id = m.benchmark_id AND b.index_date = f.nav_date"""
 
+GROWTH_FROM_CHOSEN_START = f"""
+WITH funds AS (
+    SELECT *, min(nav_date) OVER (PARTITION BY scheme_code) AS fund_base_date
+    FROM {sql.nav_returns("(FROM nav_history WHERE nav_date >= DATE '2024-08-20')")}),
+levels AS (
+    SELECT *, min(index_date) OVER (PARTITION BY benchmark_id) AS benchmark_base_date
+    FROM {sql.index_growth("(FROM benchmark_history WHERE index_date >= DATE '2024-08-20')")})
+SELECT scheme_code, scheme_name, m.benchmark_id, nav_date, fund_base_date, benchmark_base_date,
+       f.growth_from_start_pct AS fund_growth_pct, b.growth_from_start_pct AS benchmark_growth_pct
+FROM funds f JOIN mutual_fund_scheme USING (scheme_code) JOIN scheme_benchmark_mapping m USING (scheme_code)
+JOIN levels b ON b.benchmark_id = m.benchmark_id AND b.index_date = f.nav_date"""
+
+COMPARISON_DROPOUTS = f"""
+WITH index_days AS (
+    SELECT scheme_code, list(index_date) AS days
+    FROM scheme_benchmark_mapping JOIN benchmark_history USING (benchmark_id) GROUP BY ALL)
+SELECT scheme_code,
+       CASE WHEN scheme_code NOT IN (SELECT scheme_code FROM mutual_fund_scheme) THEN 'unlisted'
+            WHEN scheme_code NOT IN (SELECT scheme_code FROM scheme_benchmark_mapping) THEN 'unmapped'
+            WHEN days IS NULL THEN 'no_index_history' WHEN nav_date > list_max(days) THEN 'index_behind'
+            WHEN NOT list_contains(days, nav_date) THEN 'index_day_missing' END AS reason,
+       count(*) AS lost_rows, min(nav_date) AS first_date, max(nav_date) AS last_date
+FROM nav_history LEFT JOIN index_days USING (scheme_code)
+WHERE nav_date >= {sql.RUN_DATE} - INTERVAL 1 MONTH GROUP BY 1, 2 HAVING reason IS NOT NULL"""
+
 REBASED_COMPARISON = f"""
 SELECT scheme_code, nav_date, s.benchmark_id, index_date,
        (nav / first_value(nav) OVER days - 1) * 100 AS fund_growth_pct,

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.analytics import feed_reports, schemes
 from navlake.functions.dates import recent_days
-from navlake.functions.file_names import snapshot_date
+from navlake.functions.file_names import snapshot_date, snapshot_name
 from navlake.functions.text import split_plain
 from navlake.operators import archive, feeds, indices, master, merge
 from navlake.operators.skew import across_all_cores
 from navlake.plans.archive import NAMED_COLUMNS, weekly_records
-from navlake.plans.benchmarks import HISTORY_START, MAIN_INDICES
-from navlake.queries.trial import RUN_DATE, archive_lines, daily_feeds, latest_feed
-from navlake.session import scratch_folder
+from navlake.plans.benchmarks import HISTORY_START, MAIN_INDICES, check_landed_quotes
+from navlake.queries.trial import RUN_DATE, archive_lines, daily_feeds, latest_feed, trial_store
+from navlake.session import checkpoint, scratch_folder
 from navlake.sources import text
+from navlake.sources.indices import land_polls
 from navlake.sources.landing import land_downloads, land_files
 from navlake.sources.parquet import scan_table
-from navlake.tables import ARCHIVE_LINES, DOWNLOAD, FEED_LINES, INDEX_BARS, INDEX_QUOTES
+from navlake.tables import ARCHIVE_LINES, BENCHMARKS, DOWNLOAD, FEED_LINES, INDEX_BARS, INDEX_QUOTES
 
 
 def _daily_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def _numbered_fields(lines: DataFrame) -> DataFrame:
 def scan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the archive as text files and read them back as numbered, split lines with their fund house code."""
     folder = scratch_folder(spark, "archive")
-    land_files(scan_table(spark, data_dir, ARCHIVE_LINES), folder)
+    land_files(scan_table(spark, data_dir, ARCHIVE_LINES), folder, whole_files=True)
     lines = _numbered_fields(text.scan_amc_archive(spark, folder))
     return lines.select("file_name", "line_position", "amc_code", "line_fields")
 
@@ -48,10 +50,11 @@ def scan_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_dated_snapshots(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Land every download, and read back just the snapshot files of the last ten days with the dates they name."""
-    folder = scratch_folder(spark, "feeds")
-    land_downloads(scan_table(spark, data_dir, FEED_LINES), folder)
-    lines = _numbered_fields(text.scan_dated_snapshots(spark, folder, recent_days(run_date, 10)))
+    """Land the snapshots of the last ten days, and read them back as lines with the dates that their files name."""
+    folder, dates = scratch_folder(spark, "feeds"), recent_days(run_date, 10)
+    lines = scan_table(spark, data_dir, FEED_LINES)
+    land_downloads(lines.where(F.col("file_name").isin(*map(snapshot_name, dates))), folder)
+    lines = _numbered_fields(text.scan_dated_snapshots(spark, folder, dates))
     day = snapshot_date(F.col("file_name")).alias("snapshot_date")
     return lines.select(day, "fetched_at", "line_position", "line_fields")
 
@@ -119,8 +122,8 @@ def nav_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that the strict load takes and lines that it skips per archive file, and in total under a null name."""
-    lines = archive_lines(spark, data_dir)
-    stats = archive.file_load_stats(lines, feeds.parse_nav_strict(archive.coded_lines(lines), columns=[]))
+    judged = archive.judged_archive(archive_lines(spark, data_dir), partial(feeds.judge_strictly, columns=[]))
+    stats = checkpoint(archive.file_load_stats(judged))
     return merge.union_batches(stats, stats.agg(*archive.load_totals()))
 
 
@@ -147,3 +150,10 @@ def scan_index_bars(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def parse_index_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index level in every polled payload; null for a failed poll."""
     return indices.parse_index_quotes(scan_table(spark, data_dir, INDEX_QUOTES))
+
+
+def scan_index_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the polls as files, and read each back with its index, its level and whether it can be used."""
+    folder = scratch_folder(spark, "quotes")
+    land_polls(scan_table(spark, data_dir, INDEX_QUOTES), folder)
+    return check_landed_quotes(trial_store(spark, data_dir, BENCHMARKS), folder)

@@ -107,3 +107,9 @@ SELECT * EXCLUDE (index_date) FROM {sql.DATED_BARS}
 WHERE ticker IN ('^NSEI', '^BSESN') AND index_date >= DATE '2015-01-01' AND index_date < {sql.RUN_DATE}"""
 
 PARSE_INDEX_QUOTES = f"SELECT * EXCLUDE (index_date) FROM {sql.POLLS}"
+
+SCAN_INDEX_QUOTES = f"""
+SELECT quote_id, benchmark_name, fetched_at, benchmark_id, index_value,
+       CASE WHEN coalesce(payload, '') = '' THEN 'empty' WHEN index_value IS NULL THEN 'unusable'
+            WHEN benchmark_id IS NULL THEN 'unregistered' ELSE 'ok' END AS status
+FROM {sql.POLLS} NATURAL JOIN index_quotes LEFT JOIN benchmark_index USING (benchmark_name)"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +16,7 @@ from navlake.session import scratch_folder
 from navlake.sources.database import Database
 from navlake.sources.landing import land_downloads, land_files
 from navlake.sources.parquet import scan_table, table_path
+from navlake.sources.store import Store, conform
 from navlake.tables import (
     ARCHIVE_LINES,
     AUDIT,
@@ -44,12 +44,23 @@ def _latest_quote(spark: SparkSession, data_dir: str) -> str | None:
     return latest_payload(scan_table(spark, data_dir, INDEX_QUOTES), daily.DAILY_BENCHMARK)
 
 
-def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """History after the daily refresh with the latest feed and quote."""
+def _refreshed_store(spark: SparkSession, data_dir: str, run_date: date) -> Store:
     store = trial_store(spark, data_dir, *_DAILY_TABLES)
     with refusal_logged():
         log.info(daily.daily_refresh(store, run_date, latest_feed(spark, data_dir), _latest_quote(spark, data_dir)))
-    return store.read(NAV_HISTORY).select(*NAV_COLUMNS, *PERCENTAGES)
+    return store
+
+
+def daily_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """History after the daily refresh with the latest feed and quote."""
+    return _refreshed_store(spark, data_dir, run_date).read(NAV_HISTORY).select(*NAV_COLUMNS, *PERCENTAGES)
+
+
+def daily_refresh_index_level(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The index history after the daily refresh, with the day's quote and its growth."""
+    levels = _refreshed_store(spark, data_dir, run_date).read(BENCHMARK_HISTORY)
+    grown = conform(levels, BENCHMARK_HISTORY.columns | BENCHMARK_HISTORY.optional)
+    return grown.select(*INDEX_KEY, "index_value", "growth_from_start_pct")
 
 
 def daily_compare(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -185,5 +196,5 @@ def send_archive_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     database = Database(url) if url else Database.embedded(spark)
     lines = archive_lines(spark, data_dir)
-    log.info("Sent %d rows.", archive.send_archive_to_database(spark, lines, database, load_id=uuid.uuid4().hex))
+    log.info("Sent %d rows.", archive.send_archive_to_database(spark, lines, database))
     return database.read(spark, NAV_HISTORY.name, split_by="scheme_code")

@@ -13,6 +13,17 @@ target AS (
 figures AS (SELECT * EXCLUDE (nav) FROM {sql.nav_returns("history")} WHERE nav_date = (FROM target))
 SELECT * EXCLUDE (nav_id) FROM history LEFT JOIN figures USING (scheme_code, nav_date)"""
 
+DAILY_REFRESH_INDEX_LEVEL = f"""
+WITH target AS (
+    SELECT coalesce(max(nav_date), {sql.RUN_DATE})
+    FROM (SELECT nav_date FROM current_nav UNION ALL SELECT nav_date FROM {sql.quoted_records(sql.LATEST_LINES)})),
+latest_quote AS (
+    SELECT benchmark_id, (FROM target) AS index_date, index_value
+    FROM benchmark_index LEFT JOIN {sql.last_per(sql.POLLS, "benchmark_name", "fetched_at, quote_id")}
+    USING (benchmark_name) WHERE benchmark_name = 'NIFTY 50')
+SELECT benchmark_id, index_date, index_value, if(is_merged, growth_from_start_pct, NULL) AS growth_from_start_pct
+FROM {sql.index_growth(sql.merged_levels("(FROM latest_quote)"))}"""
+
 DAILY_COMPARE = f"""
 WITH history AS (
     SELECT {sql.NAV_COLUMNS} FROM nav_history

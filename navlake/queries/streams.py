@@ -44,7 +44,7 @@ def stream_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live board of each scheme's latest price and last change, once all daily feeds have arrived."""
     store, inbox = trial_store(spark, data_dir), feed_line_inbox(daily_feeds(spark, data_dir))
-    return replay(prices.keep_nav_board, store, inbox, feed_format="parquet").read(NAV_BOARD)
+    return replay(prices.keep_nav_board, store, inbox, feed_format="parquet").read(NAV_BOARD).drop("versions")
 
 
 def stream_distinct_navs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from navlake.analytics import quality, schemes
 from navlake.operators import master, returns
 from navlake.operators.archive import archive_records
+from navlake.operators.merge import union_batches
 from navlake.plans import archive, backup, maintenance
 from navlake.queries.trial import RUN_DATE, archive_lines, latest_feed, log, trial_store
 from navlake.session import scratch_folder
@@ -117,6 +118,14 @@ def restore_amc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.restore_amc_codes(trial_store(spark, data_dir, NAV_HISTORY))
 
 
+def roll_over_current_nav(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both NAV tables after the current one has been cut back to each scheme's latest row, with nothing lost."""
+    tables = (CURRENT_NAV, NAV_HISTORY)
+    store = trial_store(spark, data_dir, *tables)
+    log.info(maintenance.roll_over_current_nav(store))
+    return union_batches(*(store.read(t).select(F.lit(t.name).alias("table_name"), *NAV_COLUMNS) for t in tables))
+
+
 def quarantine_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table: every record-like archive line that the strict load drops, with the reason."""
     store = trial_store(spark, data_dir)

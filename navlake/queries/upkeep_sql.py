@@ -93,13 +93,6 @@ FROM (SELECT *, max(nav_date) OVER (PARTITION BY scheme_code) AS final_date,
       FROM {sql.SERIES} {sql.SCHEME_DAYS})
 GROUP BY scheme_code, nav, run HAVING count(*) >= 5"""
 
-LOAD_DELAYS = f"""
-SELECT amc_code, date_trunc('month', nav_date)::DATE AS month_start, count(*) AS prices,
-       count(*) FILTER (delay > 3) AS late_prices, avg(delay) AS mean_delay_days, max(delay)::INT AS longest_delay_days
-FROM (SELECT *, created_at::DATE - nav_date AS delay
-      FROM {sql.last_per("nav_history", "scheme_code, nav_date", "-nav_id")})
-GROUP BY ALL"""
-
 AUDIT_DAILY_SUMMARY = """
 WITH runs AS (
     SELECT table_name, load_timestamp::DATE AS run_date, count(*) AS runs,
@@ -138,6 +131,20 @@ SELECT nav_id, scheme_code, nav_date,
 FROM nav_history WINDOW scheme AS (PARTITION BY scheme_code ORDER BY nav_date, nav_id)
 QUALIFY coalesce(amc_code, 0) = 0"""
 
+LOAD_DELAYS = f"""
+SELECT house AS amc_code, date_trunc('month', nav_date)::DATE AS month_start, count(*) AS prices,
+       count(*) FILTER (delay > 3) AS late_prices, avg(delay) AS mean_delay_days, max(delay)::INT AS longest_delay_days
+FROM (SELECT nav_date, created_at::DATE - nav_date AS delay, coalesce(nullif(amc_code, 0), restored_amc_code) AS house
+      FROM {sql.last_per("nav_history", "scheme_code, nav_date", "-nav_id")} NATURAL LEFT JOIN ({RESTORE_AMC_CODES}))
+GROUP BY ALL"""
+
+ROLL_OVER_CURRENT_NAV = f"""
+SELECT 'current_nav' AS table_name, {sql.NAV_COLUMNS}
+FROM {sql.last_per("current_nav", "scheme_code", "nav_date, nav_id")}
+UNION ALL SELECT 'nav_history', {sql.NAV_COLUMNS} FROM nav_history
+UNION ALL SELECT 'nav_history', {sql.NAV_COLUMNS}
+FROM {sql.newest("current_nav")} ANTI JOIN nav_history USING (scheme_code, nav_date)"""
+
 QUARANTINE_ARCHIVE_LINES = f"""
 SELECT file_name, line_no,
        CASE WHEN amc_code IS NULL THEN 'bad_file_name' WHEN len(f) < 8 THEN 'too_few_fields'

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,21 +14,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
+# What streams need also in a session that was not built here.
+STREAM_SETTINGS = {
+    # Split a hot join key even where that costs the next operator one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams never forget a key, so their state is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 SETTINGS = {
+    **STREAM_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next operator one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Observed counts arrive through this queue, which must not overflow in a stage with very many tasks.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # A daily job has more distinct plans than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams never forget a key, so their state is kept on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # Recording where in Python each column was made takes longer than making it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -39,6 +45,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, use those of ``settings`` that the session has not chosen a value for."""
+    missing = settings.keys() - spark.conf.getAll.keys()
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def read_with_settings(
     spark: SparkSession, settings: Mapping[str, object], read: Callable[[SparkSession], DataFrame]
 ) -> DataFrame:
@@ -48,7 +67,8 @@ def read_with_settings(
     """
     copy, view = spark.newSession(), f"navlake_{uuid.uuid4().hex}"
     for name, value in (spark.conf.getAll | dict(settings)).items() - copy.conf.getAll.items():
-        copy.conf.set(name, str(value))
+        if copy.conf.isModifiable(name) or not name.startswith("spark."):
+            copy.conf.set(name, str(value))
     read(copy).createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
+def literally(path: str) -> str:
+    """``path`` with its glob characters escaped."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
@@ -27,9 +34,22 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
+    def matching(self, folder: str, glob: str) -> list[str]:
+        """The sorted full paths that ``glob`` matches inside ``folder``."""
+        found = self._fs.globStatus(self._path(f"{literally(folder)}/{glob}")) or []
+        return sorted(status.getPath().toString() for status in found)
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 
+    def align_times(self, paths: Sequence[str]) -> None:
+        """Give all files the modification time of the first, where the file system allows that."""
+        for path in paths[1:]:
+            self._fs.setTimes(self._path(path), self._fs.getFileStatus(self._path(paths[0])).getModificationTime(), -1)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

@@ -2,20 +2,64 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlake.functions.quotes import quoted_level
-from navlake.tables import INDEX_BARS, to_ddl
+from navlake.functions.file_names import download_time
+from navlake.sources.filesystem import FileSystem, literally
+from navlake.sources.parquet import empty_table
+from navlake.sources.store import conform
+from navlake.tables import INDEX_BARS, INDEX_QUOTES, to_ddl
+
+# The subfolder for polls that land many to a file, as JSON lines with the columns of the poll table.
+POLL_LINES = "polls"
 
 
 def scan_index_bars(spark: SparkSession, path: str) -> DataFrame:
-    """Raw bars from Parquet, or from CSV with a header line if ``path`` ends in ``.csv``."""
-    reader = spark.read.schema(to_ddl(INDEX_BARS.columns))
-    return reader.csv(path, header=True, enforceSchema=False) if path.endswith(".csv") else reader.parquet(path)
+    """Raw bars from Parquet, or from CSV with a header line if ``path`` ends in ``.csv``.
+
+    A missing or empty source gives no rows, and a missing column gives nulls.
+    """
+    if not FileSystem(spark, path).exists(path):
+        return empty_table(spark, INDEX_BARS.columns)
+    if not path.endswith(".csv"):
+        return spark.read.schema(to_ddl(INDEX_BARS.columns)).parquet(literally(path))
+    texts = conform(spark.read.csv(literally(path), header=True), dict.fromkeys(INDEX_BARS.columns, "string"))
+    return texts.withColumns({name: F.col(name).try_cast(kind) for name, kind in INDEX_BARS.columns.items()})
+
+
+def land_polls(polls: DataFrame, folder: str) -> None:
+    """Write polls into ``folder`` as JSON lines, each with its payload as text. A null payload lands as empty text."""
+    texts = {"fetched_at": F.col("fetched_at").cast("string"), "payload": F.coalesce("payload", F.lit(""))}
+    polls.select(*INDEX_QUOTES.columns).withColumns(texts).write.json(f"{folder}/{POLL_LINES}")
+
+
+def _bare_payloads(spark: SparkSession, paths: list[str], benchmark_name: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    uri = F.regexp_replace("uri", r"\A(\w+):/+", "$1:/")
+    # Spark lists an empty file but gives no row for it.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())})).select(uri.alias("uri"))
+    contents = files.withColumn("uri", F.col("_metadata.file_path")).withColumn("uri", uri)
+    return listed.join(contents, "uri", "left").select(
+        F.xxhash64("uri").alias("quote_id"),
+        F.lit(benchmark_name).alias("benchmark_name"),
+        F.coalesce(download_time(F.col("uri")), F.col("modificationTime").cast("timestamp_ntz")).alias("fetched_at"),
+        F.coalesce(F.col("content").cast("string"), F.lit("")).alias("payload"),
+    )
+
 
+def scan_index_quotes(spark: SparkSession, folder: str, benchmark_name: str) -> DataFrame:
+    """The polls that have landed in ``folder``; none if it is missing or empty.
 
-def scan_index_quotes(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, index_value`` of files that hold one JSON payload each; null for an unusable payload."""
-    payloads = spark.read.text(path, wholetext=True)
-    return payloads.select("_metadata.file_name", quoted_level(F.col("value")).alias("index_value"))
+    Apart from the lines that :func:`land_polls` writes, every file is one bare payload of ``benchmark_name``. Its id
+    is a hash of its path. Its time is that in its folder's name, or else when it was written, if it is not empty.
+    """
+    names = [name for name in FileSystem(spark, folder).names(folder) if not name.startswith(("_", "."))]
+    polls = empty_table(spark, INDEX_QUOTES.columns)
+    if POLL_LINES in names:
+        reader = spark.read.schema(to_ddl(INDEX_QUOTES.columns | {"fetched_at": "string"}))
+        polls = conform(reader.json(literally(f"{folder}/{POLL_LINES}"), encoding="UTF-8"), INDEX_QUOTES.columns)
+    if bare := [literally(f"{folder}/{name}") for name in names if name != POLL_LINES]:
+        polls = polls.union(_bare_payloads(spark, bare, benchmark_name))
+    return polls

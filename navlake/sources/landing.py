@@ -1,95 +1,69 @@
 """Write line tables back out as the text files they were captured from, to replay them or hand them on.
 
-Spark's text writer chooses its own file names, so executors write these files themselves. A large file is
-sorted and encoded in pieces by many tasks; all that one task does for it is to string the pieces together.
+Spark's text writer does the writing, in ranges of lines of about equal size, and the files are then renamed. A file
+that spans several ranges lands in ordered parts, which this package's readers take for one file.
 """
 
 from __future__ import annotations
 
 import re
-import shutil
-import uuid
-from codecs import BOM_UTF8
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections import defaultdict
+from urllib.parse import unquote
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.fs as arrow_fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navlake.functions.file_names import download_folder
-from navlake.session import scratch_folder
+from navlake.functions.file_names import MOST_PARTS, download_folder, escaped_name, part_name
+from navlake.operators.skew import broadcast_if_small
+from navlake.session import checkpoint_observed
 from navlake.sources.filesystem import FileSystem
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# Readers skip folders whose names begin with an underscore.
+_DRAFTS = "_landing"
 
-def _open_folder(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        return arrow_fs.LocalFileSystem(), uri.removeprefix("file:")
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
+def _in_file_order(lines: DataFrame, whole_files: bool) -> DataFrame:
+    """``path, line_text``, sorted for writing.
 
-def _write_pieces(scratch: str, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Write a task's sorted lines of each file under a name of their own, which no retried task will reuse."""
-    files, folder = _open_folder(scratch)
-    runs = (run for batch in batches for run in batch.groupby("path", sort=False))
-    for path, parts in groupby(runs, key=itemgetter(0)):
-        piece = f"{folder}/{uuid.uuid4().hex}"
-        with files.open_output_stream(piece, compression=None) as out:
-            for _, lines in parts:
-                out.write("\n".join([*lines["line_text"], ""]).encode())
-        yield pd.DataFrame({"path": [path], "last_line": [lines["line_no"].iat[-1]], "piece": [piece]})
+    Spark drops a byte order mark at the start of a file, so a line that begins a part with one needs a second.
+    """
+    marked = F.col("line_text").startswith(_BYTE_ORDER_MARK)
+    firsts = lines.groupBy("path").agg(F.min("line_no").alias("line_no"), F.min_by(marked, "line_no").alias("first"))
+    marked_firsts, (count,) = checkpoint_observed(firsts.where("first"), F.count("*"))
+    lines = lines.join(broadcast_if_small(marked_firsts, count), ["path", "line_no"], "left")
+    dealt = lines.repartition("path") if whole_files else lines.repartitionByRange("path", "line_no")
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    ordered = dealt.sortWithinPartitions("path", "line_no").withColumn("row", row_in_task)
+    doubled = F.when(marked & (F.col("first") | (F.col("row") == 0)), _BYTE_ORDER_MARK)
+    return ordered.select("path", F.concat_ws("", doubled, "line_text").alias("line_text"))
 
 
-def _join_pieces(target: str, pieces: pa.Table) -> pa.Table:
-    """Build a file under a hidden name and rename it, so that a reader never sees part of it."""
-    files, root = _open_folder(target)
-    path = f"{root}/{pieces['path'][0].as_py()}"
-    folder = path.rsplit("/", 1)[0]
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    files.create_dir(folder)
-    with files.open_output_stream(draft, compression=None) as out:
-        for piece in pieces.sort_by("last_line")["piece"].to_pylist():
-            with files.open_input_file(piece) as content:
-                # Spark drops a file's first byte order mark, so a first line that starts with one needs a second.
-                if out.tell() == 0 and content.read(len(BOM_UTF8)) == BOM_UTF8:
-                    out.write(BOM_UTF8)
-                content.seek(0)
-                shutil.copyfileobj(content, out)
-    files.move(draft, path)
-    return pieces.select(["path"]).slice(0, 1)
+def land_files(lines: DataFrame, folder: str, *subfolders: Column, whole_files: bool = False) -> None:
+    """Write the UTF-8 file of each ``file_name`` into the new ``folder``, under the given ``subfolders``.
 
-
-def _plain_name(name: Column) -> Column:
-    """The name itself, or an escaped form of one that would lead out of the folder or that no file can have."""
-    escaped = F.when(name.isin("", ".", ".."), F.concat(F.lit("_"), name))
-    return escaped.when(name.contains("/") | name.contains(":"), F.url_encode(name)).otherwise(name)
-
-
-def land_files(lines: DataFrame, folder: str, *subfolders: Column) -> None:
-    """Write one UTF-8 file per ``file_name`` into the new ``folder``, under the given ``subfolders``."""
-    spark = lines.sparkSession
-    scratch = scratch_folder(spark, "pieces")
-    target_files, scratch_files = FileSystem(spark, folder), FileSystem(spark, scratch)
-    if target_files.names(folder):
+    With ``whole_files`` none lands in parts, for readers outside this package. Each then passes through one task.
+    """
+    files = FileSystem(lines.sparkSession, folder)
+    if files.names(folder):
         raise FileExistsError(f"{folder} is not empty.")
-    target_files.make_folder(folder)
-    scratch_files.make_folder(scratch)
-    folder, scratch = target_files.absolute(folder), scratch_files.absolute(scratch)
-    path = F.concat_ws("/", *subfolders, _plain_name(F.col("file_name")))
-    (
-        lines.select(path.alias("path"), "line_no", "line_text")
-        .repartitionByRange("path", "line_no")
-        .sortWithinPartitions("path", "line_no")
-        .mapInPandas(lambda batches: _write_pieces(scratch, batches), "path string, last_line long, piece string")
-        .groupBy("path")
-        .applyInArrow(lambda pieces: _join_pieces(folder, pieces), "path string")
-        .write.format("noop")
-        .mode("append")
-        .save()
-    )
+    path = F.concat_ws("/", *subfolders, escaped_name(F.col("file_name"))).alias("path")
+    writer = _in_file_order(lines.select(path, "line_no", "line_text"), whole_files).write.partitionBy("path")
+    writer.option("maxRecordsPerFile", 0).text(f"{folder}/{_DRAFTS}", compression="none")
+
+    parts = defaultdict(list)
+    for draft in files.matching(f"{folder}/{_DRAFTS}", "path=*/part-*"):
+        name, task = re.search(r"/path=([^/]*)/part-(\d+)[^/]*\Z", draft).groups()
+        parts[f"{folder}/{unquote(name)}"].append((int(task), draft))
+    for target, drafts in parts.items():
+        if len(drafts) > MOST_PARTS:
+            raise ValueError(f"{target} would have more than {MOST_PARTS} parts; use fewer shuffle partitions.")
+        files.make_folder(target.rsplit("/", 1)[0])
+        ordered = [draft for _, draft in sorted(drafts)]
+        files.align_times(ordered)
+        # The first part appears last, so whoever sees it finds all the others.
+        for number, draft in reversed(list(enumerate(ordered))):
+            files.move(draft, part_name(target, number))
 
 
 def land_downloads(lines: DataFrame, folder: str) -> None:

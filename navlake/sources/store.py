@@ -2,8 +2,8 @@
 
 Plain Parquet cannot be updated in place, and overwriting a folder loses it if the job dies halfway. So every write
 goes to a new folder, and a small JSON file, written last, lists the folders that make up each table. A job that
-fails has published nothing and can simply be run again. A write that concerns a few dates holds only those dates
-and hides them in the older folders, so a daily run never rewrites the whole history.
+fails has published nothing and can simply be run again. A write that concerns a few dates or schemes holds only
+their region and hides it in the older folders, so a daily run never rewrites the whole history.
 
 Nothing is ever deleted here, and one job writes to a store at a time.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import copy
 import json
+import math
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -21,15 +22,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from navlake.functions.dates import on_dates
+from navlake.functions.dates import date_literal, on_dates
 from navlake.session import concurrently
 from navlake.sources.filesystem import FileSystem
 from navlake.sources.parquet import empty_table, table_path
+from navlake.sources.regions import Region
 from navlake.tables import STORED_TABLES, Table, to_ddl
 
 _YEAR = "year"
 # A month is cut into this many slices for writing. Spark merges those that are small and splits those that are large.
 _SLICES_PER_MONTH = 64
+# Each folder is a scan of its own, so a table that gets more than this many has its newest ones merged.
+MOST_FOLDERS = 8
 
 
 class Store:
@@ -58,7 +62,8 @@ class Store:
             path = source.absolute(table_path(data_dir, table))
             folders = [{"path": path, "by_year": False, "replaces": []}]
             columns = dict(self.spark.read.parquet(path).dtypes)
-            return table.name, {"columns": columns, "folders": folders, "last_id": None}
+            counters = dict.fromkeys(("writes", "last_removal"), self.writes(table) + 1)
+            return table.name, {"columns": columns, "folders": folders, "last_id": None, **counters}
 
         with self.publish():
             self._state["tables"].update(concurrently(self.spark, (partial(describe, table) for table in tables)))
@@ -96,16 +101,30 @@ class Store:
         """The folders that ``table`` consists of now. Any other folder of the table is only of historical use."""
         return [folder["path"] for folder in self._entry(table)["folders"]]
 
-    def read(self, table: Table, dates: Collection[date] | None = None, since: date | None = None) -> DataFrame:
+    def read(
+        self, table: Table, dates: Region | Collection[date] | None = None, since: date | None = None
+    ) -> DataFrame:
         """The table's rows, none if it is missing. With ``dates`` or ``since``, other months are not read."""
+        wanted = None if dates is None else Region.of(dates)
+        return self._read_folders(table, self._entry(table)["folders"], wanted, since)
+
+    def writes(self, table: Table) -> int:
+        """How often the table has been written."""
+        return self._entry(table).get("writes", 0)
+
+    def written_after(self, table: Table, writes: int) -> DataFrame | None:
+        """At least the rows that have been added or changed after so many ``writes``; none if any key was removed."""
         entry = self._entry(table)
-        parts, hidden = [], set()
-        for folder in reversed(entry["folders"]):
-            wanted = None if dates is None else {day for day in dates if str(day) not in hidden}
-            if wanted is None or wanted:
-                parts.append(self._scan(table, folder, hidden, wanted, since))
-            hidden = hidden | set(folder["replaces"])
-        return reduce(DataFrame.union, parts) if parts else empty_table(self.spark, entry["columns"])
+        if entry.get("last_removal", 0) > writes:
+            return None
+        return self._read_folders(table, [folder for folder in entry["folders"] if folder.get("write", 0) > writes])
+
+    def last_id(self, table: Table) -> int:
+        """The highest id that the table has ever had. That of an adopted table is looked up once and then kept."""
+        entry = self._entry(table)
+        if entry["last_id"] is None:
+            entry["last_id"] = (self.read(table).agg(F.max(table.id_column)).first()[0] or 0) if table.id_column else 0
+        return entry["last_id"]
 
     def create(self, table: Table, optional: Sequence[str] = ()) -> None:
         """Make sure that the table and the named optional columns exist. Stored rows read the new ones as null."""
@@ -120,14 +139,40 @@ class Store:
 
     def replace(self, table: Table, rows: DataFrame, arrival: Sequence[str] = ()) -> int:
         """Make ``rows`` the whole table, which they may have been read from."""
-        earlier = len(self._entry(table)["folders"])
-        written = self.append(table, rows, arrival)
-        del self._entry(table)["folders"][:earlier]
-        return written
-
-    def replace_dates(self, table: Table, rows: DataFrame, dates: Collection[date], arrival: Sequence[str] = ()) -> int:
+        self.create(table)
+        self.last_id(table)
+        self._entry(table).update(folders=[], last_removal=self.writes(table) + 1)
+        return self.append(table, rows, arrival)
+
+    def rewrite(self, table: Table, rows: DataFrame, region: Region) -> int:
+        """Put ``rows`` in the place of ``region``. They must have every key that is stored there."""
+        return self.replace_dates(table, rows, region, keeps_keys=True)
+
+    def replace_dates(
+        self,
+        table: Table,
+        rows: DataFrame,
+        dates: Region | Collection[date],
+        arrival: Sequence[str] = (),
+        keeps_keys: bool = False,
+    ) -> int:
         """Put ``rows`` in the place of everything stored on ``dates``."""
         self.create(table)
+        entry = self._entry(table)
+        entry["writes"] = self.writes(table) + 1
+        if dates and not keeps_keys:
+            entry["last_removal"] = entry["writes"]
+        folder = self._write_folder(table, rows, Region.of(dates), arrival)
+        entry["folders"].append(folder)
+        if len(entry["folders"]) > MOST_FOLDERS:
+            self._merge_newest_folders(table)
+        return folder["rows"]
+
+    def now(self) -> Column:
+        """The load time of the running job."""
+        return F.lit(str(self.load_time)).cast("timestamp_ntz")
+
+    def _write_folder(self, table: Table, rows: DataFrame, replaced: Region, arrival: Sequence[str] = ()) -> dict:
         entry = self._entry(table)
         path = f"{self.root}/{table.name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
         partitions = [_YEAR] if table.date_column else []
@@ -141,23 +186,31 @@ class Store:
         rows = rows.select(*entry["columns"], *partitions)
         rows = rows.observe(written, F.count("*").alias("rows"), highest_id.alias("highest_id"))
         rows.write.partitionBy(*partitions).parquet(path)
-        entry["folders"].append({"path": path, "by_year": bool(partitions), "replaces": sorted(map(str, dates))})
-        entry["last_id"] = max(entry["last_id"] or 0, written.get["highest_id"] or 0)
-        return written.get["rows"]
-
-    def now(self) -> Column:
-        """The load time of the running job."""
-        return F.lit(str(self.load_time)).cast("timestamp_ntz")
+        entry["last_id"] = max(self.last_id(table), written.get["highest_id"] or 0)
+        return {
+            "path": path,
+            "by_year": bool(partitions),
+            "replaces": sorted(map(str, replaced.whole_dates)),
+            "replaces_cells": sorted(replaced.cells),
+            "rows": written.get["rows"],
+            "write": entry["writes"],
+        }
+
+    def _merge_newest_folders(self, table: Table) -> None:
+        """Merge back to the first folder that is much larger than all newer ones, so large ones are seldom copied."""
+        folders = self._entry(table)["folders"]
+        first = len(folders) - 2
+        while first and folders[first - 1].get("rows", math.inf) <= 2 * sum(f.get("rows", 0) for f in folders[first:]):
+            first -= 1
+        replaced = reduce(Region.__or__, map(_replaced_by, folders[first:]))
+        folders[first:] = [self._write_folder(table, self._read_folders(table, folders[first:]), replaced)]
 
     def _stamp_new_rows(self, table: Table, rows: DataFrame) -> DataFrame:
         """Give rows without an id a fresh one and the load time.
 
         This happens in the stage that writes, so a retried task replaces all of its ids and none is used twice.
         """
-        last_id = self._entry(table)["last_id"]
-        if last_id is None:
-            last_id = self.read(table).agg(F.max(table.id_column)).first()[0] or 0
-        stored_id = F.col(table.id_column)
+        stored_id, last_id = F.col(table.id_column), self.last_id(table)
         return rows.withColumns(
             {
                 table.id_column: F.coalesce(stored_id, F.monotonically_increasing_id() + (last_id + 1)),
@@ -165,20 +218,32 @@ class Store:
             }
         )
 
-    def _scan(
-        self, table: Table, folder: dict, hidden: set[str], wanted: set[date] | None, since: date | None
+    def _read_folders(
+        self, table: Table, folders: Sequence[dict], wanted: Region | None = None, since: date | None = None
     ) -> DataFrame:
+        parts, hidden = [], Region()
+        for folder in reversed(folders):
+            if wanted is None or not wanted.dates <= hidden.whole_dates:
+                parts.append(self._scan(table, folder, hidden, wanted, since))
+            hidden |= _replaced_by(folder)
+        if not parts:
+            return empty_table(self.spark, self._entry(table)["columns"])
+        rows = reduce(DataFrame.union, parts)
+        return rows.where(wanted.holds(table.date_column)) if wanted and wanted.cells else rows
+
+    def _scan(self, table: Table, folder: dict, hidden: Region, wanted: Region | None, since: date | None) -> DataFrame:
         columns = self._entry(table)["columns"]
         year = {_YEAR: "int"} if folder["by_year"] else {}
         rows = self.spark.read.schema(to_ddl(columns | year)).parquet(folder["path"])
         if wanted is not None:
-            rows = rows.where(on_dates(table.date_column, wanted))
+            dates, hidden = wanted.dates - hidden.whole_dates, Region(cells=hidden.cells)
+            rows = rows.where(on_dates(table.date_column, dates))
             if year:
-                rows = rows.where(F.col(_YEAR).isin(sorted({day.year for day in wanted})))
-        elif hidden:
-            rows = rows.where(~on_dates(table.date_column, hidden))
+                rows = rows.where(F.col(_YEAR).isin(sorted({day.year for day in dates})))
+        if hidden:
+            rows = rows.where(~hidden.holds(table.date_column))
         if since is not None:
-            rows = rows.where(F.col(table.date_column) >= since)
+            rows = rows.where(F.col(table.date_column) >= date_literal(since))
             if year:
                 rows = rows.where(F.col(_YEAR) >= since.year)
         return rows.drop(*year)
@@ -190,6 +255,10 @@ class Store:
         return f"{self.root}/published/{self._version:08d}.json"
 
 
+def _replaced_by(folder: dict) -> Region:
+    return Region(frozenset(map(date.fromisoformat, folder["replaces"])), frozenset(folder.get("replaces_cells", ())))
+
+
 def _clustered(table: Table, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """Shuffle rows into files of even size that each hold few months, however large one month or key is."""
     rows = rows.withColumns({_YEAR: F.year(table.date_column), "month": F.month(table.date_column)})

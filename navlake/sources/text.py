@@ -2,11 +2,11 @@
 
 Spark reads a large file in many splits at once, and the order of lines matters because a heading owns the records
 below it. ``line_no`` recovers that order without a shuffle. It rises through a file but skips between splits.
+Names are percent-decoded, and the parts of a file that landed in several are read as one.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 
@@ -14,50 +14,43 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from navlake.errors import NothingToLoad
-from navlake.functions.file_names import ARCHIVE_GLOB, archive_amc_code, download_time, snapshot_name
+from navlake.functions import file_names
+from navlake.functions.file_names import ARCHIVE_GLOB, PART_GLOB, name_and_part, percent_decoded
 from navlake.operators.feeds import file_key
 from navlake.operators.skew import broadcast_if_small
-from navlake.session import checkpoint_observed
-from navlake.sources.filesystem import FileSystem
+from navlake.session import checkpoint_observed, read_with_settings
+from navlake.sources.filesystem import FileSystem, literally
+from navlake.sources.parquet import empty_table
+from navlake.tables import FEED_LINES
 
 # A landed file or folder, or lines that are already in a table.
 LineSource = str | DataFrame
 
-# monotonically_increasing_id() counts a task's rows in its low 33 bits; the split's place in the file goes above.
-_ROW_BITS = 33
-_LAST_SPLIT = 2**29
+# monotonically_increasing_id() counts a task's rows in its low 33 bits. The split and then the part go above.
+_ROW_BITS, _SPLIT_BITS = 33, 15
 _SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def _decoded(uri_text: Column) -> Column:
-    """Spark reports file names with URI escapes, in which a plus sign is not a space."""
-    decoded = F.url_decode(F.replace(uri_text, F.lit("+"), F.lit("%2B")))
-    return F.when(uri_text.contains("%"), decoded).otherwise(uri_text)
-
-
 def _download_of(file: Column) -> list[Column]:
     """A file's name and download time: that in its folder's name, or else the time it was last written."""
     written_at = file["file_modification_time"].cast("timestamp_ntz")
-    return [
-        _decoded(file["file_name"]).alias("file_name"),
-        F.coalesce(download_time(file["file_path"]), written_at).alias("fetched_at"),
-    ]
-
-
-def with_file_details(text: DataFrame) -> DataFrame:
-    """Keep what a text source, batch or streaming, knows about each line's file."""
-    return text.select(F.col("_metadata").alias("file"), F.col("value").alias("line_text"))
+    # Spark reports a name with the escapes of a URI, on top of those that it was landed with.
+    name, _ = name_and_part(file["file_name"])
+    decoded = F.when(file["file_name"].contains("%"), percent_decoded(percent_decoded(name))).otherwise(name)
+    time = F.coalesce(file_names.download_time(file["file_path"]), written_at)
+    return [decoded.alias("file_name"), time.alias("fetched_at")]
 
 
-def to_line_table(text: DataFrame) -> DataFrame:
-    """Turn the rows of :func:`with_file_details`, not yet shuffled or filtered, into a line table."""
-    file = F.col("file")
+def _to_line_table(text: DataFrame) -> DataFrame:
+    file = F.col("_metadata")
     start, length = file["file_block_start"], file["file_block_length"]
     # All splits of a file but the last are equally long.
-    split = F.when(start == 0, 0).when(start + length >= file["file_size"], _LAST_SPLIT).otherwise(start / length)
+    is_last = start + length >= file["file_size"]
+    split = F.when(start == 0, 0).when(is_last, 2**_SPLIT_BITS - 1).otherwise(start / length).cast("bigint")
+    _, part = name_and_part(file["file_name"])
     row = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
-    line_no = F.shiftleft(split.cast("bigint"), _ROW_BITS) + row + 1
-    return text.select(*_download_of(file), line_no.alias("line_no"), "line_text")
+    line_no = F.shiftleft(F.shiftleft(part, _SPLIT_BITS) + split, _ROW_BITS) + row + 1
+    return text.select(*_download_of(file), line_no.alias("line_no"), F.col("value").alias("line_text"))
 
 
 def with_line_positions(lines: DataFrame) -> DataFrame:
@@ -78,29 +71,34 @@ def _require(spark: SparkSession, path: str) -> str:
     """``path`` with its glob characters escaped, provided that it exists."""
     if not FileSystem(spark, path).exists(path):
         raise NothingToLoad(f"{path} does not exist.")
-    return _literally(path)
-
-
-def _literally(path: str) -> str:
-    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+    return literally(path)
 
 
 def _read_lines(spark: SparkSession, paths: list[str], **options: object) -> DataFrame:
     # Spark sizes splits by the cores that it has at the time. If executors came or went between two scans of these
     # lines, the scans would number them differently, so the number that Spark would use now is fixed.
-    if spark.conf.get(_SPLITS_SETTING, None) is None:
-        spark.conf.set(_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
-    return to_line_table(with_file_details(spark.read.text(paths, **options)))
+    splits = {_SPLITS_SETTING: spark.conf.get(_SPLITS_SETTING, None) or spark.sparkContext.defaultParallelism}
+    return read_with_settings(spark, splits, lambda session: _to_line_table(session.read.text(paths, **options)))
 
 
 def scan_feed_lines(spark: SparkSession, path: str, names: str = "*", recursive: bool = False) -> DataFrame:
     """The lines of one UTF-8 file, or of a folder's files whose names match the glob ``names``."""
-    return _read_lines(spark, [_require(spark, path)], pathGlobFilter=names, recursiveFileLookup=recursive)
+    if FileSystem(spark, path).is_file(path):
+        return scan_files(spark, [path])
+    options = {"pathGlobFilter": file_names.with_parts(names), "recursiveFileLookup": recursive}
+    return _read_lines(spark, [_require(spark, path)], **options)
 
 
 def scan_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of exactly the given files."""
-    return _read_lines(spark, [_literally(path) for path in paths])
+    """The lines of exactly the given files, which lie on one file system."""
+    if not paths:
+        return empty_table(spark, FEED_LINES.columns)
+    files = FileSystem(spark, paths[0])
+    wanted = set(map(files.absolute, paths))
+    folders = {path.rsplit("/", 1)[0] for path in wanted}
+    parts = (part for folder in folders for part in files.matching(folder, f"*{PART_GLOB}"))
+    wanted |= {part for part in parts if part.rsplit(".", 1)[0] in wanted}
+    return _read_lines(spark, sorted(map(literally, wanted)))
 
 
 def as_lines(spark: SparkSession, source: LineSource) -> DataFrame:
@@ -116,19 +114,20 @@ def as_archive_lines(spark: SparkSession, source: LineSource) -> DataFrame:
 def scan_amc_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the ``mf_*.txt`` files directly in ``folder``, with the fund house code in the name, if any."""
     lines = scan_feed_lines(spark, folder, ARCHIVE_GLOB).drop("fetched_at")
-    return lines.withColumn("amc_code", archive_amc_code(F.col("file_name")))
+    return lines.withColumn("amc_code", file_names.archive_amc_code(F.col("file_name")))
 
 
 def scan_dated_snapshots(spark: SparkSession, folder: str, dates: Collection[date]) -> DataFrame:
     """The lines of the snapshot files of ``dates`` anywhere under ``folder``. No other file is opened."""
-    return scan_feed_lines(spark, folder, "{" + ",".join(map(snapshot_name, dates)) + "}", recursive=True)
+    return scan_feed_lines(spark, folder, "{" + ",".join(map(file_names.snapshot_name, dates)) + "}", recursive=True)
 
 
 def list_files(spark: SparkSession, folder: str, names: str = "*", recursive: bool = False) -> DataFrame:
-    """``file_name, fetched_at, path`` of the files in ``folder``, without reading their content."""
+    """``file_name, fetched_at, path`` of the files in ``folder``, without later parts and without reading any."""
     reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=recursive)
     file = F.col("_metadata")
-    return reader.load(_require(spark, folder)).select(*_download_of(file), _decoded(file["file_path"]).alias("path"))
+    firsts = reader.load(_require(spark, folder)).where(name_and_part(file["file_name"])[1] <= 0)
+    return firsts.select(*_download_of(file), "path")
 
 
 def in_steps(files: DataFrame, order: str, size: int) -> Iterator[list[Row]]:

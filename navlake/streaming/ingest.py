@@ -2,42 +2,82 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.functions.dates import on_dates
+from navlake.functions.dates import date_literal
 from navlake.operators import feeds
 from navlake.operators.merge import union_batches
-from navlake.operators.returns import nav_returns_since, overlaid
+from navlake.operators.returns import nav_returns_on_dates, overlaid, schemes_with_growth
+from navlake.operators.skew import broadcast_if_small
 from navlake.plans import steps
+from navlake.plans.anchors import anchored_until, condensed_history
 from navlake.plans.archive import append_new_files
+from navlake.plans.steps import Batch
 from navlake.session import concurrently
+from navlake.sources.regions import Region
 from navlake.sources.store import Store
-from navlake.sources.text import to_line_table
 from navlake.streaming.runner import FeedFormat, archive_stream, batch_lines, feed_stream, run_batches
-from navlake.tables import CURRENT_NAV, LOADED_FILES, NAV_HISTORY
+from navlake.streaming.versions import Versions
+from navlake.tables import CURRENT_NAV, INGESTED_NAVS, LOADED_FILES, NAV_HISTORY, NAV_KEY, PERCENTAGES
 
+_INGESTED = Versions(INGESTED_NAVS, NAV_KEY, feeds.FEED_ORDER)
+# Records are often up to this many days late. Filling those dates does not need all history.
+_RECENT_DAYS = 14
 
-def _unfilled_dates(store: Store, dates: Collection[date]) -> set[date]:
-    """Those of ``dates`` on which a NAV table has a row that was never filled, and so has no day return."""
-    rows = union_batches(store.read(NAV_HISTORY, dates), store.read(CURRENT_NAV, dates))
-    return {row.nav_date for row in rows.where(F.isnull("day_return_pct")).select("nav_date").distinct().collect()}
+
+def _first_recent_date(store: Store, touched: Region) -> date:
+    """Counts back from the latest date that many schemes have, since a few records may be dated far ahead."""
+    latest = max(touched.whole_dates or touched.dates)
+    return date.fromordinal(max(latest.toordinal() - _RECENT_DAYS, anchored_until(store).toordinal()))
+
+
+def _fillable_keys(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The keys of the ``rows`` that lack a percentage which can be worked out now. Growth may stay undefined."""
+    lacking = rows.where(F.isnull("growth_from_start_pct") | F.isnull("day_return_pct"))
+    marked = lacking.join(schemes_with_growth(history).withColumn("has_growth", F.lit(True)), "scheme_code", "left")
+    fillable = F.isnull("day_return_pct") | F.col("has_growth") & F.col("nav").isNotNull()
+    return marked.where(fillable).select(*NAV_KEY).distinct()
+
+
+def _returns_of(store: Store, due: Batch, batch: Batch, recent_history: DataFrame, since: date) -> Batch:
+    """The percentages of the ``due`` keys. Older history is read only if some are that old, and only for theirs."""
+    recent, parts = {day for day in due.dates if day >= since}, []
+    if recent:
+        parts.append(nav_returns_on_dates(recent_history, recent))
+    if old := due.dates - recent:
+        schemes = due.rows.where(F.col("nav_date") < date_literal(since)).select("scheme_code").distinct()
+        history = overlaid(store.read(NAV_HISTORY), batch.rows)
+        theirs = history.join(broadcast_if_small(schemes, due.records), "scheme_code", "left_semi")
+        parts.append(nav_returns_on_dates(theirs, old))
+    if not parts:
+        return Batch(store.read(NAV_HISTORY, ()).select(*NAV_KEY, *PERCENTAGES), 0, Region())
+    return steps.stage(union_batches(*parts).join(due.lookup, NAV_KEY, "left_semi"))
 
 
 def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
-    """Merge each new daily feed into both NAV tables, and fill the missing percentages of the dates it touches."""
+    """Merge each new daily feed into both NAV tables, and fill the missing percentages of the dates it touches.
+
+    A key keeps the prices of its latest download and line, in whatever order and batches the files arrive.
+    """
 
     def merge(arrived: DataFrame) -> None:
-        batch = steps.stage(feeds.daily_batch(feeds.parse_quoted_feed(batch_lines(arrived, feed_format))))
+        arrival = _INGESTED.record(store, feeds.parse_quoted_feed(batch_lines(arrived, feed_format)))
         steps.add_percentage_columns(store)
-        lookups = [lambda: steps.plan_daily_merges(store, batch), lambda: _unfilled_dates(store, batch.dates)]
-        (history, current), unfilled = concurrently(store.spark, lookups)
-        if dates := unfilled | history.dates | current.dates:
-            returns = nav_returns_since(overlaid(store.read(NAV_HISTORY), batch.rows), min(dates))
-            steps.upsert_nav(store, history, current, steps.stage(returns.where(on_dates("nav_date", dates))))
+        if not arrival.touched:
+            return
+        batch = Batch(feeds.with_placeholder_amc(arrival.newer.rows), arrival.newer.records, arrival.touched)
+        since = _first_recent_date(store, arrival.touched)
+        lookups = [partial(steps.plan_daily_merges, store, batch), partial(condensed_history, store, since)]
+        merges, condensed = concurrently(store.spark, lookups)
+        recent_history = overlaid(condensed, batch.rows)
+        tables = zip(merges, (NAV_HISTORY, CURRENT_NAV))
+        merged = union_batches(*(planned.applied_to(store.read(table, batch.dates)) for planned, table in tables))
+        due = steps.stage(_fillable_keys(merged, recent_history))
+        steps.upsert_nav(store, *merges, _returns_of(store, due, batch, recent_history, since))
 
     run_batches(feed_stream(store.spark, folder, feed_format), store, "ingest_feeds", merge)
 
@@ -45,8 +85,8 @@ def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text"
 def ingest_archive_files(store: Store, folder: str) -> None:
     """Append the strict records of each new archive file to history, unless any job has loaded that file before."""
 
-    def append(text: DataFrame) -> None:
-        lines = to_line_table(text).drop("fetched_at")
+    def append(arrived: DataFrame) -> None:
+        lines = batch_lines(arrived, "text").drop("fetched_at")
         append_new_files(store, lines.join(store.read(LOADED_FILES), "file_name", "left_anti"))
 
     run_batches(archive_stream(store.spark, folder), store, "ingest_archive", append)

@@ -11,27 +11,28 @@ from pyspark.sql import functions as F
 from navlake.functions.percent import price_change_pct, ticks
 from navlake.operators import feeds
 from navlake.operators.ordering import dedupe_keep_last
-from navlake.operators.series import last_change, last_two_prices, price_before, thinned
-from navlake.session import checkpoint
+from navlake.operators.series import last_change, last_two_prices, price_before, price_series, thinned
+from navlake.operators.skew import broadcast_if_small
+from navlake.session import checkpoint_observed
 from navlake.sources.store import Store
 from navlake.sources.text import with_line_positions
-from navlake.streaming.runner import FeedFormat, batch_lines, feed_stream, run_batches
-from navlake.tables import DISTINCT_NAVS, LAST_TWO_NAVS, MOVE_ALERTS, NAV_BOARD, NAV_HISTORY, NAV_KEY
+from navlake.streaming.runner import FeedFormat, batch_lines, feed_line_stream, feed_stream, run_batches
+from navlake.tables import DISTINCT_NAVS, LAST_STORED_PRICES, MOVE_ALERTS, NAV_BOARD, NAV_HISTORY, NAV_KEY
 
 
 def keep_nav_board(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
     """Keep each scheme's latest positive price and its last change, in whatever order feeds arrive.
 
-    The state is a table of each scheme's two latest dates, with the download and line that gave each price.
+    The board is its own state: ``versions`` holds a scheme's two latest prices with the download and line of each.
     """
-    columns = list(LAST_TWO_NAVS.columns)
+    columns = [*NAV_KEY, "nav", *feeds.FEED_ORDER]
 
     def update(batch: DataFrame) -> None:
         arrived = feeds.parse_quoted_feed(batch_lines(batch, feed_format)).where(F.col("nav") > 0)
-        known = store.read(LAST_TWO_NAVS).union(arrived.select(*columns))
+        known = store.read(NAV_BOARD).select(F.inline("versions")).unionByName(arrived.select(*columns))
         newest = dedupe_keep_last(known, NAV_KEY, feeds.FEED_ORDER, ["nav", *feeds.FEED_ORDER])
-        store.replace(LAST_TWO_NAVS, last_two_prices(newest))
-        store.replace(NAV_BOARD, last_change(last_two_prices(store.read(LAST_TWO_NAVS))))
+        versions = F.collect_list(F.struct(*columns)).alias("versions")
+        store.replace(NAV_BOARD, last_change(last_two_prices(newest), versions))
 
     run_batches(feed_stream(store.spark, folder, feed_format), store, NAV_BOARD.name, update)
 
@@ -44,30 +45,58 @@ def _without_near_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 def pass_distinct_navs(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
     """Append each combination of scheme, date and prices the first time that any feed shows it."""
-    lines = feed_stream(store.spark, folder, feed_format).select("line_text")
+    lines = feed_line_stream(store.spark, folder, feed_format)
     records = feeds.parse_nav_strict(lines, columns=list(DISTINCT_NAVS.columns))
     unseen = records.mapInArrow(_without_near_repeats, records.schema).dropDuplicates()
     run_batches(unseen, store, DISTINCT_NAVS.name, lambda batch: store.append(DISTINCT_NAVS, batch))
 
 
-def move_alerts(records: DataFrame, versions: DataFrame, limit_pct: int = 2) -> DataFrame:
-    """The records that are more than ``limit_pct`` percent from their scheme's last earlier price in ``versions``."""
+def _last_stored_prices(store: Store) -> DataFrame:
+    """Each scheme's last two prices in history, which are worked out again only after history has changed."""
+    if store.marks.get(LAST_STORED_PRICES.name) != store.writes(NAV_HISTORY):
+        store.replace(LAST_STORED_PRICES, last_change(last_two_prices(price_series(store.read(NAV_HISTORY)))))
+        store.marks[LAST_STORED_PRICES.name] = store.writes(NAV_HISTORY)
+    return store.read(LAST_STORED_PRICES)
+
+
+def with_base_prices(store: Store, records: DataFrame) -> DataFrame:
+    """Add ``base_date`` and ``base_nav``, the last stored price before each record. Records without one are left out.
+
+    History is read only for records older than their scheme's last two prices, and only those schemes are shuffled.
+    """
+    last = _last_stored_prices(store).select(
+        "scheme_code",
+        F.struct(F.col("nav_date").alias("base_date"), F.col("nav").alias("base_nav")).alias("last"),
+        F.struct(F.col("previous_date").alias("base_date"), F.col("previous_nav").alias("base_nav")).alias("previous"),
+    )
+    base = F.coalesce(*(F.when(F.col("nav_date") > F.col(name).base_date, F.col(name)) for name in ("last", "previous")))
+    is_older = F.col("nav_date") <= F.col("previous.base_date")
+    found, (older_records,) = checkpoint_observed(records.join(last, "scheme_code"), F.count(F.when(is_older, True)))
+    based = found.withColumn("base", base).where(F.col("base").isNotNull()).select(*records.columns, "base.*")
+    if not older_records:
+        return based
+    older = found.where(is_older).select(*records.columns)
+    schemes = broadcast_if_small(older.select("scheme_code").distinct(), older_records)
+    versions = thinned(store.read(NAV_HISTORY)).join(schemes, "scheme_code", "left_semi")
+    return based.unionByName(older.join(price_before(older, versions), NAV_KEY))
+
+
+def move_alerts(based: DataFrame, limit_pct: int = 2) -> DataFrame:
+    """The records of :func:`with_base_prices` that are more than ``limit_pct`` percent from their base."""
     nav, base = F.col("nav"), F.col("base_nav")
-    compared = records.join(price_before(records, versions), NAV_KEY)
     far = F.abs(ticks(nav) - ticks(base)) * 100 > ticks(base) * limit_pct
-    return compared.where(far).withColumn("move_pct", price_change_pct(nav, base)).select(*MOVE_ALERTS.columns)
+    return based.where(far).withColumn("move_pct", price_change_pct(nav, base)).select(*MOVE_ALERTS.columns)
 
 
 def raise_move_alerts(store: Store, folder: str, feed_format: FeedFormat = "text", limit_pct: int = 2) -> None:
     """Append an alert for every arriving price that is far from the scheme's last stored price before it."""
-    versions = thinned(store.read(NAV_HISTORY))
 
     def check(batch: DataFrame) -> None:
         lines = batch_lines(batch, feed_format)
         if feed_format == "text":
             # People look an alert's line up in the file, so it needs the number that an editor shows.
             lines = with_line_positions(lines).withColumn("line_no", F.col("line_position"))
-        records = feeds.parse_nav_strict(lines, columns=[*NAV_KEY, "nav"])
-        store.append(MOVE_ALERTS, move_alerts(checkpoint(records.dropna(subset="nav")), versions, limit_pct))
+        records = feeds.parse_nav_strict(lines, columns=[*NAV_KEY, "nav"]).dropna(subset="nav")
+        store.append(MOVE_ALERTS, move_alerts(with_base_prices(store, records), limit_pct))
 
     run_batches(feed_stream(store.spark, folder, feed_format), store, MOVE_ALERTS.name, check)

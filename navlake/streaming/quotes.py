@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.operators import feeds, indices
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.merge import union_batches
-from navlake.operators.ordering import dedupe_keep_last
 from navlake.plans.steps import stage
 from navlake.session import concurrently
+from navlake.sources.regions import Region
 from navlake.sources.store import Store
 from navlake.streaming.runner import FeedFormat, batch_lines, feed_stream, quote_stream, run_batches
+from navlake.streaming.versions import Versions
 from navlake.tables import (
     BENCHMARKS,
     INDEX_QUOTES,
@@ -25,11 +23,13 @@ from navlake.tables import (
     MAPPING,
     NAV_KEY,
     QUOTE_BARS,
-    Table,
 )
 
 BAR_KEY = ["benchmark_name", "hour_start"]
 
+_NAVS = Versions(LIVE_NAVS, NAV_KEY, feeds.FEED_ORDER)
+_QUOTES = Versions(LIVE_QUOTES, indices.QUOTE_KEY, indices.POLL_ORDER)
+
 
 def hourly_bars(polls: DataFrame) -> DataFrame:
     """Polls, failed polls, open, high, low and close per index and clock hour, of a table or a stream."""
@@ -62,38 +62,28 @@ def keep_quote_bars(store: Store, folder: str) -> None:
     run_batches(hourly_bars(quote_stream(store.spark, folder)), store, QUOTE_BARS.name, update, output_mode="update")
 
 
-def _keep_latest(
-    store: Store, table: Table, arrived: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> Collection[date]:
-    """Fold ``arrived`` into a table of the last row per key, and return the dates that this touches."""
-    batch = stage(arrived.select(*table.columns), table.date_column)
-    if batch.dates:
-        others = [name for name in table.columns if name not in keys]
-        latest = dedupe_keep_last(store.read(table, batch.dates).union(batch.rows), keys, order, others)
-        store.replace_dates(table, latest, batch.dates)
-    return batch.dates
+def _compare(store: Store, region: Region) -> DataFrame:
+    levels = indices.attach_benchmark_id(_QUOTES.latest(store.read(LIVE_QUOTES, region.dates)), store.read(BENCHMARKS))
+    levels = levels.select("benchmark_id", F.col("index_date").alias("nav_date"), "index_value")
+    funds = _NAVS.latest(store.read(LIVE_NAVS, region)).join(scheme_benchmarks(store.read(MAPPING)), "scheme_code")
+    return funds.join(levels, ["benchmark_id", "nav_date"])
 
 
 def keep_live_comparison(store: Store, feed_folder: str, quote_folder: str, feed_format: FeedFormat = "text") -> None:
     """Keep each fund price beside its benchmark's last good quote of the day, whichever of them arrives first.
 
     A stream-to-stream join can only append, whereas a correction must replace a row. So both streams feed one
-    query that keeps the last word of each side in a table, and joins the two again for the dates that changed.
+    query that keeps the last word of each side in a table, and joins the two again where a value changed.
     """
 
     def update(batch: DataFrame) -> None:
         records = feeds.parse_quoted_feed(batch_lines(batch, feed_format).where(F.col("line_text").isNotNull()))
         polls = indices.parse_index_quotes(batch.where(F.col("quote_id").isNotNull()).select(*INDEX_QUOTES.columns))
         quotes = indices.last_poll_per_day(polls.where(F.col("index_value").isNotNull()), "index_value")
-        sides = [
-            lambda: _keep_latest(store, LIVE_NAVS, records, NAV_KEY, feeds.FEED_ORDER),
-            lambda: _keep_latest(store, LIVE_QUOTES, quotes, indices.QUOTE_KEY, indices.POLL_ORDER),
-        ]
-        dates = set().union(*concurrently(store.spark, sides))
-        levels = indices.attach_benchmark_id(store.read(LIVE_QUOTES, dates), store.read(BENCHMARKS))
-        levels = levels.select("benchmark_id", F.col("index_date").alias("nav_date"), "index_value")
-        funds = store.read(LIVE_NAVS, dates).join(scheme_benchmarks(store.read(MAPPING)), "scheme_code")
-        store.replace_dates(LIVE_COMPARISON, funds.join(levels, ["benchmark_id", "nav_date"]), dates)
+        sides = [lambda: _NAVS.record(store, records), lambda: _QUOTES.record(store, quotes)]
+        prices, levels = concurrently(store.spark, sides)
+        if changed := prices.changed | levels.changed:
+            store.replace_dates(LIVE_COMPARISON, _compare(store, changed), changed)
 
     both = union_batches(feed_stream(store.spark, feed_folder, feed_format), quote_stream(store.spark, quote_folder))
     run_batches(both, store, LIVE_COMPARISON.name, update)

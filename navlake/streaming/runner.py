@@ -8,10 +8,11 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from navlake.functions.file_names import ARCHIVE_GLOB, DAILY_FEED
+from navlake.functions.file_names import ARCHIVE_GLOB, DAILY_FEED, with_parts
 from navlake.operators.feeds import daily_downloads
+from navlake.session import STREAM_SETTINGS, default_settings
 from navlake.sources.store import Store
-from navlake.sources.text import to_line_table, with_file_details
+from navlake.sources.text import scan_files
 from navlake.tables import FEED_LINES, INDEX_QUOTES, to_ddl
 
 FeedFormat = Literal["text", "parquet"]
@@ -20,30 +21,45 @@ FeedFormat = Literal["text", "parquet"]
 FILES_PER_BATCH = 1000
 
 
-def _new_files(spark: SparkSession, per_batch: int | None = FILES_PER_BATCH) -> DataStreamReader:
+def _new_files(spark: SparkSession, limited: bool = True) -> DataStreamReader:
     """Files anywhere under a folder. By default Spark would ignore those a week older than the newest."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader
+    return reader.option("maxFilesPerTrigger", FILES_PER_BATCH) if limited else reader
+
+
+def _new_paths(spark: SparkSession, folder: str, names: str) -> DataFrame:
+    """The ``path`` of each newly landed text file. Its lines are read in the batch, together with its later parts."""
+    listing = "path string, modificationTime timestamp, length bigint, content binary"
+    return _new_files(spark).load(folder, "binaryFile", listing, pathGlobFilter=names).select("path")
 
 
 def feed_stream(spark: SparkSession, folder: str, feed_format: FeedFormat) -> DataFrame:
-    """Newly landed daily feeds, with a ``line_text`` per row. No download is split between batches.
+    """Newly landed daily feeds, for :func:`batch_lines` to read. No download is split between batches.
 
-    A download is one text file, or a folder of Parquet files of its captured lines that is moved in as a whole.
+    A download is a text file, or a folder of Parquet files of its captured lines that is moved in as a whole.
     """
     if feed_format == "parquet":
-        return daily_downloads(_new_files(spark, per_batch=None).schema(to_ddl(FEED_LINES.columns)).parquet(folder))
-    return with_file_details(_new_files(spark).text(folder, pathGlobFilter=DAILY_FEED))
+        return daily_downloads(_new_files(spark, limited=False).schema(to_ddl(FEED_LINES.columns)).parquet(folder))
+    return _new_paths(spark, folder, DAILY_FEED)
 
 
-def batch_lines(batch: DataFrame, feed_format: FeedFormat) -> DataFrame:
-    """The line table of one batch of :func:`feed_stream`."""
-    return batch.select(*FEED_LINES.columns) if feed_format == "parquet" else to_line_table(batch)
+def feed_line_stream(spark: SparkSession, folder: str, feed_format: FeedFormat) -> DataFrame:
+    """The ``line_text`` of newly landed daily feeds, in no order."""
+    if feed_format == "parquet":
+        return feed_stream(spark, folder, feed_format).select("line_text")
+    return _new_files(spark).text(folder, pathGlobFilter=with_parts(DAILY_FEED)).toDF("line_text")
 
 
 def archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of newly landed archive files."""
-    return with_file_details(_new_files(spark).text(folder, pathGlobFilter=ARCHIVE_GLOB))
+    """Newly landed archive files, for :func:`batch_lines` to read."""
+    return _new_paths(spark, folder, ARCHIVE_GLOB)
+
+
+def batch_lines(batch: DataFrame, feed_format: FeedFormat) -> DataFrame:
+    """The line table of one batch, which names at most :data:`FILES_PER_BATCH` text files."""
+    if feed_format == "parquet":
+        return batch.select(*FEED_LINES.columns)
+    return scan_files(batch.sparkSession, [file.path for file in batch.select("path").dropna().collect()])
 
 
 def quote_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,4 +88,6 @@ def run_batches(
             store.marks[mark] = number
 
     writer = stream.writeStream.foreachBatch(apply_once).outputMode(output_mode).trigger(availableNow=True)
-    writer.start(checkpointLocation=f"{store.root}/streams/{name}").awaitTermination()
+    with default_settings(store.spark, STREAM_SETTINGS):
+        query = writer.start(checkpointLocation=f"{store.root}/streams/{name}")
+    query.awaitTermination()

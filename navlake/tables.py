@@ -118,6 +118,8 @@ STORED_TABLES = (COMPANIES, SCHEMES, NAV_HISTORY, CURRENT_NAV, BENCHMARKS, BENCH
 
 # Tables that jobs keep beside the stored ones: their progress, and what they hand to people and dashboards.
 FINISHED_DOWNLOADS = Table("finished_downloads", {"fetched_at": "timestamp_ntz"})
+PRICE_ANCHORS = Table("price_anchors", {"scheme_code": "bigint", "nav_date": "date", "nav": PRICE})
+UNREGISTERED_NAMES = Table("unregistered_index_names", {"benchmark_name": "string", "polled_days": "bigint"})
 LOADED_FILES = Table(
     "loaded_archive_files",
     {
@@ -151,18 +153,22 @@ _VERSIONED_NAV = {
     "fetched_at": "timestamp_ntz",
     "line_no": "bigint",
 }
-LAST_TWO_NAVS = Table("last_two_navs", _VERSIONED_NAV)
-NAV_BOARD = Table(
-    "nav_board",
-    {
-        "scheme_code": "bigint",
-        "nav_date": "date",
-        "nav": PRICE,
-        "previous_date": "date",
-        "previous_nav": PRICE,
-        "change_pct": "double",
-    },
+_LAST_CHANGE = {
+    "scheme_code": "bigint",
+    "nav_date": "date",
+    "nav": PRICE,
+    "previous_date": "date",
+    "previous_nav": PRICE,
+    "change_pct": "double",
+}
+INGESTED_NAVS = Table(
+    "ingested_navs",
+    _VERSIONED_NAV | dict.fromkeys(PRICES, PRICE),
+    date_column="nav_date",
+    sort_by=("nav_date", "scheme_code"),
 )
+NAV_BOARD = Table("nav_board", _LAST_CHANGE | {"versions": f"array<struct<{to_ddl(_VERSIONED_NAV)}>>"})
+LAST_STORED_PRICES = Table("last_stored_prices", _LAST_CHANGE)
 DISTINCT_NAVS = Table("distinct_navs", {"scheme_code": "bigint", "nav_date": "date", **dict.fromkeys(PRICES, PRICE)})
 MOVE_ALERTS = Table(
     "move_alerts",

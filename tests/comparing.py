@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager
 from importlib import import_module
 from importlib.util import find_spec
-from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from navlake.queries.catalog import QUERIES
 
@@ -62,7 +64,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
 
 
 def plan_of(result: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """The physical plan as ``explain`` prints it. Capturing that output would mix the plans of several threads."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The plans of everything that is checkpointed or written inside the block."""
+    plans, checkpoint, write = [], ClassicDataFrame.checkpoint, ClassicDataFrame.write.fget
+
+    def recorded(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(recorded(rows)))
+        patch.setattr(ClassicDataFrame, "write", property(lambda rows: write(recorded(rows))))
+        yield plans

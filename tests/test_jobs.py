@@ -59,7 +59,7 @@ def test_daily_refresh_writes_all_four_tables_and_a_rerun_only_audits(stocked, f
         daily.daily_refresh(stocked, august(25), feed, QUOTE)
     store = stocked.reopen()
     report = daily.daily_refresh(store, august(25), feed, QUOTE)
-    assert report == daily.RefreshReport(august(20), MergeCount(4, 3, 2), MergeCount(4, 2, 2))
+    assert report == daily.RefreshReport(august(20), MergeCount(4, 3, 2), MergeCount(4, 2, 2), 4, 110)
 
     merged = [
         (1, august(19), 12.5, 0, None, None),
@@ -84,7 +84,7 @@ def test_daily_refresh_writes_all_four_tables_and_a_rerun_only_audits(stocked, f
 def test_daily_refresh_keeps_the_prices_when_the_index_is_not_registered(store, feed):
     with pytest.raises(UnknownBenchmark):
         daily.daily_refresh(store, august(20), feed, QUOTE)
-    assert store.reopen().table_names() == [CURRENT_NAV.name, NAV_HISTORY.name]
+    assert store.reopen().table_names() == [CURRENT_NAV.name, NAV_HISTORY.name, tables.PRICE_ANCHORS.name]
     assert store.reopen().read(NAV_HISTORY).count() == 4
 
 
@@ -197,7 +197,8 @@ def test_loading_benchmarks_keeps_ids_and_reports_tickers_without_data(stocked):
 def test_quotes_of_unregistered_names_are_reported(stocked):
     polls = [(n, name, datetime(2025, 8, 19, 15), QUOTE) for n, name in enumerate(["NIFTY 50", "Other"])]
     polls = frame(stocked.spark, tables.INDEX_QUOTES, "quote_id benchmark_name fetched_at payload", polls)
-    assert benchmarks.upsert_index_quotes(stocked, polls) == benchmarks.QuoteReport(1, ["Other"])
+    assert benchmarks.upsert_index_quotes(stocked, polls) == benchmarks.QuoteReport(1, 1)
+    assert values(stocked.read(tables.UNREGISTERED_NAMES), "benchmark_name polled_days") == [("Other", 1)]
     assert values(stocked.read(BENCHMARK_HISTORY), "history_id growth_from_start_pct") == [(1, None), (2, 10)]
 
 
@@ -232,3 +233,52 @@ def test_filling_leaves_complete_figures_alone_and_redoes_incomplete_ones(store)
     assert maintenance.fill_latest_returns(store, august(20)) == august(2)
     assert values(store.read(CURRENT_NAV), f"scheme_code {FIGURES}") == [(1, 77, 88), (2, 20, 20), (3, None, None)]
     assert values(store.read(NAV_HISTORY, [august(1)]), columns) == earlier
+
+
+def test_an_initial_load_goes_on_without_index_data(store, tmp_path, archive_folder, caplog):
+    feed = write_lines(tmp_path / "NAVAll.txt", "A House", record(1, 10, 20, "One Sensex Fund"))
+
+    def readiness():
+        counts = initial.benchmark_readiness(store.reopen(), august(20))
+        return values(counts, "benchmark_id mapped_schemes nav_rows index_rows comparison_rows")
+
+    initial.initial_load(store, august(20), feed, archive_folder, str(tmp_path / "missing.parquet"))
+    assert "No data for NIFTY 50" in caplog.text and "No data for BSE Sensex" in caplog.text
+    (tmp_path / "empty").mkdir()
+    no_close = write_lines(tmp_path / "no_close.csv", "seq,ticker,bar_date,adj_close", "1,^BSESN,2025-08-01,50")
+    for bars in (str(tmp_path / "empty"), write_lines(tmp_path / "empty.csv"), no_close):
+        assert benchmarks.load_benchmarks(store, august(20), bars).tickers_without_data == ["^NSEI", "^BSESN"]
+    assert readiness() == [(1, 0, 0, 0, 0), (2, 1, 2, 0, 0)]
+    bars = write_lines(tmp_path / "bars.csv", "seq,ticker,bar_date,close_value", "1,^BSESN,2025-08-01,50")
+    benchmarks.load_benchmarks(store, august(20), bars)
+    assert readiness() == [(1, 0, 0, 0, 0), (2, 1, 2, 1, 2)]
+
+
+def test_a_roll_over_loses_no_key_even_if_it_is_stopped_and_repeated(store):
+    fill(store, NAV_HISTORY, "nav_id scheme_code nav_date nav", [(70, 1, august(1), None)])
+    current = [(1, 1, august(1), 5), (9, 1, august(2), 7), (2, 1, august(2), 6), (3, 1, august(3), None), (4, 2, august(1), 0)]
+    fill(store, CURRENT_NAV, "nav_id scheme_code nav_date nav", current)
+    with failing_write(CURRENT_NAV):
+        maintenance.roll_over_current_nav(store)
+    reports = [maintenance.roll_over_current_nav(store.reopen()) for _ in range(2)]
+    assert reports == [maintenance.RollOverReport(saved=3, kept=2), maintenance.RollOverReport(saved=0, kept=2)]
+    assert values(store.reopen().read(CURRENT_NAV), "nav_id scheme_code nav_date nav") == current[3:]
+    saved = values(store.reopen().read(NAV_HISTORY).where("nav_id > 70"), "scheme_code nav_date nav created_at")
+    assert saved == [(1, august(2), 7, LOAD_TIME), (1, august(3), None, LOAD_TIME), (2, august(1), 0, LOAD_TIME)]
+
+
+@pytest.mark.parametrize(
+    "first_job", [maintenance.fill_latest_returns, daily.promote_current_to_history], ids=["updates only", "empty"]
+)
+def test_ids_are_never_used_twice_whatever_is_written_first(stocked, tmp_path, first_job):
+    for table in (NAV_HISTORY, CURRENT_NAV):
+        write_table(tmp_path, table, [(1, 1, august(20), 10), (2, 2, august(18), 20), (3, 3, august(19), 30)])
+    first_job(stocked.adopt(str(tmp_path)), august(25))
+    store = stocked.reopen()
+    feed = write_lines(tmp_path / "NAVAll.txt", record(3, 99, 19), record(4, 40, 19))
+    daily.daily_compare(store, august(19), feed, QUOTE)
+    for table, inserted in ((NAV_HISTORY, [(40,), (99,)]), (CURRENT_NAV, [(40,)])):
+        ids = values(store.read(table), "nav_id")
+        assert len(set(ids)) == len(ids) and values(store.read(table).where("nav_id > 3"), "nav") == inserted
+    maintenance.dedupe_nav_history(store)
+    assert values(store.read(NAV_HISTORY), "nav") == [(10,), (20,), (40,), (99,)]

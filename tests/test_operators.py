@@ -33,6 +33,13 @@ def test_sums_and_carried_values_cross_block_borders(spark):
     assert values(found, "g position n last") == expected
 
 
+def test_positions_a_million_apart_still_give_full_blocks(spark):
+    rows = spark.range(60_000).selectExpr("id % 2 AS g", "if(id % 2 = 0, id * 500000, id DIV 2) AS position", "id")
+    sizes = ordering.with_blocks(rows, ["g"], "position", "block").groupBy("g", "block").count().collect()
+    assert max(size["count"] for size in sizes) <= 8192 and len(sizes) <= 20
+    assert ordering.number_rows(rows, ["g"], "position", "n").where("n != id DIV 2 + 1").isEmpty()
+
+
 def test_surrogate_ids_are_consecutive_by_day_and_code(spark):
     keys = [(august(day), code) for day in (1, 2, 9) for code in (3, 9000, 9001, 2**45)]
     rows = frame(spark, NAV_HISTORY, "nav_date scheme_code", keys[::-1])
@@ -123,7 +130,8 @@ def test_shortcuts_agree_with_the_full_recomputation(spark, awkward_dir):
     history = scan_table(spark, awkward_dir, NAV_HISTORY)
     full, day = values(returns.nav_returns(history), FIGURES), august(14)
     assert values(returns.nav_returns_on(history, day), FIGURES) == [row for row in full if row[1] == day]
-    assert values(returns.nav_returns_since(history, day), FIGURES) == [row for row in full if row[1] >= day]
+    for dates in ({row[1] for row in full if row[1] >= day} | {day}, {row[1] for row in full[::7]} | {day}):
+        assert values(returns.nav_returns_on_dates(history, dates), FIGURES) == [row for row in full if row[1] in dates]
 
 
 def test_a_pile_of_copies_is_noticed_and_thinned_out_before_any_window(spark, awkward_dir):

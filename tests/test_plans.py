@@ -10,7 +10,7 @@ from navlake.queries.catalog import QUERIES
 from navlake.sources.parquet import scan_table
 from navlake.tables import ARCHIVE_LINES, NAV_HISTORY
 from tests.building import august, fill
-from tests.comparing import assert_matches_sql, plan_of, statement_of
+from tests.comparing import assert_matches_sql, plan_of, recorded_plans, statement_of
 
 
 def shuffles(plan):
@@ -52,6 +52,16 @@ def test_numbering_the_lines_of_files_does_not_shuffle_them(spark, awkward_dir):
     assert shuffles(plan_of(inputs.scan_archive_files(spark, awkward_dir))) == 0
 
 
+@pytest.mark.parametrize(
+    "name, most",
+    [("compare_feed_dialects", 2), ("archive_load_stats", 1), ("score_nav_anomalies", 3), ("infer_total_returns", 5)],
+)
+def test_tables_are_not_scanned_over_and_over(spark, awkward_dir, name, most):
+    with recorded_plans() as plans:
+        plans.append(plan_of(QUERIES[name](spark, awkward_dir)))
+    assert 0 < sum(len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) for plan in plans) <= most
+
+
 def test_reading_some_dates_of_a_store_skips_other_folders_and_row_groups(store):
     fill(store, NAV_HISTORY, "scheme_code nav_date", [(1, "2023-05-05"), (1, august(1))])
     plan = plan_of(store.read(NAV_HISTORY, [august(1)]))

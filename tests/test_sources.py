@@ -7,17 +7,19 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from navlake.errors import NothingToLoad, RowCountMismatch
+from navlake.plans.archive import send_archive_to_database
 from navlake.plans.backup import export_tables, restore_backup
+from navlake.plans.benchmarks import check_landed_quotes, load_landed_quotes
 from navlake.plans.maintenance import compact
 from navlake.sources import text
 from navlake.sources.backup import read_backup, write_backup
-from navlake.sources.database import Database
-from navlake.sources.indices import scan_index_bars, scan_index_quotes
+from navlake.sources.database import LOADS_TABLE, Database
+from navlake.sources.indices import scan_index_bars
 from navlake.sources.landing import land_files
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store
-from navlake.tables import ARCHIVE_LINES, AUDIT, MAPPING, NAV_HISTORY, PRICE, STORED_TABLES
-from tests.building import august, fill, frame, values, write_lines
+from navlake.tables import ARCHIVE_LINES, AUDIT, BENCHMARK_HISTORY, BENCHMARKS, MAPPING, NAV_HISTORY, PRICE, STORED_TABLES
+from tests.building import august, fill, frame, record, values, write_lines
 from tests.conftest import LOAD_TIME
 
 
@@ -41,9 +43,31 @@ def test_a_missing_file_is_reported(spark, tmp_path):
 def test_a_file_that_many_tasks_write_lands_in_line_order(spark, tmp_path, set_option):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    columns = ["if(id < 3, 'b', 'a') file_name", "id * id line_no", "string(id) line_text"]
-    land_files(spark.range(999, -1, -1).selectExpr(*columns), str(tmp_path))
-    assert (tmp_path / "b").read_text() + (tmp_path / "a").read_text() == "".join(f"{n}\n" for n in range(1000))
+    columns = ["if(id < 3, 'b', 'a') file_name", "id * id line_no", "'\ufeff' || id line_text"]
+    lines = spark.range(999, -1, -1).selectExpr(*columns)
+    expected = [("a", n - 2, f"\ufeff{n}") for n in range(3, 1000)] + [("b", n + 1, f"\ufeff{n}") for n in range(3)]
+    for folder, whole_files, files in ((tmp_path / "parts", False, 9), (tmp_path / "whole", True, 2)):
+        land_files(lines, str(folder), whole_files=whole_files)
+        assert len(landed(folder)) == files
+        for path, rows in ((folder, expected), (folder / "a", expected[:-3])):
+            found = text.with_line_positions(text.scan_feed_lines(spark, str(path)))
+            assert values(found, "file_name line_position line_text") == rows
+    assert (tmp_path / "whole" / "a").read_text("utf-8-sig") == "".join(f"\ufeff{n}\n" for n in range(3, 1000))
+
+
+def landed(folder):
+    return sorted(path.name for path in folder.iterdir() if not path.name.startswith(("_", ".")))
+
+
+def test_any_name_comes_back_as_it_was_landed_and_the_session_stays_as_it_was(spark, tmp_path):
+    names = ["mf_7_10:30.txt", "_NAVAll.txt", ".hidden", "", "%", "..", "a/b", "a b+c%20.txt", "é*[x]{y}.txt", "x.gz"]
+    names += ["mf_1.txt", "mf_1.txt.part-00001", "x._COPYING_", "k=v"]
+    settings = spark.conf.getAll
+    land_files(frame(spark, ARCHIVE_LINES, "file_name line_no line_text", [(n, 1, n) for n in names]), str(tmp_path))
+    assert values(text.scan_feed_lines(spark, str(tmp_path)), "file_name line_text") == [(n, n) for n in sorted(names)]
+    archive = text.scan_amc_archive(spark, str(tmp_path))
+    assert values(archive, "file_name amc_code") == [("mf_1.txt", 1), ("mf_7_10:30.txt", 7)]
+    assert spark.conf.getAll == settings
 
 
 def test_landing_writes_neither_over_files_nor_outside_its_folder(spark, tmp_path):
@@ -54,17 +78,29 @@ def test_landing_writes_neither_over_files_nor_outside_its_folder(spark, tmp_pat
     with pytest.raises(FileExistsError):
         land_files(lines("mf_1.txt"), str(tmp_path / "in"))
     land_files(lines("../in/mf_2.txt"), str(tmp_path / "other"))
-    assert [path.name for path in (tmp_path / "other").iterdir()] == ["..%2Fin%2Fmf_2.txt"]
-    assert [(path.name, path.read_text()) for path in (tmp_path / "in").iterdir()] == [("mf_1.txt", "a\nb\n")]
+    assert landed(tmp_path / "other") == ["%2E.%2Fin%2Fmf_2.txt"]
+    assert landed(tmp_path / "in") == ["mf_1.txt"] and (tmp_path / "in" / "mf_1.txt").read_text() == "a\nb\n"
 
 
-def test_index_files_are_read_with_their_schema(spark, tmp_path):
+def test_index_bars_are_read_with_their_schema(spark, tmp_path):
     bars = write_lines(tmp_path / "bars.csv", "seq,ticker,bar_date,close_value,adj_close", "1,^X,2025-08-01,10.5,9")
-    write_lines(tmp_path / "quotes" / "a.json", '{"data":', '[{"lastPrice": 12.5}]}')
-    write_lines(tmp_path / "quotes" / "b.json", "<html>")
     assert values(scan_index_bars(spark, bars), "seq ticker bar_date close_value") == [(1, "^X", "2025-08-01", 10.5)]
-    quotes = scan_index_quotes(spark, str(tmp_path / "quotes"))
-    assert values(quotes, "file_name index_value") == [("a.json", 12.5), ("b.json", None)]
+
+
+def test_a_folder_of_bare_payloads_is_loaded_past_empty_and_broken_ones(store, tmp_path):
+    folder = tmp_path / "some quotes"
+    assert check_landed_quotes(store, str(folder)).count() == 0
+    fill(store, BENCHMARKS, "benchmark_id benchmark_name", [(4, "NIFTY 50")])
+    write_lines(folder / "20250819T100000" / "a.json", '{"data":', '[{"lastPrice": 12.5}]}')
+    write_lines(folder / "20250818T100000" / "a.json", "<html>")
+    write_lines(folder / "empty.json")
+    assert values(check_landed_quotes(store, str(folder)), "status fetched_at benchmark_id index_value") == [
+        ("empty", None, 4, None),
+        ("ok", datetime(2025, 8, 19, 10), 4, 12.5),
+        ("unusable", datetime(2025, 8, 18, 10), 4, None),
+    ]
+    load_landed_quotes(store, str(folder))
+    assert values(store.read(BENCHMARK_HISTORY), "index_date index_value") == [(august(18), None), (august(19), 12.5)]
 
 
 def test_replacing_dates_hides_only_those_dates_in_older_folders(store):
@@ -170,3 +206,12 @@ def test_a_database_load_survives_a_failure_and_repeated_tasks_and_happens_once(
     assert values(database.read(spark, "history"), "name nav") == sent
     with pytest.raises(Py4JJavaError):
         replace(database, url="jdbc:unreachable").append(rows, "history", "week 2", ["line"])
+
+
+def test_an_archive_reaches_any_database_in_parts_with_long_names_and_only_once(spark, tmp_path):
+    database, name = Database(Database.embedded(spark).url, transaction_rows=2), "x" * 3000
+    for code in range(1, 7):
+        write_lines(tmp_path / f"mf_{code}.txt", "header", record(code, code, 1, name))
+    assert [send_archive_to_database(spark, str(tmp_path), database) for _ in range(2)] == [6, 6]
+    assert values(database.read(spark, NAV_HISTORY.name), "amc_code scheme_name") == [(n, name) for n in range(1, 7)]
+    assert database.read(spark, LOADS_TABLE).count() > 1

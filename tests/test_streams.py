@@ -1,5 +1,6 @@
 """Streams over landed text files: late arrivals, restarts and batches that Spark offers twice."""
 
+import os
 import shutil
 from datetime import datetime
 
@@ -41,6 +42,32 @@ def test_ingest_fills_percentages_on_every_touched_date_in_both_tables(store, tm
     assert set(values(store.read(NAV_HISTORY), columns)) == {(1, 10, None, None), (2, 4, 0, 0), *delivered}
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 1000])
+def test_the_latest_download_wins_however_files_are_batched_and_dated(store, tmp_path, monkeypatch, files_per_batch):
+    monkeypatch.setattr("navlake.streaming.runner.FILES_PER_BATCH", files_per_batch)
+    for written_at, (day, nav) in enumerate([(18, 11), (20, 11), (19, 5)]):
+        folder = land_feed(tmp_path, day, record(1, nav, 18), record(day, 1, 18))
+        os.utime(f"{folder}/202508{day}T230000/NAVAll.txt", (0, 1.7e9 + written_at))
+    ingest.ingest_new_feeds(store, folder)
+    for table in (NAV_HISTORY, CURRENT_NAV):
+        assert values(store.read(table), "scheme_code nav") == [(1, 11), (18, 1), (19, 1), (20, 1)]
+
+
+def test_growth_is_filled_once_the_first_price_is_corrected(store, tmp_path):
+    fill(store, NAV_HISTORY, "scheme_code nav_date nav", [(1, august(1), None)])
+    ingest.ingest_new_feeds(store, land_feed(tmp_path, 19, record(1, 11, 19)))
+    ingest.ingest_new_feeds(store, land_feed(tmp_path, 20, record(1, 11, 19), record(1, 10, 1)))
+    for table in (NAV_HISTORY, CURRENT_NAV):
+        assert values(store.read(table), "nav growth_from_start_pct") == [(10, 0), (11, 10)]
+
+
+def test_a_download_that_landed_in_parts_is_never_split_between_batches(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("navlake.streaming.runner.FILES_PER_BATCH", 1)
+    write_lines(tmp_path / "feeds" / "20250819T230000" / "NAVAll.txt.part-00001", record(1, 12, 19), record(2, 5, 19))
+    prices.keep_nav_board(store, land_feed(tmp_path, 19, record(1, 11, 19)))
+    assert values(store.read(tables.NAV_BOARD), "scheme_code nav") == [(1, 12), (2, 5)]
+
+
 @pytest.mark.parametrize(
     "job, table",
     [
