@@ -71,8 +71,8 @@ class CgkHasher:
         self.width, steps = width, 2 * width
         self._multipliers = random.integers(1 << 64, size=(steps, walks, 1), dtype=np.uint64) | np.uint64(1)
         # Each key takes one sample from each stretch of the walk, since neighbouring steps mostly show the same word.
-        stretches = np.arange(_SAMPLES_PER_KEY)[:, None, None] + random.random((_SAMPLES_PER_KEY, _KEYS_PER_WALK, walks))
-        self._samples = (stretches * steps / _SAMPLES_PER_KEY).astype(int)
+        within = random.random((_SAMPLES_PER_KEY, _KEYS_PER_WALK, walks))
+        self._samples = ((np.arange(_SAMPLES_PER_KEY)[:, None, None] + within) * steps / _SAMPLES_PER_KEY).astype(int)
         self._salts = random.integers(1 << 64, size=(_KEYS_PER_WALK, walks, 1), dtype=np.uint64)
 
     def embed(self, symbols: np.ndarray, starts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -97,8 +97,9 @@ def _calibrated_hasher(width: int, length: int, edits: int, target_recall: float
     """A hasher with enough walks to find random items of ``length`` words after ``edits`` random edits."""
     random, stride = np.random.default_rng([width, length, edits]), length + 2 * edits
     items, copies = random.integers(1 << 64, size=(2, _RECALL_TRIALS, stride), dtype=np.uint64)
-    # An edit replaces a word, drops it, or puts another before it. Places that get no word keep a random one.
-    kinds = random.integers(1, 4, (_RECALL_TRIALS, length)) * (random.random((_RECALL_TRIALS, length)).argsort() < edits)
+    is_edited = random.random((_RECALL_TRIALS, length)).argsort() < edits
+    # An edit replaces a word (1), drops it (2), or puts another before it (3). Places without a word keep a random one.
+    kinds = random.integers(1, 4, is_edited.shape) * is_edited
     places = edits + np.cumsum(np.array([1, 1, 0, 2])[kinds], axis=1) - 1
     trial, word = np.nonzero((kinds == 0) | (kinds == 3))
     copies[trial, places[trial, word]] = items[trial, word]
@@ -137,14 +138,18 @@ class _SizeClass:
         order = np.argsort(keys)
         self._keys, self._parts, self._key_filter = keys[order], (order % len(parts)).astype(np.int32), HashFilter(keys)
 
-    def collisions(self, words: Words, symbols: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """The text, the item, and the word at which the item would begin, for windows that share a key with it."""
-        known, needed = np.flatnonzero(self._bigrams.may_hold(bigrams)), self._bigrams_needed
-        earliest = known[needed - 1 :] - (self._hasher.width - 2)
+    def _possible_windows(self, bigrams: np.ndarray) -> np.ndarray:
+        """The starts of all windows that hold enough of the items' bigrams, each start once."""
+        known = np.flatnonzero(self._bigrams.may_hold(bigrams))
+        earliest = known[self._bigrams_needed - 1 :] - (self._hasher.width - 2)
         latest = known[: len(earliest)]
         earliest = np.maximum(earliest, np.concatenate(([0], latest + 1))[:-1])
         dense = earliest <= latest
-        windows = ranges(earliest[dense], (latest - earliest + 1)[dense])
+        return ranges(earliest[dense], (latest - earliest + 1)[dense])
+
+    def collisions(self, words: Words, symbols: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item, and the word at which the item would begin, for windows that share a key with it."""
+        windows = self._possible_windows(bigrams)
         for done in range(0, len(windows), _WINDOWS_AT_ONCE):
             starts = windows[done : done + _WINDOWS_AT_ONCE]
             texts = np.searchsorted(words.offsets, starts, "right") - 1
@@ -183,6 +188,8 @@ def edit_distances(pattern: Sequence[int], text: Sequence[int], anywhere: bool)
 
 
 class _BenchmarkIndex:
+    """The words of some items, and the hash tables that find them."""
+
     def __init__(self, items: pa.Table, settings: LeakSettings) -> None:
         words = Folding().words(items["text"].combine_chunks())
         self._settings, self._ids = settings, items["item_id"].to_pylist()
@@ -260,6 +267,6 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
     listed = F.sort_array(F.collect_set(F.struct("item_id", "edit_distance", "start", "end"))).alias(leaks)
     per_document = find_leaks(docs, benchmark, settings).groupBy("row_key").agg(listed)
     found, (size_bytes,) = checkpoint_observed(per_document, F.sum(ROW_KEY_BYTES + 64 * F.size(leaks)))
-    flagged = join_facts(docs, found, size_bytes or 0)
     nothing = F.array().cast(found.schema[leaks].dataType)
-    return flagged.withColumns({"contaminated": F.col(leaks).isNotNull(), "leaks": F.coalesce(leaks, nothing)}).drop(leaks)
+    verdict = {"contaminated": F.col(leaks).isNotNull(), "leaks": F.coalesce(leaks, nothing)}
+    return join_facts(docs, found, size_bytes or 0).withColumns(verdict).drop(leaks)

@@ -10,8 +10,8 @@ Three filters, none of which can lose a link, decide which pairs are counted:
 * A set is left out if, in the first fragments alone, it has more n-grams of its own than a partner may lack.
 * Two sets must share one of their rarest n-grams, early enough for their sizes (the prefix and positional filter).
 
-Pairs are never listed. Similar sets are put into groups, groups are cut into blocks of bounded size, and a *tile*, which
-is a pair of blocks, is counted with one matrix product per fragment. Where only components are wanted, a large
+Pairs are never listed. Similar sets are put into groups, groups are cut into blocks of bounded size, and a *tile*,
+which is a pair of blocks, is counted with one matrix product per fragment. Where only components are wanted, a large
 group is first compared with a single one of its blocks, and sets that this connects are not compared any further.
 """
 
@@ -56,6 +56,8 @@ _TILE = ["left_group", "left_block", "right_group", "right_block"]
 _SHARED = 0
 # About as many n-grams as a task holds at a time while looking for those that only one set has.
 _PROBE_NGRAMS = 1 << 20
+# The fragments that are searched for those hold this many times the share of n-grams that a partner may lack.
+_PROBE_MARGIN = 1.6
 # About as many n-grams as one block holds.
 _BLOCK_NGRAMS = 1 << 18
 
@@ -144,7 +146,7 @@ def _bucket_content(rows: pa.Table) -> list[np.ndarray]:
 
 def _probe_rows(batches: Iterable[pa.RecordBatch], settings: JoinSettings, buckets: int) -> Iterator[pa.RecordBatch]:
     """The n-grams of the first fragments with their owners. A task sends a frequent one once per load, not per set."""
-    probed = math.ceil(1.6 * (1 - settings.threshold) * settings.fragments)
+    probed = math.ceil(_PROBE_MARGIN * (1 - settings.threshold) * settings.fragments)
     held: list[np.ndarray] = []
     for batch in small_batches(batches):
         grams, offsets = _shingle_sets(batch["text"], settings.shingle_words)
@@ -250,7 +252,8 @@ class _Join:
     def _own_ngrams(self, docs: DataFrame, grams: int) -> DataFrame:
         """``fingerprint, own``: how many n-grams of the first fragments no other set has."""
         buckets, schema = grams // (2 * _PROBE_NGRAMS) + 1, "bucket bigint, hashes array<bigint>, values array<bigint>"
-        rows = docs.select(valid_text()).mapInArrow(partial(_probe_rows, settings=self._settings, buckets=buckets), schema)
+        probe = partial(_probe_rows, settings=self._settings, buckets=buckets)
+        rows = docs.select(valid_text()).mapInArrow(probe, schema)
         counts = rows.groupBy("bucket").applyInArrow(lambda bucket: _count_own(bucket, buckets), schema)
         return counts.groupBy("bucket").applyInArrow(_add_up_own, "fingerprint bigint, own bigint")
 

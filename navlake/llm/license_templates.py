@@ -18,6 +18,7 @@ class Template:
     marks: str
 
 
+_ATTRIBUTION = "a Creative Commons Attribution"
 # Identifier, category, and the names that notices use.
 _NAMES = (
     ("MIT", PERMISSIVE, "the MIT License", "the MIT Licence"),
@@ -31,12 +32,12 @@ _NAMES = (
     ("LGPL-3.0", COPYLEFT, "the GNU Lesser General Public License, version 3", "the LGPLv3"),
     ("AGPL-3.0", COPYLEFT, "the GNU Affero General Public License, version 3", "the AGPLv3"),
     ("CC0-1.0", PUBLIC_DOMAIN, "CC0 1.0"),
-    ("CC-BY-4.0", PERMISSIVE, "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    ("CC-BY-SA-4.0", COPYLEFT, "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
-    ("CC-BY-ND-4.0", RESTRICTED, "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
-    ("CC-BY-NC-4.0", RESTRICTED, "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
-    ("CC-BY-NC-SA-4.0", RESTRICTED, "CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    ("CC-BY-NC-ND-4.0", RESTRICTED, "CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
+    ("CC-BY-4.0", PERMISSIVE, "CC BY 4.0", f"{_ATTRIBUTION} 4.0"),
+    ("CC-BY-SA-4.0", COPYLEFT, "CC BY-SA 4.0", f"{_ATTRIBUTION}-ShareAlike 4.0"),
+    ("CC-BY-ND-4.0", RESTRICTED, "CC BY-ND 4.0", f"{_ATTRIBUTION}-NoDerivatives 4.0"),
+    ("CC-BY-NC-4.0", RESTRICTED, "CC BY-NC 4.0", f"{_ATTRIBUTION}-NonCommercial 4.0"),
+    ("CC-BY-NC-SA-4.0", RESTRICTED, "CC BY-NC-SA 4.0", f"{_ATTRIBUTION}-NonCommercial-ShareAlike 4.0"),
+    ("CC-BY-NC-ND-4.0", RESTRICTED, "CC BY-NC-ND 4.0", f"{_ATTRIBUTION}-NonCommercial-NoDerivatives 4.0"),
 )
 # How notices lead up to a name.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under")
@@ -106,7 +107,10 @@ TEMPLATES = (
     Template("AGPL-3.0", COPYLEFT, _GNU_HEADER.format(kind="Affero", version=3), "GNU Affero 3"),
     Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE, "unencumbered"),
     Template("LicenseRef-All-Rights-Reserved", PROPRIETARY, "All rights reserved", "reserved"),
-    *(Template(spdx, category, f"SPDX-License-Identifier: {spdx}", f"identifier {spdx}") for spdx, category, *_ in _NAMES),
+    *(
+        Template(spdx, category, f"SPDX-License-Identifier: {spdx}", f"identifier {spdx}")
+        for spdx, category, *_ in _NAMES
+    ),
     *(
         Template(spdx, category, f"{opening} {name}", name)
         for spdx, category, *names in _NAMES

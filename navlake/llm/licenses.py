@@ -60,10 +60,13 @@ class _Pattern:
 
 
 class _Scanner:
+    """The templates in order of size. A text is looked at more closely only if it has one of their triggers."""
+
     def __init__(self, templates: Sequence[Template], threshold: float) -> None:
         folding = Folding()
         self._threshold, self._least_share = threshold, threshold / (2 - threshold) - _TOLERANCE
-        self._patterns = sorted((_Pattern.of(template, folding) for template in templates), key=lambda p: len(p.bigrams))
+        patterns = (_Pattern.of(template, folding) for template in templates)
+        self._patterns = sorted(patterns, key=lambda pattern: len(pattern.bigrams))
         self._sizes = [len(pattern.bigrams) for pattern in self._patterns]
         self._vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *(p.bigrams for p in self._patterns)]))
         self._triggers = np.array(sorted({pattern.trigger for pattern in self._patterns}), np.uint64)
@@ -94,7 +97,10 @@ class _Scanner:
                 taken[match.first : match.stop] = True
                 yield match
 
-    def _matches(self, pattern: _Pattern, words: np.ndarray, bigrams: np.ndarray, known: np.ndarray) -> Iterator[_Match]:
+    def _matches(
+        self, pattern: _Pattern, words: np.ndarray, bigrams: np.ndarray, known: np.ndarray
+    ) -> Iterator[_Match]:
+        """Towards a threshold ``t``, each of the template's bigrams gains ``2 - t`` and any other loses ``t``."""
         size, hits = len(pattern.bigrams), known[find_sorted(pattern.bigrams, bigrams[known]) >= 0]
         gains = [2 - self._threshold] * len(hits)
         for first, last, _ in maximal_segments(hits.tolist(), gains, -self._threshold):

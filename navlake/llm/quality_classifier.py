@@ -39,7 +39,9 @@ _SHAPE_KINDS = (
     b"#$%&*+=@^_`~",
     b"/<>\\{|}",
 )
-_BYTE_KINDS = np.array([sum((byte in kind) << bit for bit, kind in enumerate(_SHAPE_KINDS)) for byte in range(256)], "u1")
+_BYTE_KINDS = np.array(
+    [sum((byte in kind) << bit for bit, kind in enumerate(_SHAPE_KINDS)) for byte in range(256)], np.uint8
+)
 
 
 def term_frequencies(texts: pa.Array) -> np.ndarray:
@@ -60,7 +62,7 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The ``projection`` from terms to the latent space, and the labelled documents' unit ``vectors`` and ``labels``."""
+    """The ``projection`` from terms to the latent space, and the examples' unit ``vectors`` and ``labels``."""
 
     projection: np.ndarray
     vectors: np.ndarray

@@ -100,7 +100,7 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to earlier ones in passages of 50 words or more, with a digest of the words that stay."""
+    """What each document loses to earlier ones in passages of 50 words or more, and a digest of what stays."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("kept_text", rf"{WHITE_SPACE}{{2,}}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed_spans")

@@ -93,6 +93,6 @@ class TextEncoder:
         self._ids = np.concatenate(ids)
 
     def _forget(self) -> None:
-        """Word ``_hashes[i]`` has entry ``e = _entries[i]``, and the ids from ``_offsets[e]`` to ``_offsets[e + 1]``."""
+        """Word ``_hashes[i]`` has the entry ``e = _entries[i]``, whose ids begin at ``_offsets[e]``."""
         self._hashes, self._entries = np.empty(0, np.uint64), np.empty(0, np.int32)
         self._offsets, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)

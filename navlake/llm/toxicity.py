@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from navlake.llm.arrays import HashFilter, examples, factorize, find_sorted, mix, run_sums
+from navlake.llm.arrays import HashFilter, examples, factorize, find_sorted, run_sums
 from navlake.llm.frames import annotate, broadcast_model, labelled_sample
 from navlake.llm.segments import Segment, maximal_segments
 from navlake.llm.texts import Folding, Words, small_batches
@@ -30,6 +30,8 @@ from navlake.llm.texts import Folding, Words, small_batches
 # A word also counts as each of its first so many bytes, so that its unseen forms are recognised.
 _STEM_BYTES = (4, 5, 6, 7, 8)
 _FOLDS = 4
+# Tokens are counted per *cell*, which is twice the fold plus the label.
+_CELLS = [f"cell_{number}" for number in range(2 * _FOLDS)]
 # A token needs this likelihood-ratio statistic, about p = 0.0005, and these log-odds to get a score of its own.
 _MIN_SIGNIFICANCE = 12.0
 _MIN_LOG_ODDS = 2.0
@@ -124,7 +126,7 @@ def _damped(evidence: np.ndarray) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per token and cell, which is a fold and a label: the documents, counting each distinct word that has it."""
+    """Per token and cell the number of documents, counting each distinct word that has it."""
     folding = Folding()
     for batch in small_batches(batches, _COUNTING_BYTES):
         words = folding.words(batch["text"])
@@ -134,25 +136,24 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         counts = np.bincount(word_cells, minlength=(codes.max(initial=-1) + 1) * 2 * _FOLDS).reshape(-1, 2 * _FOLDS)
         for having, tokens in kinds:
             distinct, token = factorize(tokens.view(np.int64))
-            cells = {f"cell_{n}": np.bincount(token, column).astype(np.int64) for n, column in enumerate(counts[having].T)}
-            yield pa.record_batch({"token": distinct, **cells})
+            sums = [np.bincount(token, column).astype(np.int64) for column in counts[having].T]
+            yield pa.record_batch([distinct, *sums], ["token", *_CELLS])
 
 
 def _token_counts(sample: DataFrame, max_tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens that lean most to the toxic class, their counts by fold, label and token, and those of all tokens."""
-    cells = [f"cell_{n}" for n in range(2 * _FOLDS)]
-    sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells]
-    partial_counts = sample.mapInArrow(_count_tokens, ", ".join(f"{name} bigint" for name in ["token", *cells]))
+    sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in _CELLS]
+    partial_counts = sample.mapInArrow(_count_tokens, ", ".join(f"{name} bigint" for name in ["token", *_CELLS]))
     totals = np.array(partial_counts.agg(*sums).first()).reshape(_FOLDS, 2)
     share = float(np.clip(totals[:, 1].sum() / max(totals.sum(), 1), 1e-9, 1))
 
     def added(names: list[str]) -> Column:
         return F.expr(" + ".join(names))
 
-    lean = added(cells[1::2]) * F.log(added(cells[1::2]) / (share * added(cells)))
+    lean = added(_CELLS[1::2]) * F.log(added(_CELLS[1::2]) / (share * added(_CELLS)))
     counts = partial_counts.groupBy("token").agg(*sums).where(lean >= _MIN_SIGNIFICANCE / 3)
     table = counts.orderBy(lean.desc(), "token").limit(max_tokens).toArrow()
-    by_cell = np.array([table[cell].to_numpy() for cell in cells]).reshape(_FOLDS, 2, len(table))
+    by_cell = np.array([table[cell].to_numpy() for cell in _CELLS]).reshape(_FOLDS, 2, len(table))
     return table["token"].to_numpy().view(np.uint64), by_cell, totals
 
 

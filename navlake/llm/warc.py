@@ -108,7 +108,8 @@ def chunk_pages(
     rows = pages.select(page.alias("page"), "url", payload.alias("payload")).withColumn("sha1", F.sha1("payload"))
     sha1, page, original, size = F.col("sha1"), F.col("page"), F.col("original"), F.length("payload")
 
-    groups = rows.where(size >= min_revisit_bytes).groupBy(sha1).agg(F.min(page).alias("original"), F.count("*").alias("n"))
+    large_enough = rows.where(size >= min_revisit_bytes)
+    groups = large_enough.groupBy(sha1).agg(F.min(page).alias("original"), F.count("*").alias("n"))
     repeated, (count,) = checkpoint_observed(groups.where("n > 1").drop("n"), F.count("*"))
     rows = rows.join(broadcast_if_small(repeated, count), "sha1", "left")
     revisit = F.coalesce(page != original, F.lit(False))
@@ -138,7 +139,8 @@ def chunk_pages(
     records = rows.withColumns({"warc_head": _head("WARC/1.1", warc_fields), "last_chunk": last_chunk})
     chunks = records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), "last_chunk")))
     data = F.substring("stored", F.col("chunk_no") * chunk_bytes + 1, chunk_bytes)
-    return chunks.withColumns({"is_last": F.col("chunk_no") == F.col("last_chunk"), "data": data}).select(*_Chunk._fields)
+    is_last = F.col("chunk_no") == F.col("last_chunk")
+    return chunks.withColumns({"is_last": is_last, "data": data}).select(*_Chunk._fields)
 
 
 def _with_running_digests(chunks: Iterable[_Chunk]) -> Iterator[tuple[_Chunk, int, str]]:

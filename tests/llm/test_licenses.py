@@ -39,7 +39,7 @@ def test_similar_notices_are_told_apart_and_mere_mentions_are_no_licence(spark):
 def test_the_coefficient_is_the_best_of_any_passage_and_the_threshold_counts(spark):
     wording = [f"term{n}" for n in range(31)]
     bigrams = set(zip(wording, wording[1:]))
-    changed = [[f"other{n}" if n in range(4, 4 * k + 1, 4) else word for n, word in enumerate(wording)] for k in range(6)]
+    changed = [[f"other{n}" if n in range(4, 4 * k + 1, 4) else wording[n] for n in range(31)] for k in range(6)]
     texts = [words(1, 5) + middle + words(2, 5) for middle in (*changed, wording[:21], wording[:20])]
 
     def best_dice(text):

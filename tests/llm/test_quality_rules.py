@@ -45,7 +45,8 @@ def ledger(spark):
 
 def test_each_failure_has_its_bit_and_policies_read_only_the_bits(ledger):
     failures = [[], [0], [0], [], [1], [3], [6], [4]]
-    assert counted(ledger, "doc_id failure_bits") == {(n, sum(1 << b for b in bits)): 1 for n, bits in enumerate(failures)}
+    masks = [sum(1 << bit for bit in bits) for bits in failures]
+    assert counted(ledger, "doc_id failure_bits") == Counter(enumerate(masks))
     strict = Policy(3, fatal=rules.RULES)
     for policy, kept in [(rules.BASE_POLICY, {0, 3, 5, 6, 7}), (rules.CURRENT_POLICY, {0, 3, 7}), (strict, {0, 3})]:
         judged = apply_policy(ledger.select("doc_id", "failure_bits"), policy).where("kept")

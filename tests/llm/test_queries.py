@@ -62,5 +62,6 @@ def test_archived_pages_come_back(spark, sample_dir):
     for page in sample(sample_dir, "pages").sort_values("page_id").itertuples():
         payload, original = page.html.encode(), first.setdefault(page.html, page.page_id)
         record = ("response", None) if original == page.page_id else ("revisit", original)
-        expected.append((page.page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *record))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page.page_id, len(payload), digest, *record))
     assert sorted(tuple(row)[:5] for row in queries.archived_pages(spark, sample_dir).collect()) == expected

@@ -33,7 +33,8 @@ def assert_exact(docs, rows, width, **options):
 
 def shared_passages():
     chance, passage = random.Random(1), words("passage", 140)
-    texts = [words(n, n % 9) + passage[chance.randrange(45) : chance.randrange(80, 141)] + words(-n, 40) for n in range(60)]
+    parts = [passage[chance.randrange(45) : chance.randrange(80, 141)] for _ in range(60)]
+    texts = [words(n, n % 9) + part + words(-n, 40) for n, part in enumerate(parts)]
     texts += [edited(words("copied", 400), n, n) for n in range(12)] + [["echo"] * n for n in (49, 70, 50, 300)]
     return [(number * 37 % 101, " ".join(text)) for number, text in enumerate(texts)]
 
@@ -58,9 +59,9 @@ def test_odd_rows_get_defined_results(spark):
 
 
 def test_what_stays_keeps_its_spacing_and_spans_are_maximal(spark):
-    rows = [(1, "a b c d"), (2, " x\ty\n\na  b c d\nz \n"), (3, "é\na b c \n"), (4, " b c d "), (5, "a b c q a b c b c d")]
-    found = {row.doc_id: (row.kept_text, row.removed_spans) for row in remove_repeats(documents(spark, rows), 3).collect()}
-    assert found == {
+    texts = ["a b c d", " x\ty\n\na  b c d\nz \n", "é\na b c \n", " b c d ", "a b c q a b c b c d"]
+    found = remove_repeats(documents(spark, enumerate(texts, 1)), 3).collect()
+    assert {row.doc_id: (row.kept_text, row.removed_spans) for row in found} == {
         1: ("a b c d", []),
         2: (" x\ty\n\nz \n", [(2, 6)]),
         3: ("é", [(1, 4)]),

@@ -102,8 +102,9 @@ def test_archives_of_other_writers_can_be_read_and_written_again(spark, tmp_path
         (tmp_path / name).write_bytes(content)
     chunks = read_warc(spark, str(tmp_path), 100)
     write_warc(chunks, str(tmp_path / "copy"))
+    expected = {("warcinfo", 12): 3, ("response", 2304): 3, ("response", 0): 3}
     for found in map(list_records, (chunks, read_warc(spark, str(tmp_path / "copy")))):
-        assert counted(found, "record_type payload_bytes") == {("warcinfo", 12): 3, ("response", 2304): 3, ("response", 0): 3}
+        assert counted(found, "record_type payload_bytes") == expected
 
 
 @pytest.mark.parametrize(
