@@ -19,7 +19,15 @@ from navlake.session import checkpoint, checkpoint_observed
 from navlake.sources.indices import scan_index_bars, scan_index_quotes
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store, conform
-from navlake.tables import BENCHMARK_HISTORY, BENCHMARKS, INDEX_BARS, INDEX_KEY, INDEX_QUOTES, UNREGISTERED_NAMES, to_ddl
+from navlake.tables import (
+    BENCHMARK_HISTORY,
+    BENCHMARKS,
+    INDEX_BARS,
+    INDEX_KEY,
+    INDEX_QUOTES,
+    UNREGISTERED_NAMES,
+    to_ddl,
+)
 
 log = logging.getLogger(__name__)
 
@@ -96,8 +104,8 @@ def upsert_index_quotes(store: Store, quotes: str | DataFrame) -> QuoteReport:
         levels = store.read(BENCHMARK_HISTORY).withColumn("is_quoted", F.lit(False))
         merged = upsert(levels, points, INDEX_KEY, ["index_value", "is_quoted"])
         store.replace(BENCHMARK_HISTORY, fill_benchmark_growth(merged, F.col("is_quoted")))
-        left_out = daily.where(F.isnull("benchmark_id")).groupBy("benchmark_name").agg(F.count("*").alias("polled_days"))
-        return QuoteReport(registered, store.replace(UNREGISTERED_NAMES, left_out))
+        left_out = daily.where(F.isnull("benchmark_id")).groupBy("benchmark_name").count()
+        return QuoteReport(registered, store.replace(UNREGISTERED_NAMES, left_out.toDF(*UNREGISTERED_NAMES.columns)))
 
 
 def check_landed_quotes(store: Store, folder: str, benchmark_name: str = DAILY_BENCHMARK) -> DataFrame:
@@ -107,4 +115,5 @@ def check_landed_quotes(store: Store, folder: str, benchmark_name: str = DAILY_B
 
 def load_landed_quotes(store: Store, folder: str, benchmark_name: str = DAILY_BENCHMARK) -> QuoteReport:
     """Store the daily levels of the polls in a folder. Bare payloads count for ``benchmark_name``."""
-    return upsert_index_quotes(store, scan_index_quotes(store.spark, folder, benchmark_name).dropna(subset="fetched_at"))
+    polls = scan_index_quotes(store.spark, folder, benchmark_name)
+    return upsert_index_quotes(store, polls.dropna(subset="fetched_at"))

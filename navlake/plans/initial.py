@@ -61,6 +61,7 @@ def benchmark_readiness(store: Store, run_date: date) -> DataFrame:
         "index_rows": store.read(BENCHMARK_HISTORY),
         "comparison_rows": stored_comparison(store, run_date),
     }
-    counts = union_batches(*(rows.groupBy("benchmark_id").agg(F.count("*").alias(name)) for name, rows in counted.items()))
-    per_index = store.read(BENCHMARKS).join(counts, "benchmark_id", "left").groupBy("benchmark_name", "benchmark_id")
-    return per_index.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted))
+    counts = (rows.groupBy("benchmark_id").agg(F.count("*").alias(name)) for name, rows in counted.items())
+    named = store.read(BENCHMARKS).join(union_batches(*counts), "benchmark_id", "left")
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted)
+    return named.groupBy("benchmark_name", "benchmark_id").agg(*totals)

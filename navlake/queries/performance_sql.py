@@ -71,7 +71,8 @@ WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""
 
 DIRECT_PLAN_ADVANTAGE = rf"""
 WITH plans AS (
-    SELECT scheme_code, lower(company_name) AS fund_house, regexp_extract_all(lower(scheme_name), '[\pL\pM\pN]+') AS words,
+    SELECT scheme_code, lower(company_name) AS fund_house,
+           regexp_extract_all(lower(scheme_name), '[\pL\pM\pN]+') AS words,
            list_max([n FOR n IN range(2, len(words) + 1)
                      IF words[n] IN ('regular', 'direct', 'retail', 'institutional', 'fund')]) AS turn,
            array_to_string(words[:turn - 1], ' ') AS before_plan, words[turn] AS plan,

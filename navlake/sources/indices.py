@@ -39,9 +39,9 @@ def _bare_payloads(spark: SparkSession, paths: list[str], benchmark_name: str) -
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     uri = F.regexp_replace("uri", r"\A(\w+):/+", "$1:/")
     # Spark lists an empty file but gives no row for it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())})).select(uri.alias("uri"))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     contents = files.withColumn("uri", F.col("_metadata.file_path")).withColumn("uri", uri)
-    return listed.join(contents, "uri", "left").select(
+    return listed.withColumn("uri", uri).join(contents, "uri", "left").select(
         F.xxhash64("uri").alias("quote_id"),
         F.lit(benchmark_name).alias("benchmark_name"),
         F.coalesce(download_time(F.col("uri")), F.col("modificationTime").cast("timestamp_ntz")).alias("fetched_at"),

@@ -69,8 +69,9 @@ def with_base_prices(store: Store, records: DataFrame) -> DataFrame:
         F.struct(F.col("nav_date").alias("base_date"), F.col("nav").alias("base_nav")).alias("last"),
         F.struct(F.col("previous_date").alias("base_date"), F.col("previous_nav").alias("base_nav")).alias("previous"),
     )
-    base = F.coalesce(*(F.when(F.col("nav_date") > F.col(name).base_date, F.col(name)) for name in ("last", "previous")))
-    is_older = F.col("nav_date") <= F.col("previous.base_date")
+    day = F.col("nav_date")
+    base = F.coalesce(*(F.when(day > F.col(name).base_date, F.col(name)) for name in ("last", "previous")))
+    is_older = day <= F.col("previous.base_date")
     found, (older_records,) = checkpoint_observed(records.join(last, "scheme_code"), F.count(F.when(is_older, True)))
     based = found.withColumn("base", base).where(F.col("base").isNotNull()).select(*records.columns, "base.*")
     if not older_records:

@@ -30,8 +30,12 @@ def numbered(rows):
     return [(number, *row) for number, row in enumerate(rows, 1)]
 
 
+def price(value):
+    return None if value is None else Decimal(value)
+
+
 def navs(*rows):
-    return numbered((code, day, *(p if p is None else Decimal(f"{p:.4f}") for p in prices)) for code, day, *prices in rows)
+    return numbered((code, day, *map(price, prices)) for code, day, *prices in rows)
 
 
 def downloads(*files):
@@ -73,7 +77,7 @@ def test_plans_are_paired_by_their_last_plan_word_and_within_one_fund_house(run)
         "direct_plan_advantage",
         mutual_fund_company=numbered([("Alpha",), ("ALPHA",), ("Beta",)]),
         mutual_fund_scheme=[(n, n, f"The {name}", None, company) for n, (name, company, _) in enumerate(plans)],
-        nav_history=navs(*((n, *price) for n, plan in enumerate(plans) for price in [(YEAR_AGO, 100), (TODAY, plan[2])])),
+        nav_history=navs(*((n, *end) for n, plan in enumerate(plans) for end in [(YEAR_AGO, 100), (TODAY, plan[2])])),
     )
     assert rounded(values(found, "fund_house fund advantage_pct")) == [("alpha", "the regular savings fund", 2)]
 
@@ -81,8 +85,8 @@ def test_plans_are_paired_by_their_last_plan_word_and_within_one_fund_house(run)
 def test_delays_count_a_price_once_under_its_restored_fund_house_and_three_days_are_not_late(run):
     rows = [(1, 1, 7, 4), (1, 2, 0, 6), (1, 2, 0, 19), (1, 3, None, 5), (2, 1, 0, 1), (3, 1, None, 1)]
     history = numbered((code, august(day), 1, None, None, amc, datetime(2025, 8, at)) for code, day, amc, at in rows)
-    found = values(run("load_delays", nav_history=history), "amc_code prices late_prices mean_delay_days longest_delay_days")
-    assert found == [(None, 2, 0, 0, 0), (7, 3, 1, 3, 4)]
+    columns = "amc_code prices late_prices mean_delay_days longest_delay_days"
+    assert values(run("load_delays", nav_history=history), columns) == [(None, 2, 0, 0, 0), (7, 3, 1, 3, 4)]
 
 
 def test_there_is_an_overall_count_of_active_schemes_even_without_any_price(run):
@@ -193,7 +197,7 @@ def test_a_fund_that_only_matches_its_index_does_not_beat_it_and_ids_of_one_name
     ends = {1: 110, 2: 120, 3: 100, 4: 500}
     found = run(
         "fund_house_scorecard",
-        nav_history=navs(*((code, *price) for code, end in ends.items() for price in [(YEAR_AGO, 100), (TODAY, end)])),
+        nav_history=navs(*((code, *row) for code, end in ends.items() for row in [(YEAR_AGO, 100), (TODAY, end)])),
         benchmark_history=numbered([(4, YEAR_AGO, 100.0), (4, TODAY, 110.0)]),
         scheme_benchmark_mapping=[(code, 4) for code in ends],
         mutual_fund_scheme=[(code, code, "Fund", None, code) for code in ends],
@@ -232,10 +236,11 @@ def test_every_integrity_check_counts_its_rows(run):
 
 def test_reconciling_looks_only_within_the_archive_s_dates_and_tells_null_from_missing(run):
     lines = [record(1, 9, 2), record(1, 1, 2), record(1, "N.A.", 3), record(1, "N.A.", 5), record(1, 6, 6)]
+    stored = {1: 1, 2: 1, 3: None, 4: 4, 6: None, 7: 7}
     found = run(
         "reconcile_archive_history",
         archive_lines=[("mf_1.txt", *line) for line in enumerate(lines)],
-        nav_history=navs(*((1, august(day), nav) for day, nav in [(1, 1), (2, 1), (3, None), (4, 4), (6, None), (7, 7)])),
+        nav_history=navs(*((1, august(day), nav) for day, nav in stored.items())),
     )
     assert values(found, "nav_date status archive_nav history_nav") == [
         (august(4), "missing_in_archive", None, 4),

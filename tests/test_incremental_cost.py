@@ -89,9 +89,9 @@ def test_the_number_of_scans_stays_bounded_and_the_large_folder_is_not_copied(ag
     for run in range(2 * MOST_FOLDERS + 2):
         code = run % 5 + 1
         region = stage(frame(aged.spark, NAV_HISTORY, "scheme_code nav_date", [(code, OLD_DAYS[1])])).region
-        changed = aged.read(NAV_HISTORY, region).selectExpr("* EXCEPT (nav)", f"if(scheme_code = {code}, {run}, nav) nav")
+        new_price = f"if(scheme_code = {code}, {run}, nav) AS nav"
         with aged.publish():
-            aged.rewrite(NAV_HISTORY, changed, region)
+            aged.rewrite(NAV_HISTORY, aged.read(NAV_HISTORY, region).selectExpr("* EXCEPT (nav)", new_price), region)
         expected[code] = run
         assert len(aged.folders(NAV_HISTORY)) <= MOST_FOLDERS and aged.folders(NAV_HISTORY)[0] == first_folder
     history = aged.reopen().read(NAV_HISTORY)

@@ -256,7 +256,8 @@ def test_an_initial_load_goes_on_without_index_data(store, tmp_path, archive_fol
 
 def test_a_roll_over_loses_no_key_even_if_it_is_stopped_and_repeated(store):
     fill(store, NAV_HISTORY, "nav_id scheme_code nav_date nav", [(70, 1, august(1), None)])
-    current = [(1, 1, august(1), 5), (9, 1, august(2), 7), (2, 1, august(2), 6), (3, 1, august(3), None), (4, 2, august(1), 0)]
+    current = [(1, 1, august(1), 5), (9, 1, august(2), 7), (2, 1, august(2), 6)]
+    current += [(3, 1, august(3), None), (4, 2, august(1), 0)]
     fill(store, CURRENT_NAV, "nav_id scheme_code nav_date nav", current)
     with failing_write(CURRENT_NAV):
         maintenance.roll_over_current_nav(store)

@@ -18,7 +18,16 @@ from navlake.sources.indices import scan_index_bars
 from navlake.sources.landing import land_files
 from navlake.sources.parquet import literal_rows
 from navlake.sources.store import Store
-from navlake.tables import ARCHIVE_LINES, AUDIT, BENCHMARK_HISTORY, BENCHMARKS, MAPPING, NAV_HISTORY, PRICE, STORED_TABLES
+from navlake.tables import (
+    ARCHIVE_LINES,
+    AUDIT,
+    BENCHMARK_HISTORY,
+    BENCHMARKS,
+    MAPPING,
+    NAV_HISTORY,
+    PRICE,
+    STORED_TABLES,
+)
 from tests.building import august, fill, frame, record, values, write_lines
 from tests.conftest import LOAD_TIME
 
