@@ -18,8 +18,9 @@ from navlake.session import checkpoint
 # Makes the function that one task applies to each slice of texts, and which returns columns by name.
 TextFunctionFactory = Callable[[], Callable[..., Mapping[str, object]]]
 
-# Facts about documents are broadcast up to this size. Beyond it, the documents are shuffled to meet them.
+# Facts about documents are broadcast up to this size, and beyond it a bitmap that is no larger.
 LARGEST_BROADCAST_BYTES = 32 << 20
+_LARGEST_BITMAP_BITS = 8 * LARGEST_BROADCAST_BYTES
 ROW_KEY = "row_key struct<anonymous: boolean, doc_id: bigint, variant: bigint>"
 ROW_KEY_BYTES = 96
 
@@ -56,13 +57,29 @@ def private_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def _split_by_bitmap(rows: DataFrame, facts: DataFrame, key: str, bits: int) -> tuple[DataFrame, DataFrame]:
+    """The ``rows`` that may have facts and those that cannot, told apart by a broadcast bitmap of hashed keys."""
+    bit, bucket, bitmap = F.pmod(F.xxhash64(key), bits) + 1, private_name(), private_name()
+    number, position = F.bitmap_bucket_number(bit).alias(bucket), F.bitmap_bit_position(bit)
+    bitmaps = facts.groupBy(number).agg(F.bitmap_construct_agg(position).alias(bitmap))
+    byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    is_set = F.bit_get(byte, (position % 8).cast("int")).eqNullSafe(1)
+    tested = rows.select("*", number).join(F.broadcast(bitmaps), bucket, "left")
+    return tested.where(is_set).drop(bucket, bitmap), tested.where(~is_set).drop(bucket, bitmap)
+
+
 def join_facts(docs: DataFrame, facts: DataFrame, size_bytes: int, how: str = "left") -> DataFrame:
-    """Join documents to ``facts``, which have one row per ``row_key`` and were measured to take ``size_bytes``."""
+    """Join documents to ``facts``, which have one row per ``row_key`` and were measured to take ``size_bytes``.
+
+    If the facts are too large to broadcast, just the documents that may have any are shuffled to meet them.
+    """
     key = private_name()
-    facts = facts.withColumnRenamed("row_key", key)
+    keyed, facts = docs.withColumn(key, row_key()), facts.withColumnRenamed("row_key", key)
     if size_bytes <= LARGEST_BROADCAST_BYTES:
-        facts = F.broadcast(facts)
-    return docs.withColumn(key, row_key()).join(facts, key, how).drop(key)
+        return keyed.join(F.broadcast(facts), key, how).drop(key)
+    concerned, others = _split_by_bitmap(keyed, facts, key, min(size_bytes, _LARGEST_BITMAP_BITS))
+    joined = concerned.join(facts, key, how).drop(key)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(others.drop(key), allowMissingColumns=True)
 
 
 def annotate(

@@ -80,7 +80,12 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_tiles(spark, monk
     assert sum(tile_counts) < 2 * 800 / 8
 
 
-def test_one_row_of_each_component_stays(spark):
+@pytest.mark.parametrize("broadcasting", [True, False])
+def test_one_row_of_each_component_stays(spark, monkeypatch, set_option, broadcasting):
+    if not broadcasting:
+        set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr("navlake.llm.frames.LARGEST_BROADCAST_BYTES", 0)
+        monkeypatch.setattr("navlake.operators.skew.LARGEST_BROADCAST", 0)
     text = prose("kept", 100)
     rows = [(5, text + " end"), (3, text), (3, text), (None, text), (3, "other"), (8, None), (9, ""), (9, "")]
     kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows), "stays"))
