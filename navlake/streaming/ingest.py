@@ -16,7 +16,7 @@ from navlake.operators.skew import broadcast_if_small
 from navlake.plans import steps
 from navlake.plans.anchors import anchored_until, condensed_history
 from navlake.plans.archive import append_new_files
-from navlake.plans.steps import Batch
+from navlake.plans.steps import Batch, Merge
 from navlake.session import concurrently
 from navlake.sources.regions import Region
 from navlake.sources.store import Store
@@ -35,11 +35,18 @@ def _first_recent_date(store: Store, touched: Region) -> date:
     return date.fromordinal(max(latest.toordinal() - _RECENT_DAYS, anchored_until(store).toordinal()))
 
 
-def _fillable_keys(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The keys of the ``rows`` that lack a percentage which can be worked out now. Growth may stay undefined."""
+def _fillable_keys(rows: DataFrame, history: DataFrame, merge: Merge) -> DataFrame:
+    """The keys of the ``rows`` that lack a percentage, unless filling them again would give what they have.
+
+    That is so if their growth is still undefined and the ``merge`` changes no price that their day return rests on.
+    """
     lacking = rows.where(F.isnull("growth_from_start_pct") | F.isnull("day_return_pct"))
     marked = lacking.join(schemes_with_growth(history).withColumn("has_growth", F.lit(True)), "scheme_code", "left")
     fillable = F.isnull("day_return_pct") | F.col("has_growth") & F.col("nav").isNotNull()
+    if merge.region:
+        changes = merge.effects.where("differs OR matches = 0").groupBy("scheme_code")
+        marked = marked.join(changes.agg(F.min("nav_date").alias("first_change")), "scheme_code", "left")
+        fillable |= F.col("nav_date") >= F.col("first_change")
     return marked.where(fillable).select(*NAV_KEY).distinct()
 
 
@@ -76,7 +83,7 @@ def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text"
         recent_history = overlaid(condensed, batch.rows)
         tables = zip(merges, (NAV_HISTORY, CURRENT_NAV))
         merged = union_batches(*(planned.applied_to(store.read(table, batch.dates)) for planned, table in tables))
-        due = steps.stage(_fillable_keys(merged, recent_history))
+        due = steps.stage(_fillable_keys(merged, recent_history, merges[0]))
         steps.upsert_nav(store, *merges, _returns_of(store, due, batch, recent_history, since))
 
     run_batches(feed_stream(store.spark, folder, feed_format), store, "ingest_feeds", merge)

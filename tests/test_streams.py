@@ -61,6 +61,13 @@ def test_growth_is_filled_once_the_first_price_is_corrected(store, tmp_path):
         assert values(store.read(table), "nav growth_from_start_pct") == [(10, 0), (11, 10)]
 
 
+def test_a_row_whose_growth_stays_undefined_gets_its_day_return_anew(store, tmp_path):
+    fill(store, NAV_HISTORY, "scheme_code nav_date nav", [(1, august(1), None), (1, august(18), 10)])
+    for day, nav in ((19, 11), (20, 12)):
+        ingest.ingest_new_feeds(store, land_feed(tmp_path, day, record(1, nav, 19)))
+    assert values(store.read(CURRENT_NAV), "nav growth_from_start_pct day_return_pct") == [(12, None, 20)]
+
+
 def test_a_download_that_landed_in_parts_is_never_split_between_batches(store, tmp_path, monkeypatch):
     monkeypatch.setattr("navlake.streaming.runner.FILES_PER_BATCH", 1)
     write_lines(tmp_path / "feeds" / "20250819T230000" / "NAVAll.txt.part-00001", record(1, 12, 19), record(2, 5, 19))
