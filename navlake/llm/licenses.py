@@ -104,7 +104,8 @@ class _Scanner:
         size, hits = len(pattern.bigrams), known[find_sorted(pattern.bigrams, bigrams[known]) >= 0]
         gains = [2 - self._threshold] * len(hits)
         for first, last, _ in maximal_segments(hits.tolist(), gains, -self._threshold):
-            for start, end in _occurrences(hits[(hits >= first) & (hits <= last)], bigrams, pattern.uses):
+            stretch = hits[slice(*np.searchsorted(hits, [first, last + 1]))]
+            for start, end in _occurrences(stretch, bigrams, pattern.uses):
                 passage = np.unique(bigrams[start:end])
                 if min(len(passage), size) >= self._least_share * max(len(passage), size):
                     shared = np.count_nonzero(find_sorted(pattern.bigrams, passage) >= 0)

@@ -42,6 +42,8 @@ _NEARLY_FEWEST = 1.005
 # A sequence's id consists of its pass, its task and its number in the task.
 _PASS_SHIFT, _TASK_SHIFT = 58, 32
 _MAX_PASSES = 8
+# Pieces fill a pool as if they had at least this many tokens on average, which bounds the search for each.
+_LEAST_POOL_SHARE = 128
 _SLICE_BYTES = 4 << 20
 
 
@@ -114,7 +116,7 @@ def _pools(batches: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.T
     held, size = [], 0
     for batch in batches:
         held.append(batch)
-        size += batch.nbytes // 4
+        size += max(batch.nbytes // 4, len(batch) * _LEAST_POOL_SHARE)
         if size >= pool_tokens:
             yield pa.Table.from_batches(held)
             held, size = [], 0

@@ -5,9 +5,11 @@
    only one suffix in about sixteen is needed. A suffix travels with just the words of the windows that chose it.
 2. Suffixes are partitioned by their prefixes. A prefix that only one document has needs no subtree. One with more
    suffixes than a task may hold is made longer, again and again, until every group fits.
-3. Tasks build the subtrees as sorted suffixes with their common-prefix lengths. The leaves under a deep internal
-   node share its words; the tree of their reversed left contexts extends that repeat to the left until it is maximal.
-4. Repeats of at least ``min_words`` words whose node also has a leaf of an earlier document are merged and cut out.
+3. Tasks build the subtrees, down to a depth of ``min_words``, as sorted suffixes with their common-prefix lengths.
+   The leaves under a deep internal node share its words, and the tree of their reversed left contexts tells how far
+   that repeat extends to the left.
+4. A leaf is cut out where it has a repeat of ``min_words`` words in common with a leaf of an earlier document.
+   Neighbouring leaves overlap, so merging them gives the maximal repeated spans, however long they are.
 """
 
 from __future__ import annotations
@@ -38,6 +40,7 @@ from navlake.session import checkpoint, checkpoint_observed
 
 # A leaf's ``text`` begins at word ``start`` of its document, and its suffix ``lead`` words later.
 _LEAVES = f"{ROW_KEY}, start int, lead int, prefix bigint, text string"
+_LEAVES_PER_BATCH = 20_000
 
 
 def _slack(min_words: int) -> int:
@@ -77,18 +80,20 @@ def _cut_leaves(batches: Iterable[pa.RecordBatch], min_words: int) -> Iterator[p
         words = Words(batch["text"])
         suffixes = _SparseSuffixes(words, min_words)
         numbers, offsets = list_values(batch["suffixes"])
-        owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
-        wanted = suffixes.offsets[owners] + numbers
-        firsts, stops = suffixes.firsts[wanted], suffixes.stops[wanted]
-        yield pa.record_batch(
-            {
-                "row_key": batch["row_key"].take(owners),
-                "start": (firsts - words.offsets[owners]).astype(np.int32),
-                "lead": (suffixes.anchors[wanted] - firsts).astype(np.int32),
-                "prefix": suffixes.prefixes[wanted],
-                "text": pa.array(words.spans(words.starts[firsts], words.ends[stops - 1]), pa.string()),
-            }
-        )
+        all_owners = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        for part in np.array_split(np.arange(len(numbers)), len(numbers) // _LEAVES_PER_BATCH + 1):
+            owners = all_owners[part]
+            wanted = suffixes.offsets[owners] + numbers[part]
+            firsts, stops = suffixes.firsts[wanted], suffixes.stops[wanted]
+            yield pa.record_batch(
+                {
+                    "row_key": batch["row_key"].take(owners),
+                    "start": (firsts - words.offsets[owners]).astype(np.int32),
+                    "lead": (suffixes.anchors[wanted] - firsts).astype(np.int32),
+                    "prefix": suffixes.prefixes[wanted],
+                    "text": pa.array(words.spans(words.starts[firsts], words.ends[stops - 1]), pa.string()),
+                }
+            )
 
 
 def _fetch_leaves(docs: DataFrame, wanted: DataFrame, size_bytes: int, min_words: int) -> DataFrame:
@@ -98,6 +103,12 @@ def _fetch_leaves(docs: DataFrame, wanted: DataFrame, size_bytes: int, min_words
     return texts.mapInArrow(partial(_cut_leaves, min_words=min_words), _LEAVES)
 
 
+def _prefix_groups(suffixes: DataFrame, max_leaves: int) -> DataFrame:
+    """Per prefix, whether it is ``shared`` between documents, and whether it is too ``crowded`` for one task."""
+    shared, crowded = F.min("doc_id") < F.max("doc_id"), F.count("*") > max_leaves
+    return suffixes.groupBy("prefix").agg(shared.alias("shared"), crowded.alias("crowded"))
+
+
 def _lengthen_prefixes(leaves: DataFrame, slack: int, min_words: int) -> DataFrame:
     """Halve the slack of leaves that are given as ``words``, which lets their prefixes take in more of them.
 
@@ -134,13 +145,13 @@ def _split_crowded(leaves: DataFrame, min_words: int, max_leaves: int) -> tuple[
         if not slack:
             break
         leaves, slack = checkpoint(_lengthen_prefixes(compared.where(~later), slack, min_words)), slack // 2
-        sizes = leaves.groupBy("prefix").count().where(F.col("count") > max_leaves)
-        crowded, (remaining,) = checkpoint_observed(sizes, F.count("*"))
-        small = leaves.join(crowded, "prefix", "left_anti") if remaining else leaves
+        oversized = _prefix_groups(leaves.select("prefix", doc_id), max_leaves).where("crowded")
+        crowded, (any_shared,) = checkpoint_observed(oversized, F.max("shared"))
+        small = leaves.join(crowded, "prefix", "left_anti")
         fitting.append(small.withColumn("text", F.array_join("words", " ")).drop("words"))
-        if not remaining:
+        if not any_shared:
             break
-        leaves = leaves.join(crowded, "prefix", "left_semi")
+        leaves = leaves.join(crowded.where("shared"), "prefix", "left_semi")
     return fitting, repeats
 
 
@@ -203,11 +214,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50, max_leaves: int = 20_000)
     suffixes = checkpoint(listed.select(row_key(), "prefixes")).select(
         "row_key.doc_id", "row_key.variant", F.posexplode("prefixes").alias("number", "prefix")
     )
-    groups = suffixes.groupBy("prefix").agg(
-        (F.min("doc_id") < F.max("doc_id")).alias("shared"), (F.count("*") > max_leaves).alias("crowded")
-    )
     key = F.struct(F.lit(False).alias("anonymous"), "doc_id", "variant").alias("row_key")
-    shared = suffixes.join(splittable(groups.where("shared")), "prefix")
+    shared = suffixes.join(splittable(_prefix_groups(suffixes, max_leaves).where("shared")), "prefix")
     per_document = shared.groupBy("doc_id", "variant").agg(
         F.collect_list(F.when(~F.col("crowded"), F.col("number"))).alias("suffixes"),
         F.collect_list(F.when(F.col("crowded"), F.col("number"))).alias("crowded"),
