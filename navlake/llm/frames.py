@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from navlake.llm.texts import SLICE_BYTES, slices
+from navlake.llm.texts import SLICE_BYTES, release_memory, slices
 from navlake.session import checkpoint
 
 # Makes the function that one task applies to each slice of texts, and which returns columns by name.
@@ -96,6 +96,7 @@ def annotate(
             for part in slices(inputs[0], slice_bytes):
                 columns = function(*(column[part] for column in inputs))
                 yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
+        release_memory()
 
     # Told that a function is deterministic, Spark would run it a second time for a filter on its result.
     udf = F.arrow_udf(compute, result_type).asNondeterministic()

@@ -44,7 +44,7 @@ _PASS_SHIFT, _TASK_SHIFT = 58, 32
 _MAX_PASSES = 8
 # Pieces fill a pool as if they had at least this many tokens on average, which bounds the search for each.
 _LEAST_POOL_SHARE = 128
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,7 @@ def _saved(placed: DataFrame) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: Capacity = Capacity(), pool_tokens: int = 1 << 24
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: Capacity = Capacity(), pool_tokens: int = 1 << 22
 ) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids, sequence_id, offset``.
 

@@ -33,11 +33,18 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in :func:`slices` of their ``text`` column."""
     for batch in batches:
         for part in slices(batch["text"], limit):
             yield batch[part]
+    release_memory()
 
 
 class Words:
