@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from navlake.functions.text import as_code
 from navlake.operators.feeds import file_key, parsed_once, split_fields
-from navlake.operators.ordering import accumulate, dedupe_keep_last
+from navlake.operators.ordering import accumulate, dedupe_keep_last, with_blocks
 
 
 def master_entries(lines: DataFrame) -> DataFrame:
@@ -23,11 +23,13 @@ def master_entries(lines: DataFrame) -> DataFrame:
         F.col("f3").alias("scheme_name"),
         F.col("f1").alias("scheme_type"),
     ]
-    entries = parsed_once(split_fields(lines, 4), [*file, "line_no"], parsed)
+    blocked = with_blocks(lines, file, "line_no", "block")
+    entries = parsed_once(split_fields(blocked, 4), [*file, "line_no", "block"], parsed)
     owned = entries.where(F.col("line_no") >= entries.where(heading.isNotNull()).agg(F.min("line_no")).scalar())
     counters = {"company_id": heading.isNotNull().cast("int"), "scheme_id": code.isNotNull().cast("int")}
     listed = owned.where(heading.isNotNull() | code.isNotNull())
-    return accumulate(listed, file, "line_no", sums=counters, carry={"company_name": heading}).drop("heading")
+    counted = accumulate(listed, file, "line_no", block=F.col("block"), sums=counters, carry={"company_name": heading})
+    return counted.drop("heading", "block")
 
 
 def extract_companies(entries: DataFrame) -> DataFrame:

@@ -22,10 +22,11 @@ def block_of(position: str) -> Column:
 
 def with_blocks(rows: DataFrame, group: Sequence[str], position: str, name: str) -> DataFrame:
     """Add the :func:`block_of` each row. Where positions lie far apart, a group's blocks are as wide as they may be."""
-    sizes = rows.groupBy(*group, block_of(position).alias("narrow")).count()
-    sparse = (F.count("*") > _FEW_BLOCKS) & (F.avg("count") < 2**BLOCK_BITS / 16)
-    if not sizes.groupBy(*group).agg(sparse.alias("sparse")).agg(F.max("sparse")).first()[0]:
+    blocks = F.approx_count_distinct(block_of(position), 0.2)
+    sparse = (blocks > _FEW_BLOCKS) & (F.count("*") < blocks * 2**BLOCK_BITS / 16)
+    if rows.groupBy(*group).agg(sparse.alias("sparse")).where("sparse").isEmpty():
         return rows.withColumn(name, block_of(position))
+    sizes = rows.groupBy(*group, block_of(position).alias("narrow")).count()
     widened = sizes.withColumn("_bits", F.explode(F.sequence(F.lit(0), F.lit(63 - BLOCK_BITS), F.lit(2))))
     wide_sizes = widened.groupBy(*group, "_bits", F.expr("shiftright(narrow, _bits)")).agg(F.sum("count").alias("size"))
     largest = wide_sizes.groupBy(*group, "_bits").agg(F.max("size").alias("size"))

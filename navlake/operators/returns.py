@@ -20,6 +20,8 @@ from navlake.tables import NAV_KEY, PERCENTAGES
 
 # The id under which a batch's rows count as newer than any stored row.
 _BATCH_ID = 2**63 - 1
+# With more dates than this, aggregating the days between them costs more than the shuffle that it saves.
+_FEW_DATES = 8
 
 
 def _percentages(price: str, first: str, previous: str) -> list[Column]:
@@ -100,9 +102,10 @@ def _stretch_around(dates: Collection[date]) -> Column:
 
 
 def nav_returns_on_dates(history: DataFrame, dates: Collection[date]) -> DataFrame:
-    """What :func:`nav_returns` gives on one or more dates. The days between are aggregated away before any shuffle."""
-    ends = stretch_ends(history.where(F.col("nav_date") <= date_literal(max(dates))), _stretch_around(dates))
-    return _with_percentages(ends).where(on_dates("nav_date", dates))
+    """What :func:`nav_returns` gives on some dates. If they are few, the days between are aggregated away first."""
+    needed = history.where(F.col("nav_date") <= date_literal(max(dates)))
+    navs = stretch_ends(needed, _stretch_around(dates)) if len(dates) <= _FEW_DATES else newest_navs(needed)
+    return _with_percentages(navs).where(on_dates("nav_date", dates))
 
 
 def schemes_with_growth(history: DataFrame) -> DataFrame:
