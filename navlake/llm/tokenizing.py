@@ -14,6 +14,9 @@ from navlake.llm.texts import Words
 
 # A tokenizer that cuts text by this pattern first, and drops what does not match, treats every word by itself.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# After a letter, such a tokenizer starts anew at each of these.
+_MARKS = ".,;:!?#$%&*"
+_IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 # The memory of words starts afresh when it has grown to this size.
 _MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
@@ -23,15 +26,14 @@ def _treats_words_alone(definition: dict) -> bool:
     steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
     splits = steps[0] == {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     added = "".join(token["content"] for token in definition.get("added_tokens", []))
-    return splits and not any(character.isspace() or character in ".," for character in added)
+    return splits and not any(character.isspace() or character in _MARKS for character in added)
 
 
-def _cut_before_stops(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of the words, with a last full stop or comma after an ASCII letter as a span of its own."""
-    last, before = words.data[words.ends - 1], words.data[words.ends - 2]
-    stopped = ((last == ord(".")) | (last == ord(","))) & ((before | 0x20) - np.uint8(ord("a")) < 26)
-    places = np.flatnonzero(stopped)
-    cuts = words.ends[places] - 1
+def _cut_before_marks(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of the words, cut where a mark follows an ASCII letter. That leaves far fewer different ones."""
+    marks = np.flatnonzero(_IS_MARK[words.data])
+    cuts = marks[(words.data[marks - 1] | 0x20) - np.uint8(ord("a")) < 26]
+    places = np.searchsorted(words.ends, cuts)
     return np.insert(words.starts, places + 1, cuts), np.insert(words.ends, places, cuts)
 
 
@@ -62,7 +64,7 @@ class TextEncoder:
     def _encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         if self._hashes.nbytes + self._entries.nbytes + self._offsets.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
-        starts, ends = _cut_before_stops(words)
+        starts, ends = _cut_before_marks(words)
         distinct, codes = factorize(words.span_hashes(starts, ends))
         order = np.argsort(distinct)
         new = order[find_sorted(self._hashes, distinct[order]) < 0]

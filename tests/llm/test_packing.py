@@ -22,7 +22,7 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
     path = Path(os.environ["TOKENIZER_DIR"], name)
     tokenizer, encoder = Tokenizer.from_file(str(path)), TextEncoder(path.read_text("utf-8"))
     parts = ["ab", "Cd", ".", ",", "'s", "'", "7", " ", " ", " ", "\n", " ", "é", "́", "ΟΔΟΣ", "İ", "\x00"]
-    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "J̌", "語", "\x1c", "\x85", "long" * 20]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "J̌", "語", "\x1c", "\x85", "long" * 20, "##", "!", "&"]
     chance = random.Random(0)
     for _ in range(40):
         texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(25)]
