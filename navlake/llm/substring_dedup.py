@@ -216,9 +216,10 @@ def find_repeats(docs: DataFrame, min_words: int = 50, max_leaves: int = 20_000)
     )
     key = F.struct(F.lit(False).alias("anonymous"), "doc_id", "variant").alias("row_key")
     shared = suffixes.join(splittable(_prefix_groups(suffixes, max_leaves).where("shared")), "prefix")
+    # Sets, so that these lists are bounded by the length of one text however often its row is repeated.
     per_document = shared.groupBy("doc_id", "variant").agg(
-        F.collect_list(F.when(~F.col("crowded"), F.col("number"))).alias("suffixes"),
-        F.collect_list(F.when(F.col("crowded"), F.col("number"))).alias("crowded"),
+        F.sort_array(F.collect_set(F.when(~F.col("crowded"), F.col("number")))).alias("suffixes"),
+        F.sort_array(F.collect_set(F.when(F.col("crowded"), F.col("number")))).alias("crowded"),
     )
     wanted, (size_bytes, any_crowded) = checkpoint_observed(
         per_document.select(key, "suffixes", "crowded"),
@@ -280,7 +281,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, max_leaves: int = 20_00
     within one id stay, so repeated rows get equal results. A row with a null id neither loses words nor costs any.
     """
     bounds = private_name()
-    spans = F.flatten(F.collect_list(F.array("start", "end")))
+    spans = F.flatten(F.collect_set(F.array("start", "end")))
     per_document = find_repeats(docs, min_words, max_leaves).groupBy("row_key").agg(spans.alias(bounds))
     repeats, (size_bytes,) = checkpoint_observed(per_document, F.sum(2 * ROW_KEY_BYTES + 4 * F.size(bounds)))
     schema = (

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from navlake.llm.substring_dedup import SuffixTree, remove_repeats
+from navlake.llm.substring_dedup import SuffixTree, find_repeats, remove_repeats
 from tests.llm.corpus import documents, edited, odd_rows, split, with_clashing_columns, words
 
 
@@ -58,6 +58,14 @@ def test_odd_rows_get_defined_results(spark):
     assert remove_repeats(documents(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("max_leaves", [20_000, 8])
+def test_work_on_a_repeated_row_grows_only_with_its_copies(spark, max_leaves):
+    passage, copies = " ".join(words("passage", 50)), 100
+    rows = [(1, passage)] + [(2, f"{passage} own")] * copies
+    assert find_repeats(documents(spark, rows), 50, max_leaves).count() == copies
+    assert_exact(documents(spark, rows), rows, 50, max_leaves=max_leaves)
+
+
 def test_what_stays_keeps_its_spacing_and_spans_are_maximal(spark):
     texts = ["a b c d", " x\ty\n\na  b c d\nz \n", "é\na b c \n", " b c d ", "a b c q a b c b c d"]
     found = remove_repeats(documents(spark, enumerate(texts, 1)), 3).collect()
