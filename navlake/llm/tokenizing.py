@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from itertools import chain
 
 import numpy as np
@@ -21,6 +22,19 @@ _IS_MARK = np.isin(np.arange(256), list(_MARKS.encode()))
 _MEMORY_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
+# Latin and Cyrillic letters that are already composed, and whose lower case is one letter wherever they stand.
+_PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įı-žЀ-џ]+")
+# All that these steps do to a plain word is to put it in lower case and spell out its bytes.
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+# A byte is spelled as in Latin-1 if it is visible there. The others get the code points from 256 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = {byte: byte for byte in range(256)} | {byte: 256 + n for n, byte in enumerate(_INVISIBLE_BYTES)}
+
 
 def _treats_words_alone(definition: dict) -> bool:
     steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
@@ -29,6 +43,20 @@ def _treats_words_alone(definition: dict) -> bool:
     return splits and not any(character.isspace() or character in _MARKS for character in added)
 
 
+def _only_respells_plain_words(definition: dict) -> bool:
+    """Whether a tokenizer that treats words alone hands each plain word to its model as :func:`_respelled`."""
+    return (
+        definition.get("normalizer") == {"type": "Sequence", "normalizers": _NORMALIZERS}
+        and definition["pre_tokenizer"]["pretokenizers"][1:] == [_BYTE_LEVEL]
+        and not any(token["normalized"] or token["content"].isalpha() for token in definition.get("added_tokens", []))
+    )
+
+
+def _respelled(word: str) -> str:
+    lower = word.lower()
+    return lower if lower.isascii() else lower.encode().decode("latin-1").translate(_BYTE_SPELLING)
+
+
 def _cut_before_marks(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The spans of the words, cut where a mark follows an ASCII letter. That leaves far fewer different ones."""
     marks = np.flatnonzero(_IS_MARK[words.data])
@@ -46,7 +74,9 @@ class TextEncoder:
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._by_word = _treats_words_alone(json.loads(definition))
+        parsed = json.loads(definition)
+        self._by_word = _treats_words_alone(parsed)
+        self._respells = self._by_word and _only_respells_plain_words(parsed)
         self._tokenizer: Tokenizer | None = None
         self._forget()
 
@@ -82,17 +112,30 @@ class TextEncoder:
         """Remember the ids of new ``words``, whose ``hashes`` are sorted."""
         if not words:
             return
-        ids, lengths = [self._ids], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, np.uint32))
-            lengths.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(some)))
+        is_plain = np.array([self._respells and bool(_PLAIN_WORD.fullmatch(word)) for word in words])
+        plain, others = np.flatnonzero(is_plain).tolist(), np.flatnonzero(~is_plain).tolist()
+        parts = [
+            encode([words[number] for number in numbers[start : start + _WORDS_PER_CALL]])
+            for encode, numbers in ((self._through_model, plain), (self._through_all_steps, others))
+            for start in range(0, len(numbers), _WORDS_PER_CALL)
+        ]
+        ids, lengths = zip(*parts, strict=True)
         places = np.searchsorted(self._hashes, hashes)
-        self._entries = np.insert(self._entries, places, np.arange(len(words)) + len(self._hashes))
+        self._entries = np.insert(self._entries, places, np.argsort(plain + others) + len(self._hashes))
         self._hashes = np.insert(self._hashes, places, hashes)
         self._offsets = np.concatenate((self._offsets, np.cumsum(np.concatenate(lengths)) + len(self._ids)))
-        self._ids = np.concatenate(ids)
+        self._ids = np.concatenate((self._ids, *ids))
+
+    def _through_model(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain ``words`` and how many each has. The steps before the model cost twice as much as it."""
+        tokens = list(map(self._tokenizer.model.tokenize, map(_respelled, words)))
+        ids = np.array([token.id for token in chain.from_iterable(tokens)], np.uint32)
+        return ids, np.fromiter(map(len, tokens), np.intp)
+
+    def _through_all_steps(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of any ``words`` and how many each has."""
+        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32), np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(words))
 
     def _forget(self) -> None:
         """Word ``_hashes[i]`` has the entry ``e = _entries[i]``, whose ids begin at ``_offsets[e]``."""

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.normalizers import NFC
 
 from navlake.llm.packing import Capacity, assemble_sequences, pack_documents, vector_best_fit
 from navlake.llm.queries import tokenizer_file
@@ -31,6 +32,19 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
+@pytest.mark.parametrize("change", ["none", "keeps case", "added word"])
+def test_every_letter_gets_the_ids_of_the_tokenizer_however_that_is_set_up(change):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if change == "keeps case":
+        tokenizer.normalizer = NFC()
+    elif change == "added word":
+        tokenizer.add_special_tokens(["Ka"])
+    texts = [f"{letter} Ka{letter} {letter}{letter}mi." for letter in map(chr, range(0x500))]
+    ids, offsets = TextEncoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_a_piece_takes_the_fullest_sequence_that_has_room():
     sequences, fill = vector_best_fit(np.array([12, 9, 9, 2]), Capacity(tokens=20))
     assert (sequences.tolist(), fill.tolist()) == ([0, 1, 1, 1], [0.6, 1.0])
