@@ -5,9 +5,12 @@ down the current word, and a random bit that depends on the step and on that wor
 over similar sequences fall back into step after an edit, so a small edit distance becomes a small Hamming distance.
 Sampling a few places of the embedding then gives a locality-sensitive key.
 
-Items are indexed under many such keys: walks are added until simulated copies with the most edits allowed reach the
-target recall. Item-sized windows of the documents are embedded and looked up, except those that have too few of the
-items' word bigrams to be within the distance at all. Each collision is verified by the exact edit distance.
+Items are indexed under many such keys: walks are added until simulated copies with scattered edits reach the target
+recall. Item-sized windows of the documents are embedded and looked up, except those that have too few of the items'
+word bigrams to be within the distance at all. Each collision is verified by the exact edit distance.
+
+Edits that lie together can spoil every key. So a place without a collision is verified too, unless it lacks what every
+leak has: one of the item's seeds verbatim, and enough of its bigrams. No leak is missed, wherever its edits lie.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from navlake.llm.arrays import GOLDEN, HashFilter, mix, ranges, window_hashes
+from navlake.llm.arrays import GOLDEN, HashFilter, mix, offsets_of, ranges, run_sums, window_hashes
 from navlake.llm.frames import ROW_KEY, ROW_KEY_BYTES, broadcast_model, join_facts, private_name, row_key, valid_text
 from navlake.llm.texts import Folding, Words, small_batches
 from navlake.session import checkpoint_observed
@@ -39,13 +42,15 @@ _KEYS_PER_WALK, _SAMPLES_PER_KEY = 4, 3
 _RECALL_TRIALS = 1000
 _MAX_WALKS = 512
 _WINDOWS_AT_ONCE = 1024
+# Each length of seed costs a pass over the words, and longer ones would hardly be rarer.
+_LONGEST_SEED = 4
 
 
 @dataclass(frozen=True)
 class LeakSettings:
     """A passage is a leak if editing at most ``max_edit_rate`` of an item's words gives it.
 
-    Verbatim copies are always found, and those with the most edits with probability ``target_recall``. Items under
+    All leaks are found; ``target_recall`` is the share with scattered edits that the keys find alone. Items under
     ``min_item_words`` are not looked for, because clean text has such phrases by chance. A benchmark of more than
     ``max_index_bytes`` of text is searched for in several passes, which bounds what is fetched and broadcast at once.
     """
@@ -162,6 +167,55 @@ class _SizeClass:
             yield from zip(texts[window].tolist(), self._items[part].tolist(), beginnings.tolist(), strict=True)
 
 
+class _Seeds:
+    """Finds every place where one of the ``parts`` may stand, by runs of ``width`` of its words.
+
+    A part that allows ``k`` edits has ``k + 1`` seeds that do not overlap, so a copy keeps at least one of them. It
+    also keeps all but ``2 k`` of the part's bigrams, within ``k`` words of where that seed puts the part.
+    """
+
+    def __init__(self, parts: Sequence[tuple[int, int, np.ndarray]], width: int, settings: LeakSettings) -> None:
+        items, offsets, sequences = zip(*parts, strict=True)
+        self._width, self._items, self._offsets = width, np.array(items), np.array(offsets)
+        self._lengths = np.array([len(words) for words in sequences])
+        self._edits = np.array([settings.max_edits(len(words)) for words in sequences])
+        numbers, counts = np.arange(len(parts)), self._edits + 1
+        self._salts = mix(numbers)
+        bigrams = np.concatenate([_bigrams(words) for words in sequences])
+        self._bigrams = HashFilter(bigrams ^ np.repeat(self._salts, self._lengths - 1))
+
+        owners = np.repeat(numbers, counts)
+        places = ranges(np.zeros_like(counts), counts) * self._lengths[owners] // counts[owners]
+        keys = window_hashes(np.concatenate(sequences), width)[offsets_of(self._lengths)[owners] + places]
+        order = np.argsort(keys)
+        self._keys, self._parts, self._places = keys[order], owners[order], places[order]
+        self._key_filter = HashFilter(keys)
+
+    def collisions(self, words: Words, symbols: np.ndarray, bigrams: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item, and the word at which the item would begin, for seeds amid enough of its bigrams."""
+        for starts, seeds in self._hits(symbols):
+            texts = np.searchsorted(words.offsets, starts, "right") - 1
+            parts, origins = self._parts[seeds], starts - self._places[seeds]
+            lengths, edits = self._lengths[parts], self._edits[parts]
+            firsts = np.maximum(origins - edits, words.offsets[texts])
+            sizes = np.minimum(origins + lengths + edits, words.offsets[texts + 1]) - firsts - 1
+            known = self._bigrams.may_hold(bigrams[ranges(firsts, sizes)] ^ np.repeat(self._salts[parts], sizes))
+            dense = run_sums(known, offsets_of(sizes)) >= lengths - 1 - 2 * edits
+            columns = texts, self._items[parts], origins - self._offsets[parts]
+            yield from zip(*(column[dense].tolist() for column in columns), strict=True)
+
+    def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The words at which seeds start, and which seeds, a bounded number at a time."""
+        keys = window_hashes(symbols, self._width)
+        likely = np.flatnonzero(self._key_filter.may_hold(keys))
+        first, stop = (np.searchsorted(self._keys, keys[likely], side) for side in ("left", "right"))
+        offsets = offsets_of(stop - first)
+        for done in range(0, offsets[-1], _WINDOWS_AT_ONCE):
+            hits = np.arange(done, min(done + _WINDOWS_AT_ONCE, offsets[-1]))
+            windows = np.searchsorted(offsets, hits, "right") - 1
+            yield likely[windows], first[windows] + hits - offsets[windows]
+
+
 def _bigrams(symbols: np.ndarray) -> np.ndarray:
     return mix(window_hashes(symbols, 2))
 
@@ -194,19 +248,22 @@ class _BenchmarkIndex:
         words = Folding().words(items["text"].combine_chunks())
         self._settings, self._ids = settings, items["item_id"].to_pylist()
         self._symbols, self._offsets = words.hashes(), words.offsets
-        classes = defaultdict(list)
+        classes, seeded = defaultdict(list), defaultdict(list)
         for item in np.flatnonzero(words.counts >= settings.min_item_words).tolist():
             symbols = self._words_of(item)
             cuts = np.linspace(0, len(symbols), math.ceil(len(symbols) / _LONGEST_PART) + 1).astype(int)
             for start, stop in pairwise(cuts.tolist()):
-                classes[int(math.log(stop - start, _SIZE_RATIO))].append((item, start, symbols[start:stop]))
-        self._classes = [_SizeClass(parts, settings) for parts in classes.values()]
+                part, length = (item, start, symbols[start:stop]), stop - start
+                seeded[min(length // (settings.max_edits(length) + 1), _LONGEST_SEED)].append(part)
+                classes[int(math.log(length, _SIZE_RATIO))].append(part)
+        self._tables = [_SizeClass(parts, settings) for parts in classes.values()]
+        self._tables += [_Seeds(parts, width, settings) for width, parts in seeded.items()]
 
     def leaks(self, words: Words) -> Iterator[tuple[int, int | None, int, int, int]]:
         """The text, the item's id, the edit distance, and the first word and the one after the last of each leak."""
         symbols = words.hashes()
         bigrams = _bigrams(symbols)
-        collisions = sorted({found for tables in self._classes for found in tables.collisions(words, symbols, bigrams)})
+        collisions = sorted({found for tables in self._tables for found in tables.collisions(words, symbols, bigrams)})
         for (text, item), found in groupby(collisions, key=lambda collision: collision[:2]):
             pattern, regions = self._words_of(item).tolist(), []
             for _, _, beginning in found:

@@ -1,9 +1,11 @@
 """Made-up benchmark items, planted with edits, against the textbook edit distance."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -61,6 +63,43 @@ def test_edited_items_reach_the_target_recall_and_every_report_is_exact(spark):
     assert len(caught) >= 550 and np.mean(caught) >= 0.99
 
 
+def test_no_leak_is_missed_when_its_edits_lie_together(spark):
+    items, cases = [words(f"item {size}", size) for size in (*range(6, 70), 129, 150)], []
+    for number, item in enumerate(items):
+        # Copies that are corrupted on purpose, made up for this test.
+        edits, before, after = len(item) // 5, words(number, 9, "él"), words(number, 9, "ör")
+        middle, added = (len(item) - edits) // 2, [f"added{n}" for n in range(edits)]
+        shapes = {
+            "gap": before + item[:middle] + item[middle + edits :] + after,
+            "insertion": before + item[:middle] + added + item[middle:] + after,
+            "replacement": before + item[:middle] + added + item[middle + edits :] + after,
+            "no head": item[edits:] + after,
+            "no tail": before + item[:-edits],
+        }
+        cases += [(shape, number, text) for shape, text in shapes.items()]
+    docs = documents(spark, enumerate(" ".join(text) for *_, text in cases))
+    found = flag_contaminated(docs, benchmark(spark, enumerate(map(" ".join, items)))).orderBy("doc_id").collect()
+    assert not Counter(shape for (shape, *_), row in zip(cases, found, strict=True) if not row.contaminated)
+    for (_, number, text), row in zip(cases, found, strict=True):
+        distance = min(textbook_distances(items[number], text, anywhere=True))
+        assert min((leak.edit_distance, leak.item_id) for leak in row.leaks) == (distance, number)
+
+
+@pytest.mark.parametrize("rate", [0, 0.2, 0.3])
+def test_overlapping_leaks_equal_those_of_comparing_every_item_with_every_text(spark, rate):
+    chance, settings = np.random.default_rng(0), LeakSettings(max_edit_rate=rate)
+    items, texts = ([chance.choice(words(0, 3), n).tolist() for n in sizes] for sizes in (range(6, 22), range(120)))
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    flagged = flag_contaminated(docs, benchmark(spark, enumerate(map(" ".join, items))), settings)
+    found = flagged.selectExpr("doc_id", "inline(leaks)").groupBy("doc_id", "item_id").min("edit_distance")
+    expected = {
+        (doc_id, item_id, distance)
+        for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items))
+        if text and (distance := min(textbook_distances(item, text, anywhere=True))) <= settings.max_edits(len(item))
+    }
+    assert expected and set(map(tuple, found.collect())) == expected
+
+
 def test_odd_rows_and_items_also_in_several_passes(spark):
     first, second = prose("first", 20, "ör"), prose("second", 12)
     items = benchmark(spark, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "x")])
