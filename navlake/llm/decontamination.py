@@ -15,6 +15,7 @@ leak has: one of the item's seeds verbatim, and enough of its bigrams. No leak i
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -34,6 +35,8 @@ from navlake.llm.frames import ROW_KEY, ROW_KEY_BYTES, broadcast_model, join_fac
 from navlake.llm.texts import Folding, Words, small_batches
 from navlake.session import checkpoint_observed
 
+log = logging.getLogger(__name__)
+
 # A longer item is indexed in parts. If the whole is within the edit rate, so is one of the parts.
 _LONGEST_PART = 64
 # Parts whose lengths lie within this ratio share one window size.
@@ -44,6 +47,19 @@ _MAX_WALKS = 512
 _WINDOWS_AT_ONCE = 1024
 # Each length of seed costs a pass over the words, and longer ones would hardly be rarer.
 _LONGEST_SEED = 4
+# The first code point, and the one after the last, of the scripts that put no spaces between words.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x0F00),  # Thai and Lao
+        (0x1000, 0x10A0),  # Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x3000, 0x3130),  # Kana and Bopomofo
+        (0x3190, 0xA4D0),  # Han and Yi
+        (0xF900, 0xFB00),  # Han variants
+        (0xFF66, 0xFFA0),  # Half-width kana
+        (0x20000, 0x40000),  # Rare Han
+    ]
+)
 
 
 @dataclass(frozen=True)
@@ -51,7 +67,8 @@ class LeakSettings:
     """A passage is a leak if editing at most ``max_edit_rate`` of an item's words gives it.
 
     All leaks are found; ``target_recall`` is the share with scattered edits that the keys find alone. Items under
-    ``min_item_words`` are not looked for, because clean text has such phrases by chance. A benchmark of more than
+    ``min_item_words`` are found by their seeds. If they also have fewer than ``min_item_characters`` letters and
+    digits, clean text has them by chance, so they are skipped and named in a warning. A benchmark of more than
     ``max_index_bytes`` of text is searched for in several passes, which bounds what is fetched and broadcast at once.
     """
 
@@ -59,6 +76,7 @@ class LeakSettings:
     target_recall: float = 0.99
     min_item_words: int = 6
     max_index_bytes: int = 2 << 20
+    min_item_characters: int = 8
 
     def __post_init__(self) -> None:
         if not (0 <= self.max_edit_rate <= 0.3 and 0 < self.target_recall < 1 and self.min_item_words >= 2):
@@ -220,6 +238,20 @@ def _bigrams(symbols: np.ndarray) -> np.ndarray:
     return mix(window_hashes(symbols, 2))
 
 
+def _split_unspaced(words: Words) -> None:
+    """Make each character of a script without spaces a word, since an item can begin or end at any of them."""
+    leads = np.flatnonzero(words.data >= 0xE0)
+    first, second, third, fourth = (words.data[leads + place].astype(np.int32) & 0x3F for place in range(4))
+    has_four, points = first >= 0x30, (first & 0x0F) << 12 | second << 6 | third
+    unspaced = np.searchsorted(_UNSPACED, np.where(has_four, points << 6 | fourth, points), "right") % 2 == 1
+    if unspaced.any():
+        cuts = np.concatenate((leads[unspaced], (leads + 3 + has_four)[unspaced]))
+        cuts = cuts[words.in_word[cuts - 1] & words.in_word[cuts]]
+        words.starts, words.ends = np.union1d(words.starts, cuts), np.union1d(words.ends, cuts)
+        words.offsets = np.searchsorted(words.starts, words.text_offsets)
+        words.counts = np.diff(words.offsets)
+
+
 def edit_distances(pattern: Sequence[int], text: Sequence[int], anywhere: bool) -> list[int]:
     """The edit distance of ``pattern`` to ``text`` up to each symbol, by Myers' bit-parallel method.
 
@@ -242,20 +274,25 @@ def edit_distances(pattern: Sequence[int], text: Sequence[int], anywhere: bool)
 
 
 class _BenchmarkIndex:
-    """The words of some items, and the hash tables that find them."""
+    """The words of some items, the hash tables that find them, and the ids of those ``skipped`` as too short."""
 
     def __init__(self, items: pa.Table, settings: LeakSettings) -> None:
         words = Folding().words(items["text"].combine_chunks())
         self._settings, self._ids = settings, items["item_id"].to_pylist()
+        characters = run_sums(words.in_word & (words.data & 0xC0 != 0x80), words.text_offsets)
+        too_short = (words.counts < settings.min_item_words) & (characters < max(settings.min_item_characters, 1))
+        self.skipped = [self._ids[item] for item in np.flatnonzero(too_short)]
+        _split_unspaced(words)
         self._symbols, self._offsets = words.hashes(), words.offsets
         classes, seeded = defaultdict(list), defaultdict(list)
-        for item in np.flatnonzero(words.counts >= settings.min_item_words).tolist():
+        for item in np.flatnonzero(~too_short).tolist():
             symbols = self._words_of(item)
             cuts = np.linspace(0, len(symbols), math.ceil(len(symbols) / _LONGEST_PART) + 1).astype(int)
             for start, stop in pairwise(cuts.tolist()):
                 part, length = (item, start, symbols[start:stop]), stop - start
                 seeded[min(length // (settings.max_edits(length) + 1), _LONGEST_SEED)].append(part)
-                classes[int(math.log(length, _SIZE_RATIO))].append(part)
+                if len(symbols) >= settings.min_item_words:
+                    classes[int(math.log(length, _SIZE_RATIO))].append(part)
         self._tables = [_SizeClass(parts, settings) for parts in classes.values()]
         self._tables += [_Seeds(parts, width, settings) for width, parts in seeded.items()]
 
@@ -289,7 +326,10 @@ class _BenchmarkIndex:
 
 
 def _search(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    index = broadcast_model(docs.sparkSession, _BenchmarkIndex(items.toArrow(), settings))
+    built = _BenchmarkIndex(items.toArrow(), settings)
+    if built.skipped:
+        log.warning("Skipped %d benchmark items as too short to search for: %s", len(built.skipped), built.skipped)
+    index = broadcast_model(docs.sparkSession, built)
     schema = StructType.fromDDL(f"{ROW_KEY}, item_id bigint, edit_distance bigint, start bigint, end bigint")
     arrow_schema = to_arrow_schema(schema)
 
@@ -297,6 +337,7 @@ def _search(docs: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFr
         folding = Folding()
         for batch in small_batches(batches):
             words = folding.words(batch["text"])
+            _split_unspaced(words)
             found = [(text, *leak, *words.character_span(text, a, b)) for text, *leak, a, b in index.value.leaks(words)]
             if found:
                 texts, *columns = map(list, zip(*found, strict=True))
@@ -317,8 +358,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
     """Add ``contaminated`` and the sorted ``leaks``: ``item_id, edit_distance``, and ``start, end`` in characters.
 
-    Words are runs of letters and digits, in any case. Null and empty texts are clean, null and empty items match
-    nothing, and a repeated item or row adds no further leaks. An item with a null id is reported with it.
+    Words are runs of letters and digits, in any case, and single characters in scripts without spaces. Null and empty
+    texts are clean, null and empty items match nothing, and a repeated item or row adds no further leaks. An item
+    with a null id is reported with it.
     """
     leaks = private_name()
     listed = F.sort_array(F.collect_set(F.struct("item_id", "edit_distance", "start", "end"))).alias(leaks)

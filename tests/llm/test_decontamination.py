@@ -100,6 +100,24 @@ def test_overlapping_leaks_equal_those_of_comparing_every_item_with_every_text(s
     assert expected and set(map(tuple, found.collect())) == expected
 
 
+def test_short_and_unspaced_items_are_found_and_skipped_ones_are_named(spark, caplog):
+    # These questions and texts are made up for this test.
+    items = ["Who wrote Kamino?", "Kakimunoshi", "one two three four five", "小镇的第一座桥，是谁修的？", "Yes", None]
+    cases = {
+        "So who WROTE Kamino, then?": [(0, 0, "who WROTE Kamino")],
+        "kakimunoshi": [(1, 0, "kakimunoshi")],
+        "𠮷说kakimunoshi很好": [(1, 0, "kakimunoshi")],
+        "say one two four five": [(2, 1, "one two four five")],
+        "请问小镇的第一座桥，是谁修的呢": [(3, 0, "小镇的第一座桥，是谁修的")],
+        "请问小镇的第二座桥是谁修的呢": [(3, 1, "小镇的第二座桥是谁修的")],
+        "Yes, who wrote kakimunoshita? 小镇的桥": [],
+    }
+    found = flag_contaminated(documents(spark, enumerate(cases)), benchmark(spark, enumerate(items))).collect()
+    assert {row.text: [(*leak[:2], row.text[leak.start : leak.end]) for leak in row.leaks] for row in found} == cases
+    ((count, skipped),) = (record.args for record in caplog.records if record.name == flag_contaminated.__module__)
+    assert (count, set(skipped)) == (2, {4, 5})
+
+
 def test_odd_rows_and_items_also_in_several_passes(spark):
     first, second = prose("first", 20, "ör"), prose("second", 12)
     items = benchmark(spark, [(1, first), (1, first), (None, second), (3, None), (4, ""), (5, "x")])
