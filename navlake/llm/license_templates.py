@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT = "public domain", "permissive", "copyleft"
@@ -10,7 +11,7 @@ RESTRICTED, PROPRIETARY = "restricted", "proprietary"
 
 @dataclass(frozen=True)
 class Template:
-    """One wording of a licence. A passage can match it only if it has all the words of ``marks``."""
+    """One wording of a licence. A short notice needs all the words of ``marks``; otherwise they only break ties."""
 
     license_id: str
     category: str
@@ -41,6 +42,8 @@ _NAMES = (
 )
 # How notices lead up to a name.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "Available under")
+# The parts of names that tell no licence from another.
+_FILLERS = re.compile(r"\b(?:the|a|licen[cs]e|version|GNU|Public|Clause)\b|\.0\b", re.IGNORECASE)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -108,11 +111,11 @@ TEMPLATES = (
     Template("Unlicense", PUBLIC_DOMAIN, _UNLICENSE, "unencumbered"),
     Template("LicenseRef-All-Rights-Reserved", PROPRIETARY, "All rights reserved", "reserved"),
     *(
-        Template(spdx, category, f"SPDX-License-Identifier: {spdx}", f"identifier {spdx}")
+        Template(spdx, category, f"SPDX-License-Identifier: {spdx}", _FILLERS.sub("", spdx))
         for spdx, category, *_ in _NAMES
     ),
     *(
-        Template(spdx, category, f"{opening} {name}", name)
+        Template(spdx, category, f"{opening} {name}", _FILLERS.sub("", name))
         for spdx, category, *names in _NAMES
         for name in names
         for opening in _OPENINGS

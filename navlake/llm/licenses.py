@@ -3,16 +3,18 @@
 A licence is usually a small part of a document, so templates are compared with passages: the stretches in which a
 template's bigrams are dense enough to raise the coefficient. Sizes prune twice. A Dice coefficient of ``t`` with a
 template of ``n`` bigrams needs from ``n t / (2 - t)`` to ``n (2 - t) / t`` bigrams, so a document is tried only against
-the templates that it has enough known bigrams for, and a passage only if its own size lies within the bounds.
+the templates that it shares enough bigrams with, and a passage only if its own size lies within the bounds.
+
+A short notice can reach the threshold by its opening words alone, so its passage must also name the licence.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.llm.arrays import HashFilter, find_sorted, window_hashes
+from navlake.llm.arrays import HashFilter, find_sorted, ranges, run_offsets, window_hashes
 from navlake.llm.frames import annotate, broadcast_model
 from navlake.llm.license_templates import TEMPLATES, Template
 from navlake.llm.segments import maximal_segments
@@ -28,6 +30,8 @@ from navlake.llm.texts import Folding
 
 # Keeps a size that is exactly at its bound from being lost to rounding.
 _TOLERANCE = 1e-9
+# A template of at most this many bigrams is a short notice.
+_LONGEST_NOTICE = 12
 
 
 class _Match(NamedTuple):
@@ -36,63 +40,67 @@ class _Match(NamedTuple):
     shared: int
     first: int
     stop: int
+    missing_marks: int
 
 
 @dataclass(frozen=True)
 class _Pattern:
-    """A template as hashes. ``trigger`` is its longest mark."""
+    """A template as hashes."""
 
     template: Template
     uses: Counter[int]
     bigrams: np.ndarray
     marks: frozenset[int]
-    trigger: int
 
     @staticmethod
     def of(template: Template, folding: Folding) -> _Pattern:
         text, marks = (folding.words(pa.array([part])) for part in (template.text, template.marks))
         if len(text.starts) < 2 or not len(marks.starts):
             raise ValueError(f"A template of {template.license_id} needs two words and a mark.")
-        hashes = marks.hashes().tolist()
-        trigger = hashes[np.argmax(marks.ends - marks.starts)]
         bigrams = window_hashes(text.hashes(), 2)
-        return _Pattern(template, Counter(bigrams.tolist()), np.unique(bigrams), frozenset(hashes), trigger)
+        return _Pattern(template, Counter(bigrams.tolist()), np.unique(bigrams), frozenset(marks.hashes().tolist()))
 
 
 class _Scanner:
-    """The templates in order of size. A text is looked at more closely only if it has one of their triggers."""
+    """The templates, and all their bigrams in one sorted array that tells which templates a text can match."""
 
     def __init__(self, templates: Sequence[Template], threshold: float) -> None:
         folding = Folding()
         self._threshold, self._least_share = threshold, threshold / (2 - threshold) - _TOLERANCE
-        patterns = (_Pattern.of(template, folding) for template in templates)
-        self._patterns = sorted(patterns, key=lambda pattern: len(pattern.bigrams))
-        self._sizes = [len(pattern.bigrams) for pattern in self._patterns]
-        self._vocabulary = np.unique(np.concatenate([np.empty(0, np.uint64), *(p.bigrams for p in self._patterns)]))
-        self._triggers = np.array(sorted({pattern.trigger for pattern in self._patterns}), np.uint64)
-        self._trigger_filter = HashFilter(self._triggers)
+        self._patterns = [_Pattern.of(template, folding) for template in templates]
+        self._sizes = np.array([len(pattern.bigrams) for pattern in self._patterns], int)
+        bigrams = np.concatenate([np.empty(0, np.uint64), *(pattern.bigrams for pattern in self._patterns)])
+        order = np.argsort(bigrams)
+        self._vocabulary, self._owners = bigrams[order], np.repeat(np.arange(len(self._sizes)), self._sizes)[order]
+        self._filter = HashFilter(bigrams)
 
     def scan(self, folding: Folding, texts: pa.Array) -> dict:
         words = folding.words(texts)
         hashes, found = words.hashes(), [[] for _ in range(len(texts))]
-        likely = np.flatnonzero(self._trigger_filter.may_hold(hashes))
-        triggered = likely[find_sorted(self._triggers, hashes[likely]) >= 0]
-        for text in np.unique(np.searchsorted(words.offsets, triggered, "right") - 1):
-            origin = words.offsets[text]
-            for template, dice, _, first, stop in self._best_matches(hashes[origin : words.offsets[text + 1]]):
+        bigrams = window_hashes(hashes, 2)
+        likely = np.flatnonzero(self._filter.may_hold(bigrams))
+        known = likely[find_sorted(self._vocabulary, bigrams[likely]) >= 0]
+        known = known[find_sorted(words.offsets, known + 1) < 0]
+        owners = np.searchsorted(words.offsets, known, "right") - 1
+        for low, high in pairwise(run_offsets(owners).tolist()):
+            text = owners[low]
+            origin, end = words.offsets[text : text + 2]
+            for template, dice, _, first, stop, _ in self._best_matches(hashes[origin:end], known[low:high] - origin):
                 span = words.character_span(text, origin + first, origin + stop)
                 found[text].append((template.license_id, template.category, dice, *span))
         return {"licenses": found}
 
-    def _best_matches(self, words: np.ndarray) -> Iterator[_Match]:
-        """The matches in one text that overlap no stronger one, the strongest first."""
-        bigrams, present = window_hashes(words, 2), set(words.tolist())
-        known = np.flatnonzero(find_sorted(self._vocabulary, bigrams) >= 0)
-        small_enough = self._patterns[: bisect_right(self._sizes, len(np.unique(bigrams[known])) / self._least_share)]
-        marked = (pattern for pattern in small_enough if pattern.marks <= present)
-        matches = [match for pattern in marked for match in self._matches(pattern, words, bigrams, known)]
+    def _best_matches(self, words: np.ndarray, known: np.ndarray) -> Iterator[_Match]:
+        """The matches among one text's ``known`` bigrams that overlap no stronger one, the strongest first."""
+        bigrams = window_hashes(words, 2)
+        distinct = np.unique(bigrams[known])
+        first, stop = (np.searchsorted(self._vocabulary, distinct, side) for side in ("left", "right"))
+        shared = np.bincount(self._owners[ranges(first, stop - first)], minlength=len(self._sizes))
+        possible = (self._patterns[number] for number in np.flatnonzero(shared >= self._least_share * self._sizes))
+        matches = [match for pattern in possible for match in self._matches(pattern, words, bigrams, known)]
+        matches.sort(key=lambda m: (-m.dice * m.shared, m.missing_marks, m.template.license_id, m.first))
         taken = np.zeros(len(words), bool)
-        for match in sorted(matches, key=lambda m: (-m.dice * m.shared, m.template.license_id, m.first)):
+        for match in matches:
             if not taken[match.first : match.stop].any():
                 taken[match.first : match.stop] = True
                 yield match
@@ -110,8 +118,9 @@ class _Scanner:
                 if min(len(passage), size) >= self._least_share * max(len(passage), size):
                     shared = np.count_nonzero(find_sorted(pattern.bigrams, passage) >= 0)
                     dice = 2 * shared / (len(passage) + size)
-                    if dice >= self._threshold and pattern.marks <= set(words[start : end + 1].tolist()):
-                        yield _Match(pattern.template, dice, shared, start, end + 1)
+                    missing_marks = len(pattern.marks.difference(words[start : end + 1].tolist()))
+                    if dice >= self._threshold and (size > _LONGEST_NOTICE or not missing_marks):
+                        yield _Match(pattern.template, dice, shared, start, end + 1, missing_marks)
 
 
 def _occurrences(hits: np.ndarray, bigrams: np.ndarray, uses: Counter[int]) -> Iterator[tuple[int, int]]:
@@ -142,8 +151,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, th
     """Add all ``licenses`` found, strongest first, and the first one's ``license_id``, ``category`` and ``dice``.
 
     Case, punctuation and spacing do not matter. A match has its ``start`` and ``end`` in characters from 0. Of
-    overlapping matches the one that explains more bigrams better stays, on a tie the first by identifier. Null and
-    empty texts, like all without a licence, get an empty list and three nulls. Nothing is shuffled.
+    overlapping matches the one that explains more bigrams better stays, on a tie the one that lacks fewer marks, and
+    then the first by identifier. Null and empty texts, like all without a licence, get an empty list and three nulls.
+    Nothing is shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

@@ -36,6 +36,21 @@ def test_similar_notices_are_told_apart_and_mere_mentions_are_no_licence(spark):
     assert [[match.license_id for match in found] for found in licenses_of(spark, cases)] == list(cases.values())
 
 
+def test_a_differing_mark_loses_no_long_text_and_a_notice_needs_only_its_name(spark):
+    # These altered wordings are made up for this test.
+    cases = {
+        TEMPLATES[0].text.replace("sublicense", "sub-license"): ["MIT"],
+        TEMPLATES[0].text.replace("sublicense", "sublicence").replace("ermission", "ermit"): ["MIT"],
+        TEMPLATES[3].text.replace("endorse", "support"): ["BSD-3-Clause"],
+        TEMPLATES[7].text.replace("version 3", "v. 3.0"): ["GPL-3.0"],
+        "Licensed under the Apache License, Version 2": ["Apache-2.0"],
+        "Released under the BSD 3-Clause Licence": ["BSD-3-Clause"],
+        "Licensed under the Apache License, Version 1.1": [],
+        "SPDX-License-Identifier: Zlib": [],
+    }
+    assert [[match.license_id for match in found] for found in licenses_of(spark, cases)] == list(cases.values())
+
+
 def test_the_coefficient_is_the_best_of_any_passage_and_the_threshold_counts(spark):
     wording = [f"term{n}" for n in range(31)]
     bigrams = set(zip(wording, wording[1:]))
