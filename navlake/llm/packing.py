@@ -49,18 +49,22 @@ _SLICE_BYTES = 2 << 20
 
 @dataclass(frozen=True)
 class Capacity:
-    """What one sequence may hold. ``attention`` is a share of what a single piece of ``tokens`` tokens costs."""
+    """What one sequence may hold. ``attention`` is a share of what a single piece of ``tokens`` tokens costs.
+
+    By default only tokens can run out: without ``documents``, there is room for as many as there are tokens.
+    """
 
     tokens: int = 4096
-    documents: int = 256
+    documents: int | None = None
     attention: float = 1.0
 
     def __post_init__(self) -> None:
-        if min(self.tokens, self.documents, self.attention) <= 0:
+        if self.limits().min() <= 0:
             raise ValueError("All capacities must be positive.")
 
     def limits(self) -> np.ndarray:
-        return np.array([self.tokens, self.documents, self.attention * self.tokens**2])
+        documents = self.tokens if self.documents is None else self.documents
+        return np.array([self.tokens, documents, self.attention * self.tokens**2])
 
 
 def _fit(

@@ -102,6 +102,12 @@ def test_packing_is_a_round_trip_into_nearly_the_fewest_sequences(spark):
     assert assembled == {sequence: b"".join(parts) for sequence, parts in sequences.items()}
 
 
+def test_tiny_documents_fill_their_sequences(spark):
+    docs = documents(spark, [(n, "a" * (n % 2)) for n in range(8000)], partitions=4)
+    sizes = pack_documents(docs, tokenizer_file(), 1).groupBy("sequence_id").sum("length").collect()
+    assert len(sizes) == 3 and sum(size for _, size in sizes) == 12_000 and max(size for _, size in sizes) <= 4096
+
+
 def test_a_document_of_exactly_one_sequence_is_not_cut_and_an_empty_table_gives_nothing(spark):
     packed = pack_documents(documents(spark, [(1, "a " * 7), (2, "a " * 8)]), tokenizer_file(), 1, Capacity(8))
     assert sorted(map(tuple, packed.select("doc_id", "piece", "length").collect())) == [(1, 0, 8), (2, 0, 8), (2, 1, 1)]
