@@ -4,18 +4,18 @@ Spark counts the character n-grams of all labelled texts, and sums up over all o
 models are sorted arrays of n-gram hashes, which are broadcast, and each text gets the language whose model gives it the
 lowest cross-entropy per character.
 
-Rejection is calibrated on a part of the labelled texts, with models from which their counts are taken out. Their
-cross-entropy under their own language shows what a known language looks like, and that under the best other language
-what an unknown one looks like.
+Rejection is calibrated on all labelled texts by cross-validation: each is measured by models from which the counts of
+its fold are taken out. Its cross-entropy under its own language shows what a known language looks like, and that under
+the best other language what an unknown one looks like. Spark finds the exact quantiles of both.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import product
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +34,8 @@ from navlake.llm.arrays import (
     window_hashes,
 )
 from navlake.llm.frames import annotate, broadcast_model, valid_text
-from navlake.llm.texts import SPACE, Folding, slices
+from navlake.llm.texts import SLICE_BYTES, SPACE, Folding, slices
+from navlake.operators.ranks import order_statistics
 from navlake.operators.skew import splittable
 from navlake.session import checkpoint
 
@@ -44,7 +45,7 @@ UNDETERMINED = "und"
 _START = 1
 # The lowest order is interpolated with an even distribution over this many characters.
 _ALPHABET = 1 << 12
-# One distinct text in this many is set aside for calibration.
+# Texts are dealt to this many folds by their hash, so copies share a fold.
 _CALIBRATION_FOLDS = 8
 # A task hands its counts of a language to Spark once it holds this many.
 _COUNTS_HELD = 200_000
@@ -205,52 +206,64 @@ def _excess(entropies: np.ndarray, typical: np.ndarray, lengths: np.ndarray) ->
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    """Partial counts per language, separately for the texts that are ``set_aside``."""
-    folding, held = Folding("LM"), defaultdict(lambda: (np.empty((0, order), np.uint32), np.empty(0, np.int64)))
-
-    def release(key: tuple[str, bool]) -> pa.RecordBatch:
-        grams, counts = held.pop(key)
+    """Each language's n-grams with their partial counts, one for each ``fold``."""
+    folding, folds = Folding("LM"), _CALIBRATION_FOLDS
+    held = defaultdict(lambda: (np.empty((0, order), np.uint32), np.empty((0, folds), np.int64)))
+
+    def add(language: str, texts: pa.Array, fold_of_text: np.ndarray) -> None:
+        grams, codes, offsets = _character_grams(texts, folding, order)
+        earlier, earlier_counts = held[language]
+        grams = np.vstack((earlier, grams))
+        distinct, places = factorize(_row_hashes(grams))
+        cells = (places[len(earlier) :] * folds).take(codes) + np.repeat(fold_of_text, np.diff(offsets))
+        counts = np.bincount(cells, minlength=len(distinct) * folds).reshape(-1, folds)
+        counts[places[: len(earlier)]] += earlier_counts
+        held[language] = grams[examples(places, len(distinct))], counts
+
+    def release(language: str) -> pa.RecordBatch:
+        grams, counts = held.pop(language)
         lists = list_array(grams.ravel().astype(np.int32), np.arange(len(grams) + 1) * order)
-        columns = [*(pa.repeat(value, len(grams)) for value in key), lists, counts]
-        return pa.record_batch(columns, ["lang", "set_aside", "gram", "count"])
+        names = ["lang", "gram", *(f"fold_{fold}" for fold in range(folds))]
+        return pa.record_batch([pa.repeat(language, len(grams)), lists, *counts.T], names)
 
     for batch in batches:
-        for key in product(pc.unique(batch["lang"]).to_pylist(), (False, True)):
-            texts = batch["text"].filter(pc.and_(pc.equal(batch["lang"], key[0]), pc.equal(batch["set_aside"], key[1])))
-            for part in slices(texts, _SLICE_BYTES):
-                grams, codes, _ = _character_grams(texts[part], folding, order)
-                earlier, counts = held[key]
-                held[key] = _summed(np.vstack((earlier, grams)), np.concatenate((counts, np.bincount(codes))))
-                if len(held[key][1]) > _COUNTS_HELD:
-                    yield release(key)
+        for language in pc.unique(batch["lang"]).to_pylist():
+            rows = batch.filter(pc.equal(batch["lang"], language))
+            for part in slices(rows["text"], _SLICE_BYTES):
+                add(language, rows["text"][part], rows["fold"][part].to_numpy())
+                if len(held[language][1]) > _COUNTS_HELD:
+                    yield release(language)
     yield from map(release, list(held))
 
 
 def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
-    """The ``count`` of each language's n-grams. ``rest`` is the count without the texts that are set aside."""
-    schema = "lang string, set_aside boolean, gram array<int>, count bigint"
+    """The ``count`` of each language's n-grams. ``without_0`` and so on leave out the texts of one fold."""
+    folds = [f"fold_{fold}" for fold in range(_CALIBRATION_FOLDS)]
+    schema = ", ".join(["lang string", "gram array<int>", *(f"{name} bigint" for name in folds)])
     partial_counts = texts.mapInArrow(partial(_count_grams, order=order), schema)
-    sums = [F.sum("count").alias("count"), F.sum(F.expr("if(set_aside, 0, count)")).alias("rest")]
-    return checkpoint(partial_counts.groupBy("lang", "gram").agg(*sums))
+    count = sum(map(F.sum, folds))
+    rests = [(count - F.sum(name)).alias(f"without_{fold}") for fold, name in enumerate(folds)]
+    return checkpoint(partial_counts.groupBy("lang", "gram").agg(count.alias("count"), *rests))
 
 
-def _frequent_grams(counts: DataFrame, order: int, max_ngrams: int) -> pa.Table:
-    """At most ``max_ngrams`` counts, the largest in proportion to their language's total, and their context's total."""
+def _frequent_grams(counts: DataFrame, order: int, max_ngrams: int, names: Sequence[str]) -> pa.Table:
+    """At most ``max_ngrams`` n-grams, the commonest in their language, with the named counts and their contexts'."""
     totals = splittable(counts.groupBy("lang").agg(F.sum("count").alias("total")))
     graded = counts.join(totals, "lang").withColumn("rarity", F.floor(8 * F.log2(F.col("total") / F.col("count"))))
     # There are at most 8 * 64 rarities, so one task can run through them.
     sizes = graded.groupBy("rarity").count().withColumn("size", F.sum("count").over(Window.orderBy("rarity")))
     rarest = sizes.where(F.col("size") <= max_ngrams).agg(F.max("rarity")).first()[0]
     context = Window.partitionBy("lang", F.slice("gram", 1, order - 1))
-    entries = graded.withColumns({f"{name}_context": F.sum(name).over(context) for name in ("count", "rest")})
-    return entries.where(F.col("rarity") <= F.lit(rarest)).drop("total", "rarity").toArrow()
+    contexts = {f"{name}_context": F.sum(name).over(context) for name in names}
+    entries = graded.withColumns(contexts).where(F.col("rarity") <= F.lit(rarest))
+    return entries.select("lang", "gram", *names, *contexts).toArrow()
 
 
-def _shorter_grams(counts: DataFrame, order: int) -> pa.Table:
+def _shorter_grams(counts: DataFrame, order: int, names: Sequence[str]) -> pa.Table:
     """All n-grams without their first character, and how many of those that end so were seen, seen once and twice."""
     tallies = [
         F.count_if(condition).alias(f"{name}_{often}")
-        for name in ("count", "rest")
+        for name in names
         for often, condition in {"seen": F.col(name) > 0, "once": F.col(name) == 1, "twice": F.col(name) == 2}.items()
     ]
     return counts.groupBy("lang", F.slice("gram", 2, order - 1).alias("gram")).agg(*tallies).toArrow()
@@ -270,77 +283,107 @@ def _estimated(entries: pa.Table, shorter: pa.Table, order: int, name: str) -> K
     return KneserNey(grams(entries, order), entries[name].to_numpy(), totals)
 
 
-def _measured(model: LanguageModel, texts: DataFrame) -> DataFrame:
-    """The ``entropies`` and ``length`` of the texts that have a letter and one of the model's languages."""
-    shared = broadcast_model(texts.sparkSession, model)
-
-    def measure(scorer: _Scorer, part: pa.Array) -> dict:
-        entropies, lengths = scorer.cross_entropies(part)
-        return {"entropies": list(entropies), "length": lengths}
-
-    known = texts.where(F.col("lang").isin(*model.languages)).withColumn("lot", F.xxhash64("text"))
-    schema = "entropies array<double>, length bigint"
-    measured = annotate(known, lambda: partial(measure, _Scorer(shared.value)), schema)
-    return measured.where(F.col("length") > 0).drop("text")
-
-
-def _mean_entropies(model: LanguageModel, texts: DataFrame) -> np.ndarray:
-    """Each language's bits per character over all of its own texts."""
-    own = F.element_at("entropies", F.array_position(F.lit(list(model.languages)), F.col("lang")).cast("int"))
-    means = dict(_measured(model, texts).groupBy("lang").agg(F.sum(own * F.col("length")) / F.sum("length")).collect())
-    return np.array([means[language] for language in model.languages])
-
-
-def _calibrated(
-    model: LanguageModel, texts: DataFrame, max_texts: int, false_rejection_rate: float
-) -> LanguageModel | None:
-    sample = _measured(model, texts).distinct().orderBy("lot", "lang").limit(max_texts).collect()
-    if not sample:
-        return None
-    entropies, lengths = np.array([row.entropies for row in sample]), np.array([row.length for row in sample])
-    own = np.array([row.lang for row in sample])[:, None] == np.array(model.languages)
-
-    own_entropies = [bits[rows] if rows.any() else entropies[own] for bits, rows in zip(entropies.T, own.T)]
-    typical = np.array([np.median(bits) for bits in own_entropies])
-    excess = _excess(entropies, typical, lengths)
+def _models(counts: DataFrame, order: int, max_ngrams: int, names: Sequence[str]) -> dict[str, list[KneserNey | None]]:
+    """For each language, in order, its model by each of the counts called ``names``."""
+    entries, shorter = _frequent_grams(counts, order, max_ngrams, names), _shorter_grams(counts, order, names)
+    models = {}
+    for language in sorted(pc.unique(shorter["lang"]).to_pylist()):
+        tables = [table.filter(pc.equal(table["lang"], language)) for table in (entries, shorter)]
+        models[language] = [_estimated(*tables, order, name) for name in names]
+    return models
+
+
+def _measured(trials: dict[int, LanguageModel], texts: DataFrame) -> DataFrame:
+    """The ``entropies`` and ``length`` of some folds' distinct texts that have a letter, each by its fold's model."""
+    shared = broadcast_model(texts.sparkSession, trials)
+
+    def measure(scorers: dict[int, _Scorer], part: pa.Array, folds: pa.Array) -> dict:
+        entropies, lengths = [None] * len(part), np.zeros(len(part), np.int64)
+        for fold, scorer in scorers.items():
+            rows = np.flatnonzero(folds.to_numpy() == fold)
+            own = part.take(rows)
+            for piece in slices(own):
+                found, lengths[rows[piece]] = scorer.cross_entropies(own[piece])
+                for row, bits in zip(rows[piece], found):
+                    entropies[row] = bits
+        return {"entropies": entropies, "length": lengths}
+
+    measured = annotate(
+        texts.where(F.col("fold").isin(*trials)).withColumn("lot", F.xxhash64("text")),
+        lambda: partial(measure, {fold: _Scorer(model) for fold, model in shared.value.items()}),
+        "entropies array<double>, length bigint",
+        F.col("fold"),
+        slice_bytes=len(trials) * SLICE_BYTES,
+    )
+    saved = checkpoint(measured.where(F.col("length") > 0).drop("text", "fold").dropDuplicates(["lang", "lot"]))
+    shared.unpersist()
+    return saved
+
+
+def _cross_validated(model: LanguageModel, counts: DataFrame, texts: DataFrame, max_ngrams: int) -> DataFrame:
+    """Measure every text by models that lack its fold. A language that has no other fold keeps its whole model.
+
+    As many folds share a pass over the texts as have ``max_ngrams`` entries together.
+    """
+    passes = []
+    for folds in batched(range(_CALIBRATION_FOLDS), max(max_ngrams // counts.count(), 1)):
+        rests = _models(counts, model.order, max_ngrams, [f"without_{fold}" for fold in folds])
+        trials = {
+            fold: replace(model, models=tuple(rest or whole for rest, whole in zip(of_fold, model.models)))
+            for fold, of_fold in zip(folds, zip(*rests.values()))
+        }
+        passes.append(_measured(trials, texts))
+    return reduce(DataFrame.union, passes)
+
+
+def _quantiles(rows: DataFrame) -> dict[str, float]:
+    """For each ``kind`` of row, the exact quantile of ``bits`` at its ``share``, interpolated between two ranks."""
+    place = (F.col("n") - 1) * F.col("share") + 1
+    ranks = {"lower": lambda _: F.floor(place), "upper": lambda _: F.ceil(place)}
+    lower, upper = F.col("lower.value"), F.col("upper.value")
+    found = order_statistics(rows, ["kind", "share"], "bits", ranks)
+    return dict(found.select("kind", lower + (upper - lower) * (place % 1)).collect())
+
+
+def _calibrated(model: LanguageModel, measured: DataFrame, false_rejection_rate: float) -> LanguageModel:
+    own = (F.array_position(F.lit(list(model.languages)), F.col("lang")) - 1).cast("int")
+    own_bits = F.get("entropies", own)
+    medians = _quantiles(measured.select("lang", F.lit(0.5), own_bits).toDF("kind", "share", "bits"))
+    typical = [medians[language] for language in model.languages]
+
+    usual, chance = F.lit(typical), _CHANCE_BITS / F.sqrt("length")
     # If no other language is known, knowing nothing at all takes the place of one.
-    unknown = np.median(_excess(np.where(own, np.log2(_ALPHABET), entropies), typical, lengths).min(axis=1))
+    ignorance = float(np.log2(_ALPHABET))
+    others = F.transform("entropies", lambda bits, n: F.when(n == own, ignorance).otherwise(bits) - F.get(usual, n))
+    excesses = {"own": (1.0 - false_rejection_rate, own_bits - F.get(usual, own)), "other": (0.5, F.array_min(others))}
+    kinds = [
+        F.struct(F.lit(kind).alias("kind"), F.lit(share).alias("share"), (excess - chance).alias("bits"))
+        for kind, (share, excess) in excesses.items()
+    ]
+    found = _quantiles(measured.select(F.inline(F.array(*kinds))))
     # Texts that look like another language are mislabelled or mixed, and must not widen the margin without limit.
-    tolerated = min(np.quantile(excess[own], 1 - false_rejection_rate), unknown)
-    return replace(model, typical=typical, margin=float(max(tolerated, unknown / 2, 0.1)))
+    tolerated = min(found["own"], found["other"])
+    return replace(model, typical=np.array(typical), margin=max(tolerated, found["other"] / 2, 0.1))
 
 
 def train_language_model(
-    docs: DataFrame,
-    order: int = 4,
-    max_ngrams: int = 2_000_000,
-    max_calibration_texts: int = 20_000,
-    false_rejection_rate: float = 0.001,
+    docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000, *, false_rejection_rate: float = 0.001
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of all documents. Rows without a language or a letter teach nothing.
 
     The estimate rests on all n-grams. ``max_ngrams`` bounds the entries of the highest order that are fetched and
     broadcast: rarer ones hand their probability to the lower orders, which are kept whole.
-    Up to an eighth of the texts, and at most ``max_calibration_texts``, set the rejection margin so that no more than
-    ``false_rejection_rate`` of them exceed it. Without any such text, default values apply.
+    All distinct texts set the rejection margin, so that no more than ``false_rejection_rate`` of them exceed it,
+    apart from those that look like another language.
     """
     texts = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text())
-    set_aside = F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS) == 0
-    counts = _gram_counts(texts.withColumn("set_aside", set_aside), order)
-    entries, shorter = _frequent_grams(counts, order, max_ngrams), _shorter_grams(counts, order)
-    languages = tuple(sorted(pc.unique(shorter["lang"]).to_pylist()))
-    models, trial_models = [], []
-    for language in languages:
-        tables = [table.filter(pc.equal(table["lang"], language)) for table in (entries, shorter)]
-        models.append(_estimated(*tables, order, "count"))
-        trial_models.append(_estimated(*tables, order, "rest") or models[-1])
-    model = LanguageModel(order, languages, tuple(models), np.zeros(len(languages)))
-    if not languages:
+    texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS))
+    counts = _gram_counts(texts, order)
+    models = {language: whole for language, (whole,) in _models(counts, order, max_ngrams, ["count"]).items()}
+    model = LanguageModel(order, tuple(models), tuple(models.values()), np.zeros(len(models)))
+    if not models:
         return model
-    surplus = texts.count() // (2 * _CALIBRATION_FOLDS * max_calibration_texts) + 1
-    needed = texts.where(F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS * surplus) == 0)
-    trial = _calibrated(replace(model, models=tuple(trial_models)), needed, max_calibration_texts, false_rejection_rate)
-    return replace(trial, models=model.models) if trial else replace(model, typical=_mean_entropies(model, texts))
+    return _calibrated(model, _cross_validated(model, counts, texts, max_ngrams), false_rejection_rate)
 
 
 def _predict(scorer: _Scorer, texts: pa.Array) -> dict:

@@ -1,6 +1,7 @@
 """Language identification on made-up languages."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +58,40 @@ def test_unseen_texts_get_their_language_and_unknown_languages_are_rejected(spar
         assert (row.rejected, row.score > 0.9) == (not known, known)
 
 
+def cross_validated(docs):
+    """Each distinct text's language, length and bits per character under each language's model of the other folds."""
+    texts = []
+    for text, language, fold in set(docs.selectExpr("text", "lang", "pmod(xxhash64(text), 8)").collect()):
+        points = [1, 1, 1, *map(ord, text + " ")]
+        texts.append((language, fold, list(zip(points, points[1:], points[2:], points[3:]))))
+    languages, models = sorted({language for language, _, _ in texts}), {}
+    for language, fold in product(languages, range(8)):
+        counts = Counter(gram for own, other, grams in texts if own == language and other != fold for gram in grams)
+        models[language, fold] = KneserNey(np.array(list(counts)), np.array(list(counts.values())))
+    bits = [
+        [-np.log2(models[language, fold].probabilities(np.array(grams))).mean() for language in languages]
+        for _, fold, grams in texts
+    ]
+    own = np.array([[language == other for other in languages] for language, _, _ in texts])
+    return own, np.array([len(grams) for _, _, grams in texts]), np.array(bits)
+
+
+@pytest.mark.parametrize("max_ngrams", [2_000_000, 5_000])
+def test_every_labelled_text_takes_part_in_the_calibration(spark, max_ngrams):
+    rows = [(prose(n, 10 + n, language), language) for language in ("ka", "ör") for n in range(40)]
+    mixed = [(f"{prose(0, 6, 'ka')} {prose(0, 20, 'él')}", "ka")]
+    docs = labelled(spark, rows + mixed + rows[:5])
+    trained = train_language_model(docs, max_ngrams=max_ngrams)
+
+    own, lengths, bits = cross_validated(docs)
+    typical = np.nanmedian(np.where(own, bits, np.nan), axis=0)
+    allowed = typical + 4 / np.sqrt(lengths)[:, None]
+    unknown = np.median((np.where(own, 12, bits) - allowed).min(axis=1))
+    tolerated = np.quantile((bits - allowed)[own], 0.999)
+    assert unknown / 2 < tolerated < unknown
+    np.testing.assert_allclose([*trained.typical, trained.margin], [*typical, tolerated])
+
+
 def test_copies_under_mixed_labels_do_not_get_short_clean_texts_rejected(spark, examples):
     copies = [(f"{prose('copied', 60)} {prose(n, 1)}", "ör" if n % 3 else "ka") for n in range(90)]
     noisy = train_language_model(examples.union(labelled(spark, copies)))
