@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from navlake.llm.queries import read_table, tokenizer_file
 from tests.llm.corpus import counted, odd_rows, prose, with_clashing_columns
+from tests.llm.test_language import cross_validated
 
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()}
@@ -49,6 +50,21 @@ def test_each_stage_takes_out_what_was_planted_for_it_and_keeps_all_columns(spar
         assert counted(docs, "doc_id text n_chars score") == {(n, t, len(t), "clash"): 1 for n, t in expected.items()}
 
 
+def test_the_language_stage_is_calibrated_on_every_document(spark, tmp_path, monkeypatch):
+    models, identify = [], corpus_pipeline.identify_language
+
+    def note_model(docs, model):
+        models.append(model)
+        return identify(docs, model)
+
+    monkeypatch.setattr(corpus_pipeline, "identify_language", note_model)
+    folder = write_folder(tmp_path, CLEAN.items())
+    docs = read_table(spark, folder, "documents")
+    assert corpus_pipeline.keep_identified_languages(spark, docs, folder).count() == len(CLEAN)
+    _, _, bits = cross_validated(docs)
+    np.testing.assert_allclose(models[0].typical, np.median(bits))
+
+
 def test_a_run_packs_just_the_surviving_texts(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_folder(tmp_path, [*(CLEAN | PLANTED).items(), (100, CLEAN[100])]))
     tokenizer = Tokenizer.from_file(tokenizer_file())
