@@ -14,7 +14,7 @@ from navlake.operators.comparison import comparison_charts, rebased_comparison
 from navlake.operators.merge import repeated_keys, update_matching
 from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.returns import latest_nav_date, nav_returns_on, stale_returns
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import broadcast_if_small, join_lookup
 from navlake.plans import steps
 from navlake.plans.anchors import condensed_history
 from navlake.plans.daily import recent_batch
@@ -80,11 +80,11 @@ def dedupe_nav_history(store: Store) -> DataFrame:
     """
     repeats = steps.stage(repeated_keys(store.read(NAV_HISTORY)))
     if repeats.region:
-        marked = store.read(NAV_HISTORY, repeats.region).join(repeats.lookup, NAV_KEY, "left")
+        marked = join_lookup(store.read(NAV_HISTORY, repeats.region), repeats.rows, NAV_KEY, repeats.records)
         kept = marked.where(F.col("nav_id") == F.coalesce("newest_id", "nav_id"))
         with store.publish():
             store.rewrite(NAV_HISTORY, kept, repeats.region)
-    counted = store.read(NAV_HISTORY).join(repeats.lookup.drop("newest_id"), NAV_KEY, "left")
+    counted = join_lookup(store.read(NAV_HISTORY), repeats.rows.drop("newest_id"), NAV_KEY, repeats.records)
     return counted.fillna({"versions": 1, "conflicting": False})
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from navlake.queries.catalog import QUERIES
@@ -81,3 +82,23 @@ def recorded_plans() -> Iterator[list[str]]:
         patch.setattr(ClassicDataFrame, "checkpoint", lambda rows: checkpoint(recorded(rows)))
         patch.setattr(ClassicDataFrame, "write", property(lambda rows: write(recorded(rows))))
         yield plans
+
+
+@contextmanager
+def shuffled_for_joins() -> Iterator[list[int]]:
+    """How many rows are on the left of each join inside the block whose right side is not marked for broadcast."""
+    sizes, marked, join, broadcast = [], [], ClassicDataFrame.join, F.broadcast
+
+    def mark(rows: DataFrame) -> DataFrame:
+        marked.append(hinted := broadcast(rows))
+        return hinted
+
+    def measure(rows: DataFrame, other: DataFrame, *arguments: object) -> DataFrame:
+        if not any(other is hinted for hinted in marked):
+            sizes.append(rows.count())
+        return join(rows, other, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(F, "broadcast", mark)
+        patch.setattr(ClassicDataFrame, "join", measure)
+        yield sizes

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from navlake.analytics import performance
-from navlake.tables import NAV_HISTORY
-from tests.building import frame, values
+from navlake.operators import skew
+from navlake.plans import maintenance
+from navlake.tables import NAV_HISTORY, NAV_KEY
+from tests.building import fill, frame, values
+from tests.comparing import shuffled_for_joins
 
 COLUMNS = "nav_id scheme_code nav_date nav amc_code"
 CODES = range(1, 101)
@@ -20,6 +23,11 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr("navlake.operators.series._ROWS_PER_TASK", 100, raising=False)
 
 
+@pytest.fixture
+def no_broadcast(monkeypatch):
+    monkeypatch.setattr("navlake.operators.skew.LARGEST_BROADCAST", 0)
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -29,3 +37,26 @@ def test_trends_are_worked_out_in_tasks_of_bounded_size(spark, small_tasks):
     assert largest_task(trends) <= 200
     expected = sorted((code, day, nav, 10 + code % 7) for _, code, day, nav, _ in PRICES)
     assert values(trends, "scheme_code nav_date year_high year_low") == expected
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_a_filtered_lookup_gives_the_rows_of_the_plain_join(spark, no_broadcast, how):
+    rows = frame(spark, NAV_HISTORY, COLUMNS, [*PRICES, PRICES[0], (0, None, DAYS[0], 1, 5), (-1, 1, None, 1, 5)])
+    listed = [row[1:4] for row in PRICES[::9]] + [(1, DAYS[0], 99), (None, DAYS[0], 1), (777, DAYS[0], 1)]
+    lookup = frame(spark, NAV_HISTORY, "scheme_code nav_date sale_price", listed)
+    lookup = lookup.withColumn("scheme_code", F.col("scheme_code").cast("int"))
+    plain = rows.join(lookup, NAV_KEY, how)
+    for counted in (1, len(listed)):
+        found = skew.join_lookup(rows, lookup, NAV_KEY, counted, how)
+        assert found.dtypes == plain.dtypes
+        assert values(found, " ".join(plain.columns)) == values(plain, " ".join(plain.columns))
+
+
+def test_removing_repeats_joins_only_the_repeated_keys(store, no_broadcast):
+    reruns = [(5000 + n, code, day, 99, 5) for n, code, day, _, _ in PRICES[::20]]
+    fill(store, NAV_HISTORY, COLUMNS, PRICES + reruns)
+    with shuffled_for_joins() as sizes:
+        kept = maintenance.dedupe_nav_history(store)
+    assert max(sizes) < 200
+    expected = [(row[0], 1, False) for row in PRICES if row not in PRICES[::20]] + [(row[0], 2, True) for row in reruns]
+    assert values(kept, "nav_id versions conflicting") == expected
