@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import broadcast_if_small, join_lookup
 from navlake.tables import NAV_KEY
 
 
@@ -17,10 +17,15 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
-def update_matching(target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Every target row, with ``columns`` overwritten, by nulls too, where the key is in the unique ``source``."""
+def update_matching(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], columns: Sequence[str], records: int | None = None
+) -> DataFrame:
+    """Every target row, with ``columns`` overwritten, by nulls too, where the key is in the unique ``source``.
+
+    Given the number of the source's ``records``, the rows that stay as they are need no shuffle.
+    """
     incoming = F.col("_incoming")
-    joined = target.join(source.select(*keys, F.struct(*columns).alias("_incoming")), list(keys), "left")
+    joined = join_lookup(target, source.select(*keys, F.struct(*columns).alias("_incoming")), keys, records)
     updates = {name: F.when(incoming.isNotNull(), incoming[name]).otherwise(F.col(name)) for name in columns}
     return joined.withColumns(updates).select(*target.columns)
 

@@ -14,7 +14,7 @@ from navlake.operators.comparison import comparison_charts, rebased_comparison
 from navlake.operators.merge import repeated_keys, update_matching
 from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.returns import latest_nav_date, nav_returns_on, stale_returns
-from navlake.operators.skew import broadcast_if_small, join_lookup
+from navlake.operators.skew import join_lookup
 from navlake.plans import steps
 from navlake.plans.anchors import condensed_history
 from navlake.plans.daily import recent_batch
@@ -95,8 +95,8 @@ def restore_amc_codes(store: Store) -> DataFrame:
         restored_amc_codes(store.read(NAV_HISTORY)), "nav_date", [found], F.count("*")
     )
     if region:
-        codes = broadcast_if_small(restored, rows).where(found).withColumnRenamed("restored_amc_code", "amc_code")
-        repaired = update_matching(store.read(NAV_HISTORY, region), codes, ["nav_id"], ["amc_code"])
+        codes = restored.where(found).withColumnRenamed("restored_amc_code", "amc_code")
+        repaired = update_matching(store.read(NAV_HISTORY, region), codes, ["nav_id"], ["amc_code"], rows)
         with store.publish():
             store.rewrite(NAV_HISTORY, repaired, region)
     return restored

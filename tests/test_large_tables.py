@@ -60,3 +60,13 @@ def test_removing_repeats_joins_only_the_repeated_keys(store, no_broadcast):
     assert max(sizes) < 200
     expected = [(row[0], 1, False) for row in PRICES if row not in PRICES[::20]] + [(row[0], 2, True) for row in reruns]
     assert values(kept, "nav_id versions conflicting") == expected
+
+
+def test_restoring_codes_joins_only_the_rows_that_lack_one(store, no_broadcast, monkeypatch):
+    monkeypatch.setattr("navlake.sources.regions._MOST_CELLS_PER_DATE", 0)
+    fill(store, NAV_HISTORY, COLUMNS, [(*row[:4], 5 if row[0] % 21 else 0) for row in PRICES])
+    with shuffled_for_joins() as sizes:
+        restored = maintenance.restore_amc_codes(store)
+    assert max(sizes) < 200
+    assert values(restored, "nav_id restored_amc_code") == [(row[0], 5) for row in PRICES if row[0] % 21 == 0]
+    assert values(store.read(NAV_HISTORY), COLUMNS) == PRICES
