@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.operators.skew import broadcast_if_small, join_lookup
+from navlake.operators.skew import join_lookup
 from navlake.tables import NAV_KEY
 
 
@@ -54,7 +54,7 @@ def merge_effects(target: DataFrame, batch: DataFrame, records: int, columns: Se
     differs = F.coalesce(F.col("stored") != F.struct(*columns), F.lit(False))
     # An inner join, unlike an outer one, lets Spark broadcast the batch. The union brings back what did not match.
     return (
-        union_batches(batch, broadcast_if_small(batch, records).join(stored, NAV_KEY))
+        union_batches(batch, join_lookup(stored, batch, NAV_KEY, records, "inner"))
         .groupBy(*batch.columns)
         .agg(F.count("stored").alias("matches"), F.bool_or(differs).alias("differs"))
     )

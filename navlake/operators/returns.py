@@ -15,7 +15,7 @@ from navlake.functions.dates import date_literal, on_dates
 from navlake.functions.percent import level_change_pct, rounded_tick_change_pct, ticks
 from navlake.operators.ordering import dedupe_keep_last
 from navlake.operators.series import by_scheme, newest_navs, newest_versions, so_far, thinned
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import broadcast_if_small, join_lookup
 from navlake.tables import NAV_KEY, PERCENTAGES
 
 # The id under which a batch's rows count as newer than any stored row.
@@ -133,12 +133,15 @@ def nav_returns_over_runs(history: DataFrame, updates: DataFrame, targets: Seque
     return dedupe_keep_last(per_run.withColumn("preference", preference), NAV_KEY, ["preference"], PERCENTAGES)
 
 
-def fill_nav_returns(rows: DataFrame, returns: DataFrame) -> DataFrame:
-    """Give rows that lack either percentage both from ``returns``, which has one row per key. Others stay."""
+def fill_nav_returns(rows: DataFrame, returns: DataFrame, records: int | None = None) -> DataFrame:
+    """Give rows that lack either percentage both from ``returns``, which has one row per key. Others stay.
+
+    Given the number of ``records`` in ``returns``, the rows of other keys need no shuffle.
+    """
     figures = returns.select(*NAV_KEY, F.struct(*PERCENTAGES).alias("_figures"))
     due = (F.isnull("growth_from_start_pct") | F.isnull("day_return_pct")) & F.col("_figures").isNotNull()
     filled = {name: F.when(due, F.col("_figures")[name]).otherwise(F.col(name)) for name in PERCENTAGES}
-    return rows.join(figures, NAV_KEY, "left").withColumns(filled).select(*rows.columns)
+    return join_lookup(rows, figures, NAV_KEY, records).withColumns(filled).select(*rows.columns)
 
 
 def mirror_returns_to_current(

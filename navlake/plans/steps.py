@@ -92,8 +92,8 @@ class Merge:
         """The next state of ``stored``, which must include all rows of ``region``."""
         if not self.region:
             return stored
-        updates = broadcast_if_small(self.effects.where("differs"), self.count.records)
-        return union_batches(update_matching(stored, updates, NAV_KEY, self.columns), self.new_rows())
+        updated = update_matching(stored, self.effects.where("differs"), NAV_KEY, self.columns, self.count.records)
+        return union_batches(updated, self.new_rows())
 
     def new_rows(self) -> DataFrame:
         return self.effects.where(F.col("matches") == 0).select(*NAV_COLUMNS)
@@ -147,7 +147,7 @@ def upsert_nav(
     history_region, current_region = history.region | returns.region, current.region | returns.region
     merged_history = history.applied_to(store.read(NAV_HISTORY, history_region))
     merged_current = current.applied_to(store.read(CURRENT_NAV, current_region))
-    next_history = fill_nav_returns(merged_history, returns.lookup)
+    next_history = fill_nav_returns(merged_history, returns.rows, returns.records)
     due = merged_history.where(on_dates("nav_date", returns.dates))
     next_current = mirror_returns_to_current(merged_current, due, returns.lookup, mirrored_keys)
     writes = [(NAV_HISTORY, next_history, history_region), (CURRENT_NAV, next_current, current_region)]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from navlake.analytics import performance
 from navlake.operators import skew
-from navlake.plans import maintenance
-from navlake.tables import NAV_HISTORY, NAV_KEY
-from tests.building import fill, frame, values
+from navlake.plans import backlog, maintenance
+from navlake.tables import CURRENT_NAV, NAV_HISTORY, NAV_KEY
+from tests.building import august, fill, frame, record, values
 from tests.comparing import shuffled_for_joins
+from tests.test_streams import land_feed
 
 COLUMNS = "nav_id scheme_code nav_date nav amc_code"
 CODES = range(1, 101)
@@ -28,6 +29,10 @@ def no_broadcast(monkeypatch):
     monkeypatch.setattr("navlake.operators.skew.LARGEST_BROADCAST", 0)
 
 
+def old_record(code, nav, day):
+    return f"{code};Open;-;Closed Fund;{nav};;;{day.day}-May-2023"
+
+
 def largest_task(rows):
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
@@ -70,3 +75,16 @@ def test_restoring_codes_joins_only_the_rows_that_lack_one(store, no_broadcast,
     assert max(sizes) < 200
     assert values(restored, "nav_id restored_amc_code") == [(row[0], 5) for row in PRICES if row[0] % 21 == 0]
     assert values(store.read(NAV_HISTORY), COLUMNS) == PRICES
+
+
+def test_catching_up_joins_only_the_delivered_keys_of_old_dates(store, tmp_path, no_broadcast, monkeypatch):
+    monkeypatch.setattr("navlake.sources.regions._MOST_CELLS_PER_DATE", 0)
+    fill(store, NAV_HISTORY, COLUMNS, PRICES)
+    folder = land_feed(tmp_path, 20, record(7, 42, 20), *(old_record(1, 99, day) for day in DAYS))
+    with shuffled_for_joins() as sizes:
+        backlog.catch_up(store, august(20), folder)
+    assert max(sizes) < 100
+    merged = [(code, day, 99 if code == 1 else nav) for _, code, day, nav, _ in PRICES] + [(7, august(20), 42)]
+    assert values(store.read(NAV_HISTORY), "scheme_code nav_date nav") == sorted(merged)
+    for table in (NAV_HISTORY, CURRENT_NAV):
+        assert values(store.read(table, [august(20)]), "growth_from_start_pct day_return_pct") == [(320, 100)]
