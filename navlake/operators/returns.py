@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from navlake.functions.dates import date_literal, on_dates
 from navlake.functions.percent import level_change_pct, rounded_tick_change_pct, ticks
 from navlake.operators.ordering import dedupe_keep_last
-from navlake.operators.series import by_scheme, newest_navs, newest_versions, so_far, thinned
+from navlake.operators.series import by_scheme, dealt_by_scheme, newest_navs, newest_versions, so_far, thinned
 from navlake.operators.skew import broadcast_if_small, join_lookup
+from navlake.sources.parquet import literal_rows
 from navlake.tables import NAV_KEY, PERCENTAGES
 
 # The id under which a batch's rows count as newer than any stored row.
@@ -144,6 +146,32 @@ def fill_nav_returns(rows: DataFrame, returns: DataFrame, records: int | None =
     return join_lookup(rows, figures, NAV_KEY, records).withColumns(filled).select(*rows.columns)
 
 
+def fill_whole_dates(rows: DataFrame, rest: DataFrame, dates: Collection[date], counted: int) -> DataFrame:
+    """About ``counted`` history ``rows``, in which those on ``dates`` that lack either percentage have got both.
+
+    They must include all their schemes' rows on ``dates``. The ``rest`` of history only lends the prices at the ends
+    of the stretches between. The rows are shuffled once, by scheme, and take their figures from their neighbours.
+    """
+    spans = literal_rows(rows.sparkSession, {"start": "date", "end": "date"}, list(pairwise(sorted(dates))))
+    calendar = spans.select("start", F.explode(F.sequence("start", F.date_sub("end", 1))).alias("nav_date"))
+    earlier = rest.where(F.col("nav_date") < date_literal(max(dates))).join(F.broadcast(calendar), "nav_date", "left")
+    ends = stretch_ends(earlier, F.col("start")).withColumn("lent", F.lit(True))
+    both = dealt_by_scheme(rows.unionByName(ends, allowMissingColumns=True), counted)
+
+    days = Window.partitionBy("scheme_code").orderBy(F.unix_date("nav_date"))
+    until, before = (days.rangeBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    anchors = {
+        "price": ticks(_latest("nav_id").over(until).nav),
+        "first": ticks(_earliest("nav_id").over(until).nav),
+        "previous": ticks(_latest("nav_id").over(before).nav),
+    }
+    due = (F.isnull("growth_from_start_pct") | F.isnull("day_return_pct")) & on_dates("nav_date", dates)
+    figures = zip(PERCENTAGES, _percentages(*anchors))
+    filled = {name: F.when(F.col("due"), figure).otherwise(F.col(name)) for name, figure in figures}
+    anchored = both.withColumns(anchors).where(F.isnull("lent")).withColumn("due", due)
+    return anchored.withColumns(filled).select(*rows.columns)
+
+
 def mirror_returns_to_current(
     current: DataFrame, history: DataFrame, returns: DataFrame, keys: DataFrame | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ Steps fetch only counts and regions, which the calendar bounds, and use them to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from navlake.functions.dates import on_dates
 from navlake.operators.merge import merge_effects, union_batches, update_matching
-from navlake.operators.returns import fill_nav_returns, mirror_returns_to_current
+from navlake.operators.returns import fill_nav_returns, fill_whole_dates, mirror_returns_to_current
+from navlake.operators.series import piled_up
 from navlake.operators.skew import broadcast_if_small
 from navlake.session import checkpoint_observed, concurrently
 from navlake.sources.parquet import literal_rows
@@ -136,22 +137,65 @@ def add_percentage_columns(store: Store) -> None:
         store.create(table, PERCENTAGES)
 
 
+@dataclass(frozen=True)
+class Sweep:
+    """The ``dates`` on which history is filled while it is written, and not key by key. ``piled`` schemes are not."""
+
+    dates: frozenset[date] = frozenset()
+    piled: Column | None = None
+
+    def covers(self) -> Column:
+        swept = on_dates("nav_date", self.dates)
+        return swept if self.piled is None else swept & ~self.piled
+
+    def applied_to(self, store: Store, rows: DataFrame, region: Region) -> DataFrame:
+        """Fill ``rows``, the next state of a ``region`` of history that includes the dates. Nothing else changes."""
+        if not self.dates:
+            return rows
+        rest = store.read(NAV_HISTORY).where(~region.holds("nav_date"))
+        counted = store.read(NAV_HISTORY, region).count()
+        if self.piled is None:
+            return fill_whole_dates(rows, rest, self.dates, counted)
+        return fill_whole_dates(rows.where(~self.piled), rest, self.dates, counted).union(rows.where(self.piled))
+
+
+def plan_sweep(store: Store, dates: Collection[date]) -> Sweep:
+    """The sweep of those ``dates`` on which so many history rows were never filled that they are rewritten whole."""
+    if not dates:
+        return Sweep()
+    blank = store.read(NAV_HISTORY, dates).where(F.isnull("day_return_pct"))
+    whole = Region.covering(blank.agg(F.collect_set(cell_of("nav_date"))).first()[0]).whole_dates
+    return Sweep(whole, piled_up(store.read(NAV_HISTORY))) if whole else Sweep()
+
+
 def upsert_nav(
-    store: Store, history: Merge, current: Merge, returns: Batch, mirrored_keys: DataFrame | None = None
+    store: Store,
+    history: Merge,
+    current: Merge,
+    returns: Batch,
+    mirrored_keys: DataFrame | None = None,
+    sweep: Sweep = Sweep(),
 ) -> None:
     """Write each NAV table once, with its merge applied and missing percentages filled on the dates of ``returns``.
 
-    History takes them from ``returns``. The current table copies them from history, for ``mirrored_keys`` or all.
+    History takes them from ``returns``, and on further dates by the ``sweep``. The current table copies them from
+    history, for ``mirrored_keys`` or all; ``returns`` must have the keys that it is to copy on swept dates.
     """
     add_percentage_columns(store)
-    history_region, current_region = history.region | returns.region, current.region | returns.region
-    merged_history = history.applied_to(store.read(NAV_HISTORY, history_region))
+    keyed_region, current_region = history.region | returns.region, current.region | returns.region
+    history_region = keyed_region | Region(sweep.dates)
+
+    def write_history() -> None:
+        merged = history.applied_to(store.read(NAV_HISTORY, history_region))
+        filled = sweep.applied_to(store, fill_nav_returns(merged, returns.rows, returns.records), history_region)
+        store.rewrite(NAV_HISTORY, filled, history_region, dealt=bool(sweep.dates))
+
     merged_current = current.applied_to(store.read(CURRENT_NAV, current_region))
-    next_history = fill_nav_returns(merged_history, returns.rows, returns.records)
-    due = merged_history.where(on_dates("nav_date", returns.dates))
+    due = history.applied_to(store.read(NAV_HISTORY, keyed_region)).where(on_dates("nav_date", returns.dates))
     next_current = mirror_returns_to_current(merged_current, due, returns.lookup, mirrored_keys)
-    writes = [(NAV_HISTORY, next_history, history_region), (CURRENT_NAV, next_current, current_region)]
-    concurrently(store.spark, [partial(store.rewrite, table, rows, on) for table, rows, on in writes if on])
+    write_current = partial(store.rewrite, CURRENT_NAV, next_current, current_region)
+    writes = [(write_history, history_region), (write_current, current_region)]
+    concurrently(store.spark, [write for write, region in writes if region])
 
 
 def latest_current_date(store: Store) -> date | None:

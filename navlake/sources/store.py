@@ -144,9 +144,12 @@ class Store:
         self._entry(table).update(folders=[], last_removal=self.writes(table) + 1)
         return self.append(table, rows, arrival)
 
-    def rewrite(self, table: Table, rows: DataFrame, region: Region) -> int:
-        """Put ``rows`` in the place of ``region``. They must have every key that is stored there."""
-        return self.replace_dates(table, rows, region, keeps_keys=True)
+    def rewrite(self, table: Table, rows: DataFrame, region: Region, dealt: bool = False) -> int:
+        """Put ``rows`` in the place of ``region``. They must have every key that is stored there.
+
+        Rows that are already ``dealt`` to tasks of a good size are written from those, without another shuffle.
+        """
+        return self.replace_dates(table, rows, region, keeps_keys=True, dealt=dealt)
 
     def replace_dates(
         self,
@@ -155,6 +158,7 @@ class Store:
         dates: Region | Collection[date],
         arrival: Sequence[str] = (),
         keeps_keys: bool = False,
+        dealt: bool = False,
     ) -> int:
         """Put ``rows`` in the place of everything stored on ``dates``."""
         self.create(table)
@@ -162,7 +166,7 @@ class Store:
         entry["writes"] = self.writes(table) + 1
         if dates and not keeps_keys:
             entry["last_removal"] = entry["writes"]
-        folder = self._write_folder(table, rows, Region.of(dates), arrival)
+        folder = self._write_folder(table, rows, Region.of(dates), arrival, dealt)
         entry["folders"].append(folder)
         if len(entry["folders"]) > MOST_FOLDERS:
             self._merge_newest_folders(table)
@@ -172,13 +176,15 @@ class Store:
         """The load time of the running job."""
         return F.lit(str(self.load_time)).cast("timestamp_ntz")
 
-    def _write_folder(self, table: Table, rows: DataFrame, replaced: Region, arrival: Sequence[str] = ()) -> dict:
+    def _write_folder(
+        self, table: Table, rows: DataFrame, replaced: Region, arrival: Sequence[str] = (), dealt: bool = False
+    ) -> dict:
         entry = self._entry(table)
         path = f"{self.root}/{table.name}/{self._version + 1:08d}-{uuid.uuid4().hex[:12]}"
         partitions = [_YEAR] if table.date_column else []
         rows = conform(rows, entry["columns"], keep=arrival)
         if table.date_column:
-            rows = _clustered(table, rows, arrival)
+            rows = _clustered(table, rows, arrival, dealt)
         if table.id_column:
             rows = self._stamp_new_rows(table, rows)
         written = Observation()
@@ -259,10 +265,15 @@ def _replaced_by(folder: dict) -> Region:
     return Region(frozenset(map(date.fromisoformat, folder["replaces"])), frozenset(folder.get("replaces_cells", ())))
 
 
-def _clustered(table: Table, rows: DataFrame, arrival: Sequence[str]) -> DataFrame:
-    """Shuffle rows into files of even size that each hold few months, however large one month or key is."""
+def _clustered(table: Table, rows: DataFrame, arrival: Sequence[str], dealt: bool) -> DataFrame:
+    """Shuffle rows into files of even size that each hold few months, however large one month or key is.
+
+    Rows that are ``dealt`` already are only sorted, which still lets readers skip the pages of other months.
+    """
     rows = rows.withColumns({_YEAR: F.year(table.date_column), "month": F.month(table.date_column)})
     order = [_YEAR, "month", *table.sort_by, *arrival]
+    if dealt:
+        return rows.sortWithinPartitions(*order)
     if arrival:
         # Ranges keep a key's rows in order of arrival across tasks, at the cost of a sampling pass.
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)

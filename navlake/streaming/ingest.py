@@ -8,15 +8,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.functions.dates import date_literal
+from navlake.functions.dates import date_literal, on_dates
 from navlake.operators import feeds
 from navlake.operators.merge import union_batches
 from navlake.operators.returns import nav_returns_on_dates, overlaid, schemes_with_growth
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import join_lookup
 from navlake.plans import steps
 from navlake.plans.anchors import anchored_until, condensed_history
 from navlake.plans.archive import append_new_files
-from navlake.plans.steps import Batch, Merge
+from navlake.plans.steps import Batch, Merge, Sweep
 from navlake.session import concurrently
 from navlake.sources.regions import Region
 from navlake.sources.store import Store
@@ -35,14 +35,16 @@ def _first_recent_date(store: Store, touched: Region) -> date:
     return date.fromordinal(max(latest.toordinal() - _RECENT_DAYS, anchored_until(store).toordinal()))
 
 
-def _fillable_keys(rows: DataFrame, history: DataFrame, merge: Merge) -> DataFrame:
+def _fillable_keys(rows: DataFrame, history: DataFrame, merge: Merge, sweep: Sweep) -> DataFrame:
     """The keys of the ``rows`` that lack a percentage, unless filling them again would give what they have.
 
     That is so if their growth is still undefined and the ``merge`` changes no price that their day return rests on.
+    The dates of the ``sweep`` are rewritten anyway, so no row is spared there.
     """
     lacking = rows.where(F.isnull("growth_from_start_pct") | F.isnull("day_return_pct"))
     marked = lacking.join(schemes_with_growth(history).withColumn("has_growth", F.lit(True)), "scheme_code", "left")
     fillable = F.isnull("day_return_pct") | F.col("has_growth") & F.col("nav").isNotNull()
+    fillable |= on_dates("nav_date", sweep.dates)
     if merge.region:
         changes = merge.effects.where("differs OR matches = 0").groupBy("scheme_code")
         marked = marked.join(changes.agg(F.min("nav_date").alias("first_change")), "scheme_code", "left")
@@ -58,11 +60,11 @@ def _returns_of(store: Store, due: Batch, batch: Batch, recent_history: DataFram
     if old := due.dates - recent:
         schemes = due.rows.where(F.col("nav_date") < date_literal(since)).select("scheme_code").distinct()
         history = overlaid(store.read(NAV_HISTORY), batch.rows)
-        theirs = history.join(broadcast_if_small(schemes, due.records), "scheme_code", "left_semi")
+        theirs = join_lookup(history, schemes, ["scheme_code"], due.records, "left_semi")
         parts.append(nav_returns_on_dates(theirs, old))
     if not parts:
         return Batch(store.read(NAV_HISTORY, ()).select(*NAV_KEY, *PERCENTAGES), 0, Region())
-    return steps.stage(union_batches(*parts).join(due.lookup, NAV_KEY, "left_semi"))
+    return steps.stage(join_lookup(union_batches(*parts), due.rows, NAV_KEY, due.records, "left_semi"))
 
 
 def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text") -> None:
@@ -78,13 +80,18 @@ def ingest_new_feeds(store: Store, folder: str, feed_format: FeedFormat = "text"
             return
         batch = Batch(feeds.with_placeholder_amc(arrival.newer.rows), arrival.newer.records, arrival.touched)
         since = _first_recent_date(store, arrival.touched)
-        lookups = [partial(steps.plan_daily_merges, store, batch), partial(condensed_history, store, since)]
-        merges, condensed = concurrently(store.spark, lookups)
+        lookups = [
+            partial(steps.plan_daily_merges, store, batch),
+            partial(condensed_history, store, since),
+            partial(steps.plan_sweep, store, {day for day in batch.dates if day < since}),
+        ]
+        merges, condensed, sweep = concurrently(store.spark, lookups)
         recent_history = overlaid(condensed, batch.rows)
         tables = zip(merges, (NAV_HISTORY, CURRENT_NAV))
-        merged = union_batches(*(planned.applied_to(store.read(table, batch.dates)) for planned, table in tables))
-        due = steps.stage(_fillable_keys(merged, recent_history, merges[0]))
-        steps.upsert_nav(store, *merges, _returns_of(store, due, batch, recent_history, since))
+        history, current = (planned.applied_to(store.read(table, batch.dates)) for planned, table in tables)
+        merged = union_batches(history.where(~sweep.covers()), current)
+        due = steps.stage(_fillable_keys(merged, recent_history, merges[0], sweep))
+        steps.upsert_nav(store, *merges, _returns_of(store, due, batch, recent_history, since), sweep=sweep)
 
     run_batches(feed_stream(store.spark, folder, feed_format), store, "ingest_feeds", merge)
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from navlake.analytics import performance
 from navlake.operators import skew
+from navlake.operators.returns import nav_returns
 from navlake.plans import backlog, maintenance
+from navlake.streaming import ingest
 from navlake.tables import CURRENT_NAV, NAV_HISTORY, NAV_KEY
 from tests.building import august, fill, frame, record, values
 from tests.comparing import shuffled_for_joins
@@ -88,3 +90,25 @@ def test_catching_up_joins_only_the_delivered_keys_of_old_dates(store, tmp_path,
     assert values(store.read(NAV_HISTORY), "scheme_code nav_date nav") == sorted(merged)
     for table in (NAV_HISTORY, CURRENT_NAV):
         assert values(store.read(table, [august(20)]), "growth_from_start_pct day_return_pct") == [(320, 100)]
+
+
+@pytest.mark.parametrize("copies", [1, 60])
+def test_a_stream_fills_whole_old_dates_without_joining_them(store, tmp_path, no_broadcast, monkeypatch, copies):
+    # Every row is probed, and a scheme of more than 50 rows counts as piled up.
+    for limit in ("LARGEST_PLAIN_GROUP", "_PROBE_HITS"):
+        monkeypatch.setattr(skew, limit, 50)
+    odd = [(2, DAYS[0], None), (3, DAYS[2], 0), (4, DAYS[3], None), (5, DAYS[6], 77), *[(6, DAYS[3], 50)] * copies]
+    fill(store, NAV_HISTORY, COLUMNS, PRICES + [(5000 + n, *row, 5) for n, row in enumerate(odd)])
+    touched = [DAYS[n] for n in (3, 4, 7, 10)]
+    lines = [record(7, 42, 20), old_record(777, 5, DAYS[4]), *(old_record(1, 90 + day.day, day) for day in touched)]
+    with shuffled_for_joins() as sizes:
+        ingest.ingest_new_feeds(store, land_feed(tmp_path, 20, *lines))
+    assert max(sizes) < 200
+
+    columns = "scheme_code nav_date growth_from_start_pct day_return_pct"
+    figures = {row[:2]: row[2:] for row in values(nav_returns(store.read(NAV_HISTORY)), columns)}
+    for table, rows in ((NAV_HISTORY, len(PRICES) + len(odd) + 2), (CURRENT_NAV, len(lines))):
+        found = values(store.read(table), columns)
+        assert len(found) == store.read(table).select("nav_id").distinct().count() == rows
+        for row in found:
+            assert row[2:] == (figures[row[:2]] if row[1] in (*touched, august(20)) else (None, None))
