@@ -236,20 +236,24 @@ def nav_jumps(history: DataFrame, limit_pct: int = 25) -> DataFrame:
 
 def frozen_prices(history: DataFrame, least_days: int = 5) -> DataFrame:
     """The runs of ``least_days`` or more equal prices, which usually mean that a fund house's feed is stuck."""
-    moved = ~F.col("nav").eqNullSafe(F.lag("nav").over(by_scheme()))
+    nav, place = F.col("nav"), F.row_number().over(by_scheme()).cast("bigint")
+    neighbours = {"previous_nav": F.lag(nav).over(by_scheme()), "next_nav": F.lead(nav).over(by_scheme())}
+    start = F.when(~nav.eqNullSafe(F.col("previous_nav")), F.struct("place", "nav_date"))
+    # A run's start is carried to its last row. Grouping would hold an entry for nearly every price of a task.
     return (
         price_series(history)
-        .withColumns({"moved": moved, "is_last": F.lead("nav").over(by_scheme()).isNull()})
-        .withColumn("run", F.count_if("moved").over(so_far(by_scheme())))
-        .groupBy("scheme_code", "run", "nav")
-        .agg(
-            F.min("nav_date").alias("first_date"),
-            F.max("nav_date").alias("last_date"),
-            F.count("*").alias("priced_days"),
-            F.bool_or("is_last").alias("is_ongoing"),
+        .withColumns({"place": place, **neighbours})
+        .withColumn("start", F.last(start, ignorenulls=True).over(so_far(by_scheme())))
+        .where(~nav.eqNullSafe(F.col("next_nav")))
+        .select(
+            "scheme_code",
+            "nav",
+            F.col("start.nav_date").alias("first_date"),
+            F.col("nav_date").alias("last_date"),
+            (F.col("place") - F.col("start.place") + 1).alias("priced_days"),
+            F.isnull("next_nav").alias("is_ongoing"),
         )
         .where(F.col("priced_days") >= least_days)
-        .drop("run")
     )
 
 

@@ -5,14 +5,14 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from navlake.analytics import performance
+from navlake.analytics import performance, quality
 from navlake.operators import skew
 from navlake.operators.returns import nav_returns
 from navlake.plans import backlog, maintenance
 from navlake.streaming import ingest
 from navlake.tables import CURRENT_NAV, NAV_HISTORY, NAV_KEY
 from tests.building import august, fill, frame, record, values
-from tests.comparing import shuffled_for_joins
+from tests.comparing import plan_of, shuffled_for_joins
 from tests.test_streams import land_feed
 
 COLUMNS = "nav_id scheme_code nav_date nav amc_code"
@@ -112,3 +112,12 @@ def test_a_stream_fills_whole_old_dates_without_joining_them(store, tmp_path, no
         assert len(found) == store.read(table).select("nav_id").distinct().count() == rows
         for row in found:
             assert row[2:] == (figures[row[:2]] if row[1] in (*touched, august(20)) else (None, None))
+
+
+def test_frozen_prices_are_found_without_a_table_of_all_runs(spark):
+    navs = [1, 1, 1, 2, 1, 1, None, 1, 3, 3, 3, 3]
+    history = frame(spark, NAV_HISTORY, COLUMNS, [(n, 1, DAYS[n], nav, 5) for n, nav in enumerate(navs)])
+    runs = quality.frozen_prices(history, least_days=3)
+    assert "Aggregate" not in plan_of(runs)
+    expected = [(DAYS[0], DAYS[2], 1, 3, False), (DAYS[4], DAYS[7], 1, 3, False), (DAYS[8], DAYS[11], 3, 4, True)]
+    assert values(runs, "first_date last_date nav priced_days is_ongoing") == expected
