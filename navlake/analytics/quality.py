@@ -13,7 +13,7 @@ from navlake.operators.archive import final_records
 from navlake.operators.merge import union_batches
 from navlake.operators.ordering import accumulate, block_of, dedupe_keep_last
 from navlake.operators.series import by_scheme, index_levels, price_series, so_far
-from navlake.operators.skew import broadcast_if_small
+from navlake.operators.skew import broadcast_if_small, join_lookup
 from navlake.session import checkpoint, checkpoint_observed
 from navlake.tables import NAV_KEY, PLACEHOLDER_AMC
 
@@ -103,16 +103,21 @@ def integrity_report(
     def unknown(key: str) -> Column:
         return F.when(F.col(f"known_{key}").isNull(), copies)
 
-    history_keys = history.groupBy(*NAV_KEY).agg(
+    # A scheme's dates are noted as the bits of one number per 64 days, so that no task holds an entry for each key.
+    day = F.unix_date("nav_date")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.coalesce(day.bitwiseAND(63), F.lit(0)))
+    history_spans = history.groupBy("scheme_code", F.shiftright(day, 6)).agg(
         counted,
+        F.bit_count(F.bit_or(bit)).alias("keys"),
         F.count_if(F.col("nav").isNull() | (F.col("nav") <= 0)).alias("bad"),
         F.count_if(F.col("repurchase_price") > F.col("sale_price")).alias("crossed"),
         F.count_if(F.col("nav_date") > run_date).alias("future"),
     )
-    history_codes = history_keys.groupBy("scheme_code").agg(
-        F.count("*").alias("keys"), *(F.sum(name).alias(name) for name in ("copies", "bad", "crossed", "future"))
+    history_codes = history_spans.groupBy("scheme_code").agg(
+        *(F.sum(name).alias(name) for name in ("keys", "copies", "bad", "crossed", "future"))
     )
-    stored = _newest_as(history.join(current.select(*NAV_KEY).distinct(), NAV_KEY, "left_semi"), "stored")
+    current_keys = current.select(*NAV_KEY).distinct()
+    stored = _newest_as(join_lookup(history, current_keys, NAV_KEY, current.count(), "left_semi"), "stored")
     return union_batches(
         _tally(
             looked_up(history_codes, schemes, "scheme_code"),

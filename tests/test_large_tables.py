@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from navlake import tables
 from navlake.analytics import performance, quality
 from navlake.operators import skew
 from navlake.operators.returns import nav_returns
@@ -121,3 +122,17 @@ def test_frozen_prices_are_found_without_a_table_of_all_runs(spark):
     assert "Aggregate" not in plan_of(runs)
     expected = [(DAYS[0], DAYS[2], 1, 3, False), (DAYS[4], DAYS[7], 1, 3, False), (DAYS[8], DAYS[11], 3, 4, True)]
     assert values(runs, "first_date last_date nav priced_days is_ongoing") == expected
+
+
+def test_the_integrity_report_joins_only_the_keys_of_the_current_table(spark, store, no_broadcast):
+    around_1970 = [date(1969, 10, 1) + timedelta(days=n) for n in range(200)]
+    days = [*around_1970, *around_1970[::2], None, None]
+    history = frame(spark, NAV_HISTORY, COLUMNS, PRICES + [(5000 + n, 1, day, 1, 5) for n, day in enumerate(days)])
+    history = history.withColumns(dict.fromkeys(("repurchase_price", "sale_price"), F.col("nav")))
+    current = frame(spark, NAV_HISTORY, COLUMNS, [PRICES[0], (2, 2, DAYS[0], 99, 5), (3, 777, DAYS[0], 1, 5)])
+    others = map(store.read, (tables.SCHEMES, tables.COMPANIES, tables.MAPPING, tables.BENCHMARKS))
+    with shuffled_for_joins() as sizes:
+        report = quality.integrity_report(history, current, *others, august(20))
+    assert max(sizes) < 200
+    found = dict(values(report, "check_name violations"))
+    assert (found["history_repeated_key"], found["current_differs"], found["current_not_in_history"]) == (101, 1, 1)
