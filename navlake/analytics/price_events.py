@@ -11,8 +11,9 @@ from navlake.functions.percent import clip, price_change_pct
 from navlake.functions.scheme_names import fund_family
 from navlake.operators.mapping import scheme_benchmarks
 from navlake.operators.master import newest_schemes
-from navlake.operators.series import by_scheme, levels_by_nav_date, newest_navs, price_series, so_far
-from navlake.session import checkpoint
+from navlake.operators.series import by_scheme, dealt_by_scheme, levels_by_nav_date, newest_navs, price_series, so_far
+from navlake.operators.skew import LARGEST_PLAIN_GROUP, broadcast_if_small
+from navlake.session import checkpoint_observed
 from navlake.tables import NAV_KEY
 
 # Moves are log returns. A day's move beyond this is an accident, and teaches nothing about normal behaviour.
@@ -27,25 +28,10 @@ _SMALLEST_SPLIT = 1.45
 _DEVIATION_PER_STRAY = math.sqrt(math.pi / 2)
 
 
-def _moves(navs: DataFrame, mapping: DataFrame, index_history: DataFrame) -> DataFrame:
-    """Add each positive price's ``move`` since the scheme's previous one, and its benchmark's ``index_move``."""
-    priced = F.when(F.col("nav") > 0, F.struct("nav_date", "nav", "index_value"))
-    earlier = by_scheme().rowsBetween(Window.unboundedPreceding, -1)
-    rows = (
-        navs.join(scheme_benchmarks(mapping), "scheme_code", "left")
-        .join(levels_by_nav_date(index_history), ["benchmark_id", "nav_date"], "left")
-        .withColumn("previous", F.last(priced, ignorenulls=True).over(earlier))
-    )
-    return rows.select(
-        *NAV_KEY,
-        "nav",
-        # Unmapped schemes are each other's peers, which at least tells them how the market as a whole moved.
-        F.concat_ws(" ", F.lit("#"), "benchmark_id").alias("peers"),
-        F.col("previous.nav_date").alias("previous_date"),
-        F.col("previous.nav").alias("previous_nav"),
-        (F.log("nav") - F.log("previous.nav")).alias("move"),
-        (F.log("index_value") - F.log("previous.index_value")).alias("index_move"),
-    )
+def _previous(*extra: str) -> Column:
+    """The date, ``nav`` and ``extra`` columns of the scheme's last positive price before a row."""
+    priced = F.when(F.col("nav") > 0, F.struct("nav_date", "nav", *extra))
+    return F.last(priced, ignorenulls=True).over(by_scheme().rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _ordinary(move: Column) -> Column:
@@ -53,16 +39,62 @@ def _ordinary(move: Column) -> Column:
     return F.when((F.abs(move) < _ORDINARY_MOVE) & (move != 0), move)
 
 
-def _with_others_move(moves: DataFrame) -> DataFrame:
-    """Add ``others_move``: the mean ordinary move of the scheme's ``peers`` between the same two dates.
+def _with_others_move(navs: DataFrame) -> DataFrame:
+    """Key, ``nav`` and ``others_move``: the mean ordinary move of the scheme's peers between the same two dates.
 
-    Each row takes itself out of its group's sum, so no pairs of schemes are formed.
+    Each row takes itself out of its group's sum, so no pairs of schemes are formed. A family of ordinary size is
+    summed by a window. Larger groups are aggregated and joined back, which Spark can spread over tasks.
     """
-    moves = checkpoint(moves)
-    step, own = ["peers", "previous_date", "nav_date"], _ordinary(F.col("move"))
-    sums = moves.groupBy(*step).agg(F.sum(own).alias("total"), F.count(own).alias("movers"))
+    steps, (counted,) = checkpoint_observed(
+        navs.withColumn("previous", _previous()).select(
+            *NAV_KEY,
+            "nav",
+            # Unmapped schemes are each other's peers, which at least tells them how the market as a whole moved.
+            F.coalesce(F.col("family").cast("string"), F.concat_ws(" ", F.lit("#"), "benchmark_id")).alias("peers"),
+            (F.col("plans") <= LARGEST_PLAIN_GROUP).eqNullSafe(True).alias("few"),
+            F.col("previous.nav_date").alias("previous_date"),
+            F.col("previous.nav").alias("previous_nav"),
+        ),
+        F.count("*"),
+    )
+    step, own = ["peers", "previous_date", "nav_date"], _ordinary(F.log("nav") - F.log("previous_nav"))
+    sums = {"total": F.sum(own), "movers": F.count(own)}
+    few, many = steps.where("few"), steps.where("NOT few")
+    few = few.withColumns({name: value.over(Window.partitionBy(*step)) for name, value in sums.items()})
+    many = many.join(many.groupBy(*step).agg(*(value.alias(name) for name, value in sums.items())), step, "left")
     others = F.try_divide(F.col("total") - F.coalesce(own, F.lit(0.0)), F.col("movers") - own.isNotNull().cast("int"))
-    return moves.join(sums, step, "left").withColumn("others_move", others).drop("peers", "total", "movers")
+    return dealt_by_scheme(few.unionByName(many).select(*NAV_KEY, "nav", others.alias("others_move")), counted)
+
+
+def _moves(navs: DataFrame, mapping: DataFrame, index_history: DataFrame, sisters: DataFrame | None) -> DataFrame:
+    """Add each positive price's ``move`` since the previous one, its benchmark's ``index_move`` and ``others_move``.
+
+    A scheme's peers are the ``plans`` of its ``family`` if it is among ``sisters``, else the rest of its benchmark.
+    Moves hardly compress, so they are worked out from the prices after the last shuffle.
+    """
+    groups = scheme_benchmarks(mapping)
+    if sisters is None:
+        groups = groups.withColumns(dict.fromkeys(("family", "plans"), F.lit(None).cast("bigint")))
+    else:
+        groups = groups.join(sisters, "scheme_code", "full")
+    groups, (schemes,) = checkpoint_observed(groups, F.count("*"))
+    groups = broadcast_if_small(groups, schemes)
+    levels = broadcast_if_small(levels_by_nav_date(index_history), index_history.count())
+    rows = (
+        _with_others_move(navs.join(groups, "scheme_code", "left"))
+        .join(groups.select("scheme_code", "benchmark_id"), "scheme_code", "left")
+        .join(levels, ["benchmark_id", "nav_date"], "left")
+        .withColumn("previous", _previous("index_value"))
+    )
+    return rows.select(
+        *NAV_KEY,
+        "nav",
+        F.col("previous.nav_date").alias("previous_date"),
+        F.col("previous.nav").alias("previous_nav"),
+        (F.log("nav") - F.log("previous.nav")).alias("move"),
+        (F.log("index_value") - F.log("previous.index_value")).alias("index_move"),
+        "others_move",
+    )
 
 
 def _with_surprise(moves: DataFrame, forgiving: bool) -> DataFrame:
@@ -119,8 +151,7 @@ def score_anomalies(history: DataFrame, mapping: DataFrame, index_history: DataF
     makes it. A shift that lasts is taken for a split, a payout or news, and scores under 0.5. So a jump is a latest
     price, which nothing confirms yet, that rose or that fell by more than a payout.
     """
-    moves = _moves(newest_navs(history), mapping, index_history)
-    rows = _with_surprise(_with_others_move(moves), forgiving=True)
+    rows = _with_surprise(_moves(newest_navs(history), mapping, index_history, sisters=None), forgiving=True)
     residual, still = F.col("residual"), F.col("move").eqNullSafe(0)
     # A calm fund with a low price often moves by less than the last digit, and is not frozen for that.
     chance_of_still = F.least(F.lit(0.5e-4) / F.col("previous_nav") / (F.col("noise") + F.abs("expected")), F.lit(1.0))
@@ -177,10 +208,11 @@ def total_returns(history: DataFrame, mapping: DataFrame, index_history: DataFra
     families = newest_schemes(schemes, "scheme_name").select(
         "scheme_code", fund_family(F.col("scheme_name")).alias("family")
     )
-    sisters = families.join(families.groupBy("family").count().where(F.col("count") > 1), "family", "left_semi")
-    moves = _moves(price_series(history), mapping, index_history).join(sisters, "scheme_code", "left")
-    moves = moves.withColumn("peers", F.coalesce("family", "peers")).drop("family")
-    rows = _with_surprise(_with_others_move(moves), forgiving=False)
+    # A family goes by its lowest code, which is much shorter than its name.
+    sizes = families.groupBy("family").agg(F.count("*").alias("plans"), F.min("scheme_code").alias("lowest"))
+    members = families.join(sizes.where(F.col("plans") > 1), "family")
+    sisters = members.select("scheme_code", F.col("lowest").alias("family"), "plans")
+    rows = _with_surprise(_moves(price_series(history), mapping, index_history, sisters), forgiving=False)
     residual, day = F.col("residual"), by_scheme()
     # A wrong price is taken back within a few rows, and so is not an event in either direction.
     lasting = ~_taken_back(-1) & ~_taken_back(1)

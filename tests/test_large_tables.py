@@ -1,12 +1,13 @@
 """What jobs hold in a task and shuffle once tables are large. The bounds are lowered so that small ones count."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from navlake import tables
-from navlake.analytics import performance, quality
+from navlake.analytics import performance, price_events, quality
 from navlake.operators import skew
 from navlake.operators.returns import nav_returns
 from navlake.plans import backlog, maintenance
@@ -136,3 +137,22 @@ def test_the_integrity_report_joins_only_the_keys_of_the_current_table(spark, st
     assert max(sizes) < 200
     found = dict(values(report, "check_name violations"))
     assert (found["history_repeated_key"], found["current_differs"], found["current_not_in_history"]) == (101, 1, 1)
+
+
+@pytest.mark.parametrize("largest_family", [1, 3])
+def test_payouts_are_inferred_without_shuffling_moves(spark, store, monkeypatch, largest_family):
+    monkeypatch.setattr(price_events, "LARGEST_PLAIN_GROUP", largest_family, raising=False)
+    days = [DAYS[0] + timedelta(days=n) for n in range(60)]
+    prices = [
+        (3 * n + code, code, day, (100 + n % 3) * (0.95 if code == 1 and n >= 30 else 1), 5)
+        for n, day in enumerate(days)
+        for code in (1, 2, 3)
+    ]
+    history = frame(spark, NAV_HISTORY, COLUMNS, prices)
+    names = [(code, code, "Some Fund - Direct Plan - Growth") for code in (1, 2, 3)]
+    schemes = frame(spark, tables.SCHEMES, "scheme_id scheme_code scheme_name", names)
+    mapping, index_history = store.read(tables.MAPPING), store.read(tables.BENCHMARK_HISTORY)
+    restated = price_events.total_returns(history, mapping, index_history, schemes)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(restated))
+    assert shuffled and not any(re.search(r"\b(index_)?move#", columns) for columns in shuffled)
+    assert values(restated.dropna(subset="event"), "scheme_code nav_date event") == [(1, days[30], "payout")]
