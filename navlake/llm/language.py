@@ -6,7 +6,8 @@ lowest cross-entropy per character.
 
 Rejection is calibrated on all labelled texts by cross-validation: each is measured by models from which the counts of
 its fold are taken out. Its cross-entropy under its own language shows what a known language looks like, and that under
-the best other language what an unknown one looks like. Spark finds the exact quantiles of both.
+the best other language what an unknown one looks like. Spark finds the exact quantiles of both. The models of the folds
+are together many times as large as their compressed counts, so the counts are broadcast and executors estimate them.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import feather
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from navlake.llm.arrays import (
     window_hashes,
 )
 from navlake.llm.frames import annotate, broadcast_model, valid_text
-from navlake.llm.texts import SLICE_BYTES, SPACE, Folding, slices
+from navlake.llm.texts import SLICE_BYTES, SPACE, Folding, release_memory, slices
 from navlake.operators.ranks import order_statistics
 from navlake.operators.skew import splittable
 from navlake.session import checkpoint
@@ -246,7 +248,7 @@ def _gram_counts(texts: DataFrame, order: int) -> DataFrame:
     return checkpoint(partial_counts.groupBy("lang", "gram").agg(count.alias("count"), *rests))
 
 
-def _frequent_grams(counts: DataFrame, order: int, max_ngrams: int, names: Sequence[str]) -> pa.Table:
+def _frequent_grams(counts: DataFrame, order: int, max_ngrams: int, names: Sequence[str]) -> DataFrame:
     """At most ``max_ngrams`` n-grams, the commonest in their language, with the named counts and their contexts'."""
     totals = splittable(counts.groupBy("lang").agg(F.sum("count").alias("total")))
     graded = counts.join(totals, "lang").withColumn("rarity", F.floor(8 * F.log2(F.col("total") / F.col("count"))))
@@ -256,44 +258,93 @@ def _frequent_grams(counts: DataFrame, order: int, max_ngrams: int, names: Seque
     context = Window.partitionBy("lang", F.slice("gram", 1, order - 1))
     contexts = {f"{name}_context": F.sum(name).over(context) for name in names}
     entries = graded.withColumns(contexts).where(F.col("rarity") <= F.lit(rarest))
-    return entries.select("lang", "gram", *names, *contexts).toArrow()
+    return entries.select("lang", "gram", *names, *contexts)
 
 
-def _shorter_grams(counts: DataFrame, order: int, names: Sequence[str]) -> pa.Table:
+def _shorter_grams(counts: DataFrame, order: int, names: Sequence[str]) -> DataFrame:
     """All n-grams without their first character, and how many of those that end so were seen, seen once and twice."""
     tallies = [
         F.count_if(condition).alias(f"{name}_{often}")
         for name in names
         for often, condition in {"seen": F.col(name) > 0, "once": F.col(name) == 1, "twice": F.col(name) == 2}.items()
     ]
-    return counts.groupBy("lang", F.slice("gram", 2, order - 1).alias("gram")).agg(*tallies).toArrow()
+    return counts.groupBy("lang", F.slice("gram", 2, order - 1).alias("gram")).agg(*tallies)
 
 
-def _estimated(entries: pa.Table, shorter: pa.Table, order: int, name: str) -> KneserNey | None:
-    """One language's model by the counts called ``name``, unless they are all zero."""
-    entries, shorter = entries.filter(pc.field(name) > 0), shorter.filter(pc.field(f"{name}_seen") > 0)
-    if not len(shorter):
-        return None
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for language in pc.unique(batch["lang"]).to_pylist():
+            rows, part = batch.filter(pc.equal(batch["lang"], language)), pa.BufferOutputStream()
+            feather.write_feather(pa.table(rows).drop_columns("lang"), part, compression="zstd")
+            yield pa.record_batch({"lang": [language], "part": [part.getvalue().to_pybytes()]})
+
+
+def _compressed_parts(rows: DataFrame) -> defaultdict[str, list[bytes]]:
+    """Fetch each language's rows as Arrow files. Tasks compress them, column by column, and most counts are tiny."""
+    parts = defaultdict(list)
+    for language, part in rows.mapInArrow(_compress, "lang string, part binary").collect():
+        parts[language].append(part)
+    return parts
+
+
+def _read_parts(parts: Iterable[bytes], width: int, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams for which the first of the named columns is not zero, and a row of their values for each column."""
+    grams, columns = [np.empty((0, width), np.int32)], [np.empty((len(names), 0), np.int64)]
+    for part in parts:
+        rows = feather.read_table(pa.BufferReader(part), ["gram", *names], use_threads=False)
+        values = np.array([rows[name].to_numpy() for name in names])
+        seen = values[0] > 0
+        grams.append(pc.list_flatten(rows["gram"]).to_numpy().reshape(len(rows), width)[seen])
+        columns.append(values[:, seen])
+    return np.vstack(grams), np.hstack(columns)
+
+
+@dataclass(frozen=True)
+class _LanguageCounts:
+    """What one language's models are estimated from, the whole one and those of the folds, in compressed parts."""
 
-    def grams(rows: pa.Table, width: int) -> np.ndarray:
-        return pc.list_flatten(rows["gram"]).to_numpy().reshape(len(rows), width)
+    order: int
+    entries: list[bytes]
+    shorter: list[bytes]
+
+    def estimate(self, name: str = "count") -> KneserNey | None:
+        """The model by the counts called ``name``, unless they are all zero."""
+        tallies = [f"{name}_{often}" for often in ("seen", "once", "twice")]
+        shorter, (seen, once, twice) = _read_parts(self.shorter, self.order - 1, tallies)
+        if not len(shorter):
+            return None
+        grams, (counts, of_contexts) = _read_parts(self.entries, self.order, [name, f"{name}_context"])
+        return KneserNey(grams, counts, _Totals(once.sum(), twice.sum(), of_contexts, shorter, seen))
 
-    seen, once, twice = (shorter[f"{name}_{often}"].to_numpy() for often in ("seen", "once", "twice"))
-    totals = _Totals(once.sum(), twice.sum(), entries[f"{name}_context"].to_numpy(), grams(shorter, order - 1), seen)
-    return KneserNey(grams(entries, order), entries[name].to_numpy(), totals)
 
+def _by_language(counts: DataFrame, order: int, max_ngrams: int) -> dict[str, _LanguageCounts]:
+    """For each language, in order, what its models need of the ``counts``."""
+    names = counts.drop("lang", "gram").columns
+    entries = _compressed_parts(_frequent_grams(counts, order, max_ngrams, names))
+    shorter = _compressed_parts(_shorter_grams(counts, order, names))
+    return {language: _LanguageCounts(order, entries[language], shorter[language]) for language in sorted(shorter)}
 
-def _models(counts: DataFrame, order: int, max_ngrams: int, names: Sequence[str]) -> dict[str, list[KneserNey | None]]:
-    """For each language, in order, its model by each of the counts called ``names``."""
-    entries, shorter = _frequent_grams(counts, order, max_ngrams, names), _shorter_grams(counts, order, names)
-    models = {}
-    for language in sorted(pc.unique(shorter["lang"]).to_pylist()):
-        tables = [table.filter(pc.equal(table["lang"], language)) for table in (entries, shorter)]
-        models[language] = [_estimated(*tables, order, name) for name in names]
-    return models
 
+@dataclass(frozen=True)
+class _Trials:
+    """The models that each lack one of the ``folds``. A Python worker estimates them when it first needs them."""
+
+    order: int
+    counts: dict[str, _LanguageCounts]
+    folds: tuple[int, ...]
 
-def _measured(trials: dict[int, LanguageModel], texts: DataFrame) -> DataFrame:
+    @cached_property
+    def models(self) -> dict[int, LanguageModel]:
+        """The model of each fold. A language that has no other fold keeps its whole model."""
+        trials = {}
+        for fold in self.folds:
+            models = tuple(own.estimate(f"without_{fold}") or own.estimate() for own in self.counts.values())
+            trials[fold] = LanguageModel(self.order, tuple(self.counts), models, np.zeros(len(models)))
+        release_memory()
+        return trials
+
+
+def _measured(trials: _Trials, texts: DataFrame) -> DataFrame:
     """The ``entropies`` and ``length`` of some folds' distinct texts that have a letter, each by its fold's model."""
     shared = broadcast_model(texts.sparkSession, trials)
 
@@ -309,30 +360,20 @@ def _measured(trials: dict[int, LanguageModel], texts: DataFrame) -> DataFrame:
         return {"entropies": entropies, "length": lengths}
 
     measured = annotate(
-        texts.where(F.col("fold").isin(*trials)).withColumn("lot", F.xxhash64("text")),
-        lambda: partial(measure, {fold: _Scorer(model) for fold, model in shared.value.items()}),
+        texts.where(F.col("fold").isin(*trials.folds)).withColumn("lot", F.xxhash64("text")),
+        lambda: partial(measure, {fold: _Scorer(model) for fold, model in shared.value.models.items()}),
         "entropies array<double>, length bigint",
         F.col("fold"),
-        slice_bytes=len(trials) * SLICE_BYTES,
+        slice_bytes=len(trials.folds) * SLICE_BYTES,
     )
     saved = checkpoint(measured.where(F.col("length") > 0).drop("text", "fold").dropDuplicates(["lang", "lot"]))
-    shared.unpersist()
+    shared.destroy()
     return saved
 
 
-def _cross_validated(model: LanguageModel, counts: DataFrame, texts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Measure every text by models that lack its fold. A language that has no other fold keeps its whole model.
-
-    As many folds share a pass over the texts as have ``max_ngrams`` entries together.
-    """
-    passes = []
-    for folds in batched(range(_CALIBRATION_FOLDS), max(max_ngrams // counts.count(), 1)):
-        rests = _models(counts, model.order, max_ngrams, [f"without_{fold}" for fold in folds])
-        trials = {
-            fold: replace(model, models=tuple(rest or whole for rest, whole in zip(of_fold, model.models)))
-            for fold, of_fold in zip(folds, zip(*rests.values()))
-        }
-        passes.append(_measured(trials, texts))
+def _cross_validated(counts: dict[str, _LanguageCounts], texts: DataFrame, order: int, at_once: int) -> DataFrame:
+    """Measure every text by models that lack its fold, in passes over the texts that take ``at_once`` folds each."""
+    passes = [_measured(_Trials(order, counts, folds), texts) for folds in batched(range(_CALIBRATION_FOLDS), at_once)]
     return reduce(DataFrame.union, passes)
 
 
@@ -379,11 +420,14 @@ def train_language_model(
     texts = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), valid_text())
     texts = texts.withColumn("fold", F.pmod(F.xxhash64("text"), _CALIBRATION_FOLDS))
     counts = _gram_counts(texts, order)
-    models = {language: whole for language, (whole,) in _models(counts, order, max_ngrams, ["count"]).items()}
-    model = LanguageModel(order, tuple(models), tuple(models.values()), np.zeros(len(models)))
+    languages = _by_language(counts, order, max_ngrams)
+    models = tuple(own.estimate() for own in languages.values())
+    model = LanguageModel(order, tuple(languages), models, np.zeros(len(models)))
     if not models:
         return model
-    return _calibrated(model, _cross_validated(model, counts, texts, max_ngrams), false_rejection_rate)
+    # As many folds share a pass over the texts as have ``max_ngrams`` entries together.
+    at_once = max(max_ngrams // counts.count(), 1)
+    return _calibrated(model, _cross_validated(languages, texts, order, at_once), false_rejection_rate)
 
 
 def _predict(scorer: _Scorer, texts: pa.Array) -> dict:

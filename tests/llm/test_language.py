@@ -6,7 +6,9 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
+from navlake.llm.frames import broadcast_model
 from navlake.llm.language import KneserNey, identify_language, train_language_model
 from tests.llm.corpus import SYLLABLES, counted, documents, odd_rows, prose, table, with_clashing_columns
 
@@ -92,6 +94,20 @@ def test_every_labelled_text_takes_part_in_the_calibration(spark, max_ngrams):
     np.testing.assert_allclose([*trained.typical, trained.margin], [*typical, tolerated])
 
 
+def test_calibration_broadcasts_less_than_one_model_for_all_folds(spark, monkeypatch):
+    sizes = []
+
+    def note_size(session, model):
+        sizes.append(len(cloudpickle.dumps(model)))
+        return broadcast_model(session, model)
+
+    monkeypatch.setattr("navlake.llm.language.broadcast_model", note_size)
+    # Random letters, made up for the test, give many distinct n-grams.
+    letters = np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz"), (200, 1000))
+    trained = train_language_model(labelled(spark, [("".join(text), "ka") for text in letters]))
+    assert 0 < sum(sizes) < len(cloudpickle.dumps(trained))
+
+
 def test_copies_under_mixed_labels_do_not_get_short_clean_texts_rejected(spark, examples):
     copies = [(f"{prose('copied', 60)} {prose(n, 1)}", "ör" if n % 3 else "ka") for n in range(90)]
     noisy = train_language_model(examples.union(labelled(spark, copies)))
