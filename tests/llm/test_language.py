@@ -61,14 +61,19 @@ def test_unseen_texts_get_their_language_and_unknown_languages_are_rejected(spar
 
 
 def cross_validated(docs):
-    """Each distinct text's language, length and bits per character under each language's model of the other folds."""
-    texts = []
-    for text, language, fold in set(docs.selectExpr("text", "lang", "pmod(xxhash64(text), 8)").collect()):
+    """Each distinct text's language, length and bits per character under each language's model of the other folds.
+
+    The models count the n-grams of all rows, copies included.
+    """
+    texts, rows = [], []
+    copies = Counter(docs.selectExpr("text", "lang", "pmod(xxhash64(text), 8)").collect())
+    for (text, language, fold), times in copies.items():
         points = [1, 1, 1, *map(ord, text + " ")]
         texts.append((language, fold, list(zip(points, points[1:], points[2:], points[3:]))))
+        rows += texts[-1:] * times
     languages, models = sorted({language for language, _, _ in texts}), {}
     for language, fold in product(languages, range(8)):
-        counts = Counter(gram for own, other, grams in texts if own == language and other != fold for gram in grams)
+        counts = Counter(gram for own, other, grams in rows if own == language and other != fold for gram in grams)
         models[language, fold] = KneserNey(np.array(list(counts)), np.array(list(counts.values())))
     bits = [
         [-np.log2(models[language, fold].probabilities(np.array(grams))).mean() for language in languages]
